@@ -102,7 +102,7 @@ def _links_with_large_baskets(pairs: DataFrame, large: DataFrame, min_baskets: i
         .groupBy("head")
         .agg(F.expr("sum(class_size) - 1 as links"))
     )
-    linked_items = balanced_join(classes, reach, "head")
+    linked_items = balanced_join(classes, reach.where("links > 0"), "head")
     return Links(
         _degrees(single_links, linked_items.select("item", "links")),
         single_links.union(class_links).union(linked_items.select("item", "head")),

@@ -31,17 +31,22 @@ def read_product_dimension(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(DIM_PRODUCTS.name).withColumns(as_text("rowstartdate", "rowenddate"))
 
 
+def _add_change_seq(draft: Draft) -> None:
+    if "change_seq" not in draft.schema(DIM_PRODUCTS.name).names:
+        draft.add_column(DIM_PRODUCTS.name, "change_seq", LONG, f"{history.FIRST_LOAD_SEQ}L")
+
+
 def load_first_versions(warehouse: Warehouse, sources: Sources, load_date: date = FIRST_LOAD_DATE) -> None:
-    """Publish the initial product dimension, unless the warehouse already has one."""
+    """Publish the initial product dimension, ready for a feed, unless the warehouse already has one."""
     if DIM_PRODUCTS.name not in warehouse.snapshot():
         with warehouse.change() as draft:
             load_dimension(draft, DIM_PRODUCTS, reaching_staging(sources), load_date)
+            _add_change_seq(draft)
 
 
 def merge_product_changes(draft: Draft, changes: DataFrame) -> None:
     """Turn changes into versions of the stored dimension. Merging a change again alters nothing."""
-    if "change_seq" not in draft.schema(DIM_PRODUCTS.name).names:
-        draft.add_column(DIM_PRODUCTS.name, "change_seq", LONG, f"{history.FIRST_LOAD_SEQ}L")
+    _add_change_seq(draft)
     versions = history.merged_versions(draft.read(DIM_PRODUCTS.name), changes, "product_id", DIM_PRODUCTS.key)
     draft.upsert(DIM_PRODUCTS.name, versions, history.effective_changes(changes, "product_id").select("product_id"))
 

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -53,3 +55,11 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
     columns = [(field.name, str(field.type)) for field in found.schema]
     assert columns == [(field.name, str(field.type)) for field in expected.schema], f"{columns} for {expected.schema}"
     assert_same_rows(rows_of(found), rows_of(expected))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
