@@ -2,9 +2,13 @@
 
 Products are dealt into folds by their id, and each fold is judged by a model of the other folds, so
 no product is judged by its own label. Training is a sum per fold and category: one scan serves all
-folds, and a missing measure simply drops out of the likelihood.
+folds. A measure that is missing or zero simply drops out of the likelihood.
 """
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,74 +22,70 @@ FOLDS = 5
 POOLED_WEIGHT = 10
 MIN_VARIANCE = 0.001
 
-
-def _logged(measure: str) -> str:
-    return f"if({measure} > 0, log1p({measure}), null)"
-
-
-def _bell_curve(measure: str) -> str:
-    """SQL for the mean and variance of a measure in one category, from its count, sum and sum of squares."""
-    count, total, squares = (f"{measure}[{moment}]" for moment in range(3))
-    scatter = f"coalesce({squares} - try_divide({total} * {total}, {count}), 0)"
-
-    def pooled(numerator: str, denominator: str) -> str:
-        return f"coalesce(try_divide(sum({numerator}) over (partition by fold), sum({denominator}) over (partition by fold)), 1)"
-
-    mean = f"coalesce(try_divide({total}, {count}), {pooled(total, count)})"
-    freedom = f"greatest({count} - 1, 0)"
-    variance = f"({scatter} + {POOLED_WEIGHT} * {pooled(scatter, freedom)}) / ({freedom} + {POOLED_WEIGHT})"
-    return f"struct({mean} as mean, greatest({variance}, {MIN_VARIANCE}) as variance) as {measure}"
-
-
-def fold_models(labelled: DataFrame) -> DataFrame:
-    """One row per ``fold`` with the ``categories`` learned from the other folds."""
-    moments = [
-        F.expr(f"array({', '.join(f'coalesce(sum(pow({_logged(m)}, {power})), 0)' for power in range(3))}) as {m}")
-        for m in PRODUCT_MEASURES
-    ]
-    merged = [F.expr(f"array(sum({m}[0]), sum({m}[1]), sum({m}[2])) as {m}") for m in PRODUCT_MEASURES]
-    return (
-        labelled.groupBy("fold", "known_category")
-        .agg(F.count("*").alias("products"), *moments)
-        .withColumn("fold", F.expr(f"explode(array_remove(sequence(0L, {FOLDS - 1}), fold))"))
-        .groupBy("fold", "known_category")
-        .agg(F.sum("products").alias("products"), *merged)
-        .selectExpr("fold", "known_category as name", "products", *map(_bell_curve, PRODUCT_MEASURES))
-        .groupBy("fold")
-        .agg(F.sort_array(F.collect_list(F.struct("name", "products", *PRODUCT_MEASURES))).alias("categories"))
-    )
-
-
-def _log_scores() -> Column:
-    """The log of each category's prior times its likelihood, up to a constant."""
-    misfits = " + ".join(
-        f"coalesce(({m} - c.{m}.mean) * ({m} - c.{m}.mean) / c.{m}.variance + ln(c.{m}.variance), 0)"
-        for m in PRODUCT_MEASURES
-    )
-    return F.expr(f"transform(categories, c -> ln(c.products) - ({misfits}) / 2)")
-
-
-def suggest_categories(products: DataFrame) -> DataFrame:
-    """For products with the seven measures and a ``known_category`` or null, a prediction and its confidence."""
-    products = products.selectExpr("*", f"pmod(xxhash64(product_id), {FOLDS}) as fold")
-    models = fold_models(products.where("known_category is not null"))
-    logged = products.withColumns({measure: F.expr(_logged(measure)) for measure in PRODUCT_MEASURES})
-    # The models are FOLDS rows, each with one entry per row of the translation table at most.
-    return (
-        logged.join(F.broadcast(models), "fold", "left")
-        .select("product_id", "known_category", "categories.name", _log_scores().alias("scores"))
-        .selectExpr("*", "array_max(scores) as best")
-        .selectExpr(
-            "product_id",
-            "known_category",
-            "element_at(name, int(array_position(scores, best))) as predicted_category",
-            "1 / aggregate(scores, 0d, (sum, score) -> sum + exp(score - best)) as confidence",
-        )
-    )
+_FOLD = f"pmod(xxhash64(product_id), {FOLDS})"
+_LOGS = tuple(f"if({measure} > 0, log1p({measure}), null)" for measure in PRODUCT_MEASURES)
+
+
+def _without_own_fold(sums: np.ndarray) -> np.ndarray:
+    return np.stack([np.delete(sums, fold, axis=0).sum(axis=0) for fold in range(FOLDS)])
+
+
+class CategoryModel(NamedTuple):
+    """``sizes`` by fold and category; ``means`` and ``variances`` by fold, category and measure."""
+
+    names: list[str]
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    @classmethod
+    def fit(cls, labelled: DataFrame) -> "CategoryModel":
+        """Learn from products with a ``known_category``. Only one row per fold and category is collected."""
+        powers = ", ".join(f"coalesce(sum(pow({log}, {power})), 0)" for power in range(3) for log in _LOGS)
+        groups = labelled.groupBy(F.expr(_FOLD), "known_category").agg(F.count("*"), F.expr(f"array({powers})"))
+        groups = groups.collect()
+        names = sorted({group.known_category for group in groups})
+        sizes, moments = np.zeros((FOLDS, len(names))), np.zeros((FOLDS, len(names), 3 * len(_LOGS)))
+        for fold, name, size, sums in groups:
+            sizes[fold, names.index(name)], moments[fold, names.index(name)] = size, sums
+
+        def pooled(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            return totals.sum(axis=1, keepdims=True) / counts.sum(axis=1, keepdims=True).clip(min=1)
+
+        counts, totals, squares = np.split(_without_own_fold(moments), 3, axis=2)
+        means = np.where(counts > 0, totals / counts.clip(min=1), pooled(totals, counts))
+        scatter, freedom = squares - totals * means, (counts - 1).clip(min=0)
+        variances = (scatter + POOLED_WEIGHT * pooled(scatter, freedom)) / (freedom + POOLED_WEIGHT)
+        return cls(names, _without_own_fold(sizes), means, variances.clip(min=MIN_VARIANCE))
+
+    def suggestion(self) -> Column:
+        """A product's ``predicted_category`` and ``confidence``; null if the other folds had no label."""
+        names, sizes, means, variances = self
+
+        @F.arrow_udf("predicted_category string, confidence double")
+        def suggest(folds: pa.Array, logs: pa.Array) -> pa.Array:
+            folds = folds.to_numpy()
+            values = logs.flatten().to_numpy(zero_copy_only=False).reshape(len(folds), means.shape[2])
+            best, confidence = np.zeros(len(folds), dtype=int), np.full(len(folds), np.nan)
+            for fold in np.flatnonzero(sizes.any(axis=1)):
+                rows, seen = folds == fold, np.flatnonzero(sizes[fold])
+                mean, variance = means[fold, seen], variances[fold, seen]
+                misfit = np.nansum((values[rows, None] - mean) ** 2 / variance + np.log(variance), axis=2)
+                scores = np.log(sizes[fold, seen]) - misfit / 2
+                best[rows] = seen[scores.argmax(axis=1)]
+                confidence[rows] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+            unknown = np.isnan(confidence)
+            categories = pa.array(names, pa.string()).take(pa.array(best, mask=unknown))
+            columns = [categories, pa.array(confidence, mask=unknown)]
+            return pa.StructArray.from_arrays(columns, ["predicted_category", "confidence"])
+
+        return suggest(F.expr(_FOLD), F.expr(f"array({', '.join(_LOGS)})"))
 
 
 def product_category_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suggest a category for every product, to recover those that staging drops and to question the rest."""
     sources = Sources.parquet(spark, source_dir)
-    known = sources["category_translation"].selectExpr("product_category_name", "product_category_name as known_category")
-    return suggest_categories(balanced_join(sources["products"], known, "product_category_name", "left"))
+    known = sources["category_translation"].withColumn("known_category", F.col("product_category_name"))
+    products = balanced_join(sources["products"], known, "product_category_name", "left")
+    model = CategoryModel.fit(products.where("known_category is not null"))
+    return products.withColumn("suggestion", model.suggestion()).select("product_id", "known_category", "suggestion.*")

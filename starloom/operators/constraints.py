@@ -28,26 +28,38 @@ def repeated_or_null_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def key_usage(
-    owners: Mapping[str, DataFrame], users: Mapping[str, tuple[DataFrame, Sequence[str]]]
-) -> DataFrame:
+def key_usage(owners: Mapping[str, DataFrame], users: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """How often each value of each key column occurs in its own table and in those that point to it.
 
-    ``owners`` maps a key column to the table it identifies. ``users`` maps a table's name to its rows
-    and its foreign key columns, which are named like the keys they point to. The result has
-    ``column_name``, ``key_value`` (as text), ``owner_rows`` and one count named after each user.
+    ``owners`` maps a text or integer key column to the table it identifies. ``users`` maps a table's
+    name to its rows and its foreign key columns, which are named like the keys they point to. The
+    result has ``column_name``, ``key_value`` (as text), ``owner_rows`` and a count named after each user.
 
     Any number of keys takes one scan per table and one shuffle, with counts summed before it.
     """
+    keys = list(owners)
 
     def values(rows: DataFrame, columns: Sequence[str], side: int) -> DataFrame:
-        cells = ", ".join(f"'{column}', cast({column} as string)" for column in columns)
-        return rows.selectExpr(f"stack({len(columns)}, {cells}) as (column_name, key_value)", f"{side} as side")
+        texts = {column for column, kind in rows.dtypes if kind == "string"}
+        slots = [(column, "null") if column in texts else ("null", column) for column in columns]
+        cells = ", ".join(
+            f"{keys.index(column)}, string({text}), bigint({number})" for column, (text, number) in zip(columns, slots)
+        )
+        return rows.selectExpr(f"stack({len(columns)}, {cells}) as (key, text, number)", f"{side} as side")
 
     owned = [values(rows, [column], 0) for column, rows in owners.items()]
     used = [values(rows, columns, side) for side, (rows, columns) in enumerate(users.values(), 1)]
-    counts = [F.expr(f"count_if(side = {side}) as {name}") for side, name in enumerate(["owner_rows", *users])]
-    return union_all(owned + used).groupBy("column_name", "key_value").agg(*counts)
+    sides = ["owner_rows", *users]
+    return (
+        union_all(owned + used)
+        .groupBy("key", "text", "number")
+        .agg(*(F.expr(f"count_if(side = {side}) as {name}") for side, name in enumerate(sides)))
+        .select(
+            F.get(F.lit(keys), "key").alias("column_name"),
+            F.expr("coalesce(text, string(number)) as key_value"),
+            *sides,
+        )
+    )
 
 
 def orphan_rows(rows: DataFrame, owners: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The full build: from the raw extracts to all 19 tables, checked and published together."""
 
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,7 @@ def warehouse_build(
     warehouse_dir: str | None = None,
     load_date: date = model.FIRST_LOAD_DATE,
     run_id: str | None = None,
+    source_format: Literal["parquet", "csv"] = "parquet",
 ) -> DataFrame:
     """Build, check and publish the whole star schema, and return each table's size and key faults.
 
@@ -54,6 +56,6 @@ def warehouse_build(
     publishes nothing. Started again under the same ``run_id``, it keeps the tables it had finished.
     The softer checks are published as the tables ``null_staging_ids`` and ``size_checks``.
     """
-    sources = Sources.checked(spark, source_dir)
+    sources = Sources.csv(spark, source_dir) if source_format == "csv" else Sources.checked(spark, source_dir)
     with Warehouse(spark, warehouse_dir).change(run_id) as draft:
         return build(draft, sources, load_date)

@@ -10,7 +10,7 @@ from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.integrity import require_sound_keys
 from starloom.plans.model import FACT_CUM_ORDER, FACT_MARKETING, FACT_ORDER, Dimension
-from starloom.plans.staging import join_order_tables, reaching_staging, won_lead_rows
+from starloom.plans.staging import join_order_tables, reaching_staging, sold_items, won_lead_rows
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import ORDER_TIMES, PAYMENT
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
@@ -126,10 +126,13 @@ def fact_cum_order(spark: SparkSession, source_dir: str, warehouse_dir: str | No
 
     The rows come back with the payment's position and the purchase time, read through the keys.
     """
-    staged = reaching_staging(Sources.parquet(spark, source_dir), shared=True)
+    sources = Sources.parquet(spark, source_dir)
+    staged = reaching_staging(sources, shared=True)
+    # The fact's own joins to the staged orders drop the items and payments of all others.
+    unfiltered = staged.replacing(order_items=sold_items(sources), order_payments=sources["order_payments"])
     with Warehouse(spark, warehouse_dir).change() as draft:
         load_dimensions(draft, FACT_CUM_ORDER.dimensions, staged)
-        fact = draft.replace(FACT_CUM_ORDER.name, summary_fact_rows(draft, staged))
+        fact = draft.replace(FACT_CUM_ORDER.name, summary_fact_rows(draft, unfiltered))
         require_sound_keys(draft, FACT_CUM_ORDER.dimensions, {FACT_CUM_ORDER: fact})
     described_by = {model.DIM_PAYMENTS: ["payment_sequential"], model.DIM_TIME: ["order_purchase_timestamp"]}
     return with_attributes(fact, draft, described_by)

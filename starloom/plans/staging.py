@@ -68,7 +68,7 @@ def reaching_staging(sources: Sources, *, shared: bool = False) -> Sources:
     """Of each extract, the rows that staging would hold, found without pairing items with payments.
 
     Products carry their English name, and ``closed_deals`` has a row of nulls for each open lead.
-    ``shared`` computes the qualifying orders once, for callers that read several of the tables.
+    ``shared`` computes orders, accounts and sellers once, for callers that read them several times.
     """
 
     def payable_orders() -> DataFrame:
@@ -78,18 +78,17 @@ def reaching_staging(sources: Sources, *, shared: bool = False) -> Sources:
     def offered_items() -> DataFrame:
         return balanced_join(sources["order_items"], sources["sellers"], "seller_id", "left_semi")
 
-    def orders() -> DataFrame:
-        rows = having_match(payable_orders(), offered_items(), "order_id")
+    def kept(rows: DataFrame) -> DataFrame:
         return materialize(rows) if shared else rows
 
     tables = {
-        "shop_orders": orders,
+        "shop_orders": lambda: kept(having_match(payable_orders(), offered_items(), "order_id")),
         "order_items": lambda: having_match(
             offered_items(), staged["shop_orders"] if shared else payable_orders(), "order_id"
         ),
         "order_payments": lambda: having_match(sources["order_payments"], staged["shop_orders"], "order_id"),
-        "shop_customers": lambda: having_match(sources["shop_customers"], staged["shop_orders"], "customer_id"),
-        "sellers": lambda: having_match(sources["sellers"], staged["order_items"], "seller_id"),
+        "shop_customers": lambda: kept(having_match(sources["shop_customers"], staged["shop_orders"], "customer_id")),
+        "sellers": lambda: kept(having_match(sources["sellers"], staged["order_items"], "seller_id")),
         "products": lambda: product_rows(sources),
         "marketing_leads": lambda: sources["marketing_leads"],
         "closed_deals": lambda: lead_rows(sources),
@@ -98,6 +97,11 @@ def reaching_staging(sources: Sources, *, shared: bool = False) -> Sources:
     return staged
 
 
+def all_candidates(sources: Sources) -> Sources:
+    """The order and product rows that might reach staging, for dimensions that may hold unused members."""
+    return sources.replacing(products=product_rows(sources))
+
+
 def stored_staging(snapshot: Snapshot) -> Sources:
     """The same view as ``reaching_staging``, read from the stored staging tables."""
     holders = dict.fromkeys(ORDER_TABLES, "order_staging") | dict.fromkeys(LEAD_TABLES, "mql_staging")

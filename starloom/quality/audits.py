@@ -7,6 +7,7 @@ from starloom.functions.dates import elapsed_seconds
 from starloom.functions.money import total_cents, total_money
 from starloom.operators.joins import balanced_join, match_counts
 from starloom.operators.tables import union_all
+from starloom.plans.staging import sold_items
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import CUSTOMER_LOCATION, PAYMENT, SELLER_LOCATION
 
@@ -28,9 +29,9 @@ def _counted(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
-def _counted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The inner join of two counted tables, as a counted table."""
-    joined = balanced_join(left, right.withColumnRenamed("row_count", "partners"), key)
+def _multiplied(counted: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The counts after an inner join to ``partners``."""
+    joined = balanced_join(counted, partners.groupBy(key).agg(F.count("*").alias("partners")), key)
     return joined.withColumn("row_count", F.expr("row_count * partners")).drop("partners")
 
 
@@ -38,18 +39,17 @@ def join_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the matches and the leftovers on either side of each of the six staging joins.
 
     The steps join orders with items, then customers, sellers and payments; products with their
-    translation; and leads with deals. Only keys and their counts are joined.
+    translation; and leads with deals. A step's matches are carried on as counts per key, not as rows.
     """
     sources = Sources.parquet(spark, source_dir)
-    orders, items, customers = sources["shop_orders"], sources["order_items"], sources["shop_customers"]
-    sold = _counted_join(_counted(items, "order_id", "seller_id"), _counted(orders, "order_id", "customer_id"), "order_id")
-    with_customer = _counted_join(sold, _counted(customers, "customer_id"), "customer_id")
-    with_seller = _counted_join(with_customer, _counted(sources["sellers"], "seller_id"), "seller_id")
+    items, customers = sources["order_items"], sources["shop_customers"]
+    orders = _counted(sources["shop_orders"], "order_id", "customer_id")
+    with_account = _multiplied(orders, customers, "customer_id")
     steps = [
         (orders, items, "order_id"),
-        (sold, customers, "customer_id"),
-        (with_customer, sources["sellers"], "seller_id"),
-        (with_seller, sources["order_payments"], "order_id"),
+        (_multiplied(orders, items, "order_id"), customers, "customer_id"),
+        (balanced_join(items, with_account, "order_id"), sources["sellers"], "seller_id"),
+        (_multiplied(with_account, sold_items(sources), "order_id"), sources["order_payments"], "order_id"),
         (sources["products"], sources["category_translation"], "product_category_name"),
         (sources["marketing_leads"], sources["closed_deals"], "mql_id"),
     ]

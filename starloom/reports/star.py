@@ -10,7 +10,7 @@ from starloom.operators.joins import balanced_join
 from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.facts import order_fact_rows
-from starloom.plans.staging import reaching_staging
+from starloom.plans.staging import all_candidates
 from starloom.reports.sales import DELIVERED
 from starloom.sources.extracts import Sources
 from starloom.sources.warehouse import Snapshot, Warehouse
@@ -39,7 +39,7 @@ class OrderStar(NamedTuple):
         """
         keyed = [dimension for dimension in model.FACT_ORDER.dimensions if dimension.has_surrogate]
         with Warehouse(spark).change() as draft:
-            load_dimensions(draft, [*keyed, *extra], reaching_staging(sources, shared=True))
+            load_dimensions(draft, [*keyed, *extra], all_candidates(sources))
         return cls(order_fact_rows(draft, sources), draft)
 
     def delivered_payments(self, dimension: model.Dimension, grain: Grain) -> DataFrame:

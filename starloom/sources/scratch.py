@@ -14,7 +14,8 @@ _roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _roots_lock = threading.Lock()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a single machine may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -28,7 +29,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
     with _roots_lock:
         if spark.sparkContext not in _roots:
-            shared = _shared_folder(spark)
+            shared = shared_folder(spark)
             _roots[spark.sparkContext] = Files(spark, shared).temporary_folder(shared)
         return f"{_roots[spark.sparkContext]}/{label}-{uuid.uuid4().hex[:12]}"
 

@@ -13,7 +13,7 @@ from starloom.plans.facts import keyed_sources
 from starloom.plans.model import FACT_ORDER
 from starloom.plans.order_files import LEDGER, declare_order_file_tables, load_order_files
 from starloom.plans.product_history import load_first_versions, merge_product_changes, read_product_dimension
-from starloom.plans.staging import paid_orders, product_rows, sold_items
+from starloom.plans.staging import all_candidates, paid_orders, sold_items
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import EXTRACTS
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
@@ -54,7 +54,7 @@ def _fact_rows(snapshot: Snapshot, items: DataFrame) -> DataFrame:
 
 def _prepare_for_items(draft: Draft, sources: Sources) -> None:
     """Load every dimension member that an item might come to need, and declare the empty fact."""
-    load_dimensions(draft, FACT_ORDER.dimensions, sources.replacing(products=product_rows(sources)))
+    load_dimensions(draft, FACT_ORDER.dimensions, all_candidates(sources))
     payments = paid_orders(keyed_sources(draft, Sources(lambda table: sources[table].distinct())))
     draft.replace(KEYED_PAYMENTS, payments.select(*(column for column in payments.columns if column in FACT_ORDER.columns)))
     no_items = draft.spark.createDataFrame([], EXTRACTS["order_items"].schema)

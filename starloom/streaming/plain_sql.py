@@ -1,4 +1,4 @@
-"""The final state of each replayed stream, as DuckDB SQL over the given tables."""
+"""What the streams hold once all rows have arrived, as DuckDB SQL over the extracts. The tests compare the two."""
 
 from starloom.plans.plain_sql import SOLD_ROWS
 from starloom.reports.plain_sql import ACCOUNTS, DEALS, ORDERS, PAYMENTS, money

@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -57,9 +55,11 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+def printed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     result.collect()
-    with redirect_stdout(StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return printed_plan(result)

@@ -17,6 +17,44 @@ Rows = Sequence[Mapping[str, object]]
 NOON = datetime(2017, 1, 1, 12)
 _PLAIN = {TEXT: "x", INT: 1, DOUBLE: 1.0, TIME: NOON, DATE: NOON.date(), FLAG: True}
 
+# Four orders bought at one instant: paid in two parts, paid in equal parts, never arrived, and untranslated.
+MARKETPLACE = {
+    "shop_orders": [
+        {"order_id": order, "customer_id": account, "order_status": "delivered", "order_delivered_customer_date": arrival}
+        for order, account, arrival in [
+            ("split", "n", NOON),
+            ("twins", "s", datetime(2017, 1, 9)),
+            ("undated", "s", None),
+            ("foreign", "s", NOON),
+        ]
+    ],
+    "order_items": [
+        {"order_id": "split", "product_id": "lamp"},
+        {"order_id": "split", "product_id": "lamp", "order_item_id": 2},
+        {"order_id": "twins", "product_id": "lamp"},
+        {"order_id": "undated", "product_id": "lamp"},
+        {"order_id": "foreign", "product_id": "untranslated"},
+    ],
+    "order_payments": [
+        {"order_id": order, "payment_sequential": position, "payment_value": value}
+        for order, values in {"split": [10.0, 30.0], "twins": [25.0, 25.0], "undated": [7.0], "foreign": [9.0]}.items()
+        for position, value in enumerate(values, 1)
+    ],
+    "shop_customers": [
+        {"customer_id": "n", "customer_unique_id": None, "customer_city": "north"},
+        {"customer_id": "s", "customer_unique_id": "buyer", "customer_city": "south"},
+    ],
+    "sellers": [{"seller_id": "x"}, {"seller_id": "idle"}],
+    "products": [
+        {"product_id": "lamp"},
+        {"product_id": "unsold"},
+        {"product_id": "untranslated", "product_category_name": "other"},
+    ],
+    "category_translation": [{}],
+    "marketing_leads": [{"mql_id": "won"}, {"mql_id": "won idle"}, {"mql_id": "open"}],
+    "closed_deals": [{"mql_id": "won"}, {"mql_id": "won"}, {"mql_id": "won idle", "seller_id": "idle"}, {"mql_id": "early"}],
+}
+
 AWKWARD_TEXTS = (
     "",
     " ",
