@@ -41,8 +41,8 @@ def described_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each item with its order's status, its route and its category, where all of them are known."""
     sources = Sources.parquet(spark, source_dir)
     orders = with_account(sources.distinct("shop_orders", "customer_id", "order_status"), sources, "customer_state")
-    items = balanced_join(items_of(orders, sources, "seller_id", "product_id", "price"), sources["sellers"], "seller_id")
-    return with_category(items, sources).select(
+    items = items_of(orders, sources, "seller_id", "product_id", "price")
+    return with_category(balanced_join(items, sources["sellers"], "seller_id"), sources).select(
         "order_id", "order_item_id", "order_status", "seller_state", "customer_state", "category", "price"
     )
 

@@ -12,10 +12,14 @@ from starloom.sources.schemas import CUSTOMER_LOCATION, SPARSE_DEAL_COLUMNS
 def account_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every account with its buyer and place, under short column names."""
     accounts = Sources.parquet(spark, source_dir)["shop_customers"]
-    return accounts.selectExpr("customer_id as account", "customer_unique_id as buyer", "customer_city as city", "customer_state as state")
+    return accounts.selectExpr(
+        "customer_id as account", "customer_unique_id as buyer", "customer_city as city", "customer_state as state"
+    )
 
 
-def payments_on_terms(spark: SparkSession, source_dir: str, payment_type: str = "credit_card", installments: int = 1) -> DataFrame:
+def payments_on_terms(
+    spark: SparkSession, source_dir: str, payment_type: str = "credit_card", installments: int = 1
+) -> DataFrame:
     """The payments of one type and number of installments."""
     payments = Sources.parquet(spark, source_dir)["order_payments"]
     return payments.where((F.col("payment_type") == payment_type) & (F.col("payment_installments") == installments))

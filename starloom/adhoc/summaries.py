@@ -48,4 +48,6 @@ def due_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def mean_prices_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's mean price and freight, ignoring missing amounts."""
     items = Sources.parquet(spark, source_dir).distinct("order_items", "seller_id", "price", "freight_value")
-    return items.groupBy("seller_id").agg(mean_money("price").alias("avg_price"), mean_money("freight_value").alias("avg_freight_value"))
+    return items.groupBy("seller_id").agg(
+        mean_money("price").alias("avg_price"), mean_money("freight_value").alias("avg_freight_value")
+    )

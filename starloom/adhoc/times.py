@@ -17,7 +17,8 @@ def orders_by_calendar(sources: Sources, *parts: str) -> DataFrame:
     """Count orders by any calendar attributes of their purchase; undated ones form a group of nulls."""
     attributes = calendar_attributes(PURCHASED)
     orders = sources.distinct("shop_orders", PURCHASED)
-    return orders.groupBy(*(attributes[part].alias(f"purchase_{part}") for part in parts)).agg(F.count("*").alias("order_count"))
+    groups = [attributes[part].alias(f"purchase_{part}") for part in parts]
+    return orders.groupBy(*groups).agg(F.count("*").alias("order_count"))
 
 
 def orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,11 +69,13 @@ def clear_canceled_deliveries(spark: SparkSession, source_dir: str, warehouse_di
     """Store the orders with both delivery times cleared where the order was canceled."""
     orders = Sources.parquet(spark, source_dir)["shop_orders"]
     cleared = {"order_delivered_carrier_date": None, "order_delivered_customer_date": None}
-    return Warehouse(spark, warehouse_dir).store("work_orders", set_where(orders, F.col("order_status") == "canceled", cleared))
+    orders = set_where(orders, F.col("order_status") == "canceled", cleared)
+    return Warehouse(spark, warehouse_dir).store("work_orders", orders)
 
 
 def rehouse_accounts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the accounts with each city overwritten by that of the account's latest move."""
     sources = Sources.parquet(spark, source_dir)
     cities = latest_changes(sources["customer_moves"], "customer_id").select("customer_id", "customer_city")
-    return Warehouse(spark, warehouse_dir).store("work_accounts", set_from(sources["shop_customers"], cities, "customer_id"))
+    accounts = set_from(sources["shop_customers"], cities, "customer_id")
+    return Warehouse(spark, warehouse_dir).store("work_accounts", accounts)

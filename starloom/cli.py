@@ -22,6 +22,7 @@ from starloom.plans import (
     product_history,
     refresh,
     staging,
+    upkeep,
 )
 from starloom.quality import audits, checks, profiles, spellings
 from starloom.reports import customers, dashboard, estimates, marketing, operations, products, revenue, star, versions
@@ -31,7 +32,7 @@ from starloom.streaming import inboxes
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(build, refresh, inboxes, handover, order_files, staging, dimensions, facts, deliveries, listings),
+    *(build, refresh, inboxes, upkeep, handover, order_files, staging, dimensions, facts, deliveries, listings),
     *(product_history, customer_history, profiles, checks, audits, spellings),
     *(star, dashboard, revenue, products, versions, customers, operations, marketing, estimates),
     *(segments, lead_wins, delivery_times, categories, demand),

@@ -39,8 +39,8 @@ RIDGE = 0.001
 
 def purchases(sources: Sources) -> DataFrame:
     """One row per order, with what is known at purchase and with ``actual_days`` once it has arrived."""
-    orders = sources.distinct("shop_orders", "customer_id", PURCHASED, DELIVERED, PROMISED).where(f"{PURCHASED} is not null")
-    orders = with_account(orders, sources, "customer_state", how="left")
+    orders = sources.distinct("shop_orders", "customer_id", PURCHASED, DELIVERED, PROMISED)
+    orders = with_account(orders.where(f"{PURCHASED} is not null"), sources, "customer_state", how="left")
     items = sources.distinct("order_items", "seller_id", "shipping_limit_date", "freight_value")
     items = balanced_join(items, sources["sellers"], "seller_id", "left")
     contents = (

@@ -31,7 +31,9 @@ class WinModel(NamedTuple):
     @classmethod
     def fit(cls, leads: DataFrame) -> "WinModel":
         """Learn from leads with ``origin``, ``landing_page_id`` and the boolean ``label``."""
-        record = leads.groupBy("origin", "landing_page_id").agg(F.count("*").alias("leads"), F.count_if("label").alias("wins"))
+        record = leads.groupBy("origin", "landing_page_id").agg(
+            F.count("*").alias("leads"), F.count_if("label").alias("wins")
+        )
         record = checkpoint(record)
         overall = record.selectExpr("(coalesce(sum(wins), 0) + 1) / (coalesce(sum(leads), 0) + 2)")
         shrunk = (F.col("wins") + ORIGIN_PRIOR_LEADS * overall.scalar()) / (F.col("leads") + ORIGIN_PRIOR_LEADS)
@@ -40,10 +42,11 @@ class WinModel(NamedTuple):
             .agg(F.sum("leads").alias("leads"), F.sum("wins").alias("wins"))
             .select("origin", shrunk.alias("origin_rate"))
         )
+        lift = f"(sum(wins) + {PAGE_PRIOR_WINS}) / (sum(leads * origin_rate) + {PAGE_PRIOR_WINS})"
         pages = (
             balanced_join(record, origins, "origin", nulls_match=True)
             .groupBy("landing_page_id")
-            .agg(F.expr(f"(sum(wins) + {PAGE_PRIOR_WINS}) / (sum(leads * origin_rate) + {PAGE_PRIOR_WINS}) as page_lift"))
+            .agg(F.expr(lift).alias("page_lift"))
         )
         return cls(overall, origins, pages)
 

@@ -23,7 +23,8 @@ def assign_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
     if not any(spread for _, spread in moments):
         return buyers.withColumn("segment", F.lit(1))
     standardised = [
-        (F.expr(feature) - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(FEATURES, moments)
+        (F.expr(feature) - mean) / spread if spread else F.lit(0.0)
+        for feature, (mean, spread) in zip(FEATURES, moments)
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
     clusters = KMeans(k=segments, seed=SEED, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)

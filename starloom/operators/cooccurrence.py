@@ -41,7 +41,9 @@ def _classes(members: DataFrame) -> DataFrame:
     """Each item with its class's least item as ``head``, its ``class_size`` and its number of ``baskets``."""
     # A set of baskets is known by the sums of three 60-bit parts of their SHA-256 digests.
     digest = "sha2(cast(basket as string), 256)"
-    parts = [f"sum(cast(conv(substr({digest}, {start}, 15), 16, 10) as decimal(20))) as p{start}" for start in (1, 16, 31)]
+    parts = [
+        f"sum(cast(conv(substr({digest}, {start}, 15), 16, 10) as decimal(20))) as p{start}" for start in (1, 16, 31)
+    ]
     signed = members.groupBy("item").agg(F.expr(f"struct(count(*) as baskets, {', '.join(parts)}) as signature"))
     heads = signed.groupBy("signature").agg(F.min("item").alias("head"), F.count("*").alias("class_size"))
     return balanced_join(signed, heads, "signature").select("item", "head", "class_size", "signature.baskets")
@@ -50,8 +52,8 @@ def _classes(members: DataFrame) -> DataFrame:
 def _candidate_heads(head_members: DataFrame, min_baskets: int) -> DataFrame:
     largest = top_per_group(head_members, ["item"], [F.desc("basket_size"), "basket"], min_baskets - 1)
     prefixes = lacking_match(head_members, largest, ["basket", "item"])
-    met = balanced_join(prefixes.selectExpr("basket", "item as a"), prefixes.selectExpr("basket", "item as b"), "basket")
-    return met.where("a < b").select("a", "b")
+    firsts, seconds = (prefixes.selectExpr("basket", f"item as {side}") for side in "ab")
+    return balanced_join(firsts, seconds, "basket").where("a < b").select("a", "b")
 
 
 def _shared_baskets(pairs: DataFrame, head_members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -77,7 +79,10 @@ def _links_with_large_baskets(pairs: DataFrame, large: DataFrame, min_baskets: i
     head_members = materialize(balanced_join(large, classes.where("item = head"), "item", "left_semi"))
     for side in "ab":
         pairs = balanced_join(pairs, classes.selectExpr(f"item as {side}", f"head as head_{side}"), side, "left")
-    heads = "case when head_a <= head_b then (head_a as a, head_b as b) when head_a > head_b then (head_b as a, head_a as b) end"
+    heads = """case
+        when head_a <= head_b then struct(head_a as a, head_b as b)
+        when head_a > head_b then struct(head_b as a, head_a as b)
+    end"""
     pairs = materialize(pairs.selectExpr("a", "b", "shared", f"{heads} as heads"))
 
     candidates = (

@@ -62,7 +62,7 @@ def merged_versions(dimension: DataFrame, feed: DataFrame, key: str, surrogate:
     """
     changes = as_versions(feed, key)
     stored = having_match(dimension, effective_changes(feed, key), key)
-    unseen = lacking_match(changes, dimension.where(f"change_seq != {FIRST_LOAD_SEQ}"), "change_seq")
+    unseen = lacking_match(changes, stored, [key, "change_seq"], unique=True)
     added = number_by_hash(unseen, ["change_seq"], surrogate, after=last_key(dimension, surrogate))
     versions = stored.unionByName(added, allowMissingColumns=True)
     chained = over_groups(versions, [key], [*VERSION_ORDER, surrogate], _next_start=following(F.col("rowstartdate")))

@@ -39,14 +39,23 @@ def balanced_join(
     return left.join(right, condition, how).drop(*renamed.values())
 
 
-def having_match(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
-    """The rows whose key occurs in ``others``, which is reduced to its distinct keys first."""
-    return balanced_join(rows, others.select(*_names(on)).distinct(), on, "left_semi", nulls_match=nulls_match)
+def _key_rows(rows: DataFrame, on: Keys, unique: bool) -> DataFrame:
+    keys = rows.select(*_names(on))
+    return keys if unique else keys.distinct()
 
 
-def lacking_match(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
-    """The rows whose key does not occur in ``others``, which is reduced to its distinct keys first."""
-    return balanced_join(rows, others.select(*_names(on)).distinct(), on, "left_anti", nulls_match=nulls_match)
+def having_match(
+    rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False, unique: bool = False
+) -> DataFrame:
+    """The rows whose key occurs in ``others``, whose keys are made distinct first unless they are ``unique``."""
+    return balanced_join(rows, _key_rows(others, on, unique), on, "left_semi", nulls_match=nulls_match)
+
+
+def lacking_match(
+    rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False, unique: bool = False
+) -> DataFrame:
+    """The rows that ``having_match`` leaves out."""
+    return balanced_join(rows, _key_rows(others, on, unique), on, "left_anti", nulls_match=nulls_match)
 
 
 def match_counts(left: DataFrame, right: DataFrame, key: str, weight: str = "row_count") -> DataFrame:

@@ -35,7 +35,7 @@ def build(draft: Draft, sources: Sources, load_date: date = model.FIRST_LOAD_DAT
         lambda: facts.store_order_fact(draft, sources),
         lambda: draft.replace(model.FACT_CUM_ORDER.name, facts.summary_fact_rows(draft, staged)),
         lambda: store_marketing_fact(draft),
-        lambda: draft.replace("size_checks", integrity.size_checks(draft, staged)),
+        lambda: integrity.require_full_dimensions(draft.replace("size_checks", integrity.size_checks(draft, staged))),
     ]
     for steps in (stage, conform, load_facts):
         in_parallel(draft.spark, steps)
@@ -52,9 +52,10 @@ def warehouse_build(
 ) -> DataFrame:
     """Build, check and publish the whole star schema, and return each table's size and key faults.
 
-    Extracts that differ from their declared schemas, or a broken key, fail the run, and a failed run
-    publishes nothing. Started again under the same ``run_id``, it keeps the tables it had finished.
-    The softer checks are published as the tables ``null_staging_ids`` and ``size_checks``.
+    Extracts that differ from their declared schemas, a missing dimension member or a broken key fail
+    the run, and a failed run publishes nothing. Started again under the same ``run_id``, it keeps the
+    tables it had finished. The counts behind the checks are published as ``null_staging_ids`` and
+    ``size_checks``.
     """
     sources = Sources.csv(spark, source_dir) if source_format == "csv" else Sources.checked(spark, source_dir)
     with Warehouse(spark, warehouse_dir).change(run_id) as draft:

@@ -44,7 +44,7 @@ def move_customers(draft: Draft, latest: DataFrame) -> None:
         matched = balanced_join(customers, arrivals, "customer_id", "left")
         return set_where(matched, F.isnotnull("_move"), cities).drop("_move")
 
-    draft.rewrite(DIM_CUSTOMER.name, latest.select("customer_id"), moved)
+    draft.rewrite(DIM_CUSTOMER.name, moved, latest.select("customer_id"))
 
 
 def merge_moves(draft: Draft, moves: DataFrame) -> None:
@@ -56,7 +56,7 @@ def move_staged_orders(draft: Draft, latest: DataFrame) -> None:
     """Write the moved accounts' new city and its date into all their rows of order staging."""
     add_change_date(draft, "order_staging")
     updates = latest.select("customer_id", "customer_city", "change_date")
-    draft.rewrite("order_staging", latest.select("customer_id"), lambda rows: set_from(rows, updates, "customer_id"))
+    draft.rewrite("order_staging", lambda rows: set_from(rows, updates, "customer_id"), latest.select("customer_id"))
 
 
 def scd3_apply(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from starloom.plans.integrity import require_sound_keys
 from starloom.plans.model import FACT_ORDER, Dimension
 from starloom.plans.staging import reaching_staging
 from starloom.sources.extracts import Sources
+from starloom.sources.schemas import INT
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
 # From a first purchase day up to but not including a last; None leaves that end open.
@@ -41,7 +42,7 @@ def load_delivery(draft: Draft, delivery: Sources, number: int, load_date: date
     load_dimensions(draft, FACT_ORDER.dimensions, reaching_staging(delivery, shared=True), load_date)
     rows = facts.order_fact_rows(draft, delivery).withColumn("last_delivery", F.lit(number))
     if FACT_ORDER.name in draft and "last_delivery" not in draft.schema(FACT_ORDER.name).names:
-        draft.add_column(FACT_ORDER.name, "last_delivery", rows.schema["last_delivery"].dataType, "NULL")
+        draft.add_column(FACT_ORDER.name, "last_delivery", INT, "NULL")
     written = facts.upsert_order_fact(draft, rows, delivery["shop_orders"].select("order_id"))
     require_sound_keys(draft, FACT_ORDER.dimensions, {FACT_ORDER: written})
 
@@ -64,7 +65,7 @@ def append_in_key_order(draft: Draft, dimension: Dimension, rows: DataFrame, loa
     keys_given = 0
     if dimension.name in draft:
         stored = draft.read(dimension.name)
-        members = lacking_match(members, stored, dimension.natural_key, nulls_match=True)
+        members = lacking_match(members, stored, dimension.natural_key, nulls_match=True, unique=True)
         keys_given = last_key(stored, dimension.key)
     order = [F.asc_nulls_last(column) for column in dimension.natural_key]
     numbered = number_in_order(members, order, dimension.key, after=keys_given)

@@ -42,7 +42,7 @@ def load_dimension(draft: Draft, dimension: Dimension, staged: Sources, load_dat
     if dimension.name in draft:
         stored = draft.read(dimension.name)
         compared = dimension.attributes if dimension.overwrites else dimension.natural_key
-        members = lacking_match(members, stored, compared, nulls_match=True)
+        members = lacking_match(members, stored, compared, nulls_match=True, unique=not dimension.identified_by)
         keys_given = last_key(stored, dimension.key) if dimension.has_surrogate else 0
     if dimension.has_surrogate:
         members = number_by_hash(members, dimension.natural_key, dimension.key, after=keys_given)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.money import mean_money
-from starloom.operators.joins import balanced_join, lacking_match
+from starloom.operators.joins import balanced_join, having_match, lacking_match
 from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.integrity import require_sound_keys
@@ -62,8 +62,7 @@ def order_fact_rows(snapshot: Snapshot, sources: Sources) -> DataFrame:
 def add_unsold_products(draft: Draft) -> None:
     """Give the order fact a row without an order for each product of which no version has sold."""
     products = model.DIM_PRODUCTS
-    sold_versions = draft.read(FACT_ORDER.name).select(products.key).distinct()
-    sold = balanced_join(draft.read(products.name), sold_versions, products.key, "left_semi")
+    sold = having_match(draft.read(products.name), draft.read(FACT_ORDER.name), products.key)
     draft.append(FACT_ORDER.name, lacking_match(_current_products(draft), sold, "product_id").drop("product_id"))
 
 
@@ -86,7 +85,7 @@ def summary_fact_rows(snapshot: Snapshot, staged: Sources) -> DataFrame:
 
     Every payment of an order meets the same items, so they are averaged once per order.
     """
-    items = balanced_join(staged["order_items"], staged["products"], "product_id", "left_semi")
+    items = having_match(staged["order_items"], staged["products"], "product_id", unique=True)
     means = items.groupBy("order_id").agg(
         mean_money("freight_value").alias("avg_freight_value"), mean_money("price").alias("avg_price")
     )

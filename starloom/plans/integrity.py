@@ -59,7 +59,9 @@ def size_checks(snapshot: Snapshot, staged: Sources) -> DataFrame:
     orders agree in all their timestamps.
     """
     keys = {d.name: staged[d.source].select(d.key) for d in SIZE_CHECKED if not d.has_surrogate}
-    staged_keys = value_frequencies(keys).selectExpr("table_name", "if(column_value is null, 0L, 1L) as expected", "0L as actual")
+    staged_keys = value_frequencies(keys).selectExpr(
+        "table_name", "if(column_value is null, 0L, 1L) as expected", "0L as actual"
+    )
     sizes = row_counts({dimension.name: snapshot.read(dimension.name) for dimension in SIZE_CHECKED}).selectExpr(
         f"stack(2, table_name, 0L, row_count, '{model.DIM_TIME.name}',"
         f" if(table_name = '{model.DIM_ORDER.name}', row_count, 0L), 0L)"
@@ -72,17 +74,30 @@ def size_checks(snapshot: Snapshot, staged: Sources) -> DataFrame:
     )
 
 
+def require_full_dimensions(checks: DataFrame) -> None:
+    """Raise ``ConstraintError`` if ``size_checks`` found a dimension with fewer members than staged keys."""
+    if short := checks.where(f"actual < expected and table_name != '{model.DIM_TIME.name}'").collect():
+        raise ConstraintError(f"Members are missing from {', '.join(check.table_name for check in short)}")
+
+
 def null_staging_ids(snapshot: Snapshot) -> DataFrame:
     """The number of rows of each staging table that lack their id."""
     return row_counts({table: snapshot.read(table).where(f"{key} is null") for table, key in model.STAGING_IDS.items()})
 
 
-def checked_summary(snapshot: Snapshot) -> DataFrame:
-    """Require all primary and foreign keys to hold, and describe each table of the star schema."""
-    faults = require_sound_keys(snapshot, model.DIMENSIONS, {fact: snapshot.read(fact.name) for fact in model.FACTS})
+def checked_summary(snapshot: Snapshot, changed: Mapping[Fact, DataFrame] | None = None) -> DataFrame:
+    """Require all primary and foreign keys to hold, and describe each table of the star schema.
+
+    Of a fact in ``changed``, only the given rows are checked. Its others passed when they were written,
+    and dimensions never lose a member.
+    """
+    facts = {fact: snapshot.read(fact.name) for fact in model.FACTS} | dict(changed or {})
+    faults = require_sound_keys(snapshot, model.DIMENSIONS, facts)
 
     def faults_of(tables: Sequence[Dimension | Fact]) -> str:
         return "case table_name " + " ".join(f"when '{t.name}' then {faults[t.name]}L" for t in tables) + " end"
 
     sizes = row_counts({table: snapshot.read(table) for table in model.TABLES})
-    return sizes.selectExpr("*", f"{faults_of(model.DIMENSIONS)} as bad_keys", f"{faults_of(model.FACTS)} as orphan_rows")
+    return sizes.selectExpr(
+        "*", f"{faults_of(model.DIMENSIONS)} as bad_keys", f"{faults_of(model.FACTS)} as orphan_rows"
+    )

@@ -17,7 +17,8 @@ class Dimension:
     """The distinct ``attributes`` of the staged rows of ``source``, identified by ``key``.
 
     A key that is not among the attributes is a surrogate, numbered by the load. A later load adds
-    the members whose ``natural_key`` is new, and updates the others only if ``overwrites``.
+    the members whose ``natural_key`` is new, and updates the others only if ``overwrites``. A dimension
+    that keeps several versions of a member names that member's id in ``identified_by``.
     """
 
     name: str

@@ -28,12 +28,13 @@ def load_order_files(draft: Draft, lines: DataFrame) -> DataFrame:
     file is delivered under a new name.
     """
     if LEDGER in draft:
-        lines = lacking_match(lines, draft.read(LEDGER), "file_name")
+        lines = lacking_match(lines, draft.read(LEDGER), "file_name", unique=True)
     else:
         declare_order_file_tables(draft)
     verdicts = file_verdicts(lines, ORDER_STAGING).selectExpr("*", "if(bad_count = 0, record_count, 0) as loaded_count")
     rejected = draft.append(LEDGER, verdicts).where("bad_count > 0")
-    return draft.append(RECORDS, typed_records(lacking_match(lines, rejected, "file_name"), ORDER_STAGING))
+    accepted = lacking_match(lines, rejected, "file_name", unique=True)
+    return draft.append(RECORDS, typed_records(accepted, ORDER_STAGING))
 
 
 def csv_load_typed(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def csv_load_quarantine(spark: SparkSession, source_dir: str, warehouse_dir: str
     lines = Sources.parquet(spark, source_dir)["order_csv_lines"]
     with Warehouse(spark, warehouse_dir).change() as draft:
         quarantined = draft.replace(QUARANTINE, bad_records(lines, ORDER_STAGING))
-        good = lacking_match(lines, quarantined, ["file_name", "line_no"])
+        good = lacking_match(lines, quarantined, ["file_name", "line_no"], unique=True)
         draft.replace("order_file_good_records", typed_records(good, ORDER_STAGING))
     return quarantined
 

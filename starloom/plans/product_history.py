@@ -14,6 +14,7 @@ from starloom.plans.model import DIM_PRODUCTS, FIRST_LOAD_DATE
 from starloom.plans.staging import add_change_date, product_rows, reaching_staging
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import DATE, LONG, PRODUCT, TEXT, TRANSLATED_PRODUCT
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
 CATALOG = "product_catalog"
@@ -79,7 +80,7 @@ def merge_into_catalog(draft: Draft, changes: DataFrame) -> None:
         "applied.change_seq is null or struct(change_date, change_seq) > applied"
     )
     outcome = "if(outcome in ('kept', 'updated'), 'updated', 'inserted') as outcome"
-    rows = newer.selectExpr("product_id", *PRODUCT, outcome, "change_date", "change_seq")
+    rows = materialize(newer.selectExpr("product_id", *PRODUCT, outcome, "change_date", "change_seq"))
     draft.upsert(CATALOG, rows, rows.select("product_id"))
 
 

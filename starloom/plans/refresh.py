@@ -54,10 +54,10 @@ def _add_categories(draft: Draft, changes: DataFrame) -> None:
     load_dimension(draft, model.DIM_CATEGORY, Sources.of(products=first_uses))
 
 
-def _stage_orders_and_moves(draft: Draft, orders: Sources, moves: DataFrame) -> None:
+def _stage_orders_and_moves(draft: Draft, rows: DataFrame, order_ids: DataFrame, moves: DataFrame) -> None:
     """A move may arrive before its account's first order, so the new orders' accounts are updated too."""
-    draft.upsert("order_staging", order_rows(orders), orders["shop_orders"].select("order_id"))
-    accounts = moves.select("customer_id").union(orders["shop_customers"].select("customer_id"))
+    draft.upsert("order_staging", rows, order_ids)
+    accounts = moves.select("customer_id").union(rows.select("customer_id"))
     latest = materialize(having_match(draft.read(customer_history.LATEST_MOVES), accounts, "customer_id"))
     steps = [
         lambda: customer_history.move_customers(draft, latest),
@@ -66,8 +66,8 @@ def _stage_orders_and_moves(draft: Draft, orders: Sources, moves: DataFrame) ->
     in_parallel(draft.spark, steps)
 
 
-def apply_delivery(draft: Draft, delivery: Sources) -> None:
-    """Bring one delivery of the five ``FEEDS`` into every table of a built warehouse."""
+def apply_delivery(draft: Draft, delivery: Sources) -> dict[model.Fact, DataFrame]:
+    """Bring one delivery of the five ``FEEDS`` into a built warehouse; return the order facts' written rows."""
     changes, moves = delivery["product_changes"], delivery["customer_moves"]
     update_dimensions = [
         lambda: _take_in_orders(draft, delivery["order_csv_lines"]),
@@ -79,17 +79,18 @@ def apply_delivery(draft: Draft, delivery: Sources) -> None:
     ]
     orders, *_ = in_parallel(draft.spark, update_dimensions)
 
-    order_ids = orders["shop_orders"].select("order_id")
+    rows, order_ids = order_rows(orders), orders["shop_orders"].select("order_id")
     products = draft.read(model.DIM_PRODUCTS.name).where("current_flag = 'Y'").select(*model.DIM_PRODUCTS.attributes)
     summaries = facts.summary_fact_rows(draft, orders.replacing(products=products))
     update_facts = [
-        lambda: _stage_orders_and_moves(draft, orders, moves),
-        lambda: draft.upsert("temp_order", balanced_join(order_rows(orders), products, "product_id"), order_ids),
         lambda: facts.upsert_order_fact(draft, facts.order_fact_rows(draft, orders), order_ids),
         lambda: draft.upsert(model.FACT_CUM_ORDER.name, summaries, order_ids),
+        lambda: draft.upsert("temp_order", balanced_join(rows, products, "product_id"), order_ids),
+        lambda: _stage_orders_and_moves(draft, rows, order_ids, moves),
         lambda: store_marketing_fact(draft),
     ]
-    in_parallel(draft.spark, update_facts)
+    order_lines, order_summaries, *_ = in_parallel(draft.spark, update_facts)
+    return {model.FACT_ORDER: order_lines, model.FACT_CUM_ORDER: order_summaries}
 
 
 def refresh(warehouse: Warehouse, delivery: Sources, run_id: str) -> DataFrame:
@@ -102,9 +103,9 @@ def refresh(warehouse: Warehouse, delivery: Sources, run_id: str) -> DataFrame:
     if run_id in published.notes.get("refreshes", []):
         return checked_summary(published)
     with warehouse.change(run_id) as draft:
-        apply_delivery(draft, delivery)
+        changed = apply_delivery(draft, delivery)
         draft.notes.setdefault("refreshes", []).append(run_id)
-        return checked_summary(draft)
+        return checked_summary(draft, changed)
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, run_id: str) -> DataFrame:

@@ -57,10 +57,8 @@ def won_lead_rows(leads: DataFrame, sales: DataFrame, *, per_sale: bool = False)
     With ``per_sale``, a lead is repeated for each row of ``sales``, which weighs it by its sales.
     """
     sellers = sales.select("seller_id", *SELLER_LOCATION)
-    if not per_sale:
-        leads, sellers = leads.distinct(), sellers.distinct()
     terms = [column for column in STAGED_DEAL_COLUMNS if column != "seller_id"]
-    won = balanced_join(leads, sellers, "seller_id")
+    won = balanced_join(leads.distinct(), sellers if per_sale else sellers.distinct(), "seller_id")
     return won.select("mql_id", "seller_id", "first_contact_date", "origin", *terms, *SELLER_LOCATION)
 
 
@@ -76,7 +74,7 @@ def reaching_staging(sources: Sources, *, shared: bool = False) -> Sources:
         return having_match(with_account, sources["order_payments"], "order_id")
 
     def offered_items() -> DataFrame:
-        return balanced_join(sources["order_items"], sources["sellers"], "seller_id", "left_semi")
+        return having_match(sources["order_items"], sources["sellers"], "seller_id", unique=True)
 
     def kept(rows: DataFrame) -> DataFrame:
         return materialize(rows) if shared else rows

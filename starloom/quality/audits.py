@@ -62,17 +62,20 @@ def _all_filled(columns: dict) -> str:
 
 def item_outcomes(sources: Sources) -> DataFrame:
     """Each distinct item with the first reason why it misses the order fact, or ``loaded``."""
-    customers = sources["shop_customers"].selectExpr("customer_id", f"{_all_filled(CUSTOMER_LOCATION)} as customer_located")
+    customers = sources["shop_customers"].selectExpr(
+        "customer_id", f"{_all_filled(CUSTOMER_LOCATION)} as customer_located"
+    )
     sellers = sources["sellers"].selectExpr("seller_id", f"{_all_filled(SELLER_LOCATION)} as seller_located")
     payments = sources["order_payments"].groupBy("order_id").agg(F.expr(f"any({_all_filled(PAYMENT)}) as paid"))
     translations = sources["category_translation"].selectExpr("product_category_name", "true as translated")
     products = balanced_join(sources["products"], translations, "product_category_name", "left")
+    products = products.selectExpr("product_id", "true as listed", "translated")
     orders = balanced_join(sources.distinct("shop_orders", "customer_id"), customers.distinct(), "customer_id", "left")
     orders = orders.join(payments, "order_id", "left")
 
     items = sources.distinct("order_items", "product_id", "seller_id", "price")
     items = balanced_join(items, sellers, "seller_id", "left")
-    items = balanced_join(items, products.selectExpr("product_id", "true as listed", "translated"), "product_id", "left")
+    items = balanced_join(items, products, "product_id", "left")
     items = balanced_join(items, orders.selectExpr("*", "true as ordered"), "order_id", "left")
     outcome = """case
         when ordered is null then 'no_order'
@@ -115,7 +118,9 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         when paid_cents > due_cents then 'overpaid'
         when paid_cents < due_cents then 'underpaid'
     end as finding"""
-    balances = accounts.selectExpr("order_id", "due_cents", "paid_cents", "paid_cents - due_cents as difference_cents", finding)
+    balances = accounts.selectExpr(
+        "order_id", "due_cents", "paid_cents", "paid_cents - due_cents as difference_cents", finding
+    )
     return balances.where("finding is not null")
 
 
@@ -130,5 +135,6 @@ def order_timeline_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         finding(name, F.expr(f"{second} < {first}"), elapsed_seconds(second, first))
         for name, (first, second) in SEQUENCE_FINDINGS.items()
     ]
-    found = Sources.parquet(spark, source_dir)["shop_orders"].select("order_id", F.explode(F.array(*findings)).alias("found"))
+    orders = Sources.parquet(spark, source_dir)["shop_orders"]
+    found = orders.select("order_id", F.explode(F.array(*findings)).alias("found"))
     return found.where("found is not null").select("order_id", "found.*").distinct()

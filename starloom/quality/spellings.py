@@ -18,7 +18,8 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     Words share a pattern exactly if they are one edit apart, so each is linked to the least node of
     each of its patterns, and no two words are ever compared.
     """
-    shapes = words.selectExpr("*", "explode(array(0, 1)) as inserted").selectExpr("*", "length(word) + inserted as width")
+    shapes = words.selectExpr("*", "explode(array(0, 1)) as inserted")
+    shapes = shapes.withColumn("width", F.expr("length(word) + inserted"))
     contested = shapes.groupBy("block", "width").agg(F.expr("count(*) > 1 and min(inserted) = 0 as may_match"))
     shapes = balanced_join(shapes, contested.where("may_match"), ["block", "width"], "left_semi")
 
@@ -30,8 +31,8 @@ def one_edit_links(words: DataFrame) -> DataFrame:
         .selectExpr("block", "place", f"unhex(sha2({rest}, 256)) as rest", "node")
     )
     pattern = ["block", "place", "rest"]
-    shared = patterns.groupBy(*pattern).agg(F.min("node").alias("least"), F.count("*").alias("words")).where("words > 1")
-    return balanced_join(patterns, shared, pattern).select("node", "least")
+    shared = patterns.groupBy(*pattern).agg(F.min("node").alias("least"), F.count("*").alias("words"))
+    return balanced_join(patterns, shared.where("words > 1"), pattern).select("node", "least")
 
 
 def spelling_groups(accounts: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def spelling_groups(accounts: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.expr("min_by(customer_city, struct(-account_count, customer_city)) as canonical_city"),
     )
-    return balanced_join(grouped, groups, "component").select(*spelling, "account_count", "group_size", "canonical_city")
+    return balanced_join(grouped, groups, "component").drop("node", "component")
 
 
 def city_spelling_groups(spark: SparkSession, source_dir: str) -> DataFrame:

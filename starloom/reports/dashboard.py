@@ -25,8 +25,13 @@ _PLACE = ("customer_state", "customer_city")
 
 
 def _order_extracts(orders: DataFrame) -> dict[str, DataFrame]:
-    totals = [F.count("*").alias("order_count"), F.expr("sum(cents) / 100 as revenue"), F.expr("avg(cents) / 100 as avg_order_value")]
+    totals = [
+        F.count("*").alias("order_count"),
+        F.expr("sum(cents) / 100 as revenue"),
+        F.expr("avg(cents) / 100 as avg_order_value"),
+    ]
     buyers = F.count_distinct("customer_unique_id").alias("buyer_count")
+    last_purchase = F.max(PURCHASED).alias("last_purchase")
     service = [
         F.avg(elapsed_days(PURCHASED, DELIVERED)).alias("avg_delivery_days"),
         F.count_if(day_of(DELIVERED) > day_of(PROMISED)).alias("late_count"),
@@ -34,7 +39,7 @@ def _order_extracts(orders: DataFrame) -> dict[str, DataFrame]:
     return {
         "dashboard_months": orders.groupBy("purchase_month").agg(*totals, buyers, *service),
         "dashboard_cities": orders.groupBy(*_PLACE).agg(*totals, buyers, *service),
-        "dashboard_buyers": orders.groupBy("customer_unique_id", *_PLACE).agg(*totals, F.max(PURCHASED).alias("last_purchase")),
+        "dashboard_buyers": orders.groupBy("customer_unique_id", *_PLACE).agg(*totals, last_purchase),
     }
 
 
@@ -85,7 +90,8 @@ def dashboard_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     delivered = snapshot.read(model.FACT_ORDER.name).where("order_status = 'delivered'")
     payments = delivered.select(*order, "payment_sequential", "payment_type", "payment_value").distinct()
     orders = payments.groupBy(*order).agg(total_cents("payment_value").alias("cents"))
-    orders = materialize(with_attributes(orders, snapshot, described_by).withColumn("purchase_month", month_of(PURCHASED)))
+    orders = with_attributes(orders, snapshot, described_by)
+    orders = materialize(orders.withColumn("purchase_month", month_of(PURCHASED)))
     months = orders.select("order_id", "purchase_month")
     return {
         **_order_extracts(orders),

@@ -50,7 +50,9 @@ def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         with_category(sources["order_items"].where("price is not null"), sources, "left")
         .groupBy("category")
-        .agg(F.count("*").alias("item_count"), F.percentile_approx("price", fractions, QUANTILE_ACCURACY).alias("prices"))
+        .agg(
+            F.count("*").alias("item_count"), F.percentile_approx("price", fractions, QUANTILE_ACCURACY).alias("prices")
+        )
         .selectExpr("*", f"posexplode(array{PERCENTILES}) as (position, percentile)")
         .selectExpr("category", "percentile", "item_count", "prices[position] as price_estimate")
     )

@@ -7,7 +7,15 @@ from starloom.functions.dates import SECONDS_PER_DAY, day_of, day_of_week, elaps
 from starloom.functions.money import total_cents
 from starloom.operators.joins import balanced_join
 from starloom.operators.ordering import group_sum, over_groups, sum_before, with_rank
-from starloom.reports.sales import DELIVERED, PROMISED, PURCHASED, dated_orders, delivered_orders, items_of, with_account
+from starloom.reports.sales import (
+    DELIVERED,
+    PROMISED,
+    PURCHASED,
+    dated_orders,
+    delivered_orders,
+    items_of,
+    with_account,
+)
 from starloom.sources.extracts import Sources
 from starloom.sources.scratch import checkpoint
 
@@ -57,7 +65,9 @@ def delivery_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(*route, elapsed_seconds(PURCHASED, DELIVERED).alias("seconds"))
         .agg(F.count("*").alias("orders"), F.count_if(day_of(DELIVERED) > day_of(PROMISED)).alias("late"))
     )
-    placed = over_groups(durations, route, ["seconds"], faster=sum_before(F.col("orders")), total=group_sum(F.col("orders")))
+    placed = over_groups(
+        durations, route, ["seconds"], faster=sum_before(F.col("orders")), total=group_sum(F.col("orders"))
+    )
     return placed.groupBy(*route).agg(
         F.sum("orders").alias("order_count"),
         F.expr(f"double(sum(seconds * orders)) / sum(orders) / {SECONDS_PER_DAY} as avg_days"),
@@ -73,10 +83,14 @@ def orders_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     cells = orders.groupBy(
         F.year(PURCHASED).alias("purchase_year"), F.hour(PURCHASED).alias("hour"), day_of_week(PURCHASED).alias("dow")
     ).agg(F.count("*").alias("orders"))
+    weekdays = [
+        F.expr(f"sum(if(hour = purchase_hour and dow = {dow}, orders, 0))").alias(day)
+        for dow, day in enumerate(WEEKDAYS)
+    ]
     return (
         cells.selectExpr("*", "explode(sequence(0, 23)) as purchase_hour")
         .groupBy("purchase_year", "purchase_hour")
-        .agg(*(F.expr(f"sum(if(hour = purchase_hour and dow = {dow}, orders, 0)) as {day}") for dow, day in enumerate(WEEKDAYS)))
+        .agg(*weekdays)
     )
 
 
@@ -90,7 +104,12 @@ def order_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
         Sources.parquet(spark, source_dir)["shop_orders"]
         .where(f"{PURCHASED} is not null and not order_status <=> 'canceled'")
         .where(f"{DELIVERED} is not null or not order_status <=> 'delivered'")
-        .select("order_id", day_of(PURCHASED).alias("bought"), day_of(DELIVERED).alias("arrived"), day_of(PROMISED).alias("due"))
+        .select(
+            "order_id",
+            day_of(PURCHASED).alias("bought"),
+            day_of(DELIVERED).alias("arrived"),
+            day_of(PROMISED).alias("due"),
+        )
         .distinct()
         .selectExpr("*", "if(due is null, null, greatest(bought, due + 1)) as overdue")
     )
@@ -112,5 +131,10 @@ def order_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         levels.where("day <= last_day")
         .selectExpr("*", "explode(sequence(0, datediff(least(next_day - 1, last_day), day))) as quiet_days")
-        .selectExpr("day + quiet_days as snapshot_date", "if(quiet_days = 0, new, 0) as new_orders", "open_orders", "overdue_orders")
+        .selectExpr(
+            "day + quiet_days as snapshot_date",
+            "if(quiet_days = 0, new, 0) as new_orders",
+            "open_orders",
+            "overdue_orders",
+        )
     )

@@ -206,7 +206,8 @@ from days join kept on bought <= snapshot_date group by 1
 
 LEAD_FUNNEL = f"""
 select origin, date_trunc('month', first_contact_date)::date as contact_month, count(*) as lead_count,
-       count(d.mql_id) as won_count, count(*) filter (seller_id in (select seller_id from order_items)) as selling_count,
+       count(d.mql_id) as won_count,
+       count(*) filter (seller_id in (select seller_id from order_items)) as selling_count,
        won_count / lead_count as win_rate, avg(won_date::date - first_contact_date::date) as avg_days_to_win
 from marketing_leads l left join {DEALS} d on l.mql_id = d.mql_id group by 1, 2
 """

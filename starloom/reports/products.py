@@ -47,7 +47,8 @@ def top_products_per_category(spark: SparkSession, source_dir: str, count: int =
         .groupBy("product_id")
         .agg(F.count("*").alias("item_count"), total_cents("price").alias("cents"))
     )
-    best = top_per_group(with_category(sales, sources), ["category"], [F.desc("cents"), "product_id"], count, "sales_rank")
+    best_first = [F.desc("cents"), "product_id"]
+    best = top_per_group(with_category(sales, sources), ["category"], best_first, count, "sales_rank")
     return best.selectExpr("category", "sales_rank", "product_id", "item_count", "cents / 100 as item_revenue")
 
 

@@ -54,7 +54,11 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         levels.unionByName(zero_total, allowMissingColumns=True)
         .groupBy("rollup_level", "purchase_year", *place)
-        .agg(F.sum("orders").alias("order_count"), F.sum("buyers").alias("buyer_count"), F.expr("sum(cents) / 100 as revenue"))
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.sum("buyers").alias("buyer_count"),
+            F.expr("sum(cents) / 100 as revenue"),
+        )
     )
 
 
@@ -94,7 +98,9 @@ def city_revenue_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     accounts = spending.join(sources.distinct("shop_customers", "customer_city"), "customer_id")
     moves = latest_changes(sources["customer_moves"], "customer_id").select("customer_id", "customer_city")
     moved = set_from(accounts.withColumn("loaded_city", F.col("customer_city")), moves, "customer_id")
-    views = moved.selectExpr("stack(2, loaded_city, true, customer_city, false) as (city, as_loaded)", "orders", "cents")
+    views = moved.selectExpr(
+        "stack(2, loaded_city, true, customer_city, false) as (city, as_loaded)", "orders", "cents"
+    )
     return views.groupBy("city").agg(
         F.expr("sum(if(as_loaded, orders, 0)) as orders_as_loaded"),
         F.expr("sum(if(as_loaded, cents, 0)) / 100 as revenue_as_loaded"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_cents
-from starloom.operators.joins import balanced_join
+from starloom.operators.joins import having_match
 from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.facts import order_fact_rows
@@ -50,10 +50,12 @@ class OrderStar(NamedTuple):
         """
         order = ["order_id", "time_id", dimension.key]
         payments = self.fact.where("order_status = 'delivered'").select(*order, *_GRAIN_COLUMNS[grain]).distinct()
-        orders = payments.groupBy(*order).agg(F.count("*").alias("payments"), total_cents("payment_value").alias("cents"))
+        orders = payments.groupBy(*order).agg(
+            F.count("*").alias("payments"), total_cents("payment_value").alias("cents")
+        )
         arrived = self.dimensions.read(model.DIM_TIME.name).where(f"{DELIVERED} is not null")
         members = (
-            balanced_join(orders, arrived, "time_id", "left_semi")
+            having_match(orders, arrived, "time_id", unique=True)
             .groupBy(dimension.key)
             .agg(F.count("*").alias("orders"), F.sum("payments").alias("payments"), F.sum("cents").alias("cents"))
         )
@@ -103,3 +105,13 @@ def top_cities_by_revenue(spark: SparkSession, source_dir: str, count: int = 5,
     Equal payments of one order count once unless ``grain`` is ``payment``.
     """
     return OrderStar.from_sources(spark, Sources.parquet(spark, source_dir)).top_cities(count, grain)
+
+
+def published_order_value(spark: SparkSession, warehouse_dir: str, grain: Grain = "amount") -> DataFrame:
+    """Answer ``customer_order_value`` from a published warehouse."""
+    return OrderStar.published(Warehouse(spark, warehouse_dir)).order_value_by_buyer(grain)
+
+
+def published_top_cities(spark: SparkSession, warehouse_dir: str, count: int = 5, grain: Grain = "amount") -> DataFrame:
+    """Answer ``top_cities_by_revenue`` from a published warehouse."""
+    return OrderStar.published(Warehouse(spark, warehouse_dir)).top_cities(count, grain)

@@ -54,7 +54,9 @@ def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attach to every sold item the product version that was valid on the day of purchase."""
     sources = Sources.parquet(spark, source_dir)
     orders = sources["shop_orders"].select("order_id", day_of(PURCHASED).alias("purchase_date")).distinct()
-    versions = product_versions(sources).select("product_id", "rowstartdate", "change_seq", CATEGORY, "product_weight_g")
+    versions = product_versions(sources).select(
+        "product_id", "rowstartdate", "change_seq", CATEGORY, "product_weight_g"
+    )
     items = items_of(orders, sources, "product_id", "price")
     return as_of_join(items, versions, "product_id", "purchase_date", "rowstartdate", tie_break="change_seq")
 
@@ -72,7 +74,8 @@ def catalog_month_end(spark: SparkSession, source_dir: str, report_dates: Sequen
     versions = versions.withColumn("first_report", first_covered)
     # This leaves a product at most one version per report date, which bounds the window below.
     valid = top_per_group(versions, ["product_id", "first_report"], [F.desc("rowstartdate"), F.desc("change_seq")])
-    successor = F.lead("first_report", default=len(days) + 1).over(Window.partitionBy("product_id").orderBy("first_report"))
+    timeline = Window.partitionBy("product_id").orderBy("first_report")
+    successor = F.lead("first_report", default=len(days) + 1).over(timeline)
     spans = (
         valid.withColumn("last_report", successor - 1)
         .groupBy(CATEGORY, "first_report", "last_report")

@@ -33,9 +33,10 @@ def _with_fault(lines: DataFrame, schema: StructType) -> DataFrame:
         for field in schema
     ]
     cases = " ".join(
-        f"when {test} then named_struct('reason', '{reason}', 'column_name', {column})" for test, reason, column in tests
+        f"when {test} then struct('{reason}' as reason, {column} as column_name)" for test, reason, column in tests
     )
-    return _with_texts(lines, schema).selectExpr(*lines.columns, f"case when line_no = 1 then null {cases} end as fault")
+    fault = f"case when line_no = 1 then null {cases} end as fault"
+    return _with_texts(lines, schema).selectExpr(*lines.columns, fault)
 
 
 def bad_records(lines: DataFrame, schema: StructType) -> DataFrame:

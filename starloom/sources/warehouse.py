@@ -63,6 +63,22 @@ class Warehouse:
         yield Draft(self, manifest, run_id)
         self.files.create_text(self._manifest_path(manifest["version"]), json.dumps(manifest))
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that neither the last ``keep_versions`` versions nor a run for the next one needs."""
+        latest = self._latest_version()
+        used = {
+            (table, path.split("/")[0])
+            for version in range(latest, max(latest - max(keep_versions, 1), 0), -1)
+            for table, entry in self._manifest(version)["tables"].items()
+            for path in entry["paths"]
+        }
+        return [
+            f"{self.root}/{table}/{folder}"
+            for table in self.files.names(f"{self.root}/*")
+            for folder in self.files.names(f"{self.root}/{table}/v[0-9]*.*.*.*")
+            if (table, folder) not in used and not folder.startswith(f"v{latest + 1}.")
+        ]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
@@ -155,16 +171,16 @@ class Draft(Snapshot):
         self._entry(table)["paths"].append(folder)
         return self._read(table, [folder])
 
-    def rewrite(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None) -> DataFrame:
         """Pass stored rows through ``change`` and return what was written.
 
-        ``change`` may add rows, and may alter or remove those that match a row of ``keys``, nulls
-        being equal. Of a large table it gets only the files that hold such a row; the others stay.
+        With ``keys``, it may alter or remove only the rows that match one of them, nulls being equal.
+        Of a large table it then gets only the files that hold such a row; the others stay as they are.
         """
         stored = self.read(table)
         files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
         untouched = set()
-        if len(files) > FEW_FILES:
+        if keys is not None and len(files) > FEW_FILES:
             located = stored.selectExpr(*keys.columns, "_metadata.file_name as _file")
             hits = having_match(located, keys, keys.columns, nulls_match=True).select("_file").distinct()
             names = {hit["_file"] for hit in hits.collect()}
@@ -179,7 +195,9 @@ class Draft(Snapshot):
         if table not in self:
             return self.append(table, rows)
         rows = self._aligned(table, rows)
-        return self.rewrite(table, keys, lambda old: lacking_match(old, keys, keys.columns, nulls_match=True).union(rows))
+        return self.rewrite(
+            table, lambda stored: lacking_match(stored, keys, keys.columns, nulls_match=True).union(rows), keys
+        )
 
     def add_column(self, table: str, column: str, data_type: DataType, default: str) -> None:
         """Add a column whose value in all stored rows is the SQL literal ``default``. No file is rewritten."""

@@ -10,7 +10,13 @@ from starloom.streaming import loads, totals
 from starloom.streaming.journal import read_feed
 
 Feed = Literal[
-    "order_csv_lines", "order_items", "order_payments", "shop_orders", "product_changes", "customer_moves", "marketing_leads"
+    "order_csv_lines",
+    "order_items",
+    "order_payments",
+    "shop_orders",
+    "product_changes",
+    "customer_moves",
+    "marketing_leads",
 ]
 
 

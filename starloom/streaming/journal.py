@@ -86,5 +86,5 @@ def first_arrivals(draft: Draft, table: str, batch: DataFrame, key: Sequence[str
     if table in draft:
         earliest = batch.select(F.min(day)).scalar()
         recent = draft.read(table).where(F.isnull(day) | (F.col(day) >= earliest))
-        fresh = lacking_match(fresh, recent, key, nulls_match=True)
+        fresh = lacking_match(fresh, recent, key, nulls_match=True, unique=True)
     return draft.append(table, fresh.sortWithinPartitions(day))

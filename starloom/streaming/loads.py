@@ -33,14 +33,18 @@ def follow_order_files(warehouse: Warehouse, lines: DataFrame, every: str | None
     return warehouse.read(LEDGER)
 
 
-def follow_product_changes(warehouse: Warehouse, sources: Sources, changes: DataFrame, every: str | None = None) -> DataFrame:
+def follow_product_changes(
+    warehouse: Warehouse, sources: Sources, changes: DataFrame, every: str | None = None
+) -> DataFrame:
     """Keep the type 2 product dimension current, starting it from ``sources`` if need be, and return it."""
     load_first_versions(warehouse, sources)
     follow(warehouse, "product_changes", effective_changes(changes, "product_id"), merge_product_changes, every)
     return read_product_dimension(warehouse.snapshot())
 
 
-def follow_customer_moves(warehouse: Warehouse, sources: Sources, moves: DataFrame, every: str | None = None) -> DataFrame:
+def follow_customer_moves(
+    warehouse: Warehouse, sources: Sources, moves: DataFrame, every: str | None = None
+) -> DataFrame:
     """Keep the type 3 customer dimension current, starting it from ``sources`` if need be, and return it."""
     load_unmoved_customers(warehouse, sources)
     follow(warehouse, "customer_moves", effective_changes(moves, "customer_id"), merge_moves, every)
@@ -56,7 +60,7 @@ def _prepare_for_items(draft: Draft, sources: Sources) -> None:
     """Load every dimension member that an item might come to need, and declare the empty fact."""
     load_dimensions(draft, FACT_ORDER.dimensions, all_candidates(sources))
     payments = paid_orders(keyed_sources(draft, Sources(lambda table: sources[table].distinct())))
-    draft.replace(KEYED_PAYMENTS, payments.select(*(column for column in payments.columns if column in FACT_ORDER.columns)))
+    draft.replace(KEYED_PAYMENTS, payments.drop(*set(payments.columns).difference(FACT_ORDER.columns)))
     no_items = draft.spark.createDataFrame([], EXTRACTS["order_items"].schema)
     draft.create(FACT_ORDER.name, _fact_rows(draft, no_items).schema)
 
@@ -78,5 +82,6 @@ def follow_order_items(warehouse: Warehouse, sources: Sources, items: DataFrame,
             raise ValueError(f"{warehouse.root} already has an order fact from a batch load")
         with warehouse.change() as draft:
             _prepare_for_items(draft, sources)
-    follow(warehouse, "order_items", items.withColumn("shipping_day", day_of("shipping_limit_date")), _append_items, every)
+    dated = items.withColumn("shipping_day", day_of("shipping_limit_date"))
+    follow(warehouse, "order_items", dated, _append_items, every)
     return read_order_lines(warehouse.snapshot(), "freight_value")

@@ -56,8 +56,12 @@ DAILY_ORDERS = RunningTable(
     {"order_count": "sum", "first_purchase": "min", "last_purchase": "max"},
 )
 # A lead and its deal fill different columns, and copies agree, so the greatest value is the only one.
-_LEAD_COLUMNS = {"has_lead": FLAG, "origin": TEXT, "first_contact_date": TIME, "has_deal": FLAG, "seller_id": TEXT, "won_date": TIME}
-LEAD_MATCHES = RunningTable("lead_matches", schema_of(mql_id=TEXT, **_LEAD_COLUMNS), dict.fromkeys(_LEAD_COLUMNS, "max"))
+_LEAD_COLUMNS = {
+    "has_lead": FLAG, "origin": TEXT, "first_contact_date": TIME, "has_deal": FLAG, "seller_id": TEXT, "won_date": TIME
+}
+LEAD_MATCHES = RunningTable(
+    "lead_matches", schema_of(mql_id=TEXT, **_LEAD_COLUMNS), dict.fromkeys(_LEAD_COLUMNS, "max")
+)
 
 
 def _add_payments(draft: Draft, batch: DataFrame) -> None:

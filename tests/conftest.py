@@ -29,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spread_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats tiny data as if it were large: no broadcasts, no merged partitions, a zone with summer time."""
+    """A session that neither broadcasts nor merges partitions, as with large data, in a zone with summer time."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

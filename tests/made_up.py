@@ -20,8 +20,8 @@ _PLAIN = {TEXT: "x", INT: 1, DOUBLE: 1.0, TIME: NOON, DATE: NOON.date(), FLAG: T
 # Four orders bought at one instant: paid in two parts, paid in equal parts, never arrived, and untranslated.
 MARKETPLACE = {
     "shop_orders": [
-        {"order_id": order, "customer_id": account, "order_status": "delivered", "order_delivered_customer_date": arrival}
-        for order, account, arrival in [
+        {"order_id": order, "customer_id": account, "order_status": "delivered", "order_delivered_customer_date": time}
+        for order, account, time in [
             ("split", "n", NOON),
             ("twins", "s", datetime(2017, 1, 9)),
             ("undated", "s", None),
@@ -52,7 +52,9 @@ MARKETPLACE = {
     ],
     "category_translation": [{}],
     "marketing_leads": [{"mql_id": "won"}, {"mql_id": "won idle"}, {"mql_id": "open"}],
-    "closed_deals": [{"mql_id": "won"}, {"mql_id": "won"}, {"mql_id": "won idle", "seller_id": "idle"}, {"mql_id": "early"}],
+    "closed_deals": [
+        {"mql_id": "won"}, {"mql_id": "won"}, {"mql_id": "won idle", "seller_id": "idle"}, {"mql_id": "early"}
+    ],
 }
 
 AWKWARD_TEXTS = (
@@ -73,6 +75,8 @@ AWKWARD_TEXTS = (
     "y" * 400,
 )
 
+_AWKWARD_AMOUNTS = (0.0, 0.1, 0.2, 0.3, 25.0, -4.35, 12345678.91)
+
 # Clocks in America/Sao_Paulo skipped the first of these and repeated the second.
 _AWKWARD_TIMES = (
     datetime(2017, 10, 15, 0, 30),
@@ -109,8 +113,8 @@ def write_extracts(folder: Path, **tables: Rows) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, extract in EXTRACTS.items():
         plain = {field.name: _PLAIN.get(field.dataType) for field in extract.schema}
-        rows = pa.Table.from_pylist([plain | dict(row) for row in tables.get(name, ())], to_arrow_schema(extract.schema))
-        pq.write_table(rows, folder / f"{name}.parquet")
+        rows = [plain | dict(row) for row in tables.get(name, ())]
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(extract.schema)), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -124,9 +128,17 @@ def csv_file(name: str, *records: str, header: str = ",".join(ORDER_STAGING.name
 
 
 def _awkward_csv_lines() -> list[dict]:
-    columns = {TEXT: ["customer_city", "order_id"], INT: ["order_item_id"], DOUBLE: ["payment_value"], TIME: ["order_approved_at"]}
+    columns = {
+        TEXT: ["customer_city", "order_id"],
+        INT: ["order_item_id"],
+        DOUBLE: ["payment_value"],
+        TIME: ["order_approved_at"],
+    }
     records = [
-        csv_record(**{column: field}) for kind, fields in _AWKWARD_FIELDS.items() for column in columns[kind] for field in fields
+        csv_record(**{column: field})
+        for kind, fields in _AWKWARD_FIELDS.items()
+        for column in columns[kind]
+        for field in fields
     ]
     records += ["", '"', csv_record() + ",", csv_record(order_approved_at="soon", price="much")]
     lines = csv_file("all.csv", *records) + csv_file("bare.csv") + csv_file("torn.csv", "1,2", header='a,"b')
@@ -157,7 +169,7 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
             {
                 TEXT: AWKWARD_TEXTS,
                 INT: [0, 1, 2],
-                DOUBLE: [1.0] * 12 + [0.0] if column.startswith("product_") else [0.0, 0.1, 0.2, 0.3, 25.0, -4.35, 12345678.91],
+                DOUBLE: [1.0] * 12 + [0.0] if column.startswith("product_") else _AWKWARD_AMOUNTS,
                 TIME: [moment, moment, draw.choice(_AWKWARD_TIMES)],
                 DATE: [moment.date()] * 4 + [date(2016, 1, 1), date(2017, 12, 31), date(2017, 12, 31), END_OF_TIME],
                 FLAG: [True, False],
@@ -169,12 +181,17 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
         return [{"order_id": order, column: no + 1} for order, size in sizes.items() for no in range(size)]
 
     keys = {table: [{e.key[0]: key} for key in ids.get(e.key[0], ())] for table, e in EXTRACTS.items()}
-    keys |= {"order_items": positions("order_item_id", 6, 200), "order_payments": positions("payment_sequential", 4, 12)}
+    keys |= {
+        "order_items": positions("order_item_id", 6, 200), "order_payments": positions("payment_sequential", 4, 12)
+    }
     keys |= dict.fromkeys(["product_changes", "customer_moves"], [{"change_seq": 7 * no + 1} for no in range(120)])
 
     tables = {}
     for table, extract in EXTRACTS.items():
-        rows = [{f.name: key[f.name] if f.name in key else value(f.name, f.dataType) for f in extract.schema} for key in keys[table]]
+        rows = [
+            {f.name: key[f.name] if f.name in key else value(f.name, f.dataType) for f in extract.schema}
+            for key in keys[table]
+        ]
         if table == "product_changes":
             rows += [row | {"change_seq": row["change_seq"] + 1} for row in rows[::4]]
         if table == "shop_orders":

@@ -12,7 +12,9 @@ def test_options_follow_a_job_s_parameters():
     assert (options.warehouse_dir, options.source_format) == (None, "parquet")
 
 
-@pytest.mark.parametrize("arguments", [["monthly_revenue"], ["top_cities_by_revenue", "--source-dir=in", "--grain=item"]])
+@pytest.mark.parametrize(
+    "arguments", [["monthly_revenue"], ["top_cities_by_revenue", "--source-dir=in", "--grain=item"]]
+)
 def test_wrong_options_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(arguments)

@@ -45,7 +45,9 @@ def test_price_quantiles(spark, source_dir):
 def assert_hot_keys(spark, source_dir: str) -> None:
     found = estimates.approx_hot_keys(spark, source_dir).collect()
     for column in ("seller_id", "product_id"):
-        counted = sql_answer(f"select {column}, count(*) from order_items where {column} is not null group by 1", source_dir)
+        counted = sql_answer(
+            f"select {column}, count(*) from order_items where {column} is not null group by 1", source_dir
+        )
         exact = Counter(dict(rows_of(counted)))
         total = exact.total()
         reported = {row.key_value: row for row in found if row.column_name == column}

@@ -57,7 +57,8 @@ def test_links_do_not_depend_on_where_large_baskets_begin(spark, min_baskets, sm
 @pytest.mark.parametrize(("huge_baskets", "link_count"), [(2, 1), (3, 59_999)])
 def test_huge_baskets_are_not_paired_up(spark, huge_baskets, link_count):
     items = spark.range(60_000)
-    members = items.selectExpr(f"explode(sequence(-{huge_baskets}L, -1L))", "id").union(items.selectExpr("id div 2", "id"))
+    huge = items.selectExpr(f"explode(sequence(-{huge_baskets}L, -1L))", "id")
+    members = huge.union(items.selectExpr("id div 2", "id"))
     degrees = frequent_links(members, 3).degrees
     assert_same_rows(degrees.groupBy("link_count").count().collect(), [(link_count, 60_000)])
 
@@ -65,7 +66,9 @@ def test_huge_baskets_are_not_paired_up(spark, huge_baskets, link_count):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_product_bundle_groups(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
-    members = rows_of(sql_answer("select order_id, product_id from order_items where product_id is not null", source_dir))
+    members = rows_of(
+        sql_answer("select order_id, product_id from order_items where product_id is not null", source_dir)
+    )
     pairs = linked_pairs(members, 3)
     degrees = Counter(product for pair in pairs for product in pair)
     groups = groups_of({product for _, product in members}, pairs)
@@ -112,8 +115,8 @@ def misspelt_dir(tmp_path) -> str:
     places = [(draw.choice(["S", "T"]), draw.choice([None, *"123456"]), city) for city in cities]
     places += [("U", "1", city) for city in ("ab", "ba", "q" * 3000 + "ab", "q" * 3000 + "ba", "q" * 2999 + "ab")]
     customers = [
-        {"customer_id": str(number), "customer_state": state, "customer_zip_code_prefix": zip_prefix, "customer_city": city}
-        for number, (state, zip_prefix, city) in enumerate(places)
+        {"customer_id": str(number), "customer_state": state, "customer_zip_code_prefix": code, "customer_city": city}
+        for number, (state, code, city) in enumerate(places)
     ]
     return write_extracts(tmp_path, shop_customers=customers)
 

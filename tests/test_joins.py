@@ -15,7 +15,9 @@ def hot_rows(spark):
     session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    return session.range(0, 30000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) as key", "md5(string(id)) as text")
+    return session.range(0, 30000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, -1, id) as key", "md5(string(id)) as text"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -44,7 +46,9 @@ def test_null_keys_match_only_on_request(spark):
 def test_matches_are_counted_without_forming_the_pairs(spark):
     left = spark.range(300_000).selectExpr("if(id < 2, null, 0) as key")
     right = spark.range(200_000).selectExpr("case id when 0 then null when 1 then 7 else 0 end as key")
-    assert dict(match_counts(left, right, "key").collect()) == {"both": 299_998 * 199_998, "left_only": 2, "right_only": 2}
+    assert dict(match_counts(left, right, "key").collect()) == {
+        "both": 299_998 * 199_998, "left_only": 2, "right_only": 2
+    }
 
 
 def test_every_assignment_sees_the_old_row(spark):

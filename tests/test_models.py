@@ -40,7 +40,9 @@ def test_segments_are_tight_and_ordered_by_spending(spark, medium_dir):
 
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_equal_buyers_share_a_segment(spark, kinds):
-    buyers = spark.range(30).selectExpr("3 as recency_days", "3L as order_count", f"777 + id % {kinds} * 5000 as spent_cents")
+    buyers = spark.range(30).selectExpr(
+        "3 as recency_days", "3L as order_count", f"777 + id % {kinds} * 5000 as spent_cents"
+    )
     found = assign_segments(buyers).select("spent_cents", "segment").distinct().collect()
     assert_same_rows(found, [(777, 1), (5777, 2)][:kinds])
 
@@ -57,7 +59,9 @@ def test_won_leads_outscore_the_others(spark, large_dir):
 def test_later_deals_affect_no_win_probability(spark, awkward_dir, tmp_path):
     tables = awkward_tables(seed=1)
     past = {lead["mql_id"] for lead in tables["marketing_leads"] if (lead["first_contact_date"] or CUTOFF) < CUTOFF}
-    known = [deal for deal in tables["closed_deals"] if deal["mql_id"] in past and (deal["won_date"] or CUTOFF) < CUTOFF]
+    known = [
+        deal for deal in tables["closed_deals"] if deal["mql_id"] in past and (deal["won_date"] or CUTOFF) < CUTOFF
+    ]
     blind = lead_win_model(spark, write_extracts(tmp_path, **tables | {"closed_deals": known})).drop("won").collect()
     assert blind and all(0 < chance < 1 for _, chance in blind)
     assert_same_rows(lead_win_model(spark, awkward_dir).drop("won").collect(), blind)
@@ -75,7 +79,9 @@ def test_delivery_times_beat_the_median(spark, large_dir):
 
 def test_an_order_s_outcome_does_not_affect_its_prediction(spark, awkward_dir, tmp_path):
     tables = awkward_tables(seed=1)
-    outcome = dict.fromkeys(["order_status", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"])
+    outcome = dict.fromkeys(
+        ["order_status", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
+    )
     for order in tables["shop_orders"]:
         if (order["order_purchase_timestamp"] or CUTOFF) >= CUTOFF:
             order.update(outcome)
@@ -129,7 +135,9 @@ def test_forecast_keeps_up_with_the_recent_mean(spark, large_dir):
 
 def test_later_purchases_affect_no_forecast(spark, awkward_dir, tmp_path):
     tables, start = awkward_tables(seed=1), datetime(2018, 10, 1)
-    tables["shop_orders"] = [order for order in tables["shop_orders"] if (order["order_purchase_timestamp"] or start) < start]
+    tables["shop_orders"] = [
+        order for order in tables["shop_orders"] if (order["order_purchase_timestamp"] or start) < start
+    ]
     blind = category_demand_forecast(spark, write_extracts(tmp_path, **tables)).drop("actual_units").collect()
     assert blind
     assert_same_rows(category_demand_forecast(spark, awkward_dir).drop("actual_units").collect(), blind)

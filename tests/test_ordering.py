@@ -12,7 +12,10 @@ from tests.comparing import assert_same_rows
 @pytest.fixture(scope="module")
 def skewed(spread_spark):
     draw = random.Random(3)
-    rows = [(draw.choice(["hot"] * 6 + [None] * 3 + ["", "a", "z"]), at, draw.choice([None] * 8 + [1, 2, 5])) for at in range(600)]
+    rows = [
+        (draw.choice(["hot"] * 6 + [None] * 3 + ["", "a", "z"]), at, draw.choice([None] * 8 + [1, 2, 5]))
+        for at in range(600)
+    ]
     return spread_spark.createDataFrame(draw.sample(rows, len(rows)), "key string, at int, value long")
 
 

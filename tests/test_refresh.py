@@ -54,7 +54,9 @@ def states(spark, tmp_path_factory) -> SimpleNamespace:
         patched.setattr("starloom.plans.facts.add_unsold_products", stop)
         warehouse_refresh(spark, first, warehouse.root, "monday")
     snapshots = {"stopped": warehouse.snapshot()}
-    for state, folder, run_id in [("first", first, "monday"), ("repeated", first, "monday"), ("second", second, "tuesday")]:
+    for state, folder, run_id in [
+        ("first", first, "monday"), ("repeated", first, "monday"), ("second", second, "tuesday")
+    ]:
         warehouse_refresh(spark, folder, warehouse.root, run_id)
         snapshots[state] = warehouse.snapshot()
     return SimpleNamespace(**snapshots)
@@ -69,7 +71,9 @@ def test_a_delivery_is_published_once_and_whole(states):
 
 
 def test_new_orders_reach_the_facts_and_new_versions_multiply_nothing(states):
-    expected = [("split", "lamp", 4), ("twins", "lamp", 2), ("undated", "lamp", 1), ("web", "novel", 1), (None, "unsold", 1)]
+    expected = [
+        ("split", "lamp", 4), ("twins", "lamp", 2), ("undated", "lamp", 1), ("web", "novel", 1), (None, "unsold", 1)
+    ]
     assert_same_rows(lines_per_order(states.first), expected)
     for table in ("order_staging", "temp_order", "fact_cum_order", "dim_order"):
         assert states.first.read(table).where("order_id = 'web'").count() == 1
@@ -101,6 +105,9 @@ def test_a_move_waits_for_its_account(states):
 
 
 def test_leads_and_deals_meet_in_either_order(states):
-    assert_same_rows(states.second.read("fact_marketing").select("mql_id").collect(), [("won",), ("won idle",), ("open",), ("early",)])
+    assert_same_rows(
+        states.second.read("fact_marketing").select("mql_id").collect(),
+        [("won",), ("won idle",), ("open",), ("early",)],
+    )
     assert states.second.read("temp_mql").where("origin = 'fair'").count() == 1
     assert [deal.mql_id for deal in states.second.read("waiting_deals").collect()] == ["earlier still"]

@@ -14,7 +14,9 @@ from tests.comparing import assert_matches_sql, printed_plan
 
 JOBS = jobs()
 
-SQL = {name: getattr(module, name.upper()) for module in (adhoc, reports) for name in JOBS if name.upper() in dir(module)}
+SQL = {
+    name: getattr(module, name.upper()) for module in (adhoc, reports) for name in JOBS if name.upper() in dir(module)
+}
 SQL |= {
     "order_staging": loads.ORDER_STAGING_ROWS,
     "product_staging": loads.PRODUCT_STAGING_ROWS,
@@ -82,7 +84,9 @@ def comparisons(request) -> Iterator[dict[tuple[str, str], Future]]:
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     inputs = {folder: [request.getfixturevalue(name) for name in (spark, folder)] for folder, spark in SESSIONS.items()}
     pool = ThreadPoolExecutor(4)
-    yield {(case["job"], case["folder"]): pool.submit(compare, case["job"], *inputs[case["folder"]]) for case in selected}
+    yield {
+        (case["job"], case["folder"]): pool.submit(compare, case["job"], *inputs[case["folder"]]) for case in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 

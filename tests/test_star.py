@@ -9,10 +9,10 @@ from starloom.operators.constraints import ConstraintError
 from starloom.plans import integrity, model
 from starloom.plans.build import warehouse_build
 from starloom.plans.deliveries import load_delivery, read_order_lines
-from starloom.plans.staging import mql_staging, won_lead_rows
+from starloom.plans.staging import mql_staging, stored_staging, won_lead_rows
 from starloom.quality.checks import check_columns
 from starloom.reports.dashboard import publish_dashboard
-from starloom.reports.star import OrderStar
+from starloom.reports.star import published_order_value, published_top_cities
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import SchemaError
 from starloom.sources.warehouse import Warehouse
@@ -47,14 +47,13 @@ def test_calendar_attributes(built):
     assert calendar.collect() == [(2017, 1, 1, "Jan", 1, 0, "Sun")]
 
 
-def test_equal_payments_count_once_unless_the_grain_is_the_payment(built):
-    star = OrderStar.published(built)
-    assert star.top_cities().collect() == [("north", "x", 1, 40.0), ("south", "x", 1, 25.0)]
-    assert star.top_cities(1, "payment").collect() == [("south", "x", 1, 50.0)]
+def test_equal_payments_count_once_unless_the_grain_is_the_payment(spark, built):
+    assert published_top_cities(spark, built.root).collect() == [("north", "x", 1, 40.0), ("south", "x", 1, 25.0)]
+    assert published_top_cities(spark, built.root, 1, "payment").collect() == [("south", "x", 1, 50.0)]
 
 
-def test_buyers_come_sorted_with_the_unknown_one_last(built):
-    found = OrderStar.published(built).order_value_by_buyer().collect()
+def test_buyers_come_sorted_with_the_unknown_one_last(spark, built):
+    found = published_order_value(spark, built.root).collect()
     assert found == [("buyer", 1, 25.0, "south", "x"), (None, 2, 20.0, "north", "x")]
 
 
@@ -65,7 +64,7 @@ def test_a_won_lead_counts_once_if_its_seller_has_sold(built):
     assert won_lead_rows(built.read("mql_staging"), staged, per_sale=True).count() == staged.count()
 
 
-def test_the_softer_checks_are_published(built):
+def test_the_counts_behind_the_checks_are_published(built):
     assert dict(built.read("null_staging_ids").collect()) == dict.fromkeys(model.STAGING_IDS, 0)
     assert built.read("size_checks").where("not ok").collect() == [("dim_time", 4, 3, False)]
 
@@ -80,7 +79,9 @@ def test_the_dashboard_counts_each_payment_and_item_once(built):
     assert built.read("dashboard_leads").collect() == [(date(2017, 1, 1), "x", 3, 1, 1.0)]
 
 
-def test_a_stopped_build_shows_nothing_and_restarts_to_the_same_rows(spread_spark, source_dir, built, warehouse, monkeypatch):
+def test_a_stopped_build_shows_nothing_and_restarts_to_the_same_rows(
+    spread_spark, source_dir, built, warehouse, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 
@@ -114,6 +115,13 @@ def test_key_faults_are_counted_by_row_and_null_foreign_keys_pass(spark, warehou
         integrity.require_filled(draft, "dim_time", ["time_id"])
 
 
+def test_a_dimension_that_lost_a_member_is_refused(built):
+    staged = stored_staging(built.snapshot())
+    one_more = staged["sellers"].select("seller_id").union(built.spark.sql("select 'lost'"))
+    with pytest.raises(ConstraintError, match="dim_seller"):
+        integrity.require_full_dimensions(integrity.size_checks(built.snapshot(), staged.replacing(sellers=one_more)))
+
+
 @pytest.mark.parametrize("job", [warehouse_build, mql_staging, check_columns])
 def test_an_absent_column_fails_the_job(spark, tmp_path, job):
     deals = f"{write_extracts(tmp_path, **MARKETPLACE)}/closed_deals.parquet"

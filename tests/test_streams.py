@@ -38,7 +38,9 @@ def land(source_dir: str, table: str, inbox: Path, part: int) -> None:
 
 
 @pytest.mark.parametrize("feed", FINAL_STATES)
-def test_overlapping_deliveries_and_a_stop_before_publishing(spark, awkward_dir, tmp_path, warehouse, monkeypatch, feed):
+def test_overlapping_deliveries_and_a_stop_before_publishing(
+    spark, awkward_dir, tmp_path, warehouse, monkeypatch, feed
+):
     def stop(*_):
         raise InterruptedError
 
@@ -67,7 +69,8 @@ def test_each_batch_is_published_by_itself(spark, awkward_dir, tmp_path, warehou
     feed = read_feed(spark, "sellers", str(tmp_path / "sellers"), files_per_batch=1)
     for _ in range(2):
         follow(warehouse, "sellers", feed, lambda draft, batch: draft.append("sellers", batch))
-    assert [warehouse.snapshot(version).read("sellers").count() for version in (1, 2, None)] in ([10, 18, 18], [8, 18, 18])
+    sizes = [warehouse.snapshot(version).read("sellers").count() for version in (1, 2, None)]
+    assert sizes in ([10, 18, 18], [8, 18, 18])
 
 
 def test_a_running_stream_merges_files_as_they_land(spark, awkward_dir, tmp_path, warehouse):

@@ -4,10 +4,13 @@ from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.adhoc.work_tables import insert_rows
+from starloom.plans import upkeep
+from starloom.plans.listings import sort_rows
 from starloom.session import in_parallel
 from starloom.sources import scratch
 from starloom.sources.schemas import LONG, TEXT, SchemaError, schema_of
@@ -88,6 +91,31 @@ def test_rows_that_do_not_fit_a_declared_table_are_refused(spark, warehouse, col
     assert warehouse.read("rows").collect() == []
 
 
+@pytest.mark.parametrize("cluster_by", [None, "id"])
+def test_compaction_keeps_rows_and_defaults_and_frees_the_old_folders(spark, warehouse, cluster_by):
+    with warehouse.change() as draft:
+        for start in range(3):
+            draft.append("rows", spark.range(start, start + 2))
+        draft.add_column("rows", "city", TEXT, "'Unknown'")
+    compacted = upkeep.compact_table(spark, warehouse.root, "rows", cluster_by)
+    assert len(compacted.inputFiles()) == 1
+    assert_same_rows(compacted.collect(), upkeep.read_table(spark, warehouse.root, "rows", version=1).collect())
+    assert insert_rows(warehouse, "rows", [{"id": 9}]).where("city = 'Unknown'").count() == 7
+    assert upkeep.list_tables(spark, warehouse.root).collect() == [("rows", 7)]
+    with warehouse.change() as running:
+        running.replace("unpublished", spark.range(1))
+        assert upkeep.unused_folders(spark, warehouse.root, keep_versions=3).isEmpty()
+        assert warehouse.unused_folders(keep_versions=2) == draft.paths("rows")
+
+
+def test_a_listing_is_sorted_within_and_across_its_files(spread_spark, small_dir, warehouse):
+    sort_rows(spread_spark, small_dir, warehouse.root)
+    files = sorted(Path(*warehouse.snapshot().paths("sorted_order_items")).glob("*.parquet"))
+    positions = [position for file in files for position in pq.read_table(file)["sort_position"].to_pylist()]
+    assert len(files) > 1 and positions == list(range(1, len(positions) + 1))
+    assert [row.sort_position for row in warehouse.read("sorted_order_items_preview").collect()] == [1, 2, 3, 4, 5]
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Path(scratch.scratch_path(spark, "test")).is_relative_to(shared)
