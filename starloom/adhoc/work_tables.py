@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +19,7 @@ def insert_rows(warehouse: Warehouse, table: str, rows: Sequence[Mapping[str, ob
     """Append hand-written rows that all name the same columns; the others take their default."""
     with warehouse.change() as draft:
         named = StructType([draft.schema(table)[column] for column in rows[0]])
-        draft.append(table, draft.spark.createDataFrame([dict(row) for row in rows], named).coalesce(1))
+        draft.append(table, draft.spark.createDataFrame(pa.Table.from_pylist(rows), named))
     return draft.read(table)
 
 

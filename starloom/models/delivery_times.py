@@ -1,8 +1,9 @@
 """How many days an order will take, predicted at the moment of purchase.
 
 A ridge regression on the logarithm of the duration predicts its median, which suits an absolute
-error. It combines the marketplace's own promise, the record of the destination state, the sellers'
-hand-over deadline, the order's size and whether it has to cross a state border.
+error. It combines the marketplace's own promise, the record of the destination state, the order's
+size and freight, and whether it has to cross a state border. The items' hand-over deadlines are left
+out: they are set on approval, after the purchase.
 """
 
 from datetime import date
@@ -23,8 +24,6 @@ from starloom.sources.scratch import materialize
 FEATURES = (
     "log1p(greatest(promised_days, 0))",
     "promised_days is null",
-    "log1p(greatest(handover_days, 0))",
-    "handover_days is null",
     "log1p(greatest(items, 0))",
     "log1p(greatest(mean_freight, 0))",
     "coalesce(distant_items > 0, false)",
@@ -41,7 +40,7 @@ def purchases(sources: Sources) -> DataFrame:
     """One row per order, with what is known at purchase and with ``actual_days`` once it has arrived."""
     orders = sources.distinct("shop_orders", "customer_id", PURCHASED, DELIVERED, PROMISED)
     orders = with_account(orders.where(f"{PURCHASED} is not null"), sources, "customer_state", how="left")
-    items = sources.distinct("order_items", "seller_id", "shipping_limit_date", "freight_value")
+    items = sources.distinct("order_items", "seller_id", "freight_value")
     items = balanced_join(items, sources["sellers"], "seller_id", "left")
     contents = (
         balanced_join(items, orders.select("order_id", "customer_state"), "order_id")
@@ -50,16 +49,11 @@ def purchases(sources: Sources) -> DataFrame:
             F.count("*").alias("items"),
             F.expr("count_if(seller_state != customer_state) as distant_items"),
             F.avg("freight_value").alias("mean_freight"),
-            F.max("shipping_limit_date").alias("handover"),
         )
     )
     duration = elapsed_days(PURCHASED, DELIVERED)
     return orders.join(contents, "order_id", "left").withColumns(
-        {
-            "actual_days": F.when(duration >= 0, duration),
-            "promised_days": elapsed_days(PURCHASED, PROMISED),
-            "handover_days": elapsed_days(PURCHASED, "handover"),
-        }
+        {"actual_days": F.when(duration >= 0, duration), "promised_days": elapsed_days(PURCHASED, PROMISED)}
     )
 
 

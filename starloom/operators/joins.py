@@ -58,6 +58,12 @@ def lacking_match(
     return balanced_join(rows, _key_rows(others, on, unique), on, "left_anti", nulls_match=nulls_match)
 
 
+def common_keys(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` that both tables hold, from a single pre-aggregated shuffle."""
+    sides = first.selectExpr(key, "1 as side").union(second.selectExpr(key, "2"))
+    return sides.groupBy(key).agg(F.expr("min(side) < max(side) as in_both")).where("in_both").select(key)
+
+
 def match_counts(left: DataFrame, right: DataFrame, key: str, weight: str = "row_count") -> DataFrame:
     """How many rows a full join would tag ``both``, ``left_only`` and ``right_only``.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.dates import END_OF_TIME
-from starloom.operators.joins import balanced_join, having_match
+from starloom.operators.joins import balanced_join, common_keys, having_match
 from starloom.operators.tables import without_columns
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import DATE, DEAL, ORDER_STAGING, SELLER_LOCATION, SPARSE_DEAL_COLUMNS
@@ -69,29 +69,36 @@ def reaching_staging(sources: Sources, *, shared: bool = False) -> Sources:
     ``shared`` computes orders, accounts and sellers once, for callers that read them several times.
     """
 
-    def payable_orders() -> DataFrame:
-        with_account = having_match(sources["shop_orders"], sources["shop_customers"], "customer_id")
-        return having_match(with_account, sources["order_payments"], "order_id")
-
     def offered_items() -> DataFrame:
         return having_match(sources["order_items"], sources["sellers"], "seller_id", unique=True)
 
-    def kept(rows: DataFrame) -> DataFrame:
-        return materialize(rows) if shared else rows
-
-    tables = {
-        "shop_orders": lambda: kept(having_match(payable_orders(), offered_items(), "order_id")),
-        "order_items": lambda: having_match(
-            offered_items(), staged["shop_orders"] if shared else payable_orders(), "order_id"
-        ),
-        "order_payments": lambda: having_match(sources["order_payments"], staged["shop_orders"], "order_id"),
-        "shop_customers": lambda: kept(having_match(sources["shop_customers"], staged["shop_orders"], "customer_id")),
-        "sellers": lambda: kept(having_match(sources["sellers"], staged["order_items"], "seller_id")),
-        "products": lambda: product_rows(sources),
-        "marketing_leads": lambda: sources["marketing_leads"],
-        "closed_deals": lambda: lead_rows(sources),
-    }
-    staged = Sources(lambda table: tables[table]())
+    def orders_with_account() -> DataFrame:
+        return having_match(sources["shop_orders"], sources["shop_customers"], "customer_id")
+
+    def staged_rows(table: str) -> DataFrame:
+        match table:
+            case "shop_orders":
+                sold_and_paid = common_keys(offered_items(), sources["order_payments"], "order_id")
+                return having_match(orders_with_account(), sold_and_paid, "order_id", unique=True)
+            case "order_items" if shared:
+                return having_match(offered_items(), staged["shop_orders"], "order_id")
+            case "order_items":
+                paid = common_keys(orders_with_account(), sources["order_payments"], "order_id")
+                return having_match(offered_items(), paid, "order_id", unique=True)
+            case "order_payments":
+                return having_match(sources[table], staged["shop_orders"], "order_id")
+            case "shop_customers":
+                return having_match(sources[table], staged["shop_orders"], "customer_id")
+            case "sellers":
+                return having_match(sources[table], staged["order_items"], "seller_id")
+            case "products":
+                return product_rows(sources)
+            case "closed_deals":
+                return lead_rows(sources)
+        return sources[table]
+
+    reused = ("shop_orders", "shop_customers", "sellers") if shared else ()
+    staged = Sources(lambda table: materialize(staged_rows(table)) if table in reused else staged_rows(table))
     return staged
 
 
