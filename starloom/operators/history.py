@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import END_OF_TIME
 from starloom.operators.joins import having_match, lacking_match
-from starloom.operators.ordering import following, group_sum, last_before, number_by_hash, over_groups, sum_before
+from starloom.operators.ordering import following, group_sum, last_before, over_groups, sum_before
 from starloom.operators.tables import set_where, top_per_group
 
 # The sequence number of versions that come from the first load; those of changes are positive.
@@ -60,13 +60,21 @@ def merged_versions(dimension: DataFrame, feed: DataFrame, key: str, surrogate:
     Stored versions keep their surrogate keys. A change that is already stored adds nothing, and a
     late one takes its place between the versions around it.
     """
-    changes = as_versions(feed, key)
     stored = having_match(dimension, effective_changes(feed, key), key)
-    unseen = lacking_match(changes, stored, [key, "change_seq"], unique=True)
-    added = number_by_hash(unseen, ["change_seq"], surrogate, after=last_key(dimension, surrogate))
-    versions = stored.unionByName(added, allowMissingColumns=True)
-    chained = over_groups(versions, [key], [*VERSION_ORDER, surrogate], _next_start=following(F.col("rowstartdate")))
-    return _ended_by_next(chained)
+    unseen = lacking_match(as_versions(feed, key), stored, [key, "change_seq"], unique=True)
+    # One pass over all versions in order both numbers the new ones and finds each one's successor.
+    sequence = over_groups(
+        stored.unionByName(unseen, allowMissingColumns=True),
+        [],
+        [key, *VERSION_ORDER, surrogate],
+        _new_before=sum_before(F.isnull(surrogate).cast("int")),
+        _next=following(F.struct(key, "rowstartdate")),
+    )
+    filled = {
+        surrogate: F.coalesce(surrogate, last_key(dimension, surrogate) + F.col("_new_before") + 1),
+        "_next_start": F.expr(f"if(_next.{key} = {key}, _next.rowstartdate, null)"),
+    }
+    return _ended_by_next(sequence.withColumns(filled).drop("_new_before", "_next"))
 
 
 def corrected_versions(

@@ -4,7 +4,7 @@ A Spark window puts each group, or the whole table, into one task. Here rows are
 the window runs inside each slice, and one summary row per slice carries the result across the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -112,34 +112,42 @@ def following(value: Column) -> Analytic:
     return Analytic(value, F.min_by(value, "_place"), lambda column, window: F.lead(column).over(window), F.coalesce)
 
 
-def over_groups(rows: DataFrame, group: Sequence[str], order: Order, **analytics: Analytic) -> DataFrame:
-    """Add one column per analytic, computed over each group in ``order``, whatever the group's size.
+def _carried(sliced: DataFrame, group: Sequence[str], analytics: Mapping[str, Analytic]) -> DataFrame:
+    """For each ``_piece`` of a group that crosses a cut, what the group's other slices contribute.
 
-    ``order`` must tell the rows of a group apart. Null is a group like any other.
+    Only a slice's first and last group can cross a cut, so there are at most two rows per slice.
     """
-    sliced = _sorted_slices(rows, [*group, *order])
-
-    # Only a slice's first and last group can cross a cut, so this has at most two rows per slice.
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    carried = (
+    pieces = Window.partitionBy(*group)
+    summaries = F.struct(*(analytic.summary.alias(name) for name, analytic in analytics.items()))
+    across = [
+        analytic.over(F.col("_summary")[name], pieces.orderBy("_slice")).alias(name)
+        for name, analytic in analytics.items()
+    ]
+    return (
         sliced.groupBy("_slice", *group)
-        .agg(*(analytic.summary.alias(f"_summary_{name}") for name, analytic in analytics.items()))
-        .select(
-            F.struct("_slice", *group).alias("_piece"),
-            F.count("*").over(Window.partitionBy(*group)).alias("_pieces"),
-            *(a.over(F.col(f"_summary_{name}"), slices).alias(f"_across_{name}") for name, a in analytics.items()),
-        )
+        .agg(summaries.alias("_summary"))
+        .withColumns({"_across": F.struct(*across), "_pieces": F.count("*").over(pieces)})
         .where("_pieces > 1")
+        .select(F.struct("_slice", *group).alias("_piece"), "_across")
     )
 
+
+def over_groups(rows: DataFrame, group: Sequence[str], order: Order, **analytics: Analytic) -> DataFrame:
+    """Add one column per analytic, computed over each group in ``order``, whatever the group's size.
+
+    ``order`` must tell the rows of a group apart. Null is a group like any other.
+    """
+    sliced = _sorted_slices(rows, [*group, *order])
     piece = Window.partitionBy("_slice", *group).orderBy("_place")
+    inside = F.struct(*(analytic.over(analytic.value, piece).alias(name) for name, analytic in analytics.items()))
+    results = [
+        analytic.combine(F.col("_inside")[name], F.col("_across")[name]).alias(name)
+        for name, analytic in analytics.items()
+    ]
     return (
-        sliced.withColumns({f"_inside_{name}": a.over(a.value, piece) for name, a in analytics.items()})
-        .join(F.broadcast(carried), F.struct("_slice", *group) == F.col("_piece"), "left")
-        .select(
-            *rows.columns,
-            *(a.combine(F.col(f"_inside_{n}"), F.col(f"_across_{n}")).alias(n) for n, a in analytics.items()),
-        )
+        sliced.withColumns({"_piece": F.struct("_slice", *group), "_inside": inside})
+        .join(F.broadcast(_carried(sliced, group, analytics)), "_piece", "left")
+        .select(*rows.columns, *results)
     )
 
 
