@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.adhoc.summaries import due_by_order, paid_by_order
-from starloom.operators.joins import balanced_join
+from starloom.operators.joins import balanced_join, tagged_join
 from starloom.reports.sales import items_of, with_account, with_category
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import CUSTOMER_LOCATION, SELLER_LOCATION
@@ -24,17 +24,18 @@ def accounts_near_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def leads_with_wins(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every lead once, with the seller it became and the time of the win if it has a deal."""
+    """Every lead once, tagged by whether it has a deal, with the seller it became and the time of the win."""
     sources = Sources.parquet(spark, source_dir)
-    return sources["marketing_leads"].join(sources.distinct("closed_deals", "seller_id", "won_date"), "mql_id", "left")
+    wins = sources.distinct("closed_deals", "seller_id", "won_date")
+    return tagged_join(sources["marketing_leads"], wins, "mql_id", "left")
 
 
 def units_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The units sold of every product in the catalog, 0 for those that never sold."""
+    """The units sold of every product in the catalog, tagged by whether it has sold at all."""
     sources = Sources.parquet(spark, source_dir)
     sold = sources.distinct("order_items", "product_id").groupBy("product_id").agg(F.count("*").alias("units"))
     catalog = sources["products"].select("product_id", "product_category_name")
-    return sold.join(catalog, "product_id", "right").fillna({"units": 0})
+    return tagged_join(sold, catalog, "product_id", "right").fillna({"units": 0})
 
 
 def described_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,10 +46,13 @@ from {ACCOUNTS} join sellers
   on customer_zip_code_prefix = seller_zip_code_prefix and customer_city = seller_city and customer_state = seller_state
 group by all
 """
-LEADS_WITH_WINS = f"select l.*, seller_id, won_date from marketing_leads l left join {DEALS} using (mql_id)"
+LEADS_WITH_WINS = f"""
+select l.*, seller_id, won_date, if(d.mql_id is null, 'left_only', 'both') as match_tag
+from marketing_leads l left join {DEALS} d on l.mql_id = d.mql_id
+"""
 UNITS_BY_PRODUCT = f"""
-select p.product_id, count(order_id) as units, product_category_name
-from {ITEMS} i right join products p on i.product_id = p.product_id group by all
+select p.product_id, count(order_id) as units, product_category_name, if(units = 0, 'right_only', 'both') as match_tag
+from {ITEMS} i right join products p on i.product_id = p.product_id group by 1, 3
 """
 DESCRIBED_ITEMS = f"""
 select order_id, order_item_id, order_status, seller_state, customer_state,

@@ -64,8 +64,15 @@ def common_keys(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
     return sides.groupBy(key).agg(F.expr("min(side) < max(side) as in_both")).where("in_both").select(key)
 
 
+def tagged_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "full") -> DataFrame:
+    """Join two tables with unique keys, adding each row's ``match_tag``: both, left_only or right_only."""
+    marked = left.withColumn("_left", F.lit(True)).join(right.withColumn("_right", F.lit(True)), _names(on), how)
+    tag = F.expr("case when _left and _right then 'both' when _left then 'left_only' else 'right_only' end")
+    return marked.withColumn("match_tag", tag).drop("_left", "_right")
+
+
 def match_counts(left: DataFrame, right: DataFrame, key: str, weight: str = "row_count") -> DataFrame:
-    """How many rows a full join would tag ``both``, ``left_only`` and ``right_only``.
+    """How many rows of a full join would get each tag, however often keys repeat.
 
     The pairs are counted as a product per key and never formed. A row stands for as many rows as its
     ``weight`` column says, or for one if its side has none. A null key matches nothing.

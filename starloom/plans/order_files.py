@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.operators.joins import lacking_match
-from starloom.sources.csv_records import bad_records, file_verdicts, inferred_columns, typed_records
+from starloom.sources.csv_records import bad_records, file_verdicts, inferred_columns, read_records, typed_records
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import LONG, ORDER_STAGING, TEXT, schema_of
 from starloom.sources.warehouse import Draft, Warehouse
@@ -37,6 +37,11 @@ def load_order_files(draft: Draft, lines: DataFrame) -> DataFrame:
     return draft.append(RECORDS, typed_records(accepted, ORDER_STAGING))
 
 
+def split_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turn a folder of ``*.csv`` files into ``order_csv_lines``, the form that the file loads read."""
+    return read_records(spark, f"{source_dir}/*.csv")
+
+
 def csv_load_typed(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bulk-load the order files into a typed table; one bad record rejects its whole file.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.dates import END_OF_TIME
-from starloom.operators.joins import balanced_join, common_keys, having_match
+from starloom.operators.joins import balanced_join, common_keys, having_match, lacking_match
 from starloom.operators.tables import without_columns
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import DATE, DEAL, ORDER_STAGING, SELLER_LOCATION, SPARSE_DEAL_COLUMNS
@@ -46,9 +46,14 @@ def product_rows(sources: Sources) -> DataFrame:
 
 
 def lead_rows(sources: Sources) -> DataFrame:
-    """The rows of ``mql_staging``: every lead with its closed deal, if any."""
-    deals = without_columns(sources["closed_deals"], SPARSE_DEAL_COLUMNS)
-    return balanced_join(sources["marketing_leads"], deals, "mql_id", "left")
+    """The rows of ``mql_staging``: every lead with its closed deal, if any.
+
+    Spark cannot split the right side of a left join, where the copies of a deal would meet. So won and
+    open leads are found apart.
+    """
+    leads, deals = sources["marketing_leads"], without_columns(sources["closed_deals"], SPARSE_DEAL_COLUMNS)
+    won = balanced_join(leads, deals, "mql_id")
+    return won.unionByName(lacking_match(leads, deals, "mql_id"), allowMissingColumns=True)
 
 
 def won_lead_rows(leads: DataFrame, sales: DataFrame, *, per_sale: bool = False) -> DataFrame:

@@ -4,17 +4,49 @@ The input has ``file_name``, ``line_no`` (1 is the header) and ``line_text``. Ea
 on its own and files are only ever summarised, so a file may be of any size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.csv_fields import INTEGER, NUMBER, field_text, misfits, split_record, typed
 from starloom.operators.joins import balanced_join
+from starloom.operators.ordering import last_before, over_groups, sum_before
 from starloom.sources.schemas import DOUBLE, INT, TEXT, TIME, max_length
 
+# More line breaks than the length limits leave room for in any good record.
+MAX_RECORD_LINES = 10_000
+
 _REASONS = {TIME: "timestamp", DOUBLE: "number", INT: "number", TEXT: "length"}
 
 
+def read_records(spark: SparkSession, pattern: str) -> DataFrame:
+    """Cut CSV files into records. A line continues the record before it while a quote is open.
+
+    Files are read in splits like any text, and the open quotes are carried across the splits. A record
+    whose quote never closes is cut into pieces of ``MAX_RECORD_LINES`` lines, of which the first is bad.
+    """
+    # A split is always read in the same order, so a task that is run again gives the same places.
+    lines = spark.read.text(pattern, lineSep="\n").select(
+        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"), "value"
+    )
+    numbered = over_groups(
+        lines,
+        ["file_name"],
+        ["file_block_start", "place"],
+        line=sum_before(F.lit(1)),
+        quotes_before=sum_before(F.regexp_count("value", F.lit('"'))),
+    ).selectExpr("file_name", "line", "value", "quotes_before % 2 = 0 as opens")
+    opening = F.when(F.col("opens"), F.col("line"))
+    placed = over_groups(numbered, ["file_name"], ["line"], opened_at=last_before(opening))
+    first_line = F.expr(f"if(opens, line, line - (line - opened_at) % {MAX_RECORD_LINES})")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
+    records = placed.groupBy("file_name", first_line.alias("first_line")).agg(
+        F.regexp_replace(text, r"\r\z", "").alias("line_text")
+    )
+    records = over_groups(records, ["file_name"], ["first_line"], earlier=sum_before(F.lit(1)))
+    return records.selectExpr("file_name", "earlier + 1 as line_no", "line_text")
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     # Filters cannot move below a generator, so a record is split once, not once per field tested.
     return lines.select("*", F.explode(F.array(split_record(F.col("line_text")))).alias("fields"))

@@ -34,6 +34,7 @@ def spread_spark(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     return session
 

@@ -9,8 +9,9 @@ import pytest
 from starloom.plans import plain_sql
 from starloom.plans.build import warehouse_build
 from starloom.plans.handover import stage_csv_extracts
-from starloom.plans.order_files import LEDGER, csv_load_quarantine, csv_load_typed
+from starloom.plans.order_files import LEDGER, csv_load_quarantine, csv_load_typed, split_csv_files
 from starloom.sources.csv_files import read_csv, write_csv
+from starloom.sources.csv_records import MAX_RECORD_LINES
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import BASE_TABLES, INT, TEXT, schema_of
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -69,6 +70,23 @@ def test_the_warehouse_can_be_built_from_csv_extracts(spark, awkward_dir, delive
     assert_matches_sql(summary, plain_sql.WAREHOUSE_SUMMARY, awkward_dir)
 
 
+def test_files_are_cut_into_records_across_splits(spread_spark, tmp_path):
+    records = [csv_record(order_id=str(n), customer_city='"' + 'a""\r\n\n' * (n % 4) + '"') for n in range(200)]
+    files = {"unix.csv": "\n", "windows.csv": "\r\n"}
+    for name, line_end in files.items():
+        text = "".join(line["line_text"] + line_end for line in csv_file(name, "", *records))
+        (tmp_path / name).write_text(text, newline="")
+    expected = [line.values() for name in files for line in csv_file(name, "", *records)]
+    assert_same_rows(split_csv_files(spread_spark, str(tmp_path)).collect(), expected)
+
+
+def test_an_unclosed_quote_loses_no_text_and_gathers_no_whole_file(spark, tmp_path):
+    text = 'a\n"open' + "\nmore" * (2 * MAX_RECORD_LINES)
+    (tmp_path / "torn.csv").write_text(text)
+    pieces = [row.line_text for row in split_csv_files(spark, str(tmp_path)).orderBy("line_no").collect()]
+    assert len(pieces) == 4 and "\n".join(pieces) == text
+
+
 def test_a_bad_record_rejects_its_file_and_a_rerun_loads_nothing_twice(spark, tmp_path, warehouse):
     good = csv_record(order_item_id="2.0", customer_city='""', customer_state="", order_approved_at="2016-02-29")
     lines = csv_file("good.csv", good, good) + csv_file("bad.csv", good, csv_record(price="ten"), "")
