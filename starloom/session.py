@@ -16,10 +16,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     _ALWAYS_SPLIT_SKEW: "true",
+    # Spark spots a hot key by its shuffled bytes. Beyond 2,000 partitions it would average those sizes,
+    # and with large compression blocks a group of copies would shrink to almost nothing.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.io.compression.lz4.blockSize": "4k",
     # Join by hashing instead of sorting wherever every partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A stream that runs for weeks would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loads repeat the same scans and joins in many plans, which can then share their generated code.
     "spark.sql.codegen.cache.maxEntries": "5000",
