@@ -71,7 +71,7 @@ class DeliveryModel(NamedTuple):
         orders = orders.withColumn("label", F.log1p("actual_days"))
         count, mean, ceiling = orders.agg(F.count("*"), F.avg("label"), F.max("label")).first()
         effect = F.sum(F.col("label") - (mean or 0.0)) / (F.count("*") + STATE_PRIOR_ORDERS)
-        states = orders.groupBy("customer_state").agg(effect.alias("state_effect"))
+        states = materialize(orders.groupBy("customer_state").agg(effect.alias("state_effect")))
         if count <= len(FEATURES):
             return cls(states, 0.0, (1.0,), None)
         features = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in FEATURES)})"))

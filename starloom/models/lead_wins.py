@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import day_of
 from starloom.operators.joins import balanced_join
 from starloom.sources.extracts import Sources
-from starloom.sources.scratch import checkpoint
+from starloom.sources.scratch import checkpoint, materialize
 
 # The weight of the overall rate, in leads, and of "this page makes no difference", in wins.
 ORIGIN_PRIOR_LEADS = 20
@@ -37,13 +37,13 @@ class WinModel(NamedTuple):
         record = checkpoint(record)
         overall = record.selectExpr("(coalesce(sum(wins), 0) + 1) / (coalesce(sum(leads), 0) + 2)")
         shrunk = (F.col("wins") + ORIGIN_PRIOR_LEADS * overall.scalar()) / (F.col("leads") + ORIGIN_PRIOR_LEADS)
-        origins = (
+        origins = materialize(
             record.groupBy("origin")
             .agg(F.sum("leads").alias("leads"), F.sum("wins").alias("wins"))
             .select("origin", shrunk.alias("origin_rate"))
         )
         lift = f"(sum(wins) + {PAGE_PRIOR_WINS}) / (sum(leads * origin_rate) + {PAGE_PRIOR_WINS})"
-        pages = (
+        pages = materialize(
             balanced_join(record, origins, "origin", nulls_match=True)
             .groupBy("landing_page_id")
             .agg(F.expr(lift).alias("page_lift"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import balanced_join, lacking_match
-from starloom.operators.tables import top_per_group
+from starloom.operators.tables import top_per_group, union_all
 from starloom.sources.scratch import materialize
 
 SMALL_BASKET = 64
@@ -46,12 +46,14 @@ def _classes(members: DataFrame) -> DataFrame:
     ]
     signed = members.groupBy("item").agg(F.expr(f"struct(count(*) as baskets, {', '.join(parts)}) as signature"))
     heads = signed.groupBy("signature").agg(F.min("item").alias("head"), F.count("*").alias("class_size"))
-    return balanced_join(signed, heads, "signature").select("item", "head", "class_size", "signature.baskets")
+    classes = balanced_join(signed, materialize(heads), "signature")
+    return classes.select("item", "head", "class_size", "signature.baskets")
 
 
 def _candidate_heads(head_members: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs of heads that meet outside their largest baskets; no others can share enough large ones."""
     largest = top_per_group(head_members, ["item"], [F.desc("basket_size"), "basket"], min_baskets - 1)
-    prefixes = lacking_match(head_members, largest, ["basket", "item"])
+    prefixes = lacking_match(head_members, largest, ["basket", "item"], unique=True)
     firsts, seconds = (prefixes.selectExpr("basket", f"item as {side}") for side in "ab")
     return balanced_join(firsts, seconds, "basket").where("a < b").select("a", "b")
 
@@ -69,12 +71,11 @@ def _shared_baskets(pairs: DataFrame, head_members: DataFrame, classes: DataFram
 
 def _degrees(single_links: DataFrame, *class_degrees: DataFrame) -> DataFrame:
     ends = single_links.selectExpr("stack(2, a, b) as item", "1L as links")
-    for more in class_degrees:
-        ends = ends.union(more)
-    return ends.groupBy("item").agg(F.sum("links").alias("link_count"))
+    return union_all([ends, *class_degrees]).groupBy("item").agg(F.sum("links").alias("link_count"))
 
 
 def _links_with_large_baskets(pairs: DataFrame, large: DataFrame, min_baskets: int) -> Links:
+    """Add what the large baskets contribute to the pairs from small ones, and the links they make alone."""
     classes = materialize(_classes(large))
     head_members = materialize(balanced_join(large, classes.where("item = head"), "item", "left_semi"))
     for side in "ab":
@@ -83,7 +84,8 @@ def _links_with_large_baskets(pairs: DataFrame, large: DataFrame, min_baskets: i
         when head_a <= head_b then struct(head_a as a, head_b as b)
         when head_a > head_b then struct(head_b as a, head_a as b)
     end"""
-    pairs = materialize(pairs.selectExpr("a", "b", "shared", f"{heads} as heads"))
+    pairs = pairs.selectExpr("a", "b", "shared", f"{heads} as heads")
+    pairs = materialize(pairs.where(f"shared >= {min_baskets} or heads is not null"))
 
     candidates = (
         pairs.where("heads is not null")

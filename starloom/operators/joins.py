@@ -1,7 +1,8 @@
 """Joins shaped so that adaptive execution can split a hot key over many tasks.
 
 No join here forces a broadcast. Spark broadcasts a side that it finds below its size limit, and
-shuffles both sides otherwise.
+shuffles both sides otherwise. If a key has only a few values, materialize the small side first: were
+its size found only at run time, the large side would by then be shuffled into that few partitions.
 """
 
 from collections.abc import Sequence

@@ -1,5 +1,7 @@
 """Buyers: whether they come back, and how they compare."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from starloom.functions.dates import calendar_months, day_of, month_of
 from starloom.operators.joins import balanced_join
 from starloom.operators.ordering import value_positions
 from starloom.reports.sales import PURCHASED, dated_orders, with_buyer, with_order_cents
+from starloom.session import in_parallel
 from starloom.sources.extracts import Sources
 from starloom.sources.scratch import materialize
 
@@ -52,12 +55,13 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     buyers = buyer_activity(Sources.parquet(spark, source_dir))
     measures = ", ".join(f"'{score}', bigint({measure})" for score, measure in SCORED_MEASURES.items())
     values = buyers.selectExpr(f"stack({len(SCORED_MEASURES)}, {measures}) as (score, value)")
-    scales = materialize(
-        value_positions(values, ["score"], "value").selectExpr(
-            "score", "value", f"int(1 + {SCORE_LEVELS} * rows_before div rows_in_group) as level"
-        )
-    )
-    for score, measure in SCORED_MEASURES.items():
-        scale = scales.where(f"score = '{score}'").selectExpr("value", f"level as {score}")
+    positions = value_positions(values, ["score"], "value")
+
+    def scale_of(score: str) -> DataFrame:
+        level = f"int(1 + {SCORE_LEVELS} * rows_before div rows_in_group) as {score}"
+        return materialize(positions.where(f"score = '{score}'").selectExpr("value", level))
+
+    scales = in_parallel(spark, [partial(scale_of, score) for score in SCORED_MEASURES])
+    for measure, scale in zip(SCORED_MEASURES.values(), scales):
         buyers = balanced_join(buyers.selectExpr("*", f"bigint({measure}) as value"), scale, "value").drop("value")
     return buyers

@@ -10,6 +10,7 @@ from starloom.operators.joins import balanced_join
 from starloom.operators.tables import top_per_group
 from starloom.reports.sales import PURCHASED, dated_orders, delivered_orders, items_of, with_category
 from starloom.sources.extracts import Sources
+from starloom.sources.scratch import materialize
 
 
 def category_sales_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def product_bundle_groups(spark: SparkSession, source_dir: str, min_orders: int
     items = Sources.parquet(spark, source_dir)["order_items"].where("product_id is not null")
     links = frequent_links(items.select("order_id", "product_id"), min_orders)
     products = with_component(items.select("product_id").distinct(), "product_id", links.spanning, "group_id")
-    sizes = products.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sizes = materialize(products.groupBy("group_id").agg(F.count("*").alias("group_size")))
     products = products.join(links.degrees.withColumnRenamed("item", "product_id"), "product_id", "left")
     return balanced_join(products, sizes, "group_id").selectExpr(
         "product_id", "coalesce(link_count, 0) as link_count", "group_id", "group_size"
