@@ -59,18 +59,14 @@ def size_checks(snapshot: Snapshot, staged: Sources) -> DataFrame:
     orders agree in all their timestamps.
     """
     keys = {d.name: staged[d.source].select(d.key) for d in SIZE_CHECKED if not d.has_surrogate}
-    staged_keys = value_frequencies(keys).selectExpr(
-        "table_name", "if(column_value is null, 0L, 1L) as expected", "0L as actual"
-    )
-    sizes = row_counts({dimension.name: snapshot.read(dimension.name) for dimension in SIZE_CHECKED}).selectExpr(
-        f"stack(2, table_name, 0L, row_count, '{model.DIM_TIME.name}',"
-        f" if(table_name = '{model.DIM_ORDER.name}', row_count, 0L), 0L)"
-    )
-    return (
-        staged_keys.union(sizes)
-        .groupBy("table_name")
-        .agg(F.sum("expected").alias("expected"), F.sum("actual").alias("actual"))
-        .withColumn("ok", F.expr("expected = actual"))
+    expected = value_frequencies(keys).groupBy("table_name").agg(F.count("column_value").alias("staged_keys"))
+    sizes = row_counts({dimension.name: snapshot.read(dimension.name) for dimension in SIZE_CHECKED})
+    orders = f"max(if(table_name = '{model.DIM_ORDER.name}', row_count, 0)) over ()"
+    return sizes.join(expected, "table_name", "left").selectExpr(
+        "table_name",
+        f"if(table_name = '{model.DIM_TIME.name}', {orders}, coalesce(staged_keys, 0)) as expected",
+        "row_count as actual",
+        "expected = actual as ok",
     )
 
 

@@ -10,14 +10,17 @@ def _union(queries: Iterable[str]) -> str:
     return " union all ".join(f"({query})" for query in queries)
 
 
-SOURCE_PROFILE = _union(
+_COLUMN_FIGURES = _union(
     f"""select '{table}' as table_name, '{column.name}' as column_name, {position} as column_position,
                '{column.dataType.simpleString().removesuffix("_ntz")}' as data_type, count(*) as row_count,
-               {len(EXTRACTS[table].schema)} as column_count, count(*) filter ({column.name} is null) as null_count
+               {len(EXTRACTS[table].schema)} as column_count, count(*) filter ({column.name} is null) as null_count,
+               count(distinct {column.name}) as distinct_count
         from {table}"""
     for table in BASE_TABLES
     for position, column in enumerate(EXTRACTS[table].schema, 1)
 )
+SOURCE_PROFILE = f"select * exclude (distinct_count) from ({_COLUMN_FIGURES})"
+SOURCE_COLUMNS = f"select * exclude (column_count, null_count) from ({_COLUMN_FIGURES})"
 SOURCE_SHAPES = f"select distinct table_name, row_count, column_count from ({SOURCE_PROFILE})"
 MISSING_VALUES = f"""
 select table_name, column_name, null_count, null_count / row_count as null_share

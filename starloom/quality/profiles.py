@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import over_groups, sum_before
-from starloom.operators.profiling import column_figures, profile, value_frequencies
+from starloom.operators.profiling import column_figures, distinct_profile, profile, value_frequencies
 from starloom.sources.extracts import Sources, read_as_delivered
 
 LABEL_COLUMNS = {
@@ -27,6 +27,11 @@ def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     return shapes.where("column_position = 1").select("table_name", "row_count", "column_count")
 
 
+def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List every column with its position, type and distinct values, which tells keys from labels."""
+    return distinct_profile(read_as_delivered(spark, source_dir)).drop("null_count")
+
+
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the columns that have missing values, with their share, to decide which are too sparse to keep."""
     gaps = profile_sources(spark, source_dir).where("null_count > 0")

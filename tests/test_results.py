@@ -56,6 +56,7 @@ SQL |= {
     "scd3_prior_city": loads.PRIOR_CITIES,
     "profile_sources": quality.SOURCE_PROFILE,
     "profile_shape": quality.SOURCE_SHAPES,
+    "profile_schema": quality.SOURCE_COLUMNS,
     "profile_nulls": quality.MISSING_VALUES,
     "value_counts": quality.VALUE_COUNTS,
     "check_primary_key": quality.BAD_KEY_VALUES,
