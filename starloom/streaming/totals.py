@@ -1,12 +1,13 @@
 """Streams that keep running figures: revenue by city, orders by day and the status of every lead."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.dates import calendar_days, day_of
+from starloom.functions.dates import day_of
 from starloom.functions.money import cents
 from starloom.operators.joins import balanced_join, having_match
 from starloom.operators.ordering import with_rank
@@ -23,44 +24,60 @@ SEEN_PAYMENTS = "stream_seen_payments"
 SEEN_ORDERS = "stream_seen_orders"
 
 
+@dataclass(frozen=True)
 class RunningTable:
-    """A table with one row per ``key``, whose other columns are each merged by an SQL aggregate."""
+    """A table with one row per key.
 
-    def __init__(self, name: str, schema: StructType, merged_by: Mapping[str, str]):
-        self.name = name
-        self._schema = schema
-        self._key: Sequence[str] = [column for column in schema.names if column not in merged_by]
-        self._merged_by = merged_by
+    ``merged_by`` names the SQL aggregate that merges a column, and ``derived`` the SQL that recomputes
+    one afterwards. The remaining columns are the key.
+    """
+
+    name: str
+    schema: StructType
+    merged_by: Mapping[str, str]
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     def declare(self, warehouse: Warehouse) -> None:
         """Publish the empty table, unless the warehouse already has it."""
         if self.name not in warehouse.snapshot():
             with warehouse.change() as draft:
-                draft.create(self.name, self._schema)
+                draft.create(self.name, self.schema)
 
     def merge(self, draft: Draft, rows: DataFrame) -> None:
         """Fold rows into the stored ones of the same key; other keys are left as they are."""
-        stored = having_match(draft.read(self.name), rows, self._key, nulls_match=True)
-        aggregates = [F.expr(f"{aggregate}({column}) as {column}") for column, aggregate in self._merged_by.items()]
-        draft.upsert(self.name, stored.unionByName(rows).groupBy(*self._key).agg(*aggregates), rows.select(*self._key))
+        key = [column for column in self.schema.names if column not in (*self.merged_by, *self.derived)]
+        merged = (
+            having_match(draft.read(self.name).drop(*self.derived), rows, key, nulls_match=True)
+            .unionByName(rows)
+            .groupBy(*key)
+            .agg(*(F.expr(f"{aggregate}({column}) as {column}") for column, aggregate in self.merged_by.items()))
+            .withColumns({column: F.expr(sql) for column, sql in self.derived.items()})
+        )
+        draft.upsert(self.name, merged, rows.select(*key))
 
 
 CITY_TOTALS = RunningTable(
     "city_revenue_totals",
     schema_of(customer_city=TEXT, customer_state=TEXT, payment_count=LONG, order_count=LONG, cents=LONG),
-    {"payment_count": "sum", "order_count": "sum", "cents": "sum"},
+    merged_by={"payment_count": "sum", "order_count": "sum", "cents": "sum"},
 )
 DAILY_ORDERS = RunningTable(
     "daily_orders",
     schema_of(purchase_date=DATE, order_status=TEXT, order_count=LONG, first_purchase=TIME, last_purchase=TIME),
-    {"order_count": "sum", "first_purchase": "min", "last_purchase": "max"},
+    merged_by={"order_count": "sum", "first_purchase": "min", "last_purchase": "max"},
 )
-# A lead and its deal fill different columns, and copies agree, so the greatest value is the only one.
-_LEAD_COLUMNS = {
-    "has_lead": FLAG, "origin": TEXT, "first_contact_date": TIME, "has_deal": FLAG, "seller_id": TEXT, "won_date": TIME
-}
-LEAD_MATCHES = RunningTable(
-    "lead_matches", schema_of(mql_id=TEXT, **_LEAD_COLUMNS), dict.fromkeys(_LEAD_COLUMNS, "max")
+
+_LEAD_SIDE = {"has_lead": FLAG, "origin": TEXT, "first_contact_date": TIME}
+_DEAL_SIDE = {"has_deal": FLAG, "seller_id": TEXT, "won_date": TIME}
+LEAD_STATUS = RunningTable(
+    "lead_status",
+    schema_of(mql_id=TEXT, lead_status=TEXT, **_LEAD_SIDE, **_DEAL_SIDE, days_to_win=INT),
+    # A lead and its deal fill different columns, and copies agree, so the greatest value is the only one.
+    merged_by=dict.fromkeys(_LEAD_SIDE | _DEAL_SIDE, "max"),
+    derived={
+        "lead_status": "case when has_lead and has_deal then 'won' when has_lead then 'open' else 'unmatched_deal' end",
+        "days_to_win": "datediff(date(won_date), date(first_contact_date))",
+    },
 )
 
 
@@ -108,25 +125,13 @@ def follow_orders(warehouse: Warehouse, orders: DataFrame, every: str | None = N
     return warehouse.read(DAILY_ORDERS.name)
 
 
-def read_lead_status(snapshot: Snapshot) -> DataFrame:
-    """Every lead or deal seen so far as ``won``, ``open`` or ``unmatched_deal``, with its days to win."""
-    status = "case when has_lead and has_deal then 'won' when has_lead then 'open' else 'unmatched_deal' end"
-    return snapshot.read(LEAD_MATCHES.name).select(
-        "mql_id",
-        F.expr(status).alias("lead_status"),
-        "origin",
-        "first_contact_date",
-        "seller_id",
-        "won_date",
-        calendar_days("first_contact_date", "won_date").alias("days_to_win"),
-    )
-
-
 def follow_leads(warehouse: Warehouse, leads: DataFrame, deals: DataFrame, every: str | None = None) -> DataFrame:
-    """Match arriving leads and closed deals, whichever comes first and however far apart, and return their status."""
-    LEAD_MATCHES.declare(warehouse)
-    sides = leads.selectExpr("mql_id", "true as has_lead", "origin", "first_contact_date").unionByName(
-        deals.selectExpr("mql_id", "true as has_deal", "seller_id", "won_date"), allowMissingColumns=True
-    )
-    follow(warehouse, "leads", sides, LEAD_MATCHES.merge, every)
-    return read_lead_status(warehouse.snapshot())
+    """Match arriving leads and closed deals, whichever comes first and however far apart.
+
+    Returns every lead or deal seen so far as ``won``, ``open`` or ``unmatched_deal``.
+    """
+    LEAD_STATUS.declare(warehouse)
+    lead_side = leads.withColumn("has_lead", F.lit(True)).select("mql_id", *_LEAD_SIDE)
+    deal_side = deals.withColumn("has_deal", F.lit(True)).select("mql_id", *_DEAL_SIDE)
+    follow(warehouse, "leads", lead_side.unionByName(deal_side, allowMissingColumns=True), LEAD_STATUS.merge, every)
+    return warehouse.read(LEAD_STATUS.name).drop("has_lead", "has_deal")
