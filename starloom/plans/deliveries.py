@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of
-from starloom.operators.history import last_key
-from starloom.operators.joins import having_match, lacking_match
+from starloom.operators.joins import having_match
 from starloom.operators.ordering import number_in_order
 from starloom.plans import facts, model
-from starloom.plans.dimensions import load_dimensions
+from starloom.plans.dimensions import keys_given, load_dimensions, new_members
 from starloom.plans.integrity import require_sound_keys
 from starloom.plans.model import FACT_ORDER, Dimension
 from starloom.plans.staging import reaching_staging
@@ -61,14 +60,8 @@ def read_order_lines(snapshot: Snapshot, *columns: str) -> DataFrame:
 
 def append_in_key_order(draft: Draft, dimension: Dimension, rows: DataFrame, load_no: int) -> None:
     """Append the members that are new, numbered on from the last key in natural order, nulls last."""
-    members = rows.select(*dimension.attributes).distinct()
-    keys_given = 0
-    if dimension.name in draft:
-        stored = draft.read(dimension.name)
-        members = lacking_match(members, stored, dimension.natural_key, nulls_match=True, unique=True)
-        keys_given = last_key(stored, dimension.key)
     order = [F.asc_nulls_last(column) for column in dimension.natural_key]
-    numbered = number_in_order(members, order, dimension.key, after=keys_given)
+    numbered = number_in_order(new_members(draft, dimension, rows), order, dimension.key, keys_given(draft, dimension))
     draft.append(dimension.name, numbered.withColumn("load_no", F.lit(load_no)))
 
 

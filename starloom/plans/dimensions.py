@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import as_text, calendar_attributes
@@ -17,7 +17,7 @@ from starloom.plans.model import FIRST_LOAD_DATE, Dimension
 from starloom.plans.staging import reaching_staging
 from starloom.session import in_parallel
 from starloom.sources.extracts import Sources
-from starloom.sources.warehouse import Draft, Warehouse
+from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
 
 def _with_derived_columns(dimension: Dimension, members: DataFrame, load_date: date) -> DataFrame:
@@ -35,17 +35,26 @@ def _with_derived_columns(dimension: Dimension, members: DataFrame, load_date: d
     return members
 
 
+def new_members(snapshot: Snapshot, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """The members of ``rows`` that the stored dimension lacks, or holds with attributes to overwrite."""
+    members = rows.select(*dimension.attributes).distinct()
+    if dimension.name not in snapshot:
+        return members
+    stored = snapshot.read(dimension.name)
+    compared = dimension.attributes if dimension.overwrites else dimension.natural_key
+    return lacking_match(members, stored, compared, nulls_match=True, unique=not dimension.identified_by)
+
+
+def keys_given(snapshot: Snapshot, dimension: Dimension) -> Column | int:
+    """The number after which a dimension's next surrogate keys continue."""
+    return last_key(snapshot.read(dimension.name), dimension.key) if dimension.name in snapshot else 0
+
+
 def load_dimension(draft: Draft, dimension: Dimension, staged: Sources, load_date: date = FIRST_LOAD_DATE) -> None:
     """Bring the members of the staged rows into a dimension. Keys once given never change."""
-    members = staged[dimension.source].select(*dimension.attributes).distinct()
-    keys_given = 0
-    if dimension.name in draft:
-        stored = draft.read(dimension.name)
-        compared = dimension.attributes if dimension.overwrites else dimension.natural_key
-        members = lacking_match(members, stored, compared, nulls_match=True, unique=not dimension.identified_by)
-        keys_given = last_key(stored, dimension.key) if dimension.has_surrogate else 0
+    members = new_members(draft, dimension, staged[dimension.source])
     if dimension.has_surrogate:
-        members = number_by_hash(members, dimension.natural_key, dimension.key, after=keys_given)
+        members = number_by_hash(members, dimension.natural_key, dimension.key, after=keys_given(draft, dimension))
     rows = _with_derived_columns(dimension, members, load_date)
     if dimension.overwrites:
         draft.upsert(dimension.name, rows, members.select(dimension.key))

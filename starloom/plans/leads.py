@@ -18,7 +18,7 @@ WAITING_DEALS = "waiting_deals"
 
 def waiting_deals(deals: DataFrame, leads: DataFrame) -> DataFrame:
     """The distinct deals that name none of the leads."""
-    return lacking_match(deals.select("mql_id", *STAGED_DEAL_COLUMNS), leads, "mql_id").distinct()
+    return lacking_match(deals.select("mql_id", *STAGED_DEAL_COLUMNS), leads, "mql_id", unique=True).distinct()
 
 
 def merge_leads(draft: Draft, delivery: Sources) -> None:
@@ -27,6 +27,7 @@ def merge_leads(draft: Draft, delivery: Sources) -> None:
     leads = draft.read(model.DIM_LEADS.name)
     delivered = delivery.distinct("closed_deals", *STAGED_DEAL_COLUMNS)
     touched = delivery["marketing_leads"].select("mql_id").union(delivery["closed_deals"].select("mql_id"))
+    # A delivered deal outranks a staged or waiting one. An open lead is staged with a deal of nulls.
     staged = having_match(draft.read("mql_staging"), touched, "mql_id").select(*delivered.columns).distinct()
     deals = materialize(delivered.union(lacking_match(staged.union(draft.read(WAITING_DEALS)), delivered, "mql_id")))
     rows = balanced_join(having_match(leads, touched, "mql_id"), deals, "mql_id", "left")

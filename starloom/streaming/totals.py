@@ -13,7 +13,7 @@ from starloom.operators.joins import balanced_join, having_match
 from starloom.operators.ordering import with_rank
 from starloom.reports.sales import PURCHASED, delivered_orders, with_account
 from starloom.sources.extracts import Sources
-from starloom.sources.schemas import DATE, FLAG, LONG, TEXT, TIME, schema_of
+from starloom.sources.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, schema_of
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 from starloom.streaming.journal import first_arrivals, follow
 
