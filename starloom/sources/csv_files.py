@@ -8,12 +8,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
+from starloom.sources.csv_records import read_records
+from starloom.sources.files import Files
+from starloom.sources.schemas import SchemaError
+from starloom.sources.scratch import materialize
 
-# A file whose fields may hold line breaks is read by a single task, so none may grow without limit.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
+
+# Spark reads a file whose fields may hold line breaks in a single task. Written files are therefore kept
+# small, and larger delivered ones are read another way.
 RECORDS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 2 * 1024**3
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -21,6 +28,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
     rows.withColumns(times).write.options(
         **_DIALECT,
+        header=True,
         lineSep="\n",
         nullValue="",
         emptyValue='""',
@@ -30,21 +38,35 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
+def _strict_options() -> dict[str, str]:
+    # With Spark's default null marker, the empty string, quoted empty text would turn null too.
+    return {**_DIALECT, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+
+
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType, line_end: str | None = "\n") -> DataFrame:
-    """Read CSV files with a declared schema; a wrong header or a bad record fails the read.
+    """Read CSV files with a declared schema, one task each; a wrong header or a bad record fails the read.
 
     ``line_end=None`` detects each file's line ending, for files from other systems.
     """
-    return (
-        spark.read.schema(schema)
-        # With Spark's default null marker, the empty string, quoted empty text would turn null too.
-        .options(**_DIALECT, nullValue=uuid.uuid4().hex)
-        .csv(
-            paths,
-            lineSep=line_end,
-            multiLine=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-            unescapedQuoteHandling="RAISE_ERROR",
-        )
-    )
+    reader = spark.read.schema(schema).options(**_strict_options())
+    return reader.csv(paths, header=True, lineSep=line_end, multiLine=True, enforceSchema=False)
+
+
+def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_csv``, but files are first cut into records, so that many tasks share a file."""
+    records = materialize(read_records(spark, path))
+    names = StructType([StructField(name, StringType()) for name in schema.names])
+    headers = records.where("line_no = 1").select(F.from_csv("line_text", names.simpleString(), _strict_options()))
+    # Of any two different headers, one is wrong.
+    for (header,) in headers.distinct().take(2):
+        if list(header) != schema.names:
+            raise SchemaError(f"{path} has the header {list(header)} instead of {schema.names}")
+    row = F.from_csv("line_text", schema.simpleString(), _strict_options())
+    return records.where("line_no > 1 and line_text != ''").select(F.inline(F.array(row)))
+
+
+def read_delivered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a file or a folder of files from another system, in the way that suits the largest of them."""
+    if Files(spark, path).largest(path) > LARGE_FILE_BYTES:
+        return read_large_csv(spark, path, schema)
+    return read_csv(spark, [path], schema, line_end=None)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import in_parallel
-from starloom.sources.csv_files import read_csv
+from starloom.sources.csv_files import read_delivered_csv
 from starloom.sources.schemas import BASE_TABLES, EXTRACTS, conform
 
 
@@ -43,7 +43,7 @@ class Sources:
     @classmethod
     def csv(cls, spark: SparkSession, folder: str) -> "Sources":
         """``<folder>/<table>.csv``, each a file or a folder, whose headers must match the schema."""
-        return cls(lambda table: read_csv(spark, [f"{folder}/{table}.csv"], EXTRACTS[table].schema, line_end=None))
+        return cls(lambda table: read_delivered_csv(spark, f"{folder}/{table}.csv", EXTRACTS[table].schema))
 
     def __getitem__(self, table: str) -> DataFrame:
         with self._locks[table]:

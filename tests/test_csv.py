@@ -1,16 +1,19 @@
 """CSV round trips and strict loads. The odd text and the corrupted records here are made up for the tests."""
 
 import random
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from starloom.plans import plain_sql
 from starloom.plans.build import warehouse_build
 from starloom.plans.handover import stage_csv_extracts
 from starloom.plans.order_files import LEDGER, csv_load_quarantine, csv_load_typed, split_csv_files
-from starloom.sources.csv_files import read_csv, write_csv
+from starloom.sources.csv_files import read_csv, read_delivered_csv, write_csv
 from starloom.sources.csv_records import MAX_RECORD_LINES
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import BASE_TABLES, INT, TEXT, schema_of
@@ -26,14 +29,29 @@ def delivered_dir(spark, awkward_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("line_end", ["\n", None])
-def test_any_text_survives_a_round_trip(spark, tmp_path, line_end):
+@pytest.fixture(params=["as written", "delivered", "delivered and large"])
+def read(request, spread_spark, monkeypatch) -> Callable[[Path, StructType], DataFrame]:
+    """Each of the ways to read CSV files."""
+    if request.param == "as written":
+        return lambda path, schema: read_csv(spread_spark, [str(path)], schema)
+    if request.param == "delivered and large":
+        monkeypatch.setattr("starloom.sources.csv_files.LARGE_FILE_BYTES", 0)
+    return lambda path, schema: read_delivered_csv(spread_spark, str(path), schema)
+
+
+def test_any_text_survives_a_round_trip(spark, tmp_path, read):
     draw = random.Random(1)
     letters = "\"\\,\n\r \t#a'\0\x01\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}\N{GRINNING FACE}"
     texts = [None, "long " * 100_000, *("".join(draw.choices(letters, k=draw.randint(0, 4))) for _ in range(5000))]
     rows = spark.createDataFrame(list(zip(texts, draw.sample(texts, len(texts)))), "first string, last string")
     write_csv(rows, str(tmp_path / "out"))
-    assert_same_rows(read_csv(spark, [str(tmp_path / "out")], rows.schema, line_end).collect(), rows.collect())
+    assert_same_rows(read(tmp_path / "out", rows.schema).collect(), rows.collect())
+
+
+@pytest.mark.parametrize("table", ["order_items", "closed_deals"])
+def test_every_type_survives_a_round_trip(spark, awkward_dir, delivered_dir, read, table):
+    rows = Sources.parquet(spark, awkward_dir)[table]
+    assert_same_rows(read(Path(delivered_dir, f"{table}.csv"), rows.schema).collect(), rows.collect())
 
 
 def test_the_written_form(spark, warehouse):
@@ -43,17 +61,18 @@ def test_the_written_form(spark, warehouse):
     assert file.read_text() == 'a,b,c,d,e\n01037,"",," ""x"", y",2017-01-02 03:04:05\n'
 
 
-def test_files_with_windows_line_ends_are_read(spark, tmp_path):
+@pytest.mark.parametrize("read", ["delivered", "delivered and large"], indirect=True)
+def test_files_with_windows_line_ends_are_read(tmp_path, read):
     (tmp_path / "rows.csv").write_bytes(b'n,city\r\n1,"a\nb"\r\n2,c\r\n')
-    rows = read_csv(spark, [str(tmp_path / "rows.csv")], schema_of(n=INT, city=TEXT), line_end=None)
+    rows = read(tmp_path / "rows.csv", schema_of(n=INT, city=TEXT))
     assert_same_rows(rows.collect(), [(1, "a\nb"), (2, "c")])
 
 
 @pytest.mark.parametrize("text", ["city,n\n1,2\n", "n,city\none,a\n", "n,city\n1,a,b\n", "n,city\n1\n"])
-def test_a_wrong_header_or_a_bad_record_fails_the_read(spark, tmp_path, text):
+def test_a_wrong_header_or_a_bad_record_fails_the_read(tmp_path, read, text):
     (tmp_path / "rows.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, [str(tmp_path / "rows.csv")], schema_of(n=INT, city=TEXT)).collect()
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD|has the header"):
+        read(tmp_path / "rows.csv", schema_of(n=INT, city=TEXT)).collect()
 
 
 def test_csv_extracts_are_staged_unchanged_and_a_rerun_replaces_them(spark, awkward_dir, delivered_dir, warehouse):
