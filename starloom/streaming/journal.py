@@ -36,12 +36,13 @@ def read_feed(spark: SparkSession, table: str, inbox: str, files_per_batch: int
 def _merge_new_batches(warehouse: Warehouse, name: str, journal: str, schema: StructType, merge: Merge) -> None:
     note = f"stream_{name}"
     merged = warehouse.snapshot().notes.get(note, [])
-    stamp = F.col("batch_stamp")
     # Reading the journal's root shows only the files of committed batches.
-    committed = warehouse.spark.read.schema(StructType([*schema]).add("batch_stamp", LongType())).parquet(journal)
-    waiting = committed.where((stamp > max(merged, default=0) - _CLOCK_SLACK_MS) & ~stamp.isin(merged))
+    waiting = warehouse.spark.read.schema(StructType([*schema]).add("batch_stamp", LongType())).parquet(journal)
+    if merged:
+        waiting = waiting.where(f"batch_stamp > {max(merged) - _CLOCK_SLACK_MS}")
+        waiting = waiting.where(f"batch_stamp not in ({', '.join(map(str, merged))})")
     batches = defaultdict(list)
-    for batch, file in waiting.select(stamp, "_metadata.file_name").distinct().collect():
+    for batch, file in waiting.select("batch_stamp", "_metadata.file_name").distinct().collect():
         batches[batch].append(f"{journal}/batch_stamp={batch}/{file}")
     for batch, files in sorted(batches.items()):
         with warehouse.change() as draft:

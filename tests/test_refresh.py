@@ -54,11 +54,14 @@ def states(spark, tmp_path_factory) -> SimpleNamespace:
         patched.setattr("starloom.plans.facts.add_unsold_products", stop)
         warehouse_refresh(spark, first, warehouse.root, "monday")
     snapshots = {"stopped": warehouse.snapshot()}
-    for state, folder, run_id in [
-        ("first", first, "monday"), ("repeated", first, "monday"), ("second", second, "tuesday")
-    ]:
-        warehouse_refresh(spark, folder, warehouse.root, run_id)
+    for state in ("first", "repeated"):
+        warehouse_refresh(spark, first, warehouse.root, "monday")
         snapshots[state] = warehouse.snapshot()
+    # The second delivery treats the tables as large ones, of which only the touched files are rewritten.
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr("starloom.sources.warehouse.FEW_FILES", 0)
+        warehouse_refresh(spark, second, warehouse.root, "tuesday")
+    snapshots["second"] = warehouse.snapshot()
     return SimpleNamespace(**snapshots)
 
 
