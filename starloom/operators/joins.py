@@ -1,10 +1,11 @@
-"""Joins shaped so that adaptive execution can split a hot key over many tasks.
+"""Joins that spread a hot key over many tasks, by salting it or by letting adaptive execution split it.
 
 No join here forces a broadcast. Spark broadcasts a side that it finds below its size limit, and
 shuffles both sides otherwise. If a key has only a few values, materialize the small side first: were
 its size found only at run time, the large side would by then be shuffled into that few partitions.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from starloom.session import allow_skew_splitting
 
 Keys = str | Sequence[str]
+# The hashes of hot key values, by the number of parts that each is cut into.
+HotKeys = dict[int, list[int]]
+
+_SAMPLED_PER_PARTITION = 100
 
 
 def _names(keys: Keys) -> list[str]:
@@ -40,6 +45,40 @@ def balanced_join(
     return left.join(right, condition, how).drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, on: Keys) -> HotKeys:
+    """The key values that would fill more than one shuffle partition, of which there are fewer than partitions.
+
+    They are estimated from a sample of the key columns. A wrong guess costs time and changes no result.
+    """
+    wanted = _SAMPLED_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(F.xxhash64(*_names(on)).alias("key")).sample(wanted / max(wanted, rows.count()), seed=0)
+    hot = defaultdict(list)
+    for key, count in sample.groupBy("key").count().where(f"count > {_SAMPLED_PER_PARTITION}").collect():
+        hot[8 << (count // _SAMPLED_PER_PARTITION).bit_length()].append(key)
+    return dict(hot)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", *, hot: HotKeys | None = None
+) -> DataFrame:
+    """A ``balanced_join`` that cuts the left side's hot keys into parts, whatever the session's settings.
+
+    Only the right rows of those keys are repeated. The keys must have the same types on both sides. Unless
+    ``hot`` is given, the left keys are read beforehand to find them, so the left side should be a stored table.
+    """
+    hot = hot_keys(left, on) if hot is None else hot
+    if not hot:
+        return balanced_join(left, right, on, how)
+    key = f"xxhash64({', '.join(_names(on))})"
+    cases = (f"when {key} in ({', '.join(f'{value}L' for value in values)}) then {n}" for n, values in hot.items())
+    parts = F.expr(f"case {' '.join(cases)} end")
+    # The partition number parts exact copies too and, unlike a random number, is the same when a task runs again.
+    salt = F.when(parts.isNull(), 0).otherwise(F.pmod(F.hash(F.spark_partition_id(), *left.columns), parts))
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
+    sides = left.withColumn("_salt", salt), right.withColumn("_salt", salts)
+    return balanced_join(*sides, [*_names(on), "_salt"], how).drop("_salt")
+
+
 def _key_rows(rows: DataFrame, on: Keys, unique: bool) -> DataFrame:
     keys = rows.select(*_names(on))
     return keys if unique else keys.distinct()
