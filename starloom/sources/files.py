@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system, as Spark reports the files that it reads."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted last segments of the paths that match a glob pattern."""
         return sorted(found.getPath().getName() for found in self._fs.globStatus(self._path(pattern)) or ())
@@ -40,6 +44,12 @@ class Files:
             stream.close()
         self.rename(pending, path)
 
+    def create_folder(self, path: str) -> None:
+        """Make a new folder; raises ``FileExistsError`` if the path is taken."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._fs.mkdirs(self._path(path))
+
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is still free."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
