@@ -16,8 +16,8 @@ def doc_id() -> Column:
 
 
 def whole_text() -> Column:
-    """The text, which is empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The text, which is empty where it is null and has replacement characters for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def whole_row() -> Column:
