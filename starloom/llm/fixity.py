@@ -74,8 +74,11 @@ def suspect_extents(trees: list[MerkleTree]) -> DataFrame:
         found = reduce(DataFrame.union, (t.nodes(level).withColumn("replica", F.lit(at)) for at, t in enumerate(trees)))
         if parents is None:
             return found
-        shelves = [row.shelf for row in parents.select("shelf").distinct().collect()]
-        children = found.where(F.col("shelf").isin(shelves)).selectExpr(*_parent(level), "struct(*) as child")
+        if "shelf" in _PARENTS[level]:
+            # This filter reaches the scan, which then skips the files of sound shelves.
+            shelves = [row.shelf for row in parents.select("shelf").distinct().collect()]
+            found = found.where(F.col("shelf").isin(shelves))
+        children = found.selectExpr(*_parent(level), "struct(*) as child")
         return having_match(children, parents, _NODE, unique=True).select("child.*")
 
     differing = None
