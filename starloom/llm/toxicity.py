@@ -30,13 +30,15 @@ class ToxicitySettings:
     """How the model is trained.
 
     A feature gets a weight only if at least ``min_documents`` toxic documents have it, and ``min_lift`` times as
-    many as its rate in the others would explain. Each unit of weight costs ``penalty`` in log-likelihood.
+    many as its rate in the others would explain. Each unit of weight costs ``penalty`` in log-likelihood. Each
+    step hides the share ``dropout`` of the sentences from the weights, so insults that come together are all learnt.
     """
 
     buckets: int = 1 << 22
-    min_documents: int = 2
+    min_documents: int = 3
     min_lift: float = 3.0
-    penalty: float = 0.3
+    penalty: float = 0.15
+    dropout: float = 0.6
     steps: int = 400
     learning_rate: float = 0.3
     sample: SampleBound = SampleBound(rows=40_000, chars=150_000_000)
@@ -128,7 +130,8 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, settings: ToxicitySettings) -
     """The weights and the bias of the greatest penalised likelihood.
 
     A sentence's hazard is -log(1 - p), and a document's the sum of those. Sentences without features all have the
-    hazard of the bias, so they are only counted.
+    hazard of the bias, so they are only counted. While fitting, every document also has a leak: one more hazard
+    that explains a wrong label or hidden evidence, which would otherwise raise the bias and make long texts suspect.
     """
     toxic = bags["label"].to_numpy() == 1
     (sentence, bounds), (feature, _) = flattened(bags["sentence"]), flattened(bags["feature"])
@@ -137,15 +140,18 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, settings: ToxicitySettings) -
     n_plain = bags["n_sentences"].to_numpy() - np.bincount(document, minlength=len(toxic))
 
     weights, bias = np.zeros(n_features), np.log([toxic.sum() / bags["n_sentences"].to_numpy().sum()])
-    optimisers = Adam(weights), Adam(bias)
+    leak, random = bias.copy(), np.random.default_rng(0)
+    optimisers = Adam(weights), Adam(bias), Adam(leak)
     for step in range(settings.steps):
         logits = bias + np.bincount(cell, weights[feature], len(marked))
-        hazards = np.bincount(document, np.logaddexp(0, logits), len(toxic)) + n_plain * np.logaddexp(0, bias)
+        logits[random.random(len(marked)) < settings.dropout] = -np.inf
+        background = n_plain * np.logaddexp(0, bias) + np.exp(leak)
+        hazards = np.bincount(document, np.logaddexp(0, logits), len(toxic)) + background
         slopes = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         blame = slopes[document] * sigmoid(logits)
         by_weight = np.bincount(feature, blame[cell], n_features) + settings.penalty
         by_bias = blame.sum() + slopes @ n_plain * sigmoid(bias)
-        for optimiser, gradient in zip(optimisers, (by_weight, by_bias)):
+        for optimiser, gradient in zip(optimisers, (by_weight, by_bias, slopes.sum() * np.exp(leak))):
             optimiser.step(gradient, settings.learning_rate * (1 - step / settings.steps))
         np.maximum(weights, 0, out=weights)
     return weights, bias.item()
