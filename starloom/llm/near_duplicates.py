@@ -202,7 +202,7 @@ def _relabelled(rows: DataFrame, components: DataFrame, join=balanced_join) -> D
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the least id of its group) and ``kept`` (whether it has that id)."""
+    """``doc_id``, ``n_shingles``, ``component_id`` (the least id of its group) and ``kept`` (if it has that id)."""
     texts = docs.select(doc_id(), whole_text())
     sketches = _sketches(texts, likeness)
     linkable = F.expr("n_shingles > 0 and doc_id is not null")

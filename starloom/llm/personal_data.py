@@ -80,7 +80,7 @@ class Bootstrap:
 
 
 class PersonalData(NamedTuple):
-    """``documents`` has ``doc_id`` and ``spans``; ``patterns`` has the trusted ``pattern``, ``kind``, ``confidence``."""
+    """``doc_id`` and ``spans`` of the documents, and each trusted ``pattern`` with ``kind`` and ``confidence``."""
 
     documents: DataFrame
     patterns: DataFrame

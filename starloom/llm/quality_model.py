@@ -11,6 +11,7 @@ table gives none. Without any labelled document every score is 0.5.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +114,7 @@ class FactorisationMachine:
         return errors.sum(keepdims=True), by_weight, np.column_stack(by_factor)
 
     @classmethod
-    def fit(cls, rows: Features, labels: np.ndarray, n_features: int, settings: MachineSettings) -> "FactorisationMachine":
+    def fit(cls, rows: Features, labels: np.ndarray, n_features: int, settings: MachineSettings) -> Self:
         random = np.random.default_rng(0)
         factors = random.normal(0, 0.02 if len(labels) else 0, (n_features, settings.rank)).astype(np.float32)
         parameters = np.zeros(1, np.float32), np.zeros(n_features, np.float32), factors

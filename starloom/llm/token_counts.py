@@ -35,8 +35,8 @@ class PieceCounter:
         while waiting:
             parent = waiting.popleft()
             for char, node in self._edges[parent].items():
-                link = (_WORD_REST, 1) if node in ends else self._step(self._fallback[parent], self._popped[parent], char)
-                self._fallback[node], self._popped[node] = link
+                inherited = self._step(self._fallback[parent], self._popped[parent], char)
+                self._fallback[node], self._popped[node] = (_WORD_REST, 1) if node in ends else inherited
                 waiting.append(node)
 
     @classmethod

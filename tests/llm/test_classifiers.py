@@ -22,7 +22,8 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs_and_its_gradients_are_r
 
     random = np.random.default_rng(1)
     machine = FactorisationMachine(random.normal(size=1), random.normal(size=6), random.normal(size=(6, 3)))
-    rows, labels = Features(np.array([0, 2, 3, 5, 2]), random.normal(size=5), np.array([0, 4, 4, 5])), np.array([1, 0, 0])
+    rows = Features(np.array([0, 2, 3, 5, 2]), random.normal(size=5), np.array([0, 4, 4, 5]))
+    labels = np.array([1, 0, 0])
     first = list(zip(rows.ids[:4], rows.values))
     pairs = sum(machine.factors[i] @ machine.factors[j] * x * y for (i, x), (j, y) in combinations(first, 2))
     singles = sum(machine.weights[i] * x for i, x in first)
@@ -35,8 +36,8 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs_and_its_gradients_are_r
 
 
 def test_the_machine_learns_what_only_a_word_and_metadata_together_tell(spark):
-    cases = [(word, kind) for word in ("verse", "table") for kind in ("book", None)] * 50
-    rows = [(n, f"{word} {word} n{n}", kind, int((word == "verse") == bool(kind))) for n, (word, kind) in enumerate(cases)]
+    cases = [("verse", "book", 1), ("verse", None, 0), ("table", "book", 0), ("table", None, 1)] * 50
+    rows = [(n, f"{word} {word} n{n}", kind, quality) for n, (word, kind, quality) in enumerate(cases)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kind string, quality int")
     model = fit_quality_model(docs, docs.where("doc_id < 160"), metadata=["kind"])
     assert [round(row["score"]) for row in by_id(score_quality(docs, model))] == [row[-1] for row in rows]

@@ -91,10 +91,12 @@ def test_damage_is_located_by_descending_only_its_branches(spark, archive, mirro
 
 
 def test_most_replicas_outvote_the_first(spark, archive, mirror):
-    (mirror / "old" / "plain.warc").write_bytes(PLAIN[0].replace(b"body", b"BODY") + b"".join(PLAIN[1:3]) + b"!" + PLAIN[3])
+    damaged = [PLAIN[0].replace(b"body", b"BODY"), PLAIN[1], b"!", *PLAIN[2:]]
+    (mirror / "old" / "plain.warc").write_bytes(b"".join(damaged))
     trees = {"mirror": MerkleTree.build(spark, str(mirror)), "second": archive.tree, "third": archive.tree}
     findings = audit_replicas(trees).orderBy("offset").select("replica", "record_id", "finding").collect()
-    assert findings == [("mirror", "<0>", "altered"), ("mirror", "<3>", "unreadable"), ("mirror", "<3>", "unexpected")]
+    shifted = [("<2>", "unreadable"), ("<2>", "unexpected"), ("<3>", "moved"), ("<3>", "unexpected")]
+    assert findings == [("mirror", *finding) for finding in [("<0>", "altered"), *shifted]]
 
 
 def test_an_empty_archive_lacks_everything(spark, archive, tmp_path):

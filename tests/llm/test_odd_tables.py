@@ -46,14 +46,15 @@ ROWS = [
     (5, prose(7, 80).upper()),
     *enumerate(ODD_TEXTS, 10),
 ]
+DROPPED = {"quality_rules": [5, *range(10, 16)], "near_duplicates": [1, 2], "decontamination": [3], "secret_scan": []}
 
 
 def write_corpus(folder: Path, size: int | None) -> str:
     ids, texts = zip(*ROWS)
-    nulls = pa.nulls(len(ROWS), pa.string())
+    nulls, marks = pa.nulls(len(ROWS), pa.string()), [1, 0, 0, 1, None, 1, 1]
     tables = {
         "documents": {"doc_id": ids, "text": texts, "lang": nulls, "source": nulls, "n_chars": nulls.cast(pa.int64())},
-        "labels": {"doc_id": [1, 1, 5, 10, 3, None, 99], **dict.fromkeys(("quality", "toxic"), [1, 0, 0, 1, None, 1, 1])},
+        "labels": {"doc_id": [1, 1, 5, 10, 3, None, 99], "quality": marks, "toxic": marks},
         "benchmark": {"item_id": [1, 1, 2, None], "text": [ITEM, ITEM, None, KEPT[1]]},
     }
     for name, columns in tables.items():
@@ -75,13 +76,11 @@ def test_every_row_gets_one_result(spark, corpus, report):
     results = by_id(report(spark, folder))
     assert Counter(row["doc_id"] for row in results) == Counter(number for number, _ in rows)
     assert results[:1] == results[1:2]
-    assert {name for row in results for name, value in row.items() if value is None} <= {"doc_id", "component_id", "ids"}
+    with_nulls = {name for row in results for name, value in row.items() if value is None}
+    assert with_nulls <= {"doc_id", "component_id", "ids"}
 
 
-@pytest.mark.parametrize(
-    ("stage", "dropped"),
-    [("quality_rules", [5, *range(10, 16)]), ("near_duplicates", [1, 2]), ("decontamination", [3]), ("secret_scan", [])],
-)
+@pytest.mark.parametrize(("stage", "dropped"), DROPPED.items())
 def test_a_stage_drops_only_its_own_cases_and_hands_all_columns_through(spark, corpus, stage, dropped):
     folder, rows = corpus
     docs = spark.read.parquet(f"{folder}/documents.parquet")
