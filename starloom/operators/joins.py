@@ -6,12 +6,12 @@ its size found only at run time, the large side would by then be shuffled into t
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import allow_skew_splitting
+from starloom.session import allow_skew_splitting, shuffle_partitions
 
 Keys = str | Sequence[str]
 # The hashes of hot key values, by the number of parts that each is cut into.
@@ -45,17 +45,63 @@ def balanced_join(
     return left.join(right, condition, how).drop(*renamed.values())
 
 
+def _by_parts(shares: Iterable[tuple[int, float]]) -> HotKeys:
+    """From how many tasks' fair shares each key holds. Its parts are smaller, since some fall to the same task."""
+    hot = defaultdict(list)
+    for key, share in shares:
+        hot[8 << int(share).bit_length()].append(key)
+    return dict(hot)
+
+
 def hot_keys(rows: DataFrame, on: Keys) -> HotKeys:
     """The key values that would fill more than one shuffle partition, of which there are fewer than partitions.
 
     They are estimated from a sample of the key columns. A wrong guess costs time and changes no result.
     """
-    wanted = _SAMPLED_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = _SAMPLED_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.xxhash64(*_names(on)).alias("key")).sample(wanted / max(wanted, rows.count()), seed=0)
-    hot = defaultdict(list)
-    for key, count in sample.groupBy("key").count().where(f"count > {_SAMPLED_PER_PARTITION}").collect():
-        hot[8 << (count // _SAMPLED_PER_PARTITION).bit_length()].append(key)
-    return dict(hot)
+    frequent = sample.groupBy("key").count().where(f"count > {_SAMPLED_PER_PARTITION}")
+    return _by_parts((key, count / _SAMPLED_PER_PARTITION) for key, count in frequent.collect())
+
+
+def multiplying_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
+    """Like ``hot_keys``, by the rows that a many-to-many join puts out, however few go into it.
+
+    Each key is listed for the side on which it has more rows: first the left side's, then the right side's.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    fair_share = max(left.count() // partitions, _SAMPLED_PER_PARTITION)
+    sides = left.selectExpr(f"xxhash64({key}) as key", "1 as side").union(right.selectExpr(f"xxhash64({key})", "2"))
+    heaviest = (
+        sides.groupBy("key")
+        .agg(F.expr("greatest(count_if(side = 1), 1) as lefts"), F.expr("greatest(count_if(side = 2), 1) as rights"))
+        .selectExpr("key", f"least(lefts / {fair_share} * rights, {partitions}) as share", "lefts >= rights as on_left")
+        .where("share > 1")
+        .orderBy(F.desc("share"))
+        .take(partitions)
+    )
+    return (
+        _by_parts((row.key, row.share) for row in heaviest if row.on_left),
+        _by_parts((row.key, row.share) for row in heaviest if not row.on_left),
+    )
+
+
+def parts_of(on: Keys, hot: HotKeys) -> Column:
+    """Into how many parts a row's key is cut, or null if it is none of the hot ones."""
+    key = f"xxhash64({', '.join(_names(on))})"
+    cases = (f"when {key} in ({', '.join(f'{value}L' for value in values)}) then {n}" for n, values in hot.items())
+    return F.expr(f"case {' '.join(cases)} end")
+
+
+def _salted(rows: DataFrame, on: Keys, cut: HotKeys, repeated: HotKeys) -> DataFrame:
+    """Add ``_salt``. A row of a ``cut`` key goes to one of its parts, and a row of a ``repeated`` key to all."""
+    n_copies = F.coalesce(parts_of(on, repeated), F.lit(1)) if repeated else F.lit(1)
+    salted = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    if not cut:
+        return salted
+    # The partition number parts exact copies too and, unlike a random number, is the same when a task runs again.
+    own_part = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts_of(on, cut))
+    return salted.withColumn("_salt", F.coalesce(own_part, "_salt"))
 
 
 def salted_join(
@@ -69,16 +115,18 @@ def salted_join(
     hot = hot_keys(left, on) if hot is None else hot
     if not hot:
         return balanced_join(left, right, on, how)
-    key = f"xxhash64({', '.join(_names(on))})"
-    cases = (f"when {key} in ({', '.join(f'{value}L' for value in values)}) then {n}" for n, values in hot.items())
-    parts = F.expr(f"case {' '.join(cases)} end")
-    # The partition number parts exact copies too and, unlike a random number, is the same when a task runs again.
-    salt = F.when(parts.isNull(), 0).otherwise(F.pmod(F.hash(F.spark_partition_id(), *left.columns), parts))
-    salts = F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
-    sides = left.withColumn("_salt", salt), right.withColumn("_salt", salts)
+    sides = _salted(left, on, hot, {}), _salted(right, on, {}, hot)
     return balanced_join(*sides, [*_names(on), "_salt"], how).drop("_salt")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
+    """An inner ``salted_join`` in which either side may hold the hot keys, as ``multiplying_keys`` finds them."""
+    if not (hot_left or hot_right):
+        return balanced_join(left, right, key)
+    sides = _salted(left, key, hot_left, hot_right), _salted(right, key, hot_right, hot_left)
+    return balanced_join(*sides, [key, "_salt"]).drop("_salt")
+
+
 def _key_rows(rows: DataFrame, on: Keys, unique: bool) -> DataFrame:
     keys = rows.select(*_names(on))
     return keys if unique else keys.distinct()

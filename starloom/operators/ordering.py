@@ -1,6 +1,6 @@
 """Row numbers and window functions for groups too large for one task.
 
-A Spark window puts each group, or the whole table, into one task. Here rows are cut into slices,
+A Spark window puts each group, or the whole table, into one task. Here a large group is cut into slices,
 the window runs inside each slice, and one summary row per slice carries the result across the cuts.
 """
 
@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import balanced_join
-from starloom.sources.scratch import checkpoint
+from starloom.operators.joins import balanced_join, hot_keys, parts_of
+from starloom.session import shuffle_partitions
+from starloom.sources.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -76,6 +77,9 @@ class Analytic(NamedTuple):
     combine: Callable[[Column, Column], Column]
 
 
+Analytics = Mapping[str, Analytic]
+
+
 def sum_before(value: Column) -> Analytic:
     """The sum over the group's earlier rows; 0 for the first."""
     return Analytic(
@@ -86,6 +90,11 @@ def sum_before(value: Column) -> Analytic:
     )
 
 
+def max_before(value: Column) -> Analytic:
+    """The greatest value among the group's earlier rows; null for the first."""
+    return Analytic(value, F.max(value), lambda column, window: F.max(column).over(_before(window)), F.greatest)
+
+
 def group_sum(value: Column) -> Analytic:
     """The sum over the whole group."""
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -112,7 +121,7 @@ def following(value: Column) -> Analytic:
     return Analytic(value, F.min_by(value, "_place"), lambda column, window: F.lead(column).over(window), F.coalesce)
 
 
-def _carried(sliced: DataFrame, group: Sequence[str], analytics: Mapping[str, Analytic]) -> DataFrame:
+def _carried(sliced: DataFrame, group: Sequence[str], analytics: Analytics) -> DataFrame:
     """For each ``_piece`` of a group that crosses a cut, what the group's other slices contribute.
 
     Only a slice's first and last group can cross a cut, so there are at most two rows per slice.
@@ -132,12 +141,8 @@ def _carried(sliced: DataFrame, group: Sequence[str], analytics: Mapping[str, An
     )
 
 
-def over_groups(rows: DataFrame, group: Sequence[str], order: Order, **analytics: Analytic) -> DataFrame:
-    """Add one column per analytic, computed over each group in ``order``, whatever the group's size.
-
-    ``order`` must tell the rows of a group apart. Null is a group like any other.
-    """
-    sliced = _sorted_slices(rows, [*group, *order])
+def _across_slices(sliced: DataFrame, dealt: DataFrame, group: Sequence[str], analytics: Analytics) -> DataFrame:
+    """Add the analytics to rows with a ``_slice`` and a ``_place``. ``dealt`` is those rows as the tasks get them."""
     piece = Window.partitionBy("_slice", *group).orderBy("_place")
     inside = F.struct(*(analytic.over(analytic.value, piece).alias(name) for name, analytic in analytics.items()))
     results = [
@@ -145,12 +150,50 @@ def over_groups(rows: DataFrame, group: Sequence[str], order: Order, **analytics
         for name, analytic in analytics.items()
     ]
     return (
-        sliced.withColumns({"_piece": F.struct("_slice", *group), "_inside": inside})
+        dealt.withColumns({"_piece": F.struct("_slice", *group), "_inside": inside})
         .join(F.broadcast(_carried(sliced, group, analytics)), "_piece", "left")
-        .select(*rows.columns, *results)
+        .select(*sliced.drop("_slice", "_place").columns, *results)
     )
 
 
+def over_slices(
+    rows: DataFrame, group: Sequence[str], number: Column, place: Column, **analytics: Analytic
+) -> DataFrame:
+    """Like ``over_groups`` without any sorting, for rows that know their slice's ``number`` and their ``place``."""
+    sliced = rows.withColumns({"_slice": number, "_place": place})
+    return _across_slices(sliced, sliced, group, analytics)
+
+
+def _over_large_groups(rows: DataFrame, group: Sequence[str], order: Order, analytics: Analytics) -> DataFrame:
+    sliced = _sorted_slices(rows, [*group, *order])
+    # Dealt by hash, several slices would fall to one task.
+    dealt = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    return _across_slices(sliced, dealt, group, analytics)
+
+
+def _over_small_groups(rows: DataFrame, group: Sequence[str], order: Order, analytics: Analytics) -> DataFrame:
+    window = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumns(
+        {name: each.combine(each.over(each.value, window), F.lit(None)) for name, each in analytics.items()}
+    )
+
+
+def over_groups(rows: DataFrame, group: Sequence[str], order: Order, **analytics: Analytic) -> DataFrame:
+    """Add one column per analytic, computed over each group in ``order``, whatever the group's size.
+
+    ``order`` must tell the rows of a group apart. Null is a group like any other. Only the groups that would
+    overfill a task are sliced; all other rows pass through a plain window and a single shuffle.
+    """
+    if not group:
+        return _over_large_groups(rows, group, order, analytics)
+    rows = materialize(rows)
+    if not (hot := hot_keys(rows, group)):
+        return _over_small_groups(rows, group, order, analytics)
+    is_large = parts_of(group, hot).isNotNull()
+    small = _over_small_groups(rows.where(~is_large), group, order, analytics)
+    return small.union(_over_large_groups(rows.where(is_large), group, order, analytics))
+
+
 def value_positions(rows: DataFrame, group: Sequence[str], value: str, *, descending: bool = False) -> DataFrame:
     """One row per group and distinct value, with ``rows_before``, ``rows_equal`` and ``rows_in_group``.
 

@@ -39,6 +39,10 @@ def start_session(name: str = "starloom", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def allow_skew_splitting(spark: SparkSession) -> None:
     """Let Spark split a hot join key even if the next step must then shuffle again.
 

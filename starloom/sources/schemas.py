@@ -136,3 +136,21 @@ BASE_TABLES = (
 )
 
 ORDER_STAGING = schema_of(**ORDER, **ITEM, **CUSTOMER, **SELLER_LOCATION, **PAYMENT)
+PRODUCT_STAGING = schema_of(product_id=TEXT, **TRANSLATED_PRODUCT)
+LEAD_STAGING = schema_of(**LEAD, **{name: kind for name, kind in DEAL.items() if name not in SPARSE_DEAL_COLUMNS})
+
+# Every table that a job may read: the extracts, a dimension to audit or mend, and order files to compare with staging.
+INPUTS = EXTRACTS | {
+    "product_versions": Extract(
+        schema_of(
+            product_unique_id=LONG,
+            product_id=TEXT,
+            **TRANSLATED_PRODUCT,
+            current_flag=TEXT,
+            rowstartdate=DATE,
+            rowenddate=DATE,
+        ),
+        ("product_unique_id",),
+    ),
+    "order_update_lines": EXTRACTS["order_csv_lines"],
+}

@@ -1,21 +1,24 @@
 """Comparing a Spark result with DuckDB's answer to plain SQL over the same extracts."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans.model import DIMENSIONS
-from starloom.sources.schemas import EXTRACTS
+from starloom.sources.schemas import INPUTS
 
 SURROGATE_KEYS = tuple(dimension.key for dimension in DIMENSIONS if dimension.has_surrogate)
 
 
 def sql_answer(sql: str, source_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in EXTRACTS:
+        for table in INPUTS:
             connection.execute(f"create view {table} as from read_parquet('{source_dir}/{table}.parquet')")
         return pa.table(connection.sql(sql))
 
@@ -63,3 +66,29 @@ def executed_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     result.collect()
     return printed_plan(result)
+
+
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame, str], None]) -> Iterator[None]:
+    """Show ``watch`` the rows and the path of every Parquet write before it happens."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str, **options) -> None:
+        watch(writer._df, path)
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The greatest share of the rows that one task puts out."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.functions.dates import END_OF_TIME
-from starloom.sources.schemas import DATE, DOUBLE, EXTRACTS, FLAG, INT, ORDER_STAGING, TEXT, TIME
+from starloom.sources.schemas import DATE, DOUBLE, EXTRACTS, FLAG, INPUTS, INT, ORDER_STAGING, TEXT, TIME
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -102,6 +102,9 @@ _AWKWARD_FIELDS = {
         "2017-01-01 23:59:60",
         "2017-01-01T10:00:00",
         "2017-01-01 10:00:00.5",
+        "2017-01-01 10:00:00.000001",
+        "2017-01-01 10:00:00.1234567",
+        "2017-01-01 10:00:00.",
         "2017-10-15 00:30:00",
         "01/02/2017",
     ),
@@ -111,7 +114,7 @@ _AWKWARD_FIELDS = {
 def write_extracts(folder: Path, **tables: Rows) -> str:
     """Write all extracts. A table that is not given is empty, and a column that is not given is plain."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, extract in EXTRACTS.items():
+    for name, extract in INPUTS.items():
         plain = {field.name: _PLAIN.get(field.dataType) for field in extract.schema}
         rows = [plain | dict(row) for row in tables.get(name, ())]
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(extract.schema)), folder / f"{name}.parquet")
@@ -127,6 +130,11 @@ def csv_file(name: str, *records: str, header: str = ",".join(ORDER_STAGING.name
     return [{"file_name": name, "line_no": no, "line_text": text} for no, text in enumerate([header, *records], 1)]
 
 
+def write_csv_file(path: Path, *records: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line['line_text']}\r\n" for line in csv_file(path.name, *records)), newline="")
+
+
 def _awkward_csv_lines() -> list[dict]:
     columns = {
         TEXT: ["customer_city", "order_id"],
@@ -143,11 +151,34 @@ def _awkward_csv_lines() -> list[dict]:
     records += ["", '"', csv_record() + ",", csv_record(order_approved_at="soon", price="much")]
     lines = csv_file("all.csv", *records) + csv_file("bare.csv") + csv_file("torn.csv", "1,2", header='a,"b')
     lines += csv_file("narrow.csv", "1,,2.5,", '-7,"",3,x', "1,2", header='a,"b,c",d,')
+    lines += csv_file("_wide 100%+.csv", f"{2**63 - 1},{2**63},007", f"{-(2**63)},007,-0", header="fits,a,a")
     for number, record in enumerate(records):
         lines += csv_file(f"single_{number}.csv", csv_record(), record, csv_record())
     return lines
 
 
+def _awkward_update_lines(tables: dict[str, Rows], draw: random.Random) -> list[dict]:
+    """Orders sent again in several files, as they are or with fields changed and records left out."""
+
+    def field(value: object) -> str:
+        if isinstance(value, str):
+            return '"' + value[:100].replace('"', '""') + '"'
+        return "" if value is None else str(value)
+
+    def joined(rows: Rows, table: str, key: str) -> Rows:
+        return [other | row for row in rows for other in [o for o in tables[table] if o[key] == row.get(key)] or [{}]]
+
+    lines = []
+    for number in range(5):
+        rows = draw.sample([order for order in tables["shop_orders"] if order["order_id"] != "o2"], 40)
+        for table in ("order_items", "order_payments", "shop_customers", "sellers"):
+            rows = joined(rows, table, EXTRACTS[table].key[0])
+        rows = [row | {draw.choice(ORDER_STAGING.names + [""] * 200): None} for row in rows if draw.random() < 0.9]
+        records = [",".join(field(row.get(column)) for column in ORDER_STAGING.names) for row in rows]
+        lines += csv_file(f"update_{number}.csv", *draw.sample(records, len(records)), *["torn"] * (number == 4))
+    return lines
+
+
 def awkward_tables(seed: int) -> dict[str, Rows]:
     """Small extracts full of nulls, ties, copies, dangling ids, odd text and keys that hold a third of the rows."""
     draw = random.Random(seed)
@@ -199,4 +230,16 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
         if extract.repeats:
             rows += draw.choices(rows, k=len(rows) // 8) + rows[3:4] * 5
         tables[table] = draw.sample(rows, len(rows))
-    return tables | {"order_csv_lines": _awkward_csv_lines()}
+    days = [None, END_OF_TIME, END_OF_TIME, *(date(2016, month, 1) for month in (1, 1, 2, 5, 6, 9))]
+    tables["product_versions"] = [
+        {
+            "product_unique_id": 3 * number,
+            "product_id": value("product_id", TEXT),
+            "product_category_name": draw.choice([None, "x", "x", "x", "X"]),
+            "current_flag": draw.choice([*"NNNNNNYYy", "", None]),
+            "rowstartdate": draw.choice(days),
+            "rowenddate": draw.choice(days),
+        }
+        for number in draw.sample(range(400), 400)
+    ]
+    return tables | {"order_csv_lines": _awkward_csv_lines(), "order_update_lines": _awkward_update_lines(tables, draw)}

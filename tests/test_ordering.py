@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.operators import ordering
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, printed_plan
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +28,7 @@ def test_sliced_windows_equal_plain_windows(skewed):
         before=ordering.sum_before(value),
         whole=ordering.group_sum(value),
         last=ordering.last_before(value),
+        most=ordering.max_before(value),
         next=ordering.following(F.col("at")),
     )
     group = Window.partitionBy("key")
@@ -37,6 +38,7 @@ def test_sliced_windows_equal_plain_windows(skewed):
         F.zeroifnull(F.sum(value).over(earlier)),
         F.sum(value).over(group),
         F.last(value, ignorenulls=True).over(earlier),
+        F.max(value).over(earlier),
         F.lead("at").over(group.orderBy(F.desc("at"))),
     )
     assert_same_rows(sliced.collect(), plain.collect())
@@ -47,7 +49,13 @@ def test_one_group_is_spread_over_tasks(spread_spark):
     numbered = ordering.over_groups(rows, ["key"], ["id"], before=ordering.sum_before(F.lit(1)))
     found = numbered.select("id", "before", F.spark_partition_id()).collect()
     assert all(position == before for position, before, _ in found)
-    assert max(Counter(task for _, _, task in found).values()) < 3500
+    assert max(Counter(task for _, _, task in found).values()) < 1500
+
+
+def test_small_groups_are_shuffled_once(spread_spark):
+    rows = spread_spark.range(5000).selectExpr("id", "id % 100 as key")
+    numbered = ordering.over_groups(rows, ["key"], ["id"], before=ordering.sum_before(F.lit(1)))
+    assert printed_plan(numbered).count("Exchange") == 1
 
 
 def test_numbers_follow_the_order_and_continue(skewed):
