@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, TimestampNTZType
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_LOOSE_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 INTEGER = r"\A-?[0-9]++\z"
 NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?+\z"
 _WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?+\z"
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?+\z"
+_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?+)?+\z"
 
 _SPELLINGS = {IntegerType(): _WHOLE_NUMBER, DoubleType(): NUMBER, TimestampNTZType(): _TIMESTAMP}
 
 
-def split_record(record: Column) -> Column:
-    """A record's fields as written, quotes included; null if its quoting is malformed."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), quoted_fields)
+def split_record(record: Column, *, stray_quotes: bool = False) -> Column:
+    """A record's fields as written, quotes included; null if its quoting is malformed.
+
+    With ``stray_quotes``, a quote inside a field that does not begin with one is plain text.
+    """
+    field = _LOOSE_FIELD if stray_quotes else _FIELD
+    well_quoted = record.rlike(rf"\A(?:{field})(?:,(?:{field}))*+\z")
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({field}),"))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(well_quoted, quoted_fields)
 
 
 def field_text(field: str) -> str:
@@ -35,13 +40,15 @@ def field_text(field: str) -> str:
 def typed(text: str, data_type: DataType) -> str:
     """SQL for the value of a field's text. Counters may be written as ``2.0``."""
     if data_type == IntegerType():
-        text = f"substring_index({text}, '.', 1)"
+        text = rf"if(contains({text}, '.'), regexp_replace({text}, r'\.0++\z', ''), {text})"
     return f"try_cast({text} as {data_type.simpleString()})"
 
 
-def misfits(text: str, data_type: DataType, max_length: int) -> str:
+def misfits(text: str, data_type: DataType, max_length: int, whole_seconds: bool) -> str:
     """SQL that is true if a field's text is no valid value of its type. Null always fits."""
     if data_type == StringType():
         return f"length({text}) > {max_length}"
     valid = f"{text} rlike r'{_SPELLINGS[data_type]}' and {typed(text, data_type)} is not null"
+    if whole_seconds and data_type == TimestampNTZType():
+        valid += f" and not contains({text}, '.')"
     return f"{text} is not null and not ({valid})"

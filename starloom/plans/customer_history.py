@@ -31,8 +31,7 @@ def record_moves(draft: Draft, moves: DataFrame) -> DataFrame:
     if LATEST_MOVES not in draft:
         return draft.append(LATEST_MOVES, latest_changes(moves, "customer_id"))
     known = having_match(draft.read(LATEST_MOVES), accounts, "customer_id")
-    written = draft.upsert(LATEST_MOVES, latest_changes(moves.unionByName(known), "customer_id"), accounts)
-    return having_match(written, accounts, "customer_id")
+    return draft.upsert(LATEST_MOVES, latest_changes(moves.unionByName(known), "customer_id"), accounts)
 
 
 def move_customers(draft: Draft, latest: DataFrame) -> None:

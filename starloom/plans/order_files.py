@@ -1,70 +1,191 @@
-"""Bulk loads of order staging files that another sales channel delivers as CSV."""
+"""Bulk loads of staging files that other systems deliver as CSV."""
+
+from dataclasses import dataclass
+from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.joins import lacking_match
-from starloom.sources.csv_records import bad_records, file_verdicts, inferred_columns, read_records, typed_records
+from starloom.operators.constraints import ConstraintError
+from starloom.operators.joins import balanced_join, lacking_match
+from starloom.operators.tables import union_all
+from starloom.session import in_parallel
+from starloom.sources import csv_records
+from starloom.sources.csv_lines import read_records
 from starloom.sources.extracts import Sources
-from starloom.sources.schemas import LONG, ORDER_STAGING, TEXT, schema_of
-from starloom.sources.warehouse import Draft, Warehouse
+from starloom.sources.schemas import (
+    DOUBLE,
+    INT,
+    LEAD_STAGING,
+    LONG,
+    ORDER_STAGING,
+    PRODUCT_STAGING,
+    TEXT,
+    TIME,
+    schema_of,
+)
+from starloom.sources.scratch import materialize
+from starloom.sources.warehouse import Draft, Snapshot, Warehouse
+
+# The files themselves, or the table ``order_csv_lines`` that holds them cut into records.
+SourceFormat = Literal["parquet", "csv"]
 
-RECORDS = "order_file_records"
-LEDGER = "order_file_ledger"
 QUARANTINE = "order_file_quarantine"
 
 
-def declare_order_file_tables(draft: Draft) -> None:
-    """Declare the empty typed table of records and the empty ledger of files."""
-    draft.create(RECORDS, StructType([*schema_of(file_name=TEXT, line_no=LONG), *ORDER_STAGING]))
-    counts = dict.fromkeys(("record_count", "bad_count", "first_bad_line", "loaded_count"), LONG)
-    draft.create(LEDGER, schema_of(file_name=TEXT, **counts))
+@dataclass(frozen=True)
+class FileTable:
+    """A typed table that is loaded from whole files, and the ``ledger`` that has a row for each file judged."""
+
+    name: str
+    ledger: str
+    schema: StructType
+
+    def declare(self, draft: Draft) -> None:
+        """Declare the empty table and its ledger, unless they are there."""
+        if self.ledger in draft:
+            return
+        if self.name in draft:
+            raise ValueError(f"{self.name} exists, and was not loaded from files")
+        draft.create(self.name, StructType([*schema_of(file_name=TEXT, line_no=LONG), *self.schema]))
+        figures = dict.fromkeys(("record_count", "bad_count", "first_bad_line", "loaded_count", "checksum"), LONG)
+        draft.create(self.ledger, schema_of(file_name=TEXT, **figures))
+
+    def load(self, draft: Draft, lines: DataFrame, *, whole_seconds: bool = False) -> DataFrame:
+        """Load each file that the ledger does not list yet, wholly or not at all; return the new records.
+
+        A file may come again unchanged, and a repaired one comes under a new name. Other lines under the name of a
+        loaded file mean that it was not whole, and raise ``ConstraintError``.
+        """
+        if self.ledger in draft:
+            self._require_unchanged(draft, lines)
+            lines = lacking_match(lines, draft.read(self.ledger), "file_name", unique=True)
+        self.declare(draft)
+        verdicts = csv_records.file_verdicts(lines, self.schema, whole_seconds=whole_seconds)
+        loaded_count = F.expr("if(bad_count = 0, record_count, 0)")
+        judged = draft.append(self.ledger, verdicts.withColumn("loaded_count", loaded_count))
+        accepted = lacking_match(lines, judged.where("bad_count > 0"), "file_name", unique=True)
+        return draft.append(self.name, csv_records.typed_records(accepted, self.schema))
+
+    def _require_unchanged(self, snapshot: Snapshot, lines: DataFrame) -> None:
+        loaded = snapshot.read(self.ledger).where("bad_count = 0").selectExpr("file_name", "checksum as loaded")
+        again = balanced_join(lines, loaded, "file_name").groupBy("file_name", "loaded").agg(csv_records.checksum())
+        if changed := again.where("checksum != loaded").first():
+            raise ConstraintError(f"{changed.file_name} was loaded with other lines than it has now")
+
+    def read_ledger(self, snapshot: Snapshot) -> DataFrame:
+        """Each file's ``record_count``, ``bad_count``, ``first_bad_line`` and ``loaded_count``."""
+        return snapshot.read(self.ledger).drop("checksum")
+
+    def control_totals(self, snapshot: Snapshot) -> DataFrame:
+        """Figures of each file's stored rows, for its sender to compare with their own."""
+
+        def each(template: str, *types: object) -> list[str]:
+            return [template.format(field.name) for field in self.schema if not types or field.dataType in types]
+
+        sums = {
+            "row_count": ["1L"],
+            "null_ids": each("bigint({} is null)")[:1],
+            "null_fields": each("bigint({} is null)"),
+            "text_length": ["0L", *each("zeroifnull(length({}))", TEXT)],
+            "number_total": ["0D", *each("zeroifnull({})", INT, DOUBLE)],
+        }
+        times = ", ".join(["cast(null as timestamp_ntz)"] * 2 + each("{}", TIME))
+        figures = [F.expr(f"sum({' + '.join(terms)}) as {name}") for name, terms in sums.items()]
+        figures.append(F.expr(f"max(greatest({times})) as latest_time"))
+        totals = snapshot.read(self.name).groupBy("file_name").agg(*figures)
+        return self.read_ledger(snapshot).join(totals, "file_name", "left").selectExpr(
+            f"'{self.name}' as table_name",
+            "file_name",
+            "first_bad_line as first_bad_record",
+            *(f"zeroifnull({name}) as {name}" for name in sums),
+            "latest_time",
+        )
+
+
+ORDER_FILES = FileTable("order_file_records", "order_file_ledger", ORDER_STAGING)
+STAGING_FILES = (
+    FileTable("order_staging", "order_staging_ledger", ORDER_STAGING),
+    FileTable("product_staging", "product_staging_ledger", PRODUCT_STAGING),
+    FileTable("mql_staging", "mql_staging_ledger", LEAD_STAGING),
+)
 
 
-def load_order_files(draft: Draft, lines: DataFrame) -> DataFrame:
-    """Load each file that the ledger does not list yet, wholly or not at all; return the new records.
+def split_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cut a folder's ``*.csv`` files into records, in the form of the table ``order_csv_lines``."""
+    return read_records(spark, source_dir, "*.csv")
 
-    The ledger gets a row for every such file, naming the first bad line of a rejected one. A repaired
-    file is delivered under a new name.
-    """
-    if LEDGER in draft:
-        lines = lacking_match(lines, draft.read(LEDGER), "file_name", unique=True)
-    else:
-        declare_order_file_tables(draft)
-    verdicts = file_verdicts(lines, ORDER_STAGING).selectExpr("*", "if(bad_count = 0, record_count, 0) as loaded_count")
-    rejected = draft.append(LEDGER, verdicts).where("bad_count > 0")
-    accepted = lacking_match(lines, rejected, "file_name", unique=True)
-    return draft.append(RECORDS, typed_records(accepted, ORDER_STAGING))
 
+def _lines(spark: SparkSession, source_dir: str, source_format: SourceFormat) -> DataFrame:
+    if source_format == "csv":
+        return split_csv_files(spark, source_dir)
+    return Sources.parquet(spark, source_dir)["order_csv_lines"]
 
-def split_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn a folder of ``*.csv`` files into ``order_csv_lines``, the form that the file loads read."""
-    return read_records(spark, f"{source_dir}/*.csv")
 
-
-def csv_load_typed(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def csv_load_typed(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, source_format: SourceFormat = "parquet"
+) -> DataFrame:
     """Bulk-load the order files into a typed table; one bad record rejects its whole file.
 
     The table ``order_file_ledger`` reports each rejected file with its first bad line.
     """
     with Warehouse(spark, warehouse_dir).change() as draft:
-        load_order_files(draft, Sources.parquet(spark, source_dir)["order_csv_lines"])
-    return draft.read(RECORDS)
+        ORDER_FILES.load(draft, _lines(spark, source_dir, source_format))
+    return draft.read(ORDER_FILES.name)
+
+
+def csv_folder_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bulk-load all CSV files of a folder into the three staging tables, and return control totals per file.
+
+    A file whose name begins with ``product_staging`` or ``mql_staging`` goes to that table, and any other holds
+    orders. One bad record rejects its whole file, and a file that was judged before is passed over.
+    """
+    table = F.expr("coalesce(regexp_substr(file_name, '^(product|mql)_staging'), 'order_staging')")
+    lines = read_records(spark, source_dir)
+    with Warehouse(spark, warehouse_dir).change() as draft:
+        in_parallel(spark, [partial(target.load, draft, lines.where(table == target.name)) for target in STAGING_FILES])
+    return union_all(target.control_totals(draft) for target in STAGING_FILES)
 
 
-def csv_load_quarantine(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def csv_load_quarantine(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    source_format: SourceFormat = "parquet",
+    times: Literal["seconds", "microseconds"] = "seconds",
+) -> DataFrame:
     """Load the good records of all order files, and return the bad ones, set aside with their reasons.
 
-    The good ones go to the table ``order_file_good_records``.
+    The good ones go to the table ``order_file_good_records``. ``times`` is the finest precision that is good.
     """
-    lines = Sources.parquet(spark, source_dir)["order_csv_lines"]
+    lines = _lines(spark, source_dir, source_format)
+    bad = csv_records.bad_records(lines, ORDER_STAGING, whole_seconds=times == "seconds")
     with Warehouse(spark, warehouse_dir).change() as draft:
-        quarantined = draft.replace(QUARANTINE, bad_records(lines, ORDER_STAGING))
+        quarantined = draft.replace(QUARANTINE, bad)
         good = lacking_match(lines, quarantined, ["file_name", "line_no"], unique=True)
-        draft.replace("order_file_good_records", typed_records(good, ORDER_STAGING))
+        draft.replace("order_file_good_records", csv_records.typed_records(good, ORDER_STAGING))
     return quarantined
 
 
-def csv_read_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
+def csv_read_inferred(spark: SparkSession, source_dir: str, source_format: SourceFormat = "parquet") -> DataFrame:
     """Report each column's inferred type and missing values, for files whose schema is unknown."""
-    return inferred_columns(Sources.parquet(spark, source_dir)["order_csv_lines"])
+    return csv_records.inferred_columns(_lines(spark, source_dir, source_format)).drop("loaded_type")
+
+
+def csv_load_inferred(spark: SparkSession, source_dir: str, source_format: SourceFormat = "parquet") -> DataFrame:
+    """Load files of unknown schema, each with the types that all its values allow, and list them cell by cell."""
+    rows = materialize(csv_records.inferred_rows(_lines(spark, source_dir, source_format)))
+    kinds = {"integer_value": "BIGINT", "float_value": "DOUBLE", "text_value": "STRING"}
+    return rows.selectExpr("file_name", "line_no", "posexplode(cells) as (position, cell)").selectExpr(
+        *("file_name", "line_no", "position + 1 as column_position", "cell.name as column_name"),
+        *(f"if(cell.type = '{kind}', cast(cell.value as {kind}), null) as {name}" for name, kind in kinds.items()),
+    )
+
+
+def csv_file_table(
+    spark: SparkSession, source_dir: str, file_name: str, source_format: SourceFormat = "csv"
+) -> DataFrame:
+    """Load one file of unknown schema as a table with its header's names and the inferred types."""
+    return csv_records.inferred_table(_lines(spark, source_dir, source_format), file_name)

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, warehouse_dir: str, table: str, version: int
 
 
 def compact_table(spark: SparkSession, warehouse_dir: str, table: str, cluster_by: str | None = None) -> DataFrame:
-    """Rewrite a table that many appends have scattered into evenly sized files.
+    """Rewrite a table that appends and upserts have scattered into evenly sized files, without its retired rows.
 
     With ``cluster_by``, each file holds a narrow range of that column, so that filters on it skip files.
     """

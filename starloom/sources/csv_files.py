@@ -8,28 +8,28 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from starloom.sources.csv_records import read_records
+from starloom.functions.csv_fields import field_text, typed
+from starloom.sources.csv_lines import read_records
+from starloom.sources.csv_records import with_fields
 from starloom.sources.files import Files
-from starloom.sources.schemas import SchemaError
-from starloom.sources.scratch import materialize
 
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
-
-# Spark reads a file whose fields may hold line breaks in a single task. Written files are therefore kept
-# small, and larger delivered ones are read another way.
+# Most other tools cannot split a file whose fields may hold line breaks, so written files are kept small.
 RECORDS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 2 * 1024**3
+
+_EXPORT_MARK = "_starloom_export"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files. Timestamps show a fraction only if they have one."""
     times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
     rows.withColumns(times).write.options(
-        **_DIALECT,
         header=True,
+        encoding="UTF-8",
         lineSep="\n",
+        escape='"',
+        charToEscapeQuoteEscaping='"',
         nullValue="",
         emptyValue='""',
         ignoreLeadingWhiteSpace=False,
@@ -38,35 +38,38 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def _strict_options() -> dict[str, str]:
-    # With Spark's default null marker, the empty string, quoted empty text would turn null too.
-    return {**_DIALECT, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-
+def export_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Make ``rows`` the whole content of the CSV folder ``<output_dir>/<name>``, and return them as read back.
 
-def read_csv(spark: SparkSession, paths: list[str], schema: StructType, line_end: str | None = "\n") -> DataFrame:
-    """Read CSV files with a declared schema, one task each; a wrong header or a bad record fails the read.
-
-    ``line_end=None`` detects each file's line ending, for files from other systems.
+    The folder appears only when it is complete. An earlier export is kept under ``<output_dir>/_replaced``, and a
+    folder of that name that is no export is an error.
     """
-    reader = spark.read.schema(schema).options(**_strict_options())
-    return reader.csv(paths, header=True, lineSep=line_end, multiLine=True, enforceSchema=False)
-
-
-def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like ``read_csv``, but files are first cut into records, so that many tasks share a file."""
-    records = materialize(read_records(spark, path))
-    names = StructType([StructField(name, StringType()) for name in schema.names])
-    headers = records.where("line_no = 1").select(F.from_csv("line_text", names.simpleString(), _strict_options()))
-    # Of any two different headers, one is wrong.
-    for (header,) in headers.distinct().take(2):
-        if list(header) != schema.names:
-            raise SchemaError(f"{path} has the header {list(header)} instead of {schema.names}")
-    row = F.from_csv("line_text", schema.simpleString(), _strict_options())
-    return records.where("line_no > 1 and line_text != ''").select(F.inline(F.array(row)))
-
-
-def read_delivered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or a folder of files from another system, in the way that suits the largest of them."""
-    if Files(spark, path).largest(path) > LARGE_FILE_BYTES:
-        return read_large_csv(spark, path, schema)
-    return read_csv(spark, [path], schema, line_end=None)
+    files, folder, run = Files(rows.sparkSession, output_dir), f"{output_dir}/{name}", uuid.uuid4().hex[:12]
+    if files.exists(folder) and not files.exists(f"{folder}/{_EXPORT_MARK}"):
+        raise FileExistsError(f"{folder} is not an earlier export")
+    pending = f"{output_dir}/_pending/{name}-{run}"
+    write_csv(rows, pending)
+    files.create_text(f"{pending}/{_EXPORT_MARK}", run)
+    if files.exists(folder):
+        files.rename(folder, f"{output_dir}/_replaced/{name}-{run}")
+    files.rename(pending, folder)
+    return read_csv(rows.sparkSession, folder, rows.schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a file or a folder of files with a declared schema; a wrong header or a bad record fails the read.
+
+    Headers compare without case, empty lines are passed over, and a quote inside an unquoted field is text.
+    """
+    records = with_fields(read_records(spark, path), stray_quotes=True)
+    if len(schema) > 1:
+        records = records.where("line_no = 1 or line_text != ''")
+    texts = f"explode(array(transform(fields, field -> {field_text('field')}))) as texts"
+    values = [typed(f"texts[{position}]", field.dataType) for position, field in enumerate(schema)]
+    named = F.transform("texts", lambda text: F.lower(text)) == F.lit([name.lower() for name in schema.names])
+    fitting = F.expr(" and ".join(f"(texts[{n}] is null or {value} is not null)" for n, value in enumerate(values)))
+    is_header = F.col("line_no") == 1
+    sound = F.when(F.size("texts") == len(schema), F.when(is_header, named).otherwise(fitting))
+    fault = F.expr("raise_error(if(line_no = 1, 'Wrong header', 'Bad record ' || line_no) || ' in ' || file_name)")
+    rows = records.selectExpr("file_name", "line_no", texts).where(F.when(sound, ~is_header).otherwise(fault))
+    return rows.selectExpr(*values).toDF(*schema.names)

@@ -4,66 +4,36 @@ The input has ``file_name``, ``line_no`` (1 is the header) and ``line_text``. Ea
 on its own and files are only ever summarised, so a file may be of any size.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.csv_fields import INTEGER, NUMBER, field_text, misfits, split_record, typed
 from starloom.operators.joins import balanced_join
-from starloom.operators.ordering import last_before, over_groups, sum_before
 from starloom.sources.schemas import DOUBLE, INT, TEXT, TIME, max_length
-
-# More line breaks than the length limits leave room for in any good record.
-MAX_RECORD_LINES = 10_000
+from starloom.sources.scratch import materialize
 
 _REASONS = {TIME: "timestamp", DOUBLE: "number", INT: "number", TEXT: "length"}
 
 
-def read_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """Cut CSV files into records. A line continues the record before it while a quote is open.
-
-    Files are read in splits like any text, and the open quotes are carried across the splits. A record
-    whose quote never closes is cut into pieces of ``MAX_RECORD_LINES`` lines, of which the first is bad.
-    """
-    # A split is always read in the same order, so a task that is run again gives the same places.
-    lines = spark.read.text(pattern, lineSep="\n").select(
-        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"), "value"
-    )
-    numbered = over_groups(
-        lines,
-        ["file_name"],
-        ["file_block_start", "place"],
-        line=sum_before(F.lit(1)),
-        quotes_before=sum_before(F.regexp_count("value", F.lit('"'))),
-    ).selectExpr("file_name", "line", "value", "quotes_before % 2 = 0 as opens")
-    opening = F.when(F.col("opens"), F.col("line"))
-    placed = over_groups(numbered, ["file_name"], ["line"], opened_at=last_before(opening))
-    first_line = F.expr(f"if(opens, line, line - (line - opened_at) % {MAX_RECORD_LINES})")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
-    records = placed.groupBy("file_name", first_line.alias("first_line")).agg(
-        F.regexp_replace(text, r"\r\z", "").alias("line_text")
-    )
-    records = over_groups(records, ["file_name"], ["first_line"], earlier=sum_before(F.lit(1)))
-    return records.selectExpr("file_name", "earlier + 1 as line_no", "line_text")
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame, *, stray_quotes: bool = False) -> DataFrame:
+    """Add each record's ``fields``, as ``split_record`` gives them."""
+    fields = split_record(F.col("line_text"), stray_quotes=stray_quotes)
     # Filters cannot move below a generator, so a record is split once, not once per field tested.
-    return lines.select("*", F.explode(F.array(split_record(F.col("line_text")))).alias("fields"))
+    return lines.select("*", F.explode(F.array(fields)).alias("fields"))
 
 
 def _with_texts(lines: DataFrame, schema: StructType) -> DataFrame:
     texts = [f"{field_text(f'get(fields, {position})')} as {name}" for position, name in enumerate(schema.names)]
-    return _with_fields(lines).selectExpr("*", *texts)
+    return with_fields(lines).selectExpr("*", *texts)
 
 
-def _with_fault(lines: DataFrame, schema: StructType) -> DataFrame:
+def _with_fault(lines: DataFrame, schema: StructType, whole_seconds: bool) -> DataFrame:
     """Add ``fault``: null for a header or a good record, else its first reason and column."""
     tests = [("fields is null", "quoting", "null"), (f"size(fields) != {len(schema)}", "field_count", "null")]
-    tests += [
-        (misfits(field.name, field.dataType, max_length(field.name)), _REASONS[field.dataType], f"'{field.name}'")
-        for field in schema
-    ]
+    for field in schema:
+        test = misfits(field.name, field.dataType, max_length(field.name), whole_seconds)
+        tests.append((test, _REASONS[field.dataType], f"'{field.name}'"))
     cases = " ".join(
         f"when {test} then struct('{reason}' as reason, {column} as column_name)" for test, reason, column in tests
     )
@@ -71,18 +41,24 @@ def _with_fault(lines: DataFrame, schema: StructType) -> DataFrame:
     return _with_texts(lines, schema).selectExpr(*lines.columns, fault)
 
 
-def bad_records(lines: DataFrame, schema: StructType) -> DataFrame:
+def bad_records(lines: DataFrame, schema: StructType, *, whole_seconds: bool = False) -> DataFrame:
     """The records that do not fit ``schema``, each with its reason and its leftmost misfit column."""
-    faulty = _with_fault(lines, schema).where("fault is not null")
+    faulty = _with_fault(lines, schema, whole_seconds).where("fault is not null")
     return faulty.select("file_name", "line_no", "fault.reason", "fault.column_name", "line_text")
 
 
-def file_verdicts(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Per file: its ``record_count``, its ``bad_count`` and its ``first_bad_line``."""
-    return _with_fault(lines, schema).groupBy("file_name").agg(
+def checksum() -> Column:
+    """An aggregate that tells whether two deliveries of a file have the same lines."""
+    return F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum")
+
+
+def file_verdicts(lines: DataFrame, schema: StructType, *, whole_seconds: bool = False) -> DataFrame:
+    """Per file: its ``record_count``, ``bad_count``, ``first_bad_line`` and ``checksum``."""
+    return _with_fault(lines, schema, whole_seconds).groupBy("file_name").agg(
         F.expr("count_if(line_no != 1) as record_count"),
         F.expr("count(fault) as bad_count"),
         F.expr("min(if(fault is null, null, line_no)) as first_bad_line"),
+        checksum(),
     )
 
 
@@ -96,9 +72,10 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
     """Per file and header field: the records read, the missing values, and integer, float or text.
 
     Records with malformed quoting or another width than their header are skipped. A column with a
-    missing value cannot be integer, and a single odd value decides the type.
+    missing value cannot be integer, and a single odd value decides the type. ``loaded_type`` is the
+    SQL type that holds the column, which is text for integers beyond 64 bits.
     """
-    readable = _with_fields(lines).where("fields is not null")
+    readable = with_fields(lines).where("fields is not null")
     cells = readable.selectExpr(
         "file_name", "line_no", "size(fields) as width", "posexplode(fields) as (position, field)"
     ).withColumn("text", F.expr(field_text("field")))
@@ -111,6 +88,9 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
             F.expr("count_if(text != '') as present"),
             F.expr(f"count_if(text rlike r'{INTEGER}') as integers"),
             F.expr(f"count_if(text rlike r'{NUMBER}') as numbers"),
+            F.expr(
+                f"any(length(text) > 18 and text rlike r'{INTEGER}' and try_cast(text as bigint) is null) as too_large"
+            ),
         )
     )
     return balanced_join(cells.where("line_no = 1"), tallies, column, "left").selectExpr(
@@ -121,4 +101,33 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
         "coalesce(records - present, 0) as missing_count",
         "case when integers = records then 'integer' when numbers <=> present then 'float' else 'text' end"
         " as inferred_type",
+        "case when inferred_type = 'integer' and not too_large then 'BIGINT'"
+        " when inferred_type = 'float' then 'DOUBLE' else 'STRING' end as loaded_type",
+    )
+
+
+def inferred_rows(lines: DataFrame) -> DataFrame:
+    """The records that ``inferred_columns`` reads, typed by it: ``file_name``, ``line_no`` and ``cells``.
+
+    Files differ in their schemas, so each cell has its column's ``name`` and ``type``, and its ``value`` as a variant.
+    """
+    column = F.expr("struct(column_position, column_name as name, loaded_type as type)")
+    headers = inferred_columns(lines).groupBy("file_name").agg(F.sort_array(F.collect_list(column)).alias("header"))
+    records = with_fields(balanced_join(lines.where("line_no != 1"), materialize(headers), "file_name"))
+    texts = f"transform(fields, field -> nullif({field_text('field')}, ''))"
+    value = """case head.type when 'BIGINT' then bigint(text)::variant when 'DOUBLE' then double(text)::variant
+        else text::variant end"""
+    cells = f"zip_with(header, {texts}, (head, text) -> struct(head.name, head.type, {value} as value))"
+    return records.where("size(fields) = size(header)").selectExpr("file_name", "line_no", f"{cells} as cells")
+
+
+def inferred_table(lines: DataFrame, file_name: str) -> DataFrame:
+    """One file's ``inferred_rows`` as ordinary columns. One without a name is called after its position."""
+    own = lines.where(F.col("file_name") == file_name)
+    if not (header := inferred_columns(own).orderBy("column_position").collect()):
+        raise LookupError(f"{file_name} has no readable header")
+    columns = (
+        F.col("cells")[at]["value"].cast(column.loaded_type).alias(column.column_name or f"column_{at + 1}")
+        for at, column in enumerate(header)
     )
+    return inferred_rows(own).select(*columns)

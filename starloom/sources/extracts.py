@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import in_parallel
-from starloom.sources.csv_files import read_delivered_csv
-from starloom.sources.schemas import BASE_TABLES, EXTRACTS, conform
+from starloom.sources.csv_files import read_csv
+from starloom.sources.schemas import BASE_TABLES, INPUTS, conform
+from starloom.sources.scratch import materialize
 
 
 def read_as_delivered(spark: SparkSession, folder: str, tables: tuple[str, ...] = BASE_TABLES) -> dict[str, DataFrame]:
@@ -23,7 +24,7 @@ class Sources:
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = open_table
         self._opened: dict[str, DataFrame] = {}
-        self._locks = {table: threading.Lock() for table in EXTRACTS}
+        self._locks = {table: threading.Lock() for table in INPUTS}
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Sources":
@@ -32,18 +33,22 @@ class Sources:
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> "Sources":
         """``<folder>/<table>.parquet``, each a file or a folder, read with its declared schema."""
-        return cls(lambda table: spark.read.schema(EXTRACTS[table].schema).parquet(f"{folder}/{table}.parquet"))
+        return cls(lambda table: spark.read.schema(INPUTS[table].schema).parquet(f"{folder}/{table}.parquet"))
 
     @classmethod
     def checked(cls, spark: SparkSession, folder: str, tables: tuple[str, ...] = BASE_TABLES) -> "Sources":
         """Like ``parquet``, but fails at once if a declared column is absent or has another type."""
         delivered = read_as_delivered(spark, folder, tables)
-        return cls.of(**{table: conform(rows, EXTRACTS[table].schema, table) for table, rows in delivered.items()})
+        return cls.of(**{table: conform(rows, INPUTS[table].schema, table) for table, rows in delivered.items()})
 
     @classmethod
-    def csv(cls, spark: SparkSession, folder: str) -> "Sources":
-        """``<folder>/<table>.csv``, each a file or a folder, whose headers must match the schema."""
-        return cls(lambda table: read_delivered_csv(spark, f"{folder}/{table}.csv", EXTRACTS[table].schema))
+    def csv(cls, spark: SparkSession, folder: str, tables: tuple[str, ...] = BASE_TABLES) -> "Sources":
+        """``<folder>/<table>.csv``, each a file or a folder, parsed once; a wrong header or record fails at once."""
+
+        def parse(table: str) -> DataFrame:
+            return materialize(read_csv(spark, f"{folder}/{table}.csv", INPUTS[table].schema))
+
+        return cls.of(**dict(zip(tables, in_parallel(spark, [partial(parse, table) for table in tables]))))
 
     def __getitem__(self, table: str) -> DataFrame:
         with self._locks[table]:
@@ -57,6 +62,6 @@ class Sources:
 
     def distinct(self, table: str, *columns: str) -> DataFrame:
         """A table's key and ``columns``, with copies of a row counted once."""
-        extract = EXTRACTS[table]
+        extract = INPUTS[table]
         rows = self[table].select(*dict.fromkeys((*extract.key, *columns)))
         return rows.distinct() if extract.repeats else rows

@@ -23,10 +23,6 @@ class Files:
         """The sorted last segments of the paths that match a glob pattern."""
         return sorted(found.getPath().getName() for found in self._fs.globStatus(self._path(pattern)) or ())
 
-    def largest(self, path: str) -> int:
-        """The size in bytes of a file, or of the largest file in a folder."""
-        return max((status.getLen() for status in self._fs.listStatus(self._path(path))), default=0)
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -52,6 +48,7 @@ class Files:
 
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is still free."""
+        self._fs.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 

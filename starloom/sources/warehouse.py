@@ -4,20 +4,24 @@ Plain Parquet has no transactions, so nothing is changed in place. Every write g
 and a numbered JSON manifest, written last, names the paths that make up each table. Readers follow
 the latest manifest and never see a stopped run. Nothing is ever deleted; older manifests stay
 readable. A warehouse has one writer at a time.
+
+Ids are random, so even a small change touches most files of a table. An upsert therefore rewrites none:
+it appends its rows and a list of the keys that it retires, and readers leave out the older rows of
+those keys until the table is compacted.
 """
 
 import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-from starloom.operators.joins import having_match, lacking_match
-from starloom.sources.csv_files import read_csv, write_csv
+from starloom.operators.joins import having_match
 from starloom.sources.files import Files
 from starloom.sources.schemas import SchemaError
 from starloom.sources.scratch import scratch_path
@@ -25,8 +29,11 @@ from starloom.sources.scratch import scratch_path
 # The field metadata from which Spark's readers fill a column that a file does not have.
 _DEFAULT = "EXISTS_DEFAULT"
 
-# Up to this many files, rewriting a table costs less than finding the files that a change touches.
-FEW_FILES = 16
+# A table is compacted after so many upserts, which bounds the work that they add to every read.
+UPSERTS_PER_COMPACTION = 50
+
+# Stored with a row or a retired key: how many upserts its table had seen by then.
+_AGE = "_upserts"
 
 
 class Warehouse:
@@ -44,10 +51,10 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
-    def store(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of any earlier ``table`` and return them as read back."""
         with self.change() as draft:
-            return draft.replace(table, rows, file_format)
+            return draft.replace(table, rows)
 
     @contextmanager
     def change(self, run_id: str | None = None) -> Iterator["Draft"]:
@@ -70,7 +77,7 @@ class Warehouse:
             (table, path.split("/")[0])
             for version in range(latest, max(latest - max(keep_versions, 1), 0), -1)
             for table, entry in self._manifest(version)["tables"].items()
-            for path in entry["paths"]
+            for path in [*entry["paths"], *entry["retired"]]
         }
         return [
             f"{self.root}/{table}/{folder}"
@@ -119,22 +126,37 @@ class Snapshot:
         return StructType.fromJson(self._entry(table)["schema"])
 
     def paths(self, table: str) -> list[str]:
-        """The folders and files that make up a table, for readers outside this library."""
-        return [f"{self._root}/{table}/{path}" for path in self._entry(table)["paths"]]
-
-    def read(self, table: str) -> DataFrame:
-        return self._read(table, self._entry(table)["paths"])
+        """The folders that make up a table, for readers outside this library."""
+        if self._entry(table)["retired"]:
+            raise LookupError(f"The files of {table} hold retired rows; compact it first")
+        return self._located(table, self._entry(table)["paths"])
+
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """A table's rows, or only those of some of its partitions, whose files alone are then listed."""
+        paths, retired = self._entry(table)["paths"], self._entry(table)["retired"]
+        if partitions is not None:
+            paths = [path for path in paths if int(path.rpartition("=")[2]) in partitions]
+        if not retired:
+            return self._read(table, paths)
+        schema = self.schema(table).add(_AGE, IntegerType())
+        rows = self._read(table, paths, schema)
+        for key in sorted(set(map(tuple, retired.values()))):
+            folders = [folder for folder, columns in retired.items() if tuple(columns) == key]
+            keys = self._read(table, folders, StructType([schema[column] for column in (*key, _AGE)]))
+            matches = [rows[column].eqNullSafe(keys[column]) for column in key]
+            rows = rows.join(keys, [*matches, F.zeroifnull(rows[_AGE]) < keys[_AGE]], "left_anti")
+        return rows.drop(_AGE)
 
     def _entry(self, table: str) -> dict:
         if table not in self:
             raise LookupError(f"{self._root} has no table {table}")
         return self._tables[table]
 
-    def _read(self, table: str, paths: Sequence[str]) -> DataFrame:
-        located = [f"{self._root}/{table}/{path}" for path in paths]
-        if self._entry(table)["format"] == "csv":
-            return read_csv(self.spark, located, self.schema(table))
-        return self.spark.read.schema(self.schema(table)).parquet(*located)
+    def _located(self, table: str, paths: Sequence[str]) -> list[str]:
+        return [f"{self._root}/{table}/{path}" for path in paths]
+
+    def _read(self, table: str, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.schema(schema or self.schema(table)).parquet(*self._located(table, paths))
 
 
 class Draft(Snapshot):
@@ -146,18 +168,21 @@ class Draft(Snapshot):
         self._run_id = run_id
         self._writes: Counter[str] = Counter()
 
-    def create(self, table: str, schema: StructType, file_format: str = "parquet") -> None:
-        """Declare an empty table, in place of any earlier one."""
+    def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Declare an empty table, in place of any earlier one.
+
+        ``partition_by`` is SQL for a row's partition number. Each partition is sorted by the first column.
+        """
         declared = StructType([StructField(field.name, field.dataType) for field in schema])
-        self._tables[table] = {"format": file_format, "schema": declared.jsonValue(), "paths": []}
+        self._tables[table] = {"schema": declared.jsonValue(), "partition_by": partition_by, "paths": [], "retired": {}}
 
     def drop(self, table: str) -> None:
         """Leave a table out of the next state, if it is there. Its files stay."""
         self._tables.pop(table, None)
 
-    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        self.create(table, rows.schema, file_format)
+        self.create(table, rows.schema)
         return self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -167,37 +192,32 @@ class Draft(Snapshot):
         """
         if table not in self:
             self.create(table, rows.schema)
-        folder = self._write(table, self._aligned(table, rows))
-        self._entry(table)["paths"].append(folder)
-        return self._read(table, [folder])
+        entry, rows = self._entry(table), self._aligned(table, rows)
+        if entry["retired"]:
+            rows = rows.withColumn(_AGE, F.lit(len(entry["retired"])))
+        paths = [folder := self._write(table, rows, entry["partition_by"])]
+        if entry["partition_by"]:
+            paths = [f"{folder}/{part}" for part in self._files.names(f"{self._root}/{table}/{folder}/partition=*")]
+        entry["paths"] += paths
+        return self._read(table, paths)
 
     def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None) -> DataFrame:
-        """Pass stored rows through ``change`` and return what was written.
-
-        With ``keys``, it may alter or remove only the rows that match one of them, nulls being equal.
-        Of a large table it then gets only the files that hold such a row; the others stay as they are.
-        """
+        """Pass the stored rows, or those that match a row of ``keys``, through ``change``; return what was written."""
         stored = self.read(table)
-        files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
-        untouched = set()
-        if keys is not None and len(files) > FEW_FILES:
-            located = stored.selectExpr(*keys.columns, "_metadata.file_name as _file")
-            hits = having_match(located, keys, keys.columns, nulls_match=True).select("_file").distinct()
-            names = {hit["_file"] for hit in hits.collect()}
-            untouched = {file for file in files if file.split("/")[-1] not in names}
-            stored = self._read(table, sorted(files - untouched))
-        changed = change(stored)
-        self._entry(table)["paths"] = sorted(untouched)
-        return self.append(table, changed)
+        if keys is not None:
+            return self.upsert(table, change(having_match(stored, keys, keys.columns, nulls_match=True)), keys)
+        self._entry(table).update(paths=[], retired={})
+        return self.append(table, change(stored))
 
     def upsert(self, table: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of the stored rows that match a row of ``keys``, as ``rewrite`` does."""
+        """Put ``rows`` in place of the stored rows that match a row of ``keys``, nulls being equal, and return them."""
         if table not in self:
             return self.append(table, rows)
-        rows = self._aligned(table, rows)
-        return self.rewrite(
-            table, lambda stored: lacking_match(stored, keys, keys.columns, nulls_match=True).union(rows), keys
-        )
+        if len(self._entry(table)["retired"]) >= UPSERTS_PER_COMPACTION:
+            self.rewrite(table, lambda stored: stored.hint("rebalance"))
+        retired = self._entry(table)["retired"]
+        retired[self._write(table, keys.distinct().withColumn(_AGE, F.lit(len(retired) + 1)))] = keys.columns
+        return self.append(table, rows)
 
     def add_column(self, table: str, column: str, data_type: DataType, default: str) -> None:
         """Add a column whose value in all stored rows is the SQL literal ``default``. No file is rewritten."""
@@ -220,7 +240,7 @@ class Draft(Snapshot):
         ]
         return rows.selectExpr("*", *defaults).select(*schema.names)
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         self._writes[table] += 1
         parent = f"{self._root}/{table}"
         step = f"v{self.version}.{self._run_id or 'run'}.{self._writes[table]}"
@@ -229,8 +249,8 @@ class Draft(Snapshot):
                 if self._files.exists(f"{parent}/{attempt}/_SUCCESS"):
                     return attempt
         folder = f"{step}.{uuid.uuid4().hex[:12]}"
-        if self._entry(table)["format"] == "csv":
-            write_csv(rows, f"{parent}/{folder}")
-        else:
-            rows.write.parquet(f"{parent}/{folder}")
+        if partition_by:
+            rows = rows.withColumn("partition", F.expr(partition_by)).hint("rebalance", "partition")
+            rows = rows.sortWithinPartitions("partition", rows.columns[0])
+        rows.write.parquet(f"{parent}/{folder}", partitionBy="partition" if partition_by else None)
         return folder

@@ -1,24 +1,22 @@
 """CSV round trips and strict loads. The odd text and the corrupted records here are made up for the tests."""
 
+import csv
 import random
-from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from starloom.plans import plain_sql
+from starloom.operators.constraints import ConstraintError
+from starloom.plans import order_files, plain_sql
 from starloom.plans.build import warehouse_build
 from starloom.plans.handover import stage_csv_extracts
-from starloom.plans.order_files import LEDGER, csv_load_quarantine, csv_load_typed, split_csv_files
-from starloom.sources.csv_files import read_csv, read_delivered_csv, write_csv
-from starloom.sources.csv_records import MAX_RECORD_LINES
+from starloom.plans.order_files import ORDER_FILES, csv_load_quarantine, csv_load_typed, split_csv_files
+from starloom.sources.csv_files import export_csv, read_csv, write_csv
 from starloom.sources.extracts import Sources
-from starloom.sources.schemas import BASE_TABLES, INT, TEXT, schema_of
+from starloom.sources.schemas import BASE_TABLES, INT, LEAD_STAGING, ORDER_STAGING, PRODUCT_STAGING, TEXT, schema_of
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import csv_file, csv_record, write_extracts
+from tests.made_up import NOON, csv_file, csv_record, write_csv_file, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -29,14 +27,9 @@ def delivered_dir(spark, awkward_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["as written", "delivered", "delivered and large"])
-def read(request, spread_spark, monkeypatch) -> Callable[[Path, StructType], DataFrame]:
-    """Each of the ways to read CSV files."""
-    if request.param == "as written":
-        return lambda path, schema: read_csv(spread_spark, [str(path)], schema)
-    if request.param == "delivered and large":
-        monkeypatch.setattr("starloom.sources.csv_files.LARGE_FILE_BYTES", 0)
-    return lambda path, schema: read_delivered_csv(spread_spark, str(path), schema)
+@pytest.fixture
+def read(spread_spark):
+    return lambda path, schema: read_csv(spread_spark, str(path), schema)
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path, read):
@@ -54,34 +47,44 @@ def test_every_type_survives_a_round_trip(spark, awkward_dir, delivered_dir, rea
     assert_same_rows(read(Path(delivered_dir, f"{table}.csv"), rows.schema).collect(), rows.collect())
 
 
-def test_the_written_form(spark, warehouse):
+def test_an_export_has_the_plain_form_and_replaces_only_an_earlier_export(spark, tmp_path):
     rows = spark.sql("""select '01037' a, '' b, string(null) c, ' "x", y' d, timestamp_ntz'2017-01-02 03:04:05' e""")
-    warehouse.store("export", rows, "csv")
-    [file] = Path(*warehouse.snapshot().paths("export")).glob("*.csv")
+    export_csv(rows.union(rows), str(tmp_path), "export")
+    assert export_csv(rows, str(tmp_path), "export").collect() == rows.collect()
+    [file] = (tmp_path / "export").rglob("*.csv")
     assert file.read_text() == 'a,b,c,d,e\n01037,"",," ""x"", y",2017-01-02 03:04:05\n'
+    assert spark.read.csv(str(tmp_path / "export"), header=True).count() == 1
+    assert len(list(tmp_path.glob("_replaced/export-*/*.csv"))) == 2
+    (tmp_path / "foreign").mkdir()
+    with pytest.raises(FileExistsError):
+        export_csv(rows, str(tmp_path), "foreign")
 
 
-@pytest.mark.parametrize("read", ["delivered", "delivered and large"], indirect=True)
-def test_files_with_windows_line_ends_are_read(tmp_path, read):
-    (tmp_path / "rows.csv").write_bytes(b'n,city\r\n1,"a\nb"\r\n2,c\r\n')
+def test_files_from_other_systems_are_read_unchanged(tmp_path, read):
+    tall = "line\n" * 10_001
+    (tmp_path / "rows.csv").write_bytes(f'\ufeffN,City\r\n1,"a\r\nb"\r\n\r\n2.0,5" disk\r\n3,"{tall}"\r\n4,c'.encode())
     rows = read(tmp_path / "rows.csv", schema_of(n=INT, city=TEXT))
-    assert_same_rows(rows.collect(), [(1, "a\nb"), (2, "c")])
+    assert_same_rows(rows.collect(), [(1, "a\r\nb"), (2, '5" disk'), (3, tall), (4, "c")])
 
 
-@pytest.mark.parametrize("text", ["city,n\n1,2\n", "n,city\none,a\n", "n,city\n1,a,b\n", "n,city\n1\n"])
+@pytest.mark.parametrize("text", ["city,n\n1,2", "n,city\n1.5,a", "n,city\n1,a,b", "n,city\n1", 'n,city\n1,"a\n'])
 def test_a_wrong_header_or_a_bad_record_fails_the_read(tmp_path, read, text):
     (tmp_path / "rows.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD|has the header"):
-        read(tmp_path / "rows.csv", schema_of(n=INT, city=TEXT)).collect()
+    with pytest.raises(Exception, match="(Wrong header|Bad record 2) in rows.csv"):
+        read(tmp_path / "rows.csv", schema_of(n=INT, city=TEXT)).count()
 
 
-def test_csv_extracts_are_staged_unchanged_and_a_rerun_replaces_them(spark, awkward_dir, delivered_dir, warehouse):
-    warehouse.store("order_staging", spark.range(3), "csv")
-    stage_csv_extracts(spark, delivered_dir, warehouse.root)
-    assert_matches_sql(warehouse.read("order_staging"), plain_sql.ORDER_STAGING_ROWS, awkward_dir)
-    assert_matches_sql(warehouse.read("product_staging"), plain_sql.PRODUCT_STAGING_ROWS, awkward_dir)
-    assert_matches_sql(warehouse.read("mql_staging"), plain_sql.LEAD_STAGING_ROWS, awkward_dir)
-    assert {row.table_name for row in warehouse.read("source_profile").collect()} == set(BASE_TABLES)
+def test_csv_extracts_are_staged_unchanged_and_a_rerun_replaces_them(spark, awkward_dir, delivered_dir, tmp_path):
+    export_csv(spark.range(3), str(tmp_path), "order_staging")
+    stage_csv_extracts(spark, delivered_dir, str(tmp_path))
+    for name, schema, sql in [
+        ("order_staging", ORDER_STAGING, plain_sql.ORDER_STAGING_ROWS),
+        ("product_staging", PRODUCT_STAGING, plain_sql.PRODUCT_STAGING_ROWS),
+        ("mql_staging", LEAD_STAGING, plain_sql.LEAD_STAGING_ROWS),
+    ]:
+        assert_matches_sql(read_csv(spark, str(tmp_path / name), schema), sql, awkward_dir)
+    profile = spark.read.csv(str(tmp_path / "source_profile"), header=True)
+    assert {row.table_name for row in profile.collect()} == set(BASE_TABLES)
 
 
 def test_the_warehouse_can_be_built_from_csv_extracts(spark, awkward_dir, delivered_dir):
@@ -89,21 +92,54 @@ def test_the_warehouse_can_be_built_from_csv_extracts(spark, awkward_dir, delive
     assert_matches_sql(summary, plain_sql.WAREHOUSE_SUMMARY, awkward_dir)
 
 
-def test_files_are_cut_into_records_across_splits(spread_spark, tmp_path):
-    records = [csv_record(order_id=str(n), customer_city='"' + 'a""\r\n\n' * (n % 4) + '"') for n in range(200)]
-    files = {"unix.csv": "\n", "windows.csv": "\r\n"}
-    for name, line_end in files.items():
-        text = "".join(line["line_text"] + line_end for line in csv_file(name, "", *records))
-        (tmp_path / name).write_text(text, newline="")
-    expected = [line.values() for name in files for line in csv_file(name, "", *records)]
-    assert_same_rows(split_csv_files(spread_spark, str(tmp_path)).collect(), expected)
-
-
-def test_an_unclosed_quote_loses_no_text_and_gathers_no_whole_file(spark, tmp_path):
-    text = 'a\n"open' + "\nmore" * (2 * MAX_RECORD_LINES)
-    (tmp_path / "torn.csv").write_text(text)
-    pieces = [row.line_text for row in split_csv_files(spark, str(tmp_path)).orderBy("line_no").collect()]
-    assert len(pieces) == 4 and "\n".join(pieces) == text
+def test_files_are_cut_into_records_across_splits_and_slices(spread_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.sources.csv_lines._SLICE_LINES", 7)
+    draw, expected = random.Random(1), []
+    for name, line_end in {"unix 100%+.csv": "\n", "windows.csv": "\r\n"}.items():
+        pieces = ['"', ",", "\n", "\r\n", "a"]
+        rows = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(3)] for _ in range(3000)]
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows(rows)
+        expected += [(name, number, row) for number, row in enumerate(rows, 1)]
+    found = split_csv_files(spread_spark, str(tmp_path)).collect()
+    assert sorted((name, number, next(csv.reader([text]))) for name, number, text in found) == expected
+
+
+def test_a_stray_or_unclosed_quote_spoils_only_its_own_record(spark, tmp_path):
+    records = ['a"b', "good", '"open', "good", '"two\nlines",x', '"never closed', *["more"] * 20_000, '""']
+    (tmp_path / "torn.csv").write_text("\n".join(records))
+    assert [row.line_text for row in split_csv_files(spark, str(tmp_path)).orderBy("line_no").collect()] == records
+
+
+def test_a_folder_of_files_is_loaded_in_one_call_and_only_once(spark, tmp_path, warehouse):
+    folder = tmp_path / "delivery"
+    write_csv_file(folder / "good.csv", csv_record(order_id="", customer_city='"a\r\nb"'), csv_record(price="2.5"))
+    write_csv_file(folder / "bad.csv", csv_record(), csv_record(customer_city='"open'), csv_record())
+    write_csv_file(folder / "product_staging_2.csv", 'p,"",1,2,3,4,5,6,,x')
+    write_csv_file(folder / "mql_staging.csv")
+    expected = [
+        ("order_staging", "good.csv", None, 2, 1, 1, 28, 13.5, NOON),
+        ("order_staging", "bad.csv", 3, 0, 0, 0, 0, 0.0, None),
+        ("product_staging", "product_staging_2.csv", None, 1, 0, 1, 2, 21.0, None),
+        ("mql_staging", "mql_staging.csv", None, 0, 0, 0, 0, 0.0, None),
+    ]
+    for _ in range(2):
+        assert_same_rows(order_files.csv_folder_load(spark, str(folder), warehouse.root).collect(), expected)
+
+
+def test_more_lines_for_a_loaded_file_are_an_error(spark, tmp_path, warehouse):
+    write_csv_file(tmp_path / "a.csv", csv_record())
+    assert csv_load_typed(spark, str(tmp_path), warehouse.root, "csv").count() == 1
+    write_csv_file(tmp_path / "a.csv", csv_record(), "late and bad")
+    with pytest.raises(ConstraintError, match="a.csv"):
+        csv_load_typed(spark, str(tmp_path), warehouse.root, "csv")
+
+
+def test_a_file_of_unknown_schema_becomes_a_typed_table(spark, tmp_path):
+    (tmp_path / "any.csv").write_text('count,share,,zip\n007,1,"a,b",01\n-2,,x,02b\n')
+    table = order_files.csv_file_table(spark, str(tmp_path), "any.csv")
+    assert table.dtypes == [("count", "bigint"), ("share", "double"), ("column_3", "string"), ("zip", "string")]
+    assert_same_rows(table.collect(), [(7, 1.0, "a,b", "01"), (-2, None, "x", "02b")])
 
 
 def test_a_bad_record_rejects_its_file_and_a_rerun_loads_nothing_twice(spark, tmp_path, warehouse):
@@ -114,7 +150,8 @@ def test_a_bad_record_rejects_its_file_and_a_rerun_loads_nothing_twice(spark, tm
     loaded = csv_load_typed(spark, source_dir, warehouse.root)
     fields = loaded.select("file_name", "order_item_id", "customer_city", "customer_state", "order_approved_at")
     assert_same_rows(fields.collect(), [("good.csv", 2, "", None, datetime(2016, 2, 29))] * 2)
-    assert_same_rows(warehouse.read(LEDGER).collect(), [("good.csv", 2, 0, None, 2), ("bad.csv", 3, 2, 3, 0)])
+    ledger = ORDER_FILES.read_ledger(warehouse.snapshot())
+    assert_same_rows(ledger.collect(), [("good.csv", 2, 0, None, 2), ("bad.csv", 3, 2, 3, 0)])
 
 
 def test_each_record_is_loaded_or_quarantined_for_its_first_fault(spark, tmp_path, warehouse):

@@ -14,7 +14,6 @@ from starloom.plans.listings import sort_rows
 from starloom.session import in_parallel
 from starloom.sources import scratch
 from starloom.sources.schemas import LONG, TEXT, SchemaError, schema_of
-from starloom.sources.warehouse import FEW_FILES
 from tests.comparing import assert_same_rows
 
 
@@ -60,16 +59,32 @@ def test_a_restarted_run_keeps_finished_tables_and_redoes_torn_ones(spark, wareh
     assert [warehouse.read(table).count() for table in ("finished", "torn")] == [3, 4]
 
 
-def test_an_upsert_rewrites_only_the_files_it_touches(spark, warehouse):
-    files = 2 * FEW_FILES
-    stored = spark.range(0, 10 * files, numPartitions=files).selectExpr("nullif(id, 0) as id", "'old' as state")
+def test_an_upsert_of_random_ids_writes_only_its_own_rows(spark, warehouse):
+    stored = spark.range(0, 32_000, numPartitions=32).selectExpr("md5(string(nullif(id, 0))) as id", "id as state")
     before = set(warehouse.store("rows", stored).inputFiles())
-    changed = spark.createDataFrame([(None, "new"), (25, "new"), (-1, "new")], "id long, state string")
+    changed = stored.where("state % 1000 = 0").withColumn("state", F.lit(-1).cast("long"))
     with warehouse.change() as draft:
         draft.upsert("rows", changed, changed.select("id"))
     after = warehouse.read("rows")
-    assert len(before & set(after.inputFiles())) == files - 2
-    assert_same_rows(after.collect(), [*changed.collect(), *((n, "old") for n in range(1, 10 * files) if n != 25)])
+    assert before < set(after.inputFiles())
+    assert sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).glob("rows/v2.*/*.parquet")) == 2 * 32
+    assert_same_rows(after.collect(), stored.where("state % 1000 != 0").union(changed).collect())
+    with pytest.raises(LookupError, match="compact"):
+        warehouse.snapshot().paths("rows")
+
+
+def test_upserts_by_different_keys_appends_and_compactions_mix(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starloom.sources.warehouse.UPSERTS_PER_COMPACTION", 3)
+    expected = []
+    for step, key in enumerate("aababaa"):
+        rows = spark.range(3).selectExpr(f"(id + {step}) % 5 as a", f"(id * {step}) % 7 as b", f"{step} as step")
+        with warehouse.change() as draft:
+            written = draft.upsert("rows", rows, rows.select(key)).collect()
+            appended = draft.append("rows", rows.where("a = 1")).collect()
+        expected = [row for row in expected if row[key] not in {new[key] for new in written}] + written + appended
+        assert_same_rows(warehouse.read("rows").collect(), expected)
+    assert all("/v1." not in file for file in warehouse.read("rows").inputFiles())
+    assert all("/v7." not in folder for folder in warehouse.unused_folders(keep_versions=1))
 
 
 def test_a_default_fills_stored_rows_and_omitted_columns_but_not_given_nulls(spark, warehouse):
