@@ -5,7 +5,6 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import balanced_join
 from starloom.plans import facts, integrity, model, staging
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.leads import WAITING_DEALS, store_marketing_fact, waiting_deals
@@ -19,25 +18,29 @@ def build(draft: Draft, sources: Sources, load_date: date = model.FIRST_LOAD_DAT
     for table in draft:
         draft.drop(table)
     draft.notes.clear()
-    staged = staging.stored_staging(draft)
     stage = [
-        lambda: draft.replace("order_staging", staging.order_rows(sources)),
+        lambda: staging.OrderSides.staged(sources),
         lambda: draft.replace("product_staging", staging.product_rows(sources)),
         lambda: draft.replace("mql_staging", staging.lead_rows(sources)),
         lambda: draft.replace(WAITING_DEALS, waiting_deals(sources["closed_deals"], sources["marketing_leads"])),
     ]
+    sides, products, *_ = in_parallel(draft.spark, stage)
+    stored = staging.stored_staging(draft)
+    staged = sides.as_extracts(stored)
     conform = [
-        lambda: draft.replace("temp_order", balanced_join(staged["order_items"], staged["products"], "product_id")),
+        lambda: draft.replace("order_staging", sides.paired()),
+        lambda: draft.replace("temp_order", sides.with_products(products).paired()),
+        lambda: draft.replace(facts.WAITING_ROWS, facts.waiting_rows(sides, products)),
         lambda: load_dimensions(draft, model.DIMENSIONS, staged, load_date),
-        lambda: draft.replace("null_staging_ids", integrity.null_staging_ids(draft)),
     ]
     load_facts = [
-        lambda: facts.store_order_fact(draft, sources),
+        lambda: facts.store_order_fact(draft, facts.order_fact_rows(draft, sides)),
         lambda: draft.replace(model.FACT_CUM_ORDER.name, facts.summary_fact_rows(draft, staged)),
         lambda: store_marketing_fact(draft),
-        lambda: integrity.require_full_dimensions(draft.replace("size_checks", integrity.size_checks(draft, staged))),
+        lambda: draft.replace("null_staging_ids", integrity.null_staging_ids(draft)),
+        lambda: integrity.require_full_dimensions(draft.replace("size_checks", integrity.size_checks(draft, stored))),
     ]
-    for steps in (stage, conform, load_facts):
+    for steps in (conform, load_facts):
         in_parallel(draft.spark, steps)
     return integrity.checked_summary(draft)
 

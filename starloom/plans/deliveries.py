@@ -13,7 +13,7 @@ from starloom.plans import facts, model
 from starloom.plans.dimensions import keys_given, load_dimensions, new_members
 from starloom.plans.integrity import require_sound_keys
 from starloom.plans.model import FACT_ORDER, Dimension
-from starloom.plans.staging import reaching_staging
+from starloom.plans.staging import OrderSides, reaching_staging
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import INT
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
@@ -38,8 +38,9 @@ def load_delivery(draft: Draft, delivery: Sources, number: int, load_date: date
 
     Dimensions never lose a member, so only the fact rows written now need their keys checked.
     """
-    load_dimensions(draft, FACT_ORDER.dimensions, reaching_staging(delivery, shared=True), load_date)
-    rows = facts.order_fact_rows(draft, delivery).withColumn("last_delivery", F.lit(number))
+    sides = OrderSides.staged(delivery)
+    load_dimensions(draft, FACT_ORDER.dimensions, sides.as_extracts(reaching_staging(delivery)), load_date)
+    rows = facts.order_fact_rows(draft, sides).withColumn("last_delivery", F.lit(number))
     if FACT_ORDER.name in draft and "last_delivery" not in draft.schema(FACT_ORDER.name).names:
         draft.add_column(FACT_ORDER.name, "last_delivery", INT, "NULL")
     written = facts.upsert_order_fact(draft, rows, delivery["shop_orders"].select("order_id"))

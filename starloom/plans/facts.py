@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.money import mean_money
 from starloom.operators.joins import balanced_join, having_match, lacking_match
@@ -10,11 +11,17 @@ from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.integrity import require_sound_keys
 from starloom.plans.model import FACT_CUM_ORDER, FACT_MARKETING, FACT_ORDER, Dimension
-from starloom.plans.staging import join_order_tables, reaching_staging, sold_items, won_lead_rows
+from starloom.plans.staging import OrderSides, reaching_staging, sold_items, won_lead_rows
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import ORDER_TIMES, PAYMENT
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
+# Each product that has sold, with the hash of one order that proves it. While that order stands, so does the proof.
+SALE_PROOFS = "product_sale_proofs"
+# The staged rows whose product has no version yet. They enter the facts when it gets its first.
+WAITING_ROWS = "waiting_order_rows"
+
 
 def with_key(rows: DataFrame, snapshot: Snapshot, dimension: Dimension) -> DataFrame:
     """Add a dimension's surrogate key; a row with a null in the natural key drops out.
@@ -38,44 +45,68 @@ def _current_products(snapshot: Snapshot) -> DataFrame:
     return current.select("product_id", model.DIM_PRODUCTS.key, *model.PRODUCT_FACT_MEASURES)
 
 
-def keyed_sources(snapshot: Snapshot, sources: Sources) -> Sources:
-    """The five order extracts, each with the surrogate key that its own columns determine."""
-    dimensions = {dimension.source: dimension for dimension in FACT_ORDER.dimensions if dimension.has_surrogate}
+def with_item_keys(items: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Add the order fact's keys and measures that an item and its seller determine."""
+    located = with_key(items, snapshot, model.DIM_SELLER_LOCATION)
+    return balanced_join(located, _current_products(snapshot), "product_id")
 
-    def keyed(table: str) -> DataFrame:
-        if table == "order_items":
-            return balanced_join(sources[table], _current_products(snapshot), "product_id")
-        return with_key(sources[table], snapshot, dimensions[table])
 
-    return Sources(keyed)
+def with_payment_keys(payments: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Add the order fact's keys that a payment, its order and its account determine."""
+    for dimension in (model.DIM_TIME, model.DIM_CUSTOMER_LOCATION, model.DIM_PAYMENTS):
+        payments = with_key(payments, snapshot, dimension)
+    return payments
 
 
-def order_fact_rows(snapshot: Snapshot, sources: Sources) -> DataFrame:
-    """The order fact's rows for sold items.
+def order_fact_rows(snapshot: Snapshot, sides: OrderSides) -> DataFrame:
+    """The order fact's rows for sold items. Keys are looked up before items and payments multiply."""
+    items, payments = with_item_keys(sides.items, snapshot), with_payment_keys(sides.payments, snapshot)
+    return sides._replace(items=items, payments=payments).paired().select(*FACT_ORDER.columns)
+
+
+def waiting_rows(sides: OrderSides, products: DataFrame) -> DataFrame:
+    """The staged rows that name a product, but none of ``products``."""
+    items = lacking_match(sides.items.where("product_id is not null"), products, "product_id", unique=True)
+    return sides._replace(items=items).paired()
 
-    Keys are looked up before items and payments multiply, each at the grain of its own extract, so
-    the fact itself never passes through a shuffle.
-    """
-    return join_order_tables(keyed_sources(snapshot, sources)).select(*FACT_ORDER.columns)
+
+def _sale_proofs(snapshot: Snapshot, fact_rows: DataFrame) -> DataFrame:
+    key = model.DIM_PRODUCTS.key
+    versions = fact_rows.where("order_id is not null").groupBy(key).agg(F.min(F.xxhash64("order_id")).alias("proof"))
+    products = with_attributes(versions, snapshot, {model.DIM_PRODUCTS: ["product_id"]})
+    return products.groupBy("product_id").agg(F.min("proof").alias("proof"))
 
 
 def add_unsold_products(draft: Draft) -> None:
     """Give the order fact a row without an order for each product of which no version has sold."""
-    products = model.DIM_PRODUCTS
-    sold = having_match(draft.read(products.name), draft.read(FACT_ORDER.name), products.key)
-    draft.append(FACT_ORDER.name, lacking_match(_current_products(draft), sold, "product_id").drop("product_id"))
+    unsold = lacking_match(_current_products(draft), draft.read(SALE_PROOFS), "product_id", unique=True)
+    draft.append(FACT_ORDER.name, unsold.drop("product_id"))
 
 
-def store_order_fact(draft: Draft, sources: Sources) -> None:
-    """Replace the order fact, whose dimensions are already loaded."""
-    draft.replace(FACT_ORDER.name, order_fact_rows(draft, sources))
+def store_order_fact(draft: Draft, rows: DataFrame) -> DataFrame:
+    """Replace the order fact with rows for sold items and the unsold products, and return the former."""
+    written = draft.replace(FACT_ORDER.name, rows)
+    draft.replace(SALE_PROOFS, _sale_proofs(draft, written))
     add_unsold_products(draft)
+    return written
 
 
 def upsert_order_fact(draft: Draft, rows: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """Replace the fact rows of some orders, renew the unsold products, and return the rows written."""
+    """Replace the fact rows of some orders, renew the unsold products, and return the rows written.
+
+    The stored fact is read only if a product loses the order that proved its sale and is not in ``rows``.
+    """
+    if FACT_ORDER.name not in draft:
+        return store_order_fact(draft, rows)
     no_order = draft.spark.sql("select cast(null as string) as order_id")
     written = draft.upsert(FACT_ORDER.name, rows, order_ids.union(no_order))
+    proofs = materialize(_sale_proofs(draft, written))
+    refuted = having_match(draft.read(SALE_PROOFS), order_ids.selectExpr("xxhash64(order_id) as proof"), "proof")
+    doubted = materialize(lacking_match(refuted, proofs, "product_id", unique=True))
+    changed = proofs.union(doubted).select("product_id")
+    if not doubted.isEmpty():
+        proofs = proofs.union(having_match(_sale_proofs(draft, draft.read(FACT_ORDER.name)), doubted, "product_id"))
+    draft.upsert(SALE_PROOFS, proofs, changed)
     add_unsold_products(draft)
     return written
 
@@ -106,9 +137,10 @@ def fact_order(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     The rows come back with their product, two timestamps and both zip prefixes, read through the keys.
     """
     sources = Sources.parquet(spark, source_dir)
+    sides = OrderSides.staged(sources)
     with Warehouse(spark, warehouse_dir).change() as draft:
-        load_dimensions(draft, FACT_ORDER.dimensions, reaching_staging(sources, shared=True))
-        store_order_fact(draft, sources)
+        load_dimensions(draft, FACT_ORDER.dimensions, sides.as_extracts(reaching_staging(sources)))
+        store_order_fact(draft, order_fact_rows(draft, sides))
         fact = draft.read(FACT_ORDER.name)
         require_sound_keys(draft, FACT_ORDER.dimensions, {FACT_ORDER: fact})
     described_by = {

@@ -1,10 +1,23 @@
 """The three staging tables and the two intermediates that are joined from the extracts."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.dates import END_OF_TIME
-from starloom.operators.joins import balanced_join, common_keys, having_match, lacking_match
+from starloom.operators.joins import (
+    HotKeys,
+    balanced_join,
+    common_keys,
+    having_match,
+    hot_keys,
+    lacking_match,
+    many_to_many_join,
+    multiplying_keys,
+    salted_join,
+)
 from starloom.operators.tables import without_columns
+from starloom.session import in_parallel
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import DATE, DEAL, ORDER_STAGING, SELLER_LOCATION, SPARSE_DEAL_COLUMNS
 from starloom.sources.scratch import materialize
@@ -16,10 +29,61 @@ LEAD_TABLES = ("marketing_leads", "closed_deals")
 STAGED_DEAL_COLUMNS = tuple(column for column in DEAL if column not in SPARSE_DEAL_COLUMNS)
 
 
-def paid_orders(sources: Sources) -> DataFrame:
-    """Every payment with its order and that order's account."""
-    orders = balanced_join(sources["shop_orders"], sources["shop_customers"], "customer_id")
-    return balanced_join(sources["order_payments"], orders, "order_id")
+class OrderSides(NamedTuple):
+    """Order staging before it multiplies: ``items`` with their sellers, and ``payments`` with order and account.
+
+    Whatever belongs to an item or to a payment is joined to its side. The sides are paired last, so the widest and
+    most numerous rows never pass through a shuffle. Hot keys are salted on the way, whatever the session's settings.
+    """
+
+    items: DataFrame
+    payments: DataFrame
+    rich_in_items: HotKeys
+    rich_in_payments: HotKeys
+
+    @classmethod
+    def of(cls, sources: Sources) -> "OrderSides":
+        items, payments, orders = (sources[table] for table in ("order_items", "order_payments", "shop_orders"))
+        searches = [
+            lambda: multiplying_keys(items, payments, "order_id"),
+            lambda: hot_keys(items, "seller_id"),
+            lambda: hot_keys(orders, "customer_id"),
+        ]
+        (rich_in_items, rich_in_payments), hot_sellers, hot_accounts = in_parallel(items.sparkSession, searches)
+        orders = salted_join(orders, sources["shop_customers"], "customer_id", hot=hot_accounts)
+        return cls(
+            salted_join(items, sources["sellers"], "seller_id", hot=hot_sellers),
+            salted_join(payments, orders, "order_id", hot=rich_in_payments),
+            rich_in_items,
+            rich_in_payments,
+        )
+
+    @classmethod
+    def staged(cls, sources: Sources) -> "OrderSides":
+        """Only the rows that have a partner on the other side, computed once for all their readers."""
+        sides = cls.of(sources)
+
+        def partnered(rows: DataFrame, others: DataFrame, hot: HotKeys) -> DataFrame:
+            order_ids = others.select("order_id").distinct()
+            return materialize(salted_join(rows, order_ids, "order_id", "left_semi", hot=hot))
+
+        payments = partnered(sides.payments, sides.items, sides.rich_in_payments)
+        return sides._replace(items=partnered(sides.items, payments, sides.rich_in_items), payments=payments)
+
+    def as_extracts(self, others: Sources) -> Sources:
+        """``others`` with each order extract replaced by the side that holds its columns."""
+        on_items = dict.fromkeys(("order_items", "sellers"), self.items)
+        return others.replacing(**dict.fromkeys(ORDER_TABLES, self.payments) | on_items)
+
+    def with_products(self, products: DataFrame) -> "OrderSides":
+        """Add the other columns of each item's product; an item without one drops out."""
+        return self._replace(items=balanced_join(self.items, products, "product_id"))
+
+    def paired(self) -> DataFrame:
+        """Every pair of an item and a payment of one order, with the columns of order staging first."""
+        rows = many_to_many_join(self.items, self.payments, "order_id", self.rich_in_items, self.rich_in_payments)
+        present = rows.columns
+        return rows.select(*dict.fromkeys([*(name for name in ORDER_STAGING.names if name in present), *present]))
 
 
 def sold_items(sources: Sources) -> DataFrame:
@@ -27,17 +91,9 @@ def sold_items(sources: Sources) -> DataFrame:
     return balanced_join(sources["order_items"], sources["sellers"], "seller_id")
 
 
-def join_order_tables(sources: Sources) -> DataFrame:
-    """Every pair of an item and a payment of one order, with the order, its account and the seller.
-
-    The join that multiplies rows comes last, so its output is never shuffled.
-    """
-    return balanced_join(sold_items(sources), paid_orders(sources), "order_id")
-
-
 def order_rows(sources: Sources) -> DataFrame:
     """The rows of ``order_staging``."""
-    return join_order_tables(sources).select(*ORDER_STAGING.names)
+    return OrderSides.of(sources).paired()
 
 
 def product_rows(sources: Sources) -> DataFrame:
@@ -147,7 +203,7 @@ def mql_staging(spark: SparkSession, source_dir: str, warehouse_dir: str | None
 def temp_order(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the staged order rows whose product is staged too, with that product's attributes."""
     sources = Sources.parquet(spark, source_dir)
-    rows = balanced_join(order_rows(sources), product_rows(sources), "product_id")
+    rows = OrderSides.of(sources).with_products(product_rows(sources)).paired()
     return Warehouse(spark, warehouse_dir).store("temp_order", rows)
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_cents
-from starloom.operators.joins import having_match
+from starloom.operators.joins import balanced_join, having_match
 from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
-from starloom.plans.facts import order_fact_rows
-from starloom.plans.staging import all_candidates
+from starloom.plans.facts import with_key
+from starloom.plans.staging import product_rows
 from starloom.reports.sales import DELIVERED
 from starloom.sources.extracts import Sources
+from starloom.sources.schemas import PAYMENT, SELLER_LOCATION
 from starloom.sources.warehouse import Snapshot, Warehouse
 
 # What counts once within an order: each distinct amount paid, or each payment.
@@ -33,19 +34,25 @@ class OrderStar(NamedTuple):
 
     @classmethod
     def from_sources(cls, spark: SparkSession, sources: Sources, *extra: model.Dimension) -> "OrderStar":
-        """A star for one question: keyed and ``extra`` dimensions in scratch, and the fact as a view.
+        """A star for one question about payments: the dimensions that it needs in scratch, and the fact as a view.
 
-        The question's filters and column choice thus reach the extracts.
+        The question's filters and column choice thus reach the extracts. The view has the fact's rows at the grain
+        of the payment: items only decide whether an order is in it, and are never paired with payments.
         """
-        keyed = [dimension for dimension in model.FACT_ORDER.dimensions if dimension.has_surrogate]
         with Warehouse(spark).change() as draft:
-            load_dimensions(draft, [*keyed, *extra], all_candidates(sources))
-        return cls(order_fact_rows(draft, sources), draft)
+            load_dimensions(draft, [model.DIM_TIME, model.DIM_CUSTOMER_LOCATION, *extra], sources)
+        sellers = sources["sellers"].dropna(subset=[*SELLER_LOCATION])
+        items = having_match(sources["order_items"], sellers, "seller_id", unique=True)
+        items = having_match(items, product_rows(sources), "product_id", unique=True)
+        accounts = with_key(sources["shop_customers"], draft, model.DIM_CUSTOMER_LOCATION)
+        orders = balanced_join(with_key(sources["shop_orders"], draft, model.DIM_TIME), accounts, "customer_id")
+        payments = sources["order_payments"].dropna(subset=[*PAYMENT])
+        return cls(balanced_join(payments, having_match(orders, items, "order_id"), "order_id"), draft)
 
     def delivered_payments(self, dimension: model.Dimension, grain: Grain) -> DataFrame:
         """Per member of a dimension: its delivered ``orders``, their ``payments`` and the ``cents`` paid.
 
-        The fact repeats a payment for every item of its order, so it is reduced to ``grain`` first.
+        A stored fact repeats a payment for every item of its order, so it is reduced to ``grain`` first.
         An order that has no delivery time does not count, whatever its status.
         """
         order = ["order_id", "time_id", dimension.key]

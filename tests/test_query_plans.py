@@ -1,12 +1,18 @@
 """Filters and column choices reach the files, and the widest rows are not shuffled."""
 
 import re
+from pathlib import Path
 
-from starloom.plans.staging import order_rows
+import pytest
+from pyspark.sql import functions as F
+
+from starloom.plans.build import warehouse_build
+from starloom.plans.staging import ORDER_TABLES, order_rows
 from starloom.reports.revenue import monthly_revenue
 from starloom.reports.star import top_cities_by_revenue
 from starloom.sources.extracts import Sources
-from tests.comparing import printed_plan
+from starloom.sources.schemas import EXTRACTS
+from tests.comparing import largest_task_share, printed_plan, watching_writes
 
 
 def scanned_columns(plan: str) -> set[str]:
@@ -26,9 +32,39 @@ def test_a_question_reaches_the_extracts_through_the_fact(spread_spark, small_di
     plan = printed_plan(top_cities_by_revenue(spread_spark, small_dir))
     assert "EqualTo(order_status,delivered)" in plan and "TakeOrderedAndProject" in plan
     assert "order_id,product_id,seller_id" in scanned_columns(plan)
+    joins_by_order = re.findall(r"Join \[order_id#\d+\], \[.*?\], (\w+)", plan)
+    assert joins_by_order == ["Inner", "LeftSemi"]
 
 
 def test_staging_forces_no_broadcast_and_ends_with_the_join_that_multiplies(spread_spark, small_dir):
     plan = printed_plan(order_rows(Sources.parquet(spread_spark, small_dir)))
     assert "Broadcast" not in plan
     assert plan.index("SortMergeJoin [order_id") < plan.index("Exchange")
+
+
+def test_the_build_prepares_each_side_once_and_shuffles_no_paired_row(spread_spark, small_dir):
+    plans = []
+    with watching_writes(lambda rows, path: plans.append((Path(path).parent.name, printed_plan(rows)))):
+        warehouse_build(spread_spark, small_dir)
+    for table in ("order_staging", "temp_order", "fact_order"):
+        plan = next(plan for name, plan in plans if name == table)
+        assert plan.index("SortMergeJoin [order_id") < plan.index("Exchange")
+    scans = [columns for _, plan in plans for columns in scanned_columns(plan)]
+    assert scans.count(",".join(EXTRACTS["order_items"].schema.names)) == 1
+    assert scans.count(",".join(EXTRACTS["shop_orders"].schema.names)) == 1
+
+
+@pytest.mark.parametrize(("hot_items", "hot_payments"), [(10_000, 1), (1, 10_000), (150, 100)])
+def test_an_order_with_a_third_of_the_staged_rows_is_split_without_adaptive_execution(spark, hot_items, hot_payments):
+    def extract(table: str):
+        hot = {"order_items": hot_items, "order_payments": hot_payments}.get(table, 1)
+        values = {"order_id": f"if(id < {hot}, 0, id)", "order_item_id": "id", "seller_id": "id", "customer_id": "id"}
+        values["payment_sequential"] = "id"
+        columns = (F.expr(values.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in EXTRACTS[table].schema)
+        return session.range(30_000).select(*columns)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    assert largest_task_share(order_rows(Sources.of(**{table: extract(table) for table in ORDER_TABLES}))) < 2 / 24

@@ -6,18 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.operators.constraints import ConstraintError
-from starloom.plans import integrity, model
+from starloom.plans import integrity, model, plain_sql
 from starloom.plans.build import warehouse_build
 from starloom.plans.deliveries import load_delivery, read_order_lines
+from starloom.plans.facts import with_attributes
 from starloom.plans.staging import mql_staging, stored_staging, won_lead_rows
 from starloom.quality.checks import check_columns
-from starloom.reports.dashboard import publish_dashboard
+from starloom.reports.dashboard import dashboard_extracts
 from starloom.reports.star import published_order_value, published_top_cities
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import SchemaError
 from starloom.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows
-from tests.made_up import MARKETPLACE, write_extracts
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.made_up import MARKETPLACE, NOON, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,18 @@ def test_the_fact_pairs_items_with_payments_and_lists_unsold_products(built):
     assert_same_rows(lines.collect(), expected)
 
 
+def test_fact_keys_are_equal_exactly_when_their_attributes_are(spark, awkward_dir, warehouse):
+    warehouse_build(spark, awkward_dir, warehouse.root)
+    keyed = {dimension: dimension.natural_key for dimension in model.FACT_ORDER.dimensions if dimension.has_surrogate}
+    for dimension in (*keyed, model.DIM_DEALS):
+        members = warehouse.read(dimension.name).select(dimension.key, *dimension.natural_key).collect()
+        assert len(members) == len({member[0] for member in members}) == len({member[1:] for member in members})
+    columns = ["order_id", *(column for attributes in keyed.values() for column in attributes)]
+    keys = warehouse.read("fact_order").where("order_id is not null").select(*model.FACT_ORDER.keys)
+    described = with_attributes(keys, warehouse.snapshot(), keyed).select(*columns)
+    assert_matches_sql(described, f"select {', '.join(columns)} from ({plain_sql.SOLD_ROWS})", awkward_dir)
+
+
 def test_an_order_without_a_translated_product_stays_in_its_dimension(built):
     assert built.read("dim_order").where("order_id = 'foreign'").collect() == [("foreign", None, "delivered")]
 
@@ -69,12 +82,16 @@ def test_the_counts_behind_the_checks_are_published(built):
     assert built.read("size_checks").where("not ok").collect() == [("dim_time", 4, 3, False)]
 
 
-def test_the_dashboard_counts_each_payment_and_item_once(built):
+def test_the_dashboard_counts_each_payment_and_item_once(spark, source_dir, built):
     version = built.snapshot().version
-    listed = publish_dashboard(built).collect()
+    listed = dashboard_extracts(spark, source_dir, built.root).collect()
     assert {row.warehouse_version for row in listed} == {version} and built.snapshot().version == version + 1
-    for table in ("dashboard_months", "dashboard_cities", "dashboard_buyers", "dashboard_payments"):
-        assert sum(row.revenue for row in built.read(table).collect()) == 10 + 30 + 25 + 25 + 7
+    assert built.read("dashboard_months").collect() == [(date(2017, 1, 1), 3, 97.0, pytest.approx(97 / 3), 1, 3.75, 1)]
+    cities = [("x", "north", 1, 40.0, 40.0, 0, 0.0, 0), ("x", "south", 2, 57.0, 28.5, 1, 7.5, 1)]
+    assert_same_rows(built.read("dashboard_cities").collect(), cities)
+    buyers = [(None, "x", "north", 1, 40.0, 40.0, NOON), ("buyer", "x", "south", 2, 57.0, 28.5, NOON)]
+    assert_same_rows(built.read("dashboard_buyers").collect(), buyers)
+    assert built.read("dashboard_payments").collect() == [(date(2017, 1, 1), "x", 5, 10 + 30 + 25 + 25 + 7)]
     assert built.read("dashboard_categories").collect() == [(date(2017, 1, 1), "x", 4, 4.0, 4.0)]
     assert built.read("dashboard_leads").collect() == [(date(2017, 1, 1), "x", 3, 1, 1.0)]
 
