@@ -6,32 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.history import effective_changes
-from starloom.operators.joins import balanced_join, having_match
+from starloom.operators.joins import balanced_join, having_match, lacking_match
 from starloom.operators.tables import top_per_group
 from starloom.plans import customer_history, facts, model
 from starloom.plans.dimensions import load_dimension, load_dimensions
 from starloom.plans.integrity import checked_summary
 from starloom.plans.leads import merge_leads, store_marketing_fact
-from starloom.plans.order_files import load_order_files
+from starloom.plans.order_files import ORDER_FILES, SourceFormat, split_csv_files
 from starloom.plans.product_history import merge_product_changes, stage_product_changes
-from starloom.plans.staging import ORDER_TABLES, order_rows
+from starloom.plans.redelivery import with_last_file
+from starloom.plans.staging import ORDER_TABLES, OrderSides
 from starloom.session import in_parallel
 from starloom.sources.extracts import Sources
-from starloom.sources.schemas import EXTRACTS, TRANSLATION
+from starloom.sources.schemas import EXTRACTS, ORDER_STAGING, TRANSLATION
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Warehouse
 
 FEEDS = ("order_csv_lines", "product_changes", "customer_moves", "marketing_leads", "closed_deals")
 
+# The loaded records that staging does not hold as they came, by file and line, each with the reason.
+UNSTAGED_RECORDS = "order_file_exceptions"
+
+_IDS = sorted({column for table in ORDER_TABLES for column in EXTRACTS[table].key})
+
 
 def split_into_extracts(records: DataFrame) -> Sources:
-    """The five order extracts that the joined records of order files describe.
+    """The five order extracts that the joined records of order files describe, each order by its ``last_file``.
 
     Records may repeat or contradict each other; of each order, item, payment, account and seller the
     last word counts. A record that lacks one of their ids stays out of the star schema.
     """
-    ids = sorted({column for table in ORDER_TABLES for column in EXTRACTS[table].key})
-    identified = records.dropna(subset=ids)
+    identified = records.where("file_name = last_file").dropna(subset=_IDS)
 
     def last_word(table: str) -> DataFrame:
         latest = top_per_group(identified, EXTRACTS[table].key, [F.desc("file_name"), F.desc("line_no")])
@@ -41,10 +46,26 @@ def split_into_extracts(records: DataFrame) -> Sources:
     return Sources.of(**dict(zip(ORDER_TABLES, tables)))
 
 
-def _take_in_orders(draft: Draft, lines: DataFrame) -> Sources:
-    orders = split_into_extracts(load_order_files(draft, lines))
+def unstaged_records(records: DataFrame, staged: DataFrame) -> DataFrame:
+    """Why a record is no row of ``staged``: ``missing_id``, ``superseded`` by a later file, ``overruled`` in some
+    value by a later record, or ``repeated`` by one.
+    """
+    content = F.sha2(F.to_json(F.struct(*(F.col(name).cast("string") for name in ORDER_STAGING.names))), 256)
+    unnamed = F.expr(" or ".join(f"{column} is null" for column in _IDS))
+    lines = records.select("file_name", "line_no", "last_file", content.alias("content"), unnamed.alias("unnamed"))
+    last_lines = lines.where("file_name = last_file").groupBy("content").agg(F.max("line_no").alias("staged_line"))
+    last_lines = having_match(last_lines, staged.select(content.alias("content")), "content")
+    reason = """case when unnamed then 'missing_id' when file_name != last_file then 'superseded'
+        when staged_line is null then 'overruled' when line_no != staged_line then 'repeated' end"""
+    judged = balanced_join(lines, last_lines, "content", "left")
+    return judged.selectExpr("file_name", "line_no", f"{reason} as reason").where("reason is not null")
+
+
+def _take_in_orders(draft: Draft, lines: DataFrame) -> tuple[DataFrame, OrderSides]:
+    records = materialize(with_last_file(ORDER_FILES.load(draft, lines)))
+    orders = split_into_extracts(records)
     load_dimensions(draft, [d for d in model.FACT_ORDER.dimensions if d.source in ORDER_TABLES], orders)
-    return orders
+    return records, OrderSides.of(orders)
 
 
 def _add_categories(draft: Draft, changes: DataFrame) -> None:
@@ -54,18 +75,47 @@ def _add_categories(draft: Draft, changes: DataFrame) -> None:
     load_dimension(draft, model.DIM_CATEGORY, Sources.of(products=first_uses))
 
 
-def _stage_orders_and_moves(draft: Draft, rows: DataFrame, order_ids: DataFrame, moves: DataFrame) -> None:
+def _stage_orders_and_moves(draft: Draft, records: DataFrame, sides: OrderSides, moves: DataFrame) -> None:
     """A move may arrive before its account's first order, so the new orders' accounts are updated too."""
-    draft.upsert("order_staging", rows, order_ids)
+    rows = draft.upsert("order_staging", sides.paired(), records.select("order_id").dropna())
     accounts = moves.select("customer_id").union(rows.select("customer_id"))
     latest = materialize(having_match(draft.read(customer_history.LATEST_MOVES), accounts, "customer_id"))
     steps = [
         lambda: customer_history.move_customers(draft, latest),
         lambda: customer_history.move_staged_orders(draft, latest),
+        lambda: draft.append(UNSTAGED_RECORDS, unstaged_records(records, rows)),
     ]
     in_parallel(draft.spark, steps)
 
 
+def _update_order_facts(draft: Draft, sides: OrderSides, order_ids: DataFrame) -> dict[model.Fact, DataFrame]:
+    """Replace the delivered orders' facts, and add the rows of earlier orders whose product has arrived."""
+    products = draft.read(model.DIM_PRODUCTS.name).where("current_flag = 'Y'").select(*model.DIM_PRODUCTS.attributes)
+    waiting = lacking_match(draft.read(facts.WAITING_ROWS), order_ids, "order_id")
+    released = materialize(having_match(waiting, products, "product_id", unique=True))
+
+    def update_lines() -> DataFrame:
+        late = facts.with_payment_keys(facts.with_item_keys(released, draft), draft).select(*model.FACT_ORDER.columns)
+        return facts.upsert_order_fact(draft, facts.order_fact_rows(draft, sides).union(late), order_ids)
+
+    def update_summaries() -> DataFrame:
+        """An order's means take in all its items, so those that did not have to wait are read again."""
+        earlier = having_match(draft.read("temp_order"), released, "order_id")
+        late = balanced_join(released, products, "product_id")
+        rows = draft.upsert("temp_order", sides.with_products(products).paired().union(late), order_ids)
+        if not released.isEmpty():
+            rows = rows.union(materialize(earlier))
+        summaries = facts.summary_fact_rows(draft, Sources.of(**dict.fromkeys(ORDER_TABLES, rows), products=products))
+        return draft.upsert(model.FACT_CUM_ORDER.name, summaries, order_ids.union(released.select("order_id")))
+
+    def update_waiting() -> None:
+        draft.upsert(facts.WAITING_ROWS, facts.waiting_rows(sides, products), order_ids)
+        draft.upsert(facts.WAITING_ROWS, released.limit(0), released.select("product_id"))
+
+    lines, summaries, _ = in_parallel(draft.spark, [update_lines, update_summaries, update_waiting])
+    return {model.FACT_ORDER: lines, model.FACT_CUM_ORDER: summaries}
+
+
 def apply_delivery(draft: Draft, delivery: Sources) -> dict[model.Fact, DataFrame]:
     """Bring one delivery of the five ``FEEDS`` into a built warehouse; return the order facts' written rows."""
     changes, moves = delivery["product_changes"], delivery["customer_moves"]
@@ -77,20 +127,13 @@ def apply_delivery(draft: Draft, delivery: Sources) -> dict[model.Fact, DataFram
         lambda: customer_history.record_moves(draft, moves),
         lambda: merge_leads(draft, delivery),
     ]
-    orders, *_ = in_parallel(draft.spark, update_dimensions)
-
-    rows, order_ids = order_rows(orders), orders["shop_orders"].select("order_id")
-    products = draft.read(model.DIM_PRODUCTS.name).where("current_flag = 'Y'").select(*model.DIM_PRODUCTS.attributes)
-    summaries = facts.summary_fact_rows(draft, orders.replacing(products=products))
+    (records, sides), *_ = in_parallel(draft.spark, update_dimensions)
     update_facts = [
-        lambda: facts.upsert_order_fact(draft, facts.order_fact_rows(draft, orders), order_ids),
-        lambda: draft.upsert(model.FACT_CUM_ORDER.name, summaries, order_ids),
-        lambda: draft.upsert("temp_order", balanced_join(rows, products, "product_id"), order_ids),
-        lambda: _stage_orders_and_moves(draft, rows, order_ids, moves),
+        lambda: _update_order_facts(draft, sides, records.select("order_id").dropna()),
+        lambda: _stage_orders_and_moves(draft, records, sides, moves),
         lambda: store_marketing_fact(draft),
     ]
-    order_lines, order_summaries, *_ = in_parallel(draft.spark, update_facts)
-    return {model.FACT_ORDER: order_lines, model.FACT_CUM_ORDER: order_summaries}
+    return in_parallel(draft.spark, update_facts)[0]
 
 
 def refresh(warehouse: Warehouse, delivery: Sources, run_id: str) -> DataFrame:
@@ -108,6 +151,13 @@ def refresh(warehouse: Warehouse, delivery: Sources, run_id: str) -> DataFrame:
         return checked_summary(draft, changed)
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, run_id: str) -> DataFrame:
-    """Load a folder of new order files, product changes, moves, leads and deals into a built warehouse."""
-    return refresh(Warehouse(spark, warehouse_dir), Sources.checked(spark, source_dir, FEEDS), run_id)
+def warehouse_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, run_id: str, order_format: SourceFormat = "parquet"
+) -> DataFrame:
+    """Load a folder of new order files, product changes, moves, leads and deals into a built warehouse.
+
+    With ``order_format="csv"``, the order files are the folder's ``*.csv``.
+    """
+    order_files = {"order_csv_lines": split_csv_files(spark, source_dir)} if order_format == "csv" else {}
+    delivery = Sources.checked(spark, source_dir, tuple(feed for feed in FEEDS if feed not in order_files))
+    return refresh(Warehouse(spark, warehouse_dir), delivery.replacing(**order_files), run_id)

@@ -10,14 +10,15 @@ from starloom.plans.deliveries import read_order_lines
 from starloom.plans.refresh import warehouse_refresh
 from starloom.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.made_up import MARKETPLACE, csv_file, csv_record, write_extracts
+from tests.made_up import MARKETPLACE, csv_file, csv_record, write_csv_file, write_extracts
 
 NEW_ORDER = csv_record(order_id="web", customer_id="w", seller_id="idle", product_id="novel", payment_value="5")
 ENTRY = {"change_seq": 1, "change_date": date(2018, 1, 1)}
+FIRST_FILE = csv_file("a.csv", NEW_ORDER, NEW_ORDER, csv_record(order_id=""))
 
 FIRST_DELIVERY = {
     "order_csv_lines": [
-        *csv_file("a.csv", NEW_ORDER, NEW_ORDER, csv_record(order_id="")),
+        *FIRST_FILE,
         *csv_file("b.csv", csv_record(order_id="refused"), "a record corrupted for the test"),
     ],
     "product_changes": [
@@ -33,7 +34,7 @@ FIRST_DELIVERY = {
 }
 SECOND_DELIVERY = {
     "order_csv_lines": [
-        *csv_file("a.csv", NEW_ORDER),
+        *FIRST_FILE,
         *csv_file("c.csv", csv_record(order_id="twins", customer_id="later", product_id="unsold")),
     ]
 }
@@ -57,10 +58,7 @@ def states(spark, tmp_path_factory) -> SimpleNamespace:
     for state in ("first", "repeated"):
         warehouse_refresh(spark, first, warehouse.root, "monday")
         snapshots[state] = warehouse.snapshot()
-    # The second delivery treats the tables as large ones, of which only the touched files are rewritten.
-    with pytest.MonkeyPatch.context() as patched:
-        patched.setattr("starloom.sources.warehouse.FEW_FILES", 0)
-        warehouse_refresh(spark, second, warehouse.root, "tuesday")
+    warehouse_refresh(spark, second, warehouse.root, "tuesday")
     snapshots["second"] = warehouse.snapshot()
     return SimpleNamespace(**snapshots)
 
@@ -114,3 +112,43 @@ def test_leads_and_deals_meet_in_either_order(states):
     )
     assert states.second.read("temp_mql").where("origin = 'fair'").count() == 1
     assert [deal.mql_id for deal in states.second.read("waiting_deals").collect()] == ["earlier still"]
+
+
+def test_a_delivery_leaves_all_stored_files_alone(states):
+    for table in ("order_staging", "temp_order", "fact_order", "fact_cum_order", "dim_customer", "dim_products"):
+        assert set(states.stopped.read(table).inputFiles()) <= set(states.second.read(table).inputFiles())
+
+
+def item(order: str, number: int, product: str, price: int = 1) -> str:
+    return csv_record(order_id=order, order_item_id=str(number), product_id=product, price=str(price))
+
+
+RESENT_FILES = {
+    "a.csv": [item("cut", 1, "lamp"), item("cut", 2, "unsold"), item("early", 1, "lamp"), item("early", 2, "late", 3)],
+    "b.csv": [item("cut", 1, "lamp", 5), item("cut", 1, "lamp", 6), item("cut", 1, "lamp", 6), item("", 1, "lamp")],
+}
+FIRST_VERSIONS = [ENTRY | {"product_id": "late"}, ENTRY | {"product_id": "untranslated", "change_seq": 2}]
+
+
+@pytest.mark.parametrize("deliveries", [[["a.csv", "b.csv"]], [["a.csv"], ["b.csv"]]], ids=["together", "apart"])
+def test_sales_do_not_depend_on_how_files_and_products_arrive(spark, tmp_path, warehouse, deliveries):
+    warehouse_build(spark, write_extracts(tmp_path / "base", **MARKETPLACE), warehouse.root)
+    for run, names in enumerate(deliveries):
+        folder = tmp_path / str(run)
+        write_extracts(folder, product_changes=FIRST_VERSIONS if "b.csv" in names else [])
+        for name in names:
+            write_csv_file(folder / name, *RESENT_FILES[name])
+        warehouse_refresh(spark, str(folder), warehouse.root, str(run), order_format="csv")
+
+    affected = "order_id is null or order_id in ('cut', 'early', 'foreign')"
+    sales = [("cut", "lamp", 6.0), ("early", "lamp", 1.0), ("early", "late", 3.0), ("foreign", "untranslated", 1.0)]
+    for rows, unsold in [(read_order_lines(warehouse.snapshot()), 1), (warehouse.read("temp_order"), 0)]:
+        found = rows.where(affected).select("order_id", "product_id", "price")
+        assert_same_rows(found.collect(), sales + [(None, "unsold", None)] * unsold)
+    means = warehouse.read("fact_cum_order").where(affected).select("order_id", "avg_price")
+    assert_same_rows(means.collect(), [("cut", 6.0), ("early", 2.0), ("foreign", 1.0)])
+    assert warehouse.read("waiting_order_rows").isEmpty()
+
+    exceptions = [("b.csv", 2, "overruled"), ("b.csv", 3, "repeated"), ("b.csv", 5, "missing_id")]
+    exceptions += [("a.csv", line, "superseded") for line in (2, 3) if len(deliveries) == 1]
+    assert_same_rows(warehouse.read("order_file_exceptions").collect(), exceptions)
