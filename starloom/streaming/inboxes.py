@@ -1,4 +1,4 @@
-"""Running any of the streams over folders in which Parquet files arrive."""
+"""Running any of the streams over folders in which files arrive."""
 
 from typing import Literal
 
@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.sources.extracts import Sources
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import loads, totals
-from starloom.streaming.journal import read_feed
+from starloom.streaming.journal import read_feed, read_file_names
 
 Feed = Literal[
+    "order_files",
     "order_csv_lines",
     "order_items",
     "order_payments",
@@ -33,6 +34,9 @@ def follow_inbox(
 
     ``source_dir`` holds the extracts that do not stream. Leads are followed together with the folder
     ``closed_deals``. With ``every``, such as "1 minute", the job keeps running.
+
+    ``order_files`` are CSV files and all other feeds Parquet. ``files_per_batch`` does not hold for
+    ``order_csv_lines``, where one order file may span several Parquet files.
     """
     warehouse, sources = Warehouse(spark, warehouse_dir), Sources.parquet(spark, source_dir)
 
@@ -40,8 +44,11 @@ def follow_inbox(
         return read_feed(spark, table, f"{inbox_dir}/{table}", files_per_batch)
 
     match feed:
+        case "order_files":
+            names = read_file_names(spark, f"{inbox_dir}/{feed}", "*.csv", files_per_batch)
+            return loads.follow_order_files(warehouse, names, every)
         case "order_csv_lines":
-            return loads.follow_order_files(warehouse, arriving(feed), every)
+            return loads.follow_order_lines(warehouse, read_feed(spark, feed, f"{inbox_dir}/{feed}"), every)
         case "order_items":
             return loads.follow_order_items(warehouse, sources, arriving(feed), every)
         case "product_changes":

@@ -2,26 +2,25 @@
 
 Structured Streaming finds new input, limits its rate and appends each batch to a Parquet journal,
 which its checkpoint makes exactly-once. Each committed batch is then merged by ordinary batch code,
-with adaptive execution, and the batch's stamp is published together with the tables it changed. A
+with adaptive execution, and the batch's number is published together with the tables it changed. A
 stop at any point is therefore safe. The tables are the only state: there is no watermark, and no row
 is ever too late.
 """
 
-from collections import defaultdict
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from starloom.operators.joins import lacking_match
 from starloom.sources.schemas import EXTRACTS
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Warehouse
 
 Merge = Callable[[Draft, DataFrame], object]
 
-# Batches are stamped by the clock. Stamps are remembered this long, in case it is ever set back.
-_CLOCK_SLACK_MS = 24 * 3600 * 1000
 _POLL_SECONDS = 1
 
 
@@ -33,22 +32,32 @@ def read_feed(spark: SparkSession, table: str, inbox: str, files_per_batch: int
     return reader.parquet(inbox)
 
 
+def read_file_names(spark: SparkSession, inbox: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each matching file that arrives in ``inbox``, as a stream. A batch thus holds whole files."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(inbox).select("path")
+
+
 def _merge_new_batches(warehouse: Warehouse, name: str, journal: str, schema: StructType, merge: Merge) -> None:
-    note = f"stream_{name}"
-    merged = warehouse.snapshot().notes.get(note, [])
-    # Reading the journal's root shows only the files of committed batches.
-    waiting = warehouse.spark.read.schema(StructType([*schema]).add("batch_stamp", LongType())).parquet(journal)
-    if merged:
-        waiting = waiting.where(f"batch_stamp > {max(merged) - _CLOCK_SLACK_MS}")
-        waiting = waiting.where(f"batch_stamp not in ({', '.join(map(str, merged))})")
-    batches = defaultdict(list)
-    for batch, file in waiting.select("batch_stamp", "_metadata.file_name").distinct().collect():
-        batches[batch].append(f"{journal}/batch_stamp={batch}/{file}")
-    for batch, files in sorted(batches.items()):
+    """The sink commits a batch by listing its files under its number. Now and then it lists all files so far."""
+    note, log = f"stream_{name}", f"{journal}/_spark_metadata"
+    merged = warehouse.snapshot().notes.get(note, {"batch": -1, "files": 0})
+    commits = sorted((int(entry.partition(".")[0]), entry) for entry in warehouse.files.names(f"{log}/[0-9]*"))
+    for batch, entry in commits:
+        if batch <= merged["batch"]:
+            continue
+        _version, *listed = warehouse.files.read_text(f"{log}/{entry}").splitlines()
+        if entry.endswith(".compact"):
+            listed = listed[merged["files"] :]
+        elif batch != merged["batch"] + 1:
+            raise LookupError(f"{log} lacks batch {merged['batch'] + 1}")
+        files = [f"{journal}/{json.loads(file)['path'].rpartition('/')[2]}" for file in listed]
         with warehouse.change() as draft:
             merge(draft, warehouse.spark.read.schema(schema).parquet(*files))
-            horizon = max([*merged, batch]) - _CLOCK_SLACK_MS
-            merged = draft.notes[note] = [known for known in (*merged, batch) if known > horizon]
+            merged = draft.notes[note] = {"batch": batch, "files": merged["files"] + len(files)}
 
 
 def follow(warehouse: Warehouse, name: str, stream: DataFrame, merge: Merge, every: str | None = None) -> None:
@@ -57,13 +66,8 @@ def follow(warehouse: Warehouse, name: str, stream: DataFrame, merge: Merge, eve
     It returns when the input at hand is merged; with ``every``, such as "1 minute", it keeps running.
     """
     home = f"{warehouse.root}/_streams/{name}"
-    query = (
-        # Within a streaming batch this is one value, which a retry of the batch gets again.
-        stream.withColumn("batch_stamp", F.unix_millis(F.current_timestamp()))
-        .writeStream.partitionBy("batch_stamp")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start(f"{home}/journal", format="parquet", checkpointLocation=f"{home}/checkpoint")
-    )
+    writer = stream.writeStream.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    query = writer.start(f"{home}/journal", format="parquet", checkpointLocation=f"{home}/checkpoint")
     try:
         ended, merged_through = False, None
         while not ended:
@@ -80,12 +84,14 @@ def follow(warehouse: Warehouse, name: str, stream: DataFrame, merge: Merge, eve
 def first_arrivals(draft: Draft, table: str, batch: DataFrame, key: Sequence[str], day: str) -> DataFrame:
     """The rows of a batch of which no copy has come before; ``table`` remembers them for later batches.
 
-    Copies agree in the date column ``day``, so only stored rows from the batch's earliest day on are
-    read. The cost of a batch follows how late its rows are, not how long the history is.
+    Copies agree in the date column ``day``. The table is partitioned by month and sorted by day, so a batch opens only
+    the files of its own months and reads only its own days from them, however late a row is.
     """
-    fresh = batch.distinct()
-    if table in draft:
-        earliest = batch.select(F.min(day)).scalar()
-        recent = draft.read(table).where(F.isnull(day) | (F.col(day) >= earliest))
-        fresh = lacking_match(fresh, recent, key, nulls_match=True, unique=True)
-    return draft.append(table, fresh.sortWithinPartitions(day))
+    batch = materialize(batch.select(day, *batch.drop(day).columns).distinct())
+    month_number = f"coalesce(100 * year({day}) + month({day}), 0)"
+    if table not in draft:
+        draft.create(table, batch.schema, partition_by=month_number)
+    months = dict(batch.selectExpr(f"string({day})", month_number).distinct().collect())
+    own_days = ", ".join(f"date'{known}'" for known in months if known) or "null"
+    seen = draft.read(table, set(months.values())).where(f"{day} is null or {day} in ({own_days})")
+    return draft.append(table, lacking_match(batch, seen, key, nulls_match=True, unique=True))

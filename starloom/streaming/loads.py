@@ -1,5 +1,7 @@
 """Streams that load warehouse tables: order files, the order fact and both kinds of history."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import day_of
@@ -9,28 +11,51 @@ from starloom.plans import model
 from starloom.plans.customer_history import load_unmoved_customers, merge_moves
 from starloom.plans.deliveries import read_order_lines
 from starloom.plans.dimensions import load_dimensions
-from starloom.plans.facts import keyed_sources
+from starloom.plans.facts import with_item_keys, with_payment_keys
 from starloom.plans.model import FACT_ORDER
-from starloom.plans.order_files import LEDGER, declare_order_file_tables, load_order_files
+from starloom.plans.order_files import ORDER_FILES
 from starloom.plans.product_history import load_first_versions, merge_product_changes, read_product_dimension
-from starloom.plans.staging import all_candidates, paid_orders, sold_items
+from starloom.plans.staging import OrderSides, all_candidates, sold_items
+from starloom.sources.csv_lines import read_records
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import EXTRACTS
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
-from starloom.streaming.journal import first_arrivals, follow
+from starloom.streaming.journal import Merge, first_arrivals, follow
 
 # One row per payment with all the keys that its order and account determine, joined once for all batches.
 KEYED_PAYMENTS = "stream_keyed_payments"
 SEEN_ITEMS = "stream_seen_items"
 
 
-def follow_order_files(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> DataFrame:
-    """Load each order file once as it arrives, whole within one batch, and return the ledger of files."""
-    if LEDGER not in warehouse.snapshot():
+def _load_lines(draft: Draft, lines: DataFrame) -> None:
+    ORDER_FILES.load(draft, materialize(lines.distinct()), whole_seconds=True)
+
+
+def _load_named_files(draft: Draft, names: DataFrame) -> None:
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name.path) for name in names.collect()]
+    ORDER_FILES.load(draft, read_records(draft.spark, literal_paths))
+
+
+def _follow_files(warehouse: Warehouse, name: str, stream: DataFrame, load: Merge, every: str | None) -> DataFrame:
+    if ORDER_FILES.ledger not in warehouse.snapshot():
         with warehouse.change() as draft:
-            declare_order_file_tables(draft)
-    follow(warehouse, "order_files", lines, load_order_files, every)
-    return warehouse.read(LEDGER)
+            ORDER_FILES.declare(draft)
+    follow(warehouse, name, stream, load, every)
+    return ORDER_FILES.read_ledger(warehouse.snapshot())
+
+
+def follow_order_files(warehouse: Warehouse, names: DataFrame, every: str | None = None) -> DataFrame:
+    """Load each CSV file whose ``path`` arrives, once and wholly or not at all, and return the ledger of files."""
+    return _follow_files(warehouse, "order_files", names, _load_named_files, every)
+
+
+def follow_order_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> DataFrame:
+    """The same for files that arrive cut into records, with times in whole seconds.
+
+    All lines of a file must come in one batch. Further lines of a loaded file stop the stream.
+    """
+    return _follow_files(warehouse, "order_lines", lines, _load_lines, every)
 
 
 def follow_product_changes(
@@ -52,14 +77,16 @@ def follow_customer_moves(
 
 
 def _fact_rows(snapshot: Snapshot, items: DataFrame) -> DataFrame:
-    keyed = keyed_sources(snapshot, Sources.of(order_items=items, sellers=snapshot.read(model.DIM_SELLER.name)))
-    return balanced_join(sold_items(keyed), snapshot.read(KEYED_PAYMENTS), "order_id").select(*FACT_ORDER.columns)
+    sold = sold_items(Sources.of(order_items=items, sellers=snapshot.read(model.DIM_SELLER.name)))
+    rows = balanced_join(with_item_keys(sold, snapshot), snapshot.read(KEYED_PAYMENTS), "order_id")
+    return rows.select(*FACT_ORDER.columns)
 
 
 def _prepare_for_items(draft: Draft, sources: Sources) -> None:
     """Load every dimension member that an item might come to need, and declare the empty fact."""
     load_dimensions(draft, FACT_ORDER.dimensions, all_candidates(sources))
-    payments = paid_orders(keyed_sources(draft, Sources(lambda table: sources[table].distinct())))
+    once = {table: sources[table].distinct() for table in ("shop_orders", "shop_customers", "order_payments")}
+    payments = with_payment_keys(OrderSides.of(sources.replacing(**once)).payments, draft)
     draft.replace(KEYED_PAYMENTS, payments.drop(*set(payments.columns).difference(FACT_ORDER.columns)))
     no_items = draft.spark.createDataFrame([], EXTRACTS["order_items"].schema)
     draft.create(FACT_ORDER.name, _fact_rows(draft, no_items).schema)

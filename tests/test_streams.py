@@ -1,8 +1,10 @@
 """Streams give the batch result however their input is cut, repeated or interrupted."""
 
 import os
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +13,9 @@ from starloom.plans import plain_sql as load_sql
 from starloom.sources.files import Files
 from starloom.streaming import plain_sql
 from starloom.streaming.inboxes import follow_inbox
-from starloom.streaming.journal import follow, read_feed
-from tests.comparing import assert_matches_sql
+from starloom.streaming.journal import first_arrivals, follow, read_feed
+from tests.comparing import assert_matches_sql, assert_same_rows, printed_plan, watching_writes
+from tests.made_up import csv_file, csv_record, write_csv_file
 
 FINAL_STATES = {
     "order_csv_lines": load_sql.FILE_LEDGER,
@@ -86,3 +89,45 @@ def test_a_running_stream_merges_files_as_they_land(spark, awkward_dir, tmp_path
     with pytest.raises(InterruptedError):
         follow(warehouse, "sellers", read_feed(spark, "sellers", str(tmp_path / "sellers")), merge, every="1 second")
     assert sizes == [10, 8]
+
+
+def test_batches_are_merged_once_across_compactions_of_the_sink_s_log(spark, tmp_path, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.fileSink.log.compactInterval", "2")
+    (tmp_path / "inbox").mkdir()
+    for numbers in (range(3), range(3, 5)):
+        for number in numbers:
+            pq.write_table(pa.table({"seller_id": [str(number)]}), tmp_path / "inbox" / f"{number}.parquet")
+        feed = read_feed(session, "sellers", str(tmp_path / "inbox"), files_per_batch=1)
+        follow(warehouse, "sellers", feed, lambda draft, batch: draft.append("sellers", batch))
+    assert sorted(row.seller_id for row in warehouse.read("sellers").collect()) == list("01234")
+    assert warehouse.snapshot().notes == {"stream_sellers": {"batch": 4, "files": 5}}
+
+
+def test_a_bad_file_that_spans_several_parts_loads_nothing(spark, tmp_path, warehouse):
+    lines = csv_file("long.csv", *[csv_record()] * 9, "a record corrupted for the test")
+    (tmp_path / "order_csv_lines").mkdir()
+    for part, rows in enumerate([lines[:5], lines[5:]]):
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "order_csv_lines" / f"{part}.parquet")
+    ledger = follow_inbox(spark, "unused", warehouse.root, str(tmp_path), "order_csv_lines", files_per_batch=1)
+    assert ledger.collect() == [("long.csv", 10, 1, 11, 0)]
+
+
+def test_real_csv_files_are_followed_whole(spark, tmp_path, warehouse):
+    files = {"good [1].csv": [csv_record(customer_city='"two\nlines"')] * 2, "bad.csv": [csv_record(), "corrupted"]}
+    for name, records in files.items():
+        write_csv_file(tmp_path / "order_files" / name, *records)
+        ledger = follow_inbox(spark, "unused", warehouse.root, str(tmp_path), "order_files", files_per_batch=1)
+    assert_same_rows(ledger.collect(), [("good [1].csv", 2, 0, None, 2), ("bad.csv", 2, 1, 3, 0)])
+    assert warehouse.read("order_file_records").count() == 2
+
+
+def test_a_batch_with_one_very_late_row_reads_only_its_own_days(spark, warehouse):
+    rows, plans = spark.range(1000).selectExpr("id", "date'2016-01-01' + int(id) as day"), []
+    with warehouse.change() as draft:
+        first_arrivals(draft, "seen", rows.where("id < 999"), ["id"], "day")
+        with watching_writes(lambda written, _: plans.append(written)):
+            fresh = first_arrivals(draft, "seen", rows.where("id in (3, 999)"), ["id"], "day")
+    assert fresh.collect() == [(date(2018, 9, 26), 999)]
+    opened = {Path(file).parent.name for file in plans[-1].inputFiles() if "/seen/" in file}
+    assert opened == {"partition=201601", "partition=201809"} and "In(day, [" in printed_plan(plans[-1])
