@@ -17,6 +17,8 @@ from starloom.operators.tables import set_where, top_per_group
 
 # The sequence number of versions that come from the first load; those of changes are positive.
 FIRST_LOAD_SEQ = -1
+# Corrections by hand are numbered from here, beyond any feed, and so overrule the feed's changes of their day.
+FIRST_CORRECTION_SEQ = 1 << 62
 
 VERSION_ORDER = ("rowstartdate", "change_seq")
 
@@ -46,7 +48,8 @@ def opened_on(start: date) -> dict[str, Column]:
     return {"current_flag": F.lit("Y"), "rowstartdate": F.lit(start), "rowenddate": F.lit(END_OF_TIME)}
 
 
-def _ended_by_next(versions: DataFrame) -> DataFrame:
+def ended_by_next(versions: DataFrame) -> DataFrame:
+    """Set each version's end and flag from its column ``_next_start``, which is null for a member's last."""
     validity = {
         "current_flag": F.expr("if(_next_start is null, 'Y', 'N')"),
         "rowenddate": F.coalesce("_next_start", F.lit(END_OF_TIME)),
@@ -74,7 +77,7 @@ def merged_versions(dimension: DataFrame, feed: DataFrame, key: str, surrogate:
         surrogate: F.coalesce(surrogate, last_key(dimension, surrogate) + F.col("_new_before") + 1),
         "_next_start": F.expr(f"if(_next.{key} = {key}, _next.rowstartdate, null)"),
     }
-    return _ended_by_next(sequence.withColumns(filled).drop("_new_before", "_next"))
+    return ended_by_next(sequence.withColumns(filled).drop("_new_before", "_next"))
 
 
 def corrected_versions(
@@ -84,7 +87,8 @@ def corrected_versions(
     versions = dimension.where(member)
     current = F.col("current_flag") == "Y"
     closed = set_where(versions, current, {"current_flag": "N", "rowenddate": start})
-    successor = {**values, **opened_on(start), surrogate: last_key(dimension, surrogate) + 1}
+    number = last_key(dimension, surrogate) + 1
+    successor = {**values, **opened_on(start), surrogate: number, "change_seq": number + FIRST_CORRECTION_SEQ}
     return closed.unionByName(set_where(versions.where(current), current, successor))
 
 
@@ -117,4 +121,4 @@ def compacted_versions(versions: DataFrame, key: str, attributes: Sequence[str])
         _next_no=following(F.col("version_no")),
     )
     counted = runs.withColumn("version_count", F.expr("coalesce(_next_no, version_total + 1) - version_no"))
-    return _ended_by_next(counted).drop("_next_no", "version_no", "version_total")
+    return ended_by_next(counted).drop("_next_no", "version_no", "version_total")

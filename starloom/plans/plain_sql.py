@@ -3,7 +3,7 @@
 Surrogate keys whose values carry no meaning are left out.
 """
 
-from starloom.sources.schemas import DOUBLE, INT, ORDER_STAGING, TEXT, TIME, max_length
+from starloom.sources.schemas import DOUBLE, INT, ORDER_STAGING, TEXT, TIME, TRANSLATED_PRODUCT, max_length
 
 ORDER_STAGING_ROWS = """
 select * from shop_orders
@@ -199,37 +199,45 @@ _FITS = {
     TEXT: "length({field}) <= {limit}",
     DOUBLE: r"regexp_full_match({field}, '-?\d+(\.\d+)?')",
     INT: r"regexp_full_match({field}, '-?\d+(\.0+)?') and try_cast({field} as int) is not null",
-    TIME: r"""regexp_full_match({field}, '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+    TIME: r"""regexp_full_match({field}, '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d{fraction})?')
               and {field} >= '0001' and try_cast({field} as timestamp) is not null""",
 }
 _REASONS = {TEXT: "length", DOUBLE: "number", INT: "number", TIME: "timestamp"}
-_MISFITS = " ".join(
-    f"""when fields[{n}] is not null
-          and not ({_FITS[column.dataType].format(field=f"fields[{n}]", limit=max_length(column.name))})
-        then ['{_REASONS[column.dataType]}', '{column.name}']"""
-    for n, column in enumerate(ORDER_STAGING, 1)
-)
-_JUDGED_LINES = f"""
-select *, case when line_no = 1 then null when fields is null then ['quoting']
-               when len(fields) != 25 then ['field_count'] {_MISFITS} end as fault
-from ({_SPLIT_LINES})
-"""
+
+
+def _judged_lines(fraction: str) -> str:
+    """Each line with its fault, given the pattern for what may follow the seconds of a time."""
+    misfits = " ".join(
+        f"""when fields[{n}] is not null and not
+              ({_FITS[column.dataType].format(field=f"fields[{n}]", limit=max_length(column.name), fraction=fraction)})
+            then ['{_REASONS[column.dataType]}', '{column.name}']"""
+        for n, column in enumerate(ORDER_STAGING, 1)
+    )
+    return f"""
+    select *, case when line_no = 1 then null when fields is null then ['quoting']
+                   when len(fields) != 25 then ['field_count'] {misfits} end as fault
+    from ({_SPLIT_LINES})
+    """
+
+
+JUDGED_LINES = _judged_lines(r"(\.\d{1,6})?")
+_JUDGED_IN_WHOLE_SECONDS = _judged_lines("")
 _TYPED_FIELDS = ", ".join(
     f"try_cast(fields[{n}] as {column.dataType.simpleString().removesuffix('_ntz')}) as {column.name}"
     for n, column in enumerate(ORDER_STAGING, 1)
 )
 ACCEPTED_RECORDS = f"""
-select file_name, line_no, {_TYPED_FIELDS} from ({_JUDGED_LINES})
+select file_name, line_no, {_TYPED_FIELDS} from ({JUDGED_LINES})
 where line_no != 1 qualify count(fault) over (partition by file_name) = 0
 """
 QUARANTINED_RECORDS = f"""
 select file_name, line_no, fault[1] as reason, fault[2] as column_name, line_text
-from ({_JUDGED_LINES}) where fault is not null
+from ({_JUDGED_IN_WHOLE_SECONDS}) where fault is not null
 """
 FILE_LEDGER = f"""
 select file_name, count(*) filter (line_no != 1) as record_count, count(fault) as bad_count,
        min(line_no) filter (fault is not null) as first_bad_line, if(bad_count = 0, record_count, 0) as loaded_count
-from ({_JUDGED_LINES}) group by 1
+from ({_JUDGED_IN_WHOLE_SECONDS}) group by 1
 """
 INFERRED_COLUMNS = rf"""
 with lines as ({_SPLIT_LINES}),
@@ -244,3 +252,83 @@ select file_name, n::int as column_position, nullif(name, '') as column_name, co
             else 'text' end as inferred_type
 from cells group by file_name, n, name
 """
+INFERRED_CELLS = f"""
+with columns as (select *, count(*) over (partition by file_name) as width from ({INFERRED_COLUMNS})),
+cells as (select file_name, line_no, column_position, column_name, nullif(fields[column_position], '') as cell,
+                 if(inferred_type = 'integer' and bool_or(try_cast(cell as bigint) is null)
+                    over (partition by file_name, column_position), 'text', inferred_type) as kind
+          from columns join ({_SPLIT_LINES}) using (file_name) where line_no != 1 and len(fields) = width)
+select * exclude (cell, kind), if(kind = 'integer', try_cast(cell as bigint), null) as integer_value,
+       if(kind = 'float', try_cast(cell as double), null) as float_value, if(kind = 'text', cell, null) as text_value
+from cells
+"""
+
+# The number and the compared columns of each part of an order, the latter by their places in order staging.
+_ORDER_PARTS = {
+    "order": ("null", ORDER_STAGING.names[1:8] + ORDER_STAGING.names[14:18]),
+    "item": ("order_item_id", ORDER_STAGING.names[9:14] + ORDER_STAGING.names[18:21]),
+    "payment": ("payment_sequential", ORDER_STAGING.names[22:]),
+}
+_PART_CHANGES = " union all ".join(
+    f"""select coalesce(old.order_id, new.order_id) as order_id, '{part}' as part,
+               coalesce(old.part_no, new.part_no) as part_no,
+               case when old.order_id is null then 'added' when new.order_id is null then 'removed'
+                    else 'changed' end as change,
+               concat_ws(',', {", ".join(f"if(old.{c} is distinct from new.{c}, '{c}', null)" for c in columns)})
+                   as names
+        from (select distinct order_id, {number}::int as part_no, {", ".join(columns)} from stored) old
+        full join (select *, {number}::int as part_no from delivered
+                   qualify line_no = max(line_no) over (partition by order_id, {number}::int)) new
+          on old.order_id = new.order_id and old.part_no is not distinct from new.part_no"""
+    for part, (number, columns) in _ORDER_PARTS.items()
+)
+DELIVERY_CHANGES = f"""
+with accepted as (with order_csv_lines as (from order_update_lines) {ACCEPTED_RECORDS}),
+delivered as materialized (from accepted where order_id is not null
+                           qualify file_name = max(file_name) over (partition by order_id)),
+stored as materialized (from ({ORDER_STAGING_ROWS}) semi join delivered using (order_id))
+select * exclude (names), if(change = 'changed', names, null) as changed_columns
+from ({_PART_CHANGES}) where change != 'changed' or names != ''
+"""
+
+VERSION_FINDINGS = """
+with versions as (select *, count(*) filter (current_flag = 'Y') over (partition by product_id) as currents,
+                         max(product_unique_id) over (partition by product_id) as newest
+                  from product_versions),
+undated as (select product_unique_id, product_id, unnest([
+                if(product_id is null or current_flag is null or current_flag not in ('Y', 'N')
+                   or rowstartdate is null or rowenddate is null, 'incomplete', null),
+                if(rowenddate < rowstartdate, 'reversed', null),
+                if(current_flag = 'Y' and rowenddate != '9999-12-31'
+                   or current_flag = 'N' and rowenddate = '9999-12-31', 'flag_mismatch', null),
+                if(product_id is not null and current_flag = 'Y' and currents > 1, 'several_current', null),
+                if(product_id is not null and currents = 0 and product_unique_id = newest, 'no_current', null)
+            ]) as finding from versions),
+periods as (select *, max(rowenddate) over (partition by product_id order by rowstartdate, product_unique_id
+                                            rows between unbounded preceding and 1 preceding) as covered
+            from product_versions where product_id is not null and rowstartdate < rowenddate)
+select *, null::text as from_date, null::text as to_date from undated where finding is not null
+union all select product_unique_id, product_id, 'gap', covered::text, rowstartdate::text
+          from periods where rowstartdate > covered
+union all select product_unique_id, product_id, 'overlap', rowstartdate::text, least(rowenddate, covered)::text
+          from periods where rowstartdate < covered
+"""
+_AS_BEFORE = " and ".join(f"{c} is not distinct from lag({c}) over history" for c in ["since", *TRANSLATED_PRODUCT])
+MENDED_VERSIONS = f"""
+with started as (select *, coalesce(nullif(rowstartdate, '9999-12-31'), '2016-01-01') as since
+                 from product_versions where product_id is not null),
+marked as (select *, {_AS_BEFORE} as merged from started
+           window history as (partition by product_id order by since, product_unique_id)),
+survivors as (select *, lead(since, 1, '9999-12-31') over history as until, if(until = '9999-12-31', 'Y', 'N') as flag
+              from marked where not merged
+              window history as (partition by product_id order by since, product_unique_id))
+select product_unique_id, product_id,
+       if(flag = current_flag and since = rowstartdate and until = rowenddate, 'kept', 'corrected') as action,
+       product_unique_id as surviving_id, flag as current_flag, since::text as rowstartdate, until::text as rowenddate
+from survivors
+union all select m.product_unique_id, product_id, 'merged', max(s.product_unique_id), null, null, null
+          from marked m join survivors s using (product_id, since)
+          where m.merged and s.product_unique_id < m.product_unique_id group by all
+union all select product_unique_id, product_id, 'quarantined', null, null, null, null
+          from product_versions where product_id is null
+"""

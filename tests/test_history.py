@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from starloom.plans import plain_sql
+from starloom.plans import history_repair, plain_sql
 from starloom.plans.customer_history import scd3_apply
 from starloom.plans.product_history import (
     correct_product,
@@ -69,6 +69,24 @@ def test_a_correction_opens_a_version_that_later_changes_respect(spark, tmp_path
         (2.0, "N", "2017-01-01", "2018-01-01"),
         (3.0, "Y", "2018-01-01", "9999-12-31"),
     ]
+    assert lamp.select("change_seq").distinct().count() == 3
     for product, day in [("lamp", date(2017, 12, 31)), ("nothing", date(2019, 1, 1))]:
         with pytest.raises(LookupError):
             correct_product(warehouse, product, {"product_weight_g": 4}, day)
+
+
+def test_a_mended_history_is_stored_whole_has_no_findings_and_needs_no_mending(spark, awkward_dir, tmp_path, warehouse):
+    damaged = Sources.parquet(spark, awkward_dir)["product_versions"]
+    report = history_repair.scd2_repair(spark, awkward_dir, warehouse.root)
+    mended = warehouse.read("product_versions")
+    assert {row.action for row in report.collect()} == {"kept", "corrected", "merged", "quarantined"}
+    survivors = damaged.join(report.where("surviving_id = product_unique_id"), "product_unique_id", "left_semi")
+    assert_same_rows(*(rows.select(damaged.columns[:11]).collect() for rows in (mended, survivors)))
+    merges = report.where("action = 'merged'").select("product_unique_id", "surviving_id")
+    assert_same_rows(warehouse.read("product_version_merges").collect(), merges.collect())
+    strays = damaged.where("product_id is null")
+    assert_same_rows(warehouse.read("product_version_quarantine").collect(), strays.collect())
+
+    mended.write.parquet(str(tmp_path / "product_versions.parquet"))
+    assert history_repair.scd2_integrity(spark, str(tmp_path)).isEmpty()
+    assert history_repair.scd2_repair(spark, str(tmp_path)).where("action != 'kept'").isEmpty()

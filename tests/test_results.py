@@ -8,9 +8,10 @@ import pytest
 from starloom.adhoc import plain_sql as adhoc
 from starloom.cli import jobs
 from starloom.plans import plain_sql as loads
+from starloom.plans.model import DIMENSIONS
 from starloom.quality import plain_sql as quality
 from starloom.reports import plain_sql as reports
-from tests.comparing import assert_matches_sql, printed_plan
+from tests.comparing import assert_matches_sql, printed_plan, watching_writes
 
 JOBS = jobs()
 
@@ -27,6 +28,10 @@ SQL |= {
     "csv_load_typed": loads.ACCEPTED_RECORDS,
     "csv_load_quarantine": loads.QUARANTINED_RECORDS,
     "csv_read_inferred": loads.INFERRED_COLUMNS,
+    "csv_load_inferred": loads.INFERRED_CELLS,
+    "order_delivery_diff": loads.DELIVERY_CHANGES,
+    "scd2_integrity": loads.VERSION_FINDINGS,
+    "scd2_repair": loads.MENDED_VERSIONS,
     "sort_rows": loads.SORTED_ITEMS,
     "dim_order": loads.ORDER_MEMBERS,
     "dim_time": loads.TIME_MEMBERS,
@@ -70,28 +75,34 @@ SQL |= {
 }
 
 SESSIONS = {"small_dir": "spark", "awkward_dir": "spread_spark", "empty_dir": "spark"}
+SURROGATES = {dimension.name: dimension.key for dimension in DIMENSIONS if dimension.has_surrogate}
+
+
+def assert_plan_scales(rows, _path: str = "") -> None:
+    plan = printed_plan(rows)
+    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")), plan
 
 
 def compare(job: str, spark, source_dir: str) -> None:
     result = JOBS[job](spark, source_dir)
-    plan = printed_plan(result)
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")), plan
+    assert_plan_scales(result)
     assert_matches_sql(result, SQL[job], source_dir)
+    if job in SURROGATES:
+        keys = sorted(key for (key,) in result.select(SURROGATES[job]).collect())
+        assert keys == list(range(1, len(keys) + 1))
 
 
-@pytest.fixture(scope="module")
-def comparisons(request) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected comparisons, a few running at a time, since tiny jobs leave most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    inputs = {folder: [request.getfixturevalue(name) for name in (spark, folder)] for folder, spark in SESSIONS.items()}
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["job"], case["folder"]): pool.submit(compare, case["job"], *inputs[case["folder"]]) for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="module", params=SESSIONS)
+def comparisons(request) -> Iterator[dict[str, Future]]:
+    """One folder's selected comparisons, a few running at a time, since tiny jobs leave most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    inputs = [request.getfixturevalue(name) for name in (SESSIONS[request.param], request.param)]
+    pool, selected = ThreadPoolExecutor(4), [case["job"] for case in cases if case["comparisons"] == request.param]
+    with watching_writes(assert_plan_scales):
+        yield {job: pool.submit(compare, job, *inputs) for job in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("folder", SESSIONS)
 @pytest.mark.parametrize("job", SQL)
-def test_job_matches_its_sql(comparisons, job, folder):
-    comparisons[job, folder].result()
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
