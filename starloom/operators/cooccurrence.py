@@ -1,21 +1,26 @@
 """Exact links between items that share enough baskets, without pairing up the items of a large basket.
 
 Small baskets list their pairs, at most ``small_basket`` per row. Large ones never do. Items that lie
-in the very same large baskets form a class and are linked class by class, and candidates come from
-prefix filtering (Chaudhuri et al., 2006): two classes that share ``n`` large baskets still share one
-after each has left out its ``n`` - 1 largest.
+in the very same large baskets form a class, and classes are dealt into blocks. A task takes two blocks,
+counts the baskets that their classes share in one matrix of fixed size, and reports only each class's number
+of links and a spanning forest. So no list of those pairs is ever shuffled or stored.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import balanced_join, lacking_match
-from starloom.operators.tables import top_per_group, union_all
+from starloom.operators.joins import balanced_join
+from starloom.operators.ordering import number_by_hash
+from starloom.operators.tables import union_all
 from starloom.sources.scratch import materialize
 
 SMALL_BASKET = 64
+BLOCK_CLASSES = 2048
 
 
 class Links(NamedTuple):
@@ -38,7 +43,7 @@ def _small_basket_pairs(members: DataFrame) -> DataFrame:
 
 
 def _classes(members: DataFrame) -> DataFrame:
-    """Each item with its class's least item as ``head``, its ``class_size`` and its number of ``baskets``."""
+    """Each item with its class's ``number``, its least item as ``head``, and its ``class_size``."""
     # A set of baskets is known by the sums of three 60-bit parts of their SHA-256 digests.
     digest = "sha2(cast(basket as string), 256)"
     parts = [
@@ -46,27 +51,60 @@ def _classes(members: DataFrame) -> DataFrame:
     ]
     signed = members.groupBy("item").agg(F.expr(f"struct(count(*) as baskets, {', '.join(parts)}) as signature"))
     heads = signed.groupBy("signature").agg(F.min("item").alias("head"), F.count("*").alias("class_size"))
-    classes = balanced_join(signed, materialize(heads), "signature")
-    return classes.select("item", "head", "class_size", "signature.baskets")
+    numbered = materialize(number_by_hash(materialize(heads), ["head"], "number"))
+    return balanced_join(signed, numbered, "signature").drop("signature")
 
 
-def _candidate_heads(head_members: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs of heads that meet outside their largest baskets; no others can share enough large ones."""
-    largest = top_per_group(head_members, ["item"], [F.desc("basket_size"), "basket"], min_baskets - 1)
-    prefixes = lacking_match(head_members, largest, ["basket", "item"], unique=True)
-    firsts, seconds = (prefixes.selectExpr("basket", f"item as {side}") for side in "ab")
-    return balanced_join(firsts, seconds, "basket").where("a < b").select("a", "b")
-
-
-def _shared_baskets(pairs: DataFrame, head_members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Count the baskets of each pair of heads by probing with the one that lies in fewer."""
-    sized = pairs
-    for side in "ab":
-        sized = balanced_join(sized, classes.selectExpr(f"item as {side}", f"baskets as baskets_{side}"), side)
-    probes = sized.selectExpr("a", "b", "if(baskets_a <= baskets_b, a, b) as rare", "if(rare = a, b, a) as item")
-    probes = balanced_join(probes, head_members.selectExpr("item as rare", "basket"), "rare")
-    hits = balanced_join(probes, head_members, ["basket", "item"], "left_semi")
-    return hits.groupBy("a", "b").agg(F.count("*").alias("shared_large"))
+def _basket_tiles(head_members: DataFrame, block: int) -> DataFrame:
+    """For each basket and each two blocks that it reaches into, its classes in the one and in the other."""
+    lists = materialize(
+        head_members.groupBy("basket", F.expr(f"number div {block} as block")).agg(
+            F.collect_list(F.struct("number", "class_size")).alias("classes")
+        )
+    )
+    reached = lists.groupBy("basket").agg(F.collect_list("block").alias("blocks"))
+    firsts = balanced_join(lists, reached, "basket").selectExpr(
+        "basket", "block as block_a", "classes as classes_a", "explode(filter(blocks, b -> b >= block)) as block_b"
+    )
+    seconds = lists.selectExpr("basket", "block as block_b", "classes as classes_b")
+    return balanced_join(firsts, seconds, ["basket", "block_b"]).drop("basket")
+
+
+def _compare_blocks(tiles: DataFrame, asked: DataFrame, min_baskets: int, block: int) -> DataFrame:
+    """Rows of three kinds about classes ``a`` and ``b``, by number.
+
+    ``overlap``: an ``asked`` pair shares ``count`` large baskets. ``reach``: ``a`` is linked with ``count`` items
+    of one block. ``link``: the two are linked, and were not yet connected within their tile.
+    """
+
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, second = (side.as_py() * block for side in key)
+        shared, sizes, questions = np.zeros((block, block), np.int32), np.zeros((2, block), np.int64), []
+        for batch in batches:
+            questions += zip(*(batch[side].drop_null().to_pylist() for side in "ab"))
+            for sides in zip(batch["classes_a"].drop_null(), batch["classes_b"].drop_null()):
+                places = [side.values.field("number").to_numpy() % block for side in sides]
+                shared[np.ix_(*places)] += 1
+                for known, at, side in zip(sizes, places, sides):
+                    known[at] = side.values.field("class_size").to_numpy()
+        rows = [("overlap", a, b, shared[a - first, b - second]) for a, b in questions]
+
+        numbers = np.concatenate((first + np.arange(block), second + np.arange(block)))
+        groups, reach = numbers.copy(), np.zeros((2, block), np.int64)
+        for row in np.flatnonzero(sizes[0]):
+            linked = shared[row] >= min_baskets
+            reach[0, row] = sizes[1, linked].sum()
+            reach[1, linked] += sizes[0, row] * (first != second)
+            if len(joined := np.setdiff1d(groups[block:][linked], groups[row])):
+                rows += [("link", groups[row], other, 0) for other in joined]
+                groups[np.isin(groups, joined)] = groups[row]
+        rows += [("reach", number, number, count) for number, count in zip(numbers, reach.ravel()) if count]
+        schema = pa.schema({"kind": pa.string(), **dict.fromkeys(("a", "b", "count"), pa.int64())})
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+    questions = asked.selectExpr("a", "b", f"a div {block} as block_a", f"b div {block} as block_b")
+    grouped = tiles.unionByName(questions, allowMissingColumns=True).groupBy("block_a", "block_b")
+    return materialize(grouped.applyInArrow(compare, "kind string, a long, b long, count long"))
 
 
 def _degrees(single_links: DataFrame, *class_degrees: DataFrame) -> DataFrame:
@@ -74,49 +112,43 @@ def _degrees(single_links: DataFrame, *class_degrees: DataFrame) -> DataFrame:
     return union_all([ends, *class_degrees]).groupBy("item").agg(F.sum("links").alias("link_count"))
 
 
-def _links_with_large_baskets(pairs: DataFrame, large: DataFrame, min_baskets: int) -> Links:
+def _links_with_large_baskets(pairs: DataFrame, large: DataFrame, min_baskets: int, block: int) -> Links:
     """Add what the large baskets contribute to the pairs from small ones, and the links they make alone."""
     classes = materialize(_classes(large))
-    head_members = materialize(balanced_join(large, classes.where("item = head"), "item", "left_semi"))
+    heads = classes.where("item = head").drop("head")
     for side in "ab":
-        pairs = balanced_join(pairs, classes.selectExpr(f"item as {side}", f"head as head_{side}"), side, "left")
-    heads = """case
-        when head_a <= head_b then struct(head_a as a, head_b as b)
-        when head_a > head_b then struct(head_b as a, head_a as b)
+        pairs = balanced_join(pairs, classes.selectExpr(f"item as {side}", f"number as class_{side}"), side, "left")
+    both = """case
+        when class_a <= class_b then struct(class_a as a, class_b as b)
+        when class_a > class_b then struct(class_b as a, class_a as b)
     end"""
-    pairs = pairs.selectExpr("a", "b", "shared", f"{heads} as heads")
-    pairs = materialize(pairs.where(f"shared >= {min_baskets} or heads is not null"))
-
-    candidates = (
-        pairs.where("heads is not null")
-        .select("heads.*")
-        .union(classes.where("item = head").select("head", "head"))
-        .union(_candidate_heads(head_members, min_baskets))
-    )
-    overlaps = materialize(_shared_baskets(candidates.distinct(), head_members, classes))
+    pairs = pairs.selectExpr("a", "b", "shared", f"{both} as classes")
+    pairs = materialize(pairs.where(f"shared >= {min_baskets} or classes is not null"))
+    asked = pairs.where("classes is not null").select("classes.*").distinct()
+    found = _compare_blocks(_basket_tiles(balanced_join(large, heads, "item"), block), asked, min_baskets, block)
 
     # Classes that large baskets link on their own stand for all their pairs; the rest is linked singly.
-    class_links = overlaps.where(f"shared_large >= {min_baskets}").select("a", "b")
+    overlaps = found.where("kind = 'overlap'").selectExpr("struct(a, b) as classes", "count as shared_large")
     single_links = (
-        balanced_join(pairs, overlaps.selectExpr("struct(a, b) as heads", "shared_large"), "heads", "left")
+        balanced_join(pairs, overlaps, "classes", "left")
         .fillna({"shared_large": 0})
         .where(f"shared_large < {min_baskets} and shared + shared_large >= {min_baskets}")
         .select("a", "b")
     )
-    directed = class_links.union(class_links.where("a != b").select("b", "a")).toDF("head", "item")
-    reach = (
-        balanced_join(directed, classes.select("item", "class_size"), "item")
-        .groupBy("head")
-        .agg(F.expr("sum(class_size) - 1 as links"))
-    )
-    linked_items = balanced_join(classes, reach.where("links > 0"), "head")
+    class_links = found.where("kind = 'link'")
+    for side in "ab":
+        class_links = balanced_join(class_links, heads.selectExpr(f"number as {side}", f"item as head_{side}"), side)
+    reach = found.where("kind = 'reach'").groupBy(F.col("a").alias("number")).agg(F.expr("sum(count) - 1 as links"))
+    linked_items = balanced_join(classes, reach.where("links > 0"), "number")
     return Links(
         _degrees(single_links, linked_items.select("item", "links")),
-        single_links.union(class_links).union(linked_items.select("item", "head")),
+        single_links.union(class_links.select("head_a", "head_b")).union(linked_items.select("item", "head")),
     )
 
 
-def frequent_links(members: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> Links:
+def frequent_links(
+    members: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET, block: int = BLOCK_CLASSES
+) -> Links:
     """Link two items of a (basket, item) table if at least ``min_baskets`` distinct baskets hold both."""
     members = members.toDF("basket", "item").dropna().distinct()
     frequent = members.groupBy("item").count().where(f"count >= {min_baskets}")
@@ -127,6 +159,6 @@ def frequent_links(members: DataFrame, min_baskets: int, small_basket: int = SMA
     pairs = _small_basket_pairs(members.where(f"basket_size <= {small_basket}"))
     large = members.where(f"basket_size > {small_basket}")
     if large.count():
-        return _links_with_large_baskets(pairs, large, min_baskets)
+        return _links_with_large_baskets(pairs, large, min_baskets, block)
     links = materialize(pairs.where(f"shared >= {min_baskets}").select("a", "b"))
     return Links(_degrees(links), links)

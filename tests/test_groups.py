@@ -5,13 +5,14 @@ import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from starloom.operators.cooccurrence import frequent_links
 from starloom.operators.graph import connected_components
 from starloom.quality.spellings import city_spelling_groups
 from starloom.reports.products import product_bundle_groups
-from tests.comparing import assert_same_rows, rows_of, sql_answer
+from tests.comparing import assert_same_rows, rows_of, shuffled_bytes, sql_answer, watching_writes
 from tests.made_up import write_extracts
 
 
@@ -49,7 +50,7 @@ def test_links_do_not_depend_on_where_large_baskets_begin(spark, min_baskets, sm
     members = [(basket, item) for basket, size in enumerate(sizes) for item in draw.choices(range(70), k=size)]
     members += [(basket, item) for basket in range(-3, 0) for item in range(65, 80)] + [(0, 75), (0, 76)]
     pairs = linked_pairs(members, min_baskets)
-    links = frequent_links(spark.createDataFrame(members, "basket int, item int"), min_baskets, small_basket)
+    links = frequent_links(spark.createDataFrame(members, "basket int, item int"), min_baskets, small_basket, 16)
     assert dict(links.degrees.collect()) == Counter(item for pair in pairs for item in pair)
     assert groups_of(range(80), links.spanning.collect()) == groups_of(range(80), pairs)
 
@@ -63,6 +64,18 @@ def test_huge_baskets_are_not_paired_up(spark, huge_baskets, link_count):
     assert_same_rows(degrees.groupBy("link_count").count().collect(), [(link_count, 60_000)])
 
 
+def test_irregularly_overlapping_large_baskets_store_and_shuffle_no_pairs(spark):
+    holds, paths = np.random.default_rng(1).random((20, 4000)) < 0.5, []
+    members = spark.createDataFrame(np.argwhere(holds).tolist(), "basket int, item int")
+    before = shuffled_bytes(spark)
+    with watching_writes(lambda _, path: paths.append(path)):
+        degrees = dict(frequent_links(members, 3).degrees.collect())
+    expected = (holds.T.astype(np.float32) @ holds >= 3).sum(axis=1) - 1
+    assert degrees == {item: count for item, count in enumerate(expected) if count > 0}
+    assert shuffled_bytes(spark) - before < expected.sum() / 2
+    assert max(spark.read.parquet(path).count() for path in paths) <= holds.sum()
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_product_bundle_groups(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
