@@ -7,10 +7,10 @@ out: they are set on approval, after the purchase.
 """
 
 from datetime import date
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,9 @@ FEATURES = (
 
 # The weight, in orders, of "this state is like any other".
 STATE_PRIOR_ORDERS = 5
-RIDGE = 0.001
+# The regression is drawn towards trusting the promise alone, about as strongly as by one order.
+PRIOR_WEIGHTS = (1, 0, 0, 0, 0, 0, 0)
+RIDGE = 1.0
 
 
 def purchases(sources: Sources) -> DataFrame:
@@ -57,6 +59,19 @@ def purchases(sources: Sources) -> DataFrame:
     )
 
 
+def _ridge(examples: DataFrame) -> list[float]:
+    """The intercept and the weights, from sums of products that one pass over the examples gives."""
+    terms = examples.selectExpr(*(f"double({term}) as x{n}" for n, term in enumerate(("1", *FEATURES, "label"))))
+    pairs = list(combinations_with_replacement(range(len(terms.columns)), 2))
+    sums = np.zeros((len(terms.columns),) * 2)
+    for (i, j), total in zip(pairs, terms.selectExpr(*(f"zeroifnull(sum(x{i} * x{j}))" for i, j in pairs)).first()):
+        sums[i, j] = sums[j, i] = total
+    # The intercept is all but free, yet defined without any example.
+    penalties = np.array([1e-9, *[RIDGE] * len(FEATURES)])
+    drawn_to = penalties * (0, *PRIOR_WEIGHTS)
+    return np.linalg.solve(sums[:-1, :-1] + np.diag(penalties), sums[-1, :-1] + drawn_to).tolist()
+
+
 class DeliveryModel(NamedTuple):
     """Each state's effect, the regression's terms, and the greatest log duration seen in training."""
 
@@ -67,17 +82,13 @@ class DeliveryModel(NamedTuple):
 
     @classmethod
     def fit(cls, orders: DataFrame) -> "DeliveryModel":
-        """Learn from rows of ``purchases`` that have ``actual_days``. With too few, trust the promise."""
+        """Learn from rows of ``purchases`` that have ``actual_days``. Without any, it trusts the promise."""
         orders = orders.withColumn("label", F.log1p("actual_days"))
-        count, mean, ceiling = orders.agg(F.count("*"), F.avg("label"), F.max("label")).first()
+        mean, ceiling = orders.agg(F.avg("label"), F.max("label")).first()
         effect = F.sum(F.col("label") - (mean or 0.0)) / (F.count("*") + STATE_PRIOR_ORDERS)
         states = materialize(orders.groupBy("customer_state").agg(effect.alias("state_effect")))
-        if count <= len(FEATURES):
-            return cls(states, 0.0, (1.0,), None)
-        features = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in FEATURES)})"))
-        examples = balanced_join(orders, states, "customer_state", nulls_match=True).withColumn("features", features)
-        line = LinearRegression(regParam=RIDGE, solver="normal").fit(examples)
-        return cls(states, line.intercept, tuple(map(float, line.coefficients)), ceiling)
+        intercept, *weights = _ridge(balanced_join(orders, states, "customer_state", nulls_match=True))
+        return cls(states, intercept, tuple(weights), ceiling)
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_days``, which is never negative nor longer than any delivery seen."""

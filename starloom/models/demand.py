@@ -16,8 +16,8 @@ from starloom.sources.extracts import Sources
 from starloom.sources.scratch import checkpoint
 
 HALF_LIFE_WEEKS = 26
-# With a shorter history, the forecast is flat.
-MIN_TREND_WEEKS = 13
+# A ridge penalty on the slope. It halves the trend of a quarter's history and hardly touches that of a year.
+TREND_PENALTY = 150
 
 
 def weekly_units(sources: Sources, first_week: date) -> DataFrame:
@@ -35,8 +35,9 @@ def growth_factors(totals: dict[int, int], weeks: int) -> list[float]:
     weights = 2.0 ** (past / HALF_LIFE_WEEKS)
     if not weights @ units:
         return [0.0] * weeks
-    trend = np.polyfit(past, units, deg=int(len(past) >= MIN_TREND_WEEKS), w=np.sqrt(weights))
-    return (np.polyval(trend, np.arange(weeks)).clip(min=0) / (weights @ units)).tolist()
+    middle, level = np.average(past, weights=weights), np.average(units, weights=weights)
+    slope = weights @ ((past - middle) * (units - level)) / (weights @ (past - middle) ** 2 + TREND_PENALTY)
+    return ((level + slope * (np.arange(weeks) - middle)).clip(min=0) / (weights @ units)).tolist()
 
 
 def category_demand_forecast(

@@ -90,7 +90,7 @@ def test_an_order_s_outcome_does_not_affect_its_prediction(spark, awkward_dir, t
     assert dict(delivery_time_model(spark, awkward_dir).drop("actual_days").collect()) == pytest.approx(blind)
 
 
-@pytest.mark.parametrize(("past_orders", "arrival_day", "expected"), [(0, 1, 9), (30, 5, 4), (30, 1, 0)])
+@pytest.mark.parametrize(("past_orders", "arrival_day", "expected"), [(0, 1, 9), (1, 5, 4), (30, 5, 4), (30, 1, 0)])
 def test_delivery_times_from_little_or_uniform_history(spark, tmp_path, past_orders, arrival_day, expected):
     arrival = datetime(2017, 1, arrival_day, 12)
     orders = [{"order_id": str(number), "order_delivered_customer_date": arrival} for number in range(past_orders)]
@@ -117,16 +117,17 @@ def test_a_product_s_own_label_does_not_affect_its_suggestion(spark, tmp_path):
     assert suggestions[0] == suggestions[1] and None not in suggestions[0][0]
 
 
-def test_forecast_keeps_up_with_the_recent_mean(spark, large_dir):
+@pytest.mark.parametrize("origin", [date(2018, 10, 1), date(2018, 7, 2), date(2018, 4, 2)])
+def test_forecast_keeps_up_with_the_recent_mean(spark, large_dir, origin):
     sql = f"""select category, date_trunc('week', order_purchase_timestamp)::date as week, count(*)
               from {ITEMS} join {ORDERS} using (order_id) join {CATEGORIES} using (product_id)
               where week is not null group by all"""
     units = Counter({(category, week): count for category, week, count in rows_of(sql_answer(sql, large_dir))})
     recent_mean = Counter()
     for (category, week), count in units.items():
-        if week < date(2018, 10, 1):
-            recent_mean[category] += count / 8 * (week >= date(2018, 8, 6))
-    found = category_demand_forecast(spark, large_dir).collect()
+        if week < origin:
+            recent_mean[category] += count / 8 * ((origin - week).days <= 56)
+    found = category_demand_forecast(spark, large_dir, origin).collect()
     assert Counter(row.category for row in found) == dict.fromkeys(recent_mean, 6)
     assert all(row.actual_units == units[row.category, row.week_start] and row.forecast_units >= 0 for row in found)
     error = sum(abs(row.actual_units - row.forecast_units) for row in found)
@@ -143,7 +144,8 @@ def test_later_purchases_affect_no_forecast(spark, awkward_dir, tmp_path):
     assert_same_rows(category_demand_forecast(spark, awkward_dir).drop("actual_units").collect(), blind)
 
 
-def test_a_falling_trend_is_continued_down_to_zero():
-    totals = {week: 20 - 10 * week for week in range(-30, 0)}
+@pytest.mark.parametrize(("history", "expected"), [(300, [20, 10, 0, 0]), (2, [35] * 4), (1, [30] * 4)])
+def test_a_trend_is_continued_down_to_zero_as_far_as_its_history_bears_it_out(history, expected):
+    totals = {week: 20 - 10 * week for week in range(-history, 0)}
     weighted = sum(units * 2 ** (week / HALF_LIFE_WEEKS) for week, units in totals.items())
-    assert [weighted * factor for factor in growth_factors(totals, 4)] == pytest.approx([20, 10, 0, 0], abs=1e-6)
+    assert [weighted * factor for factor in growth_factors(totals, 4)] == pytest.approx(expected, abs=1.5)
