@@ -17,9 +17,11 @@ from starloom.plans import (
     dimensions,
     facts,
     handover,
+    history_repair,
     listings,
     order_files,
     product_history,
+    redelivery,
     refresh,
     staging,
     upkeep,
@@ -33,12 +35,12 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(build, refresh, inboxes, upkeep, handover, order_files, staging, dimensions, facts, deliveries, listings),
-    *(product_history, customer_history, profiles, checks, audits, spellings),
+    *(product_history, customer_history, history_repair, redelivery, profiles, checks, audits, spellings),
     *(star, dashboard, revenue, products, versions, customers, operations, marketing, estimates),
     *(segments, lead_wins, delivery_times, categories, demand),
     *(rows, summaries, matches, times, work_tables),
 )
-_PARSERS = {str: str, int: int, date: date.fromisoformat}
+_PARSERS = {str: str, int: int, date: date.fromisoformat, tuple[str, ...]: lambda names: tuple(names.split(","))}
 
 
 def jobs() -> dict[str, Job]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.operators.ordering import over_groups, sum_before
 from starloom.operators.profiling import column_figures, distinct_profile, profile, value_frequencies
 from starloom.sources.extracts import Sources, read_as_delivered
+from starloom.sources.schemas import BASE_TABLES
 
 LABEL_COLUMNS = {
     "shop_orders": ["order_status"],
@@ -16,9 +17,12 @@ LABEL_COLUMNS = {
 }
 
 
-def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Describe every column of every extract: position, type, table shape and missing values."""
-    return profile(read_as_delivered(spark, source_dir))
+def profile_sources(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = BASE_TABLES) -> DataFrame:
+    """Describe every column of every extract: position, type, table shape and missing values.
+
+    ``tables`` may name any Parquet tables of the folder, also ones that the warehouse does not load.
+    """
+    return profile(read_as_delivered(spark, source_dir, tables))
 
 
 def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,3 +29,10 @@ def test_a_result_can_be_written(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda name: spark)
     cli.main(["dearest_items", "--source-dir", small_dir, "--count", "3", "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_any_tables_can_be_profiled(spark, tmp_path):
+    spark.sql("select 5 as score, string(null) as comment").write.parquet(str(tmp_path / "reviews.parquet"))
+    options = cli.build_parser().parse_args(["profile_sources", "--source-dir", str(tmp_path), "--tables", "reviews"])
+    profile = options.job(spark, options.source_dir, options.tables).select("column_name", "null_count")
+    assert dict(profile.collect()) == {"score": 0, "comment": 1}
