@@ -30,16 +30,16 @@ class ToxicitySettings:
     """How the model is trained.
 
     A feature gets a weight only if at least ``min_documents`` toxic documents have it, and ``min_lift`` times as
-    many as its rate in the others would explain. Each unit of weight costs ``penalty`` in log-likelihood. Each
-    step hides the share ``dropout`` of the sentences from the weights, so insults that come together are all learnt.
+    many as its rate in the others would explain. Each unit of weight costs ``penalty`` in log-likelihood.
+    ``dropout`` is the share of the sentences that each step of the second phase hides.
     """
 
     buckets: int = 1 << 22
     min_documents: int = 3
     min_lift: float = 3.0
-    penalty: float = 0.15
-    dropout: float = 0.6
-    steps: int = 400
+    penalty: float = 0.2
+    dropout: float = 0.7
+    steps: int = 300
     learning_rate: float = 0.3
     sample: SampleBound = SampleBound(rows=40_000, chars=150_000_000)
 
@@ -82,8 +82,8 @@ class _Sentences:
         return cls(texts, cuts.searchsorted(edges), words, (hashes % np.uint64(n_buckets)).astype(np.int32))
 
 
-def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The buckets that are markedly more frequent in toxic documents, in order."""
+def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that are markedly more frequent in toxic documents, and whether each is so beyond all chance."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         sentences = _Sentences.of(chunk["text"], settings.buckets)
@@ -95,9 +95,13 @@ def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarr
 
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     counts = map_chunks(sample, count, "bucket int, toxic long, clean long").groupBy("bucket").agg(*sums).toArrow()
-    bucket, toxic, clean = (column.to_numpy() for column in counts.columns)
-    expected = (clean + 1) * toxic.sum() / (toxic.sum() + clean.sum() + 1)
-    return np.sort(bucket[(toxic >= settings.min_documents) & (toxic >= settings.min_lift * expected)])
+    bucket, toxic, clean = (column.to_numpy() for column in counts.sort_by("bucket").columns)
+    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    chosen = (toxic >= settings.min_documents) & (toxic >= settings.min_lift * share * (clean + 1))
+    # The log-likelihood ratio against chance, which one of n harmless buckets would bring to about log n.
+    sides = (toxic, share), (clean, 1 - share)
+    evidence = sum(seen * np.log(np.maximum(seen, 1) / ((toxic + clean) * rate)) for seen, rate in sides)
+    return bucket[chosen], evidence[chosen] > np.log1p(len(bucket))
 
 
 def _bags(sample: DataFrame, features: np.ndarray, n_buckets: int) -> pa.Table:
@@ -126,12 +130,14 @@ def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: f
     return np.append(values, values.dtype.type(default))[places].reshape(wanted.shape)
 
 
-def _fit_noisy_or(bags: pa.Table, n_features: int, settings: ToxicitySettings) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, sure: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, float]:
     """The weights and the bias of the greatest penalised likelihood.
 
-    A sentence's hazard is -log(1 - p), and a document's the sum of those. Sentences without features all have the
-    hazard of the bias, so they are only counted. While fitting, every document also has a leak: one more hazard
-    that explains a wrong label or hidden evidence, which would otherwise raise the bias and make long texts suspect.
+    A sentence's hazard is -log(1 - p). A document's is the sum of those and of a leak, which explains wrong labels
+    while fitting. Sentences without features all have the hazard of the bias, so they are only counted.
+
+    The first phase learns just enough insults to explain the labels. The second hides sentences at random, so that
+    the ``sure`` features which always came with one of those get their weight too.
     """
     toxic = bags["label"].to_numpy() == 1
     (sentence, bounds), (feature, _) = flattened(bags["sentence"]), flattened(bags["feature"])
@@ -139,21 +145,25 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, settings: ToxicitySettings) -
     document = marked >> 32
     n_plain = bags["n_sentences"].to_numpy() - np.bincount(document, minlength=len(toxic))
 
-    weights, bias = np.zeros(n_features), np.log([toxic.sum() / bags["n_sentences"].to_numpy().sum()])
+    weights, bias = np.zeros(len(sure)), np.log([toxic.sum() / bags["n_sentences"].to_numpy().sum()])
     leak, random = bias.copy(), np.random.default_rng(0)
-    optimisers = Adam(weights), Adam(bias), Adam(leak)
-    for step in range(settings.steps):
+
+    def gradients(dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         logits = bias + np.bincount(cell, weights[feature], len(marked))
-        logits[random.random(len(marked)) < settings.dropout] = -np.inf
+        logits[random.random(len(marked)) < dropout] = -np.inf
         background = n_plain * np.logaddexp(0, bias) + np.exp(leak)
         hazards = np.bincount(document, np.logaddexp(0, logits), len(toxic)) + background
         slopes = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         blame = slopes[document] * sigmoid(logits)
-        by_weight = np.bincount(feature, blame[cell], n_features) + settings.penalty
-        by_bias = blame.sum() + slopes @ n_plain * sigmoid(bias)
-        for optimiser, gradient in zip(optimisers, (by_weight, by_bias, slopes.sum() * np.exp(leak))):
-            optimiser.step(gradient, settings.learning_rate * (1 - step / settings.steps))
-        np.maximum(weights, 0, out=weights)
+        by_weight = np.bincount(feature, blame[cell], len(weights)) + settings.penalty
+        return by_weight, blame.sum() + slopes @ n_plain * sigmoid(bias), slopes.sum() * np.exp(leak)
+
+    for dropout, movable in (0, (True, True, True)), (settings.dropout, (sure, False, True)):
+        optimisers = Adam(weights), Adam(bias), Adam(leak)
+        for step in range(settings.steps):
+            for optimiser, gradient, moves in zip(optimisers, gradients(dropout), movable):
+                optimiser.step(gradient * moves, settings.learning_rate * (1 - step / settings.steps))
+            np.maximum(weights, 0, out=weights)
     return weights, bias.item()
 
 
@@ -162,11 +172,11 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``)."""
     sample = training_sample(docs, labels, "toxic", settings.sample)
-    features = _telling_features(sample, settings)
+    features, sure = _telling_features(sample, settings)
     bags = _bags(sample, features, settings.buckets)
     if not bags["label"].to_numpy().any():
         return ToxicityModel(settings.buckets, features[:0], np.zeros(0), -np.inf)
-    weights, bias = _fit_noisy_or(bags, len(features), settings)
+    weights, bias = _fit_noisy_or(bags, sure, settings)
     return ToxicityModel(settings.buckets, features[weights > 0], weights[weights > 0], bias)
 
 
