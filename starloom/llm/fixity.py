@@ -9,13 +9,14 @@ Ranges are fixed by offset and not by counting records, so a record that is lost
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.warc import scan_warc
 from starloom.operators.joins import balanced_join, having_match
+from starloom.session import in_parallel
 from starloom.sources.scratch import materialize, scratch_path
 
 _NODE = "shelf", "file", "offset"
@@ -123,3 +124,9 @@ def audit_replicas(trees: Mapping[str, MerkleTree]) -> DataFrame:
         )
         .where("finding is not null")
     )
+
+
+def audit_archives(spark: SparkSession, folders: tuple[str, ...]) -> DataFrame:
+    """Hash folders that should hold the same WARC files, and list where they are damaged."""
+    trees = in_parallel(spark, [partial(MerkleTree.build, spark, folder) for folder in folders])
+    return audit_replicas(dict(zip(folders, trees)))
