@@ -6,7 +6,7 @@ items are partitioned by size, and each partition turns the containment threshol
 Documents are searched in overlapping windows that fit the partition, which keeps that threshold from vanishing in
 long texts. Every candidate is then verified against the whole document.
 
-The benchmark travels to the documents in blocks of a checked size, so no text is shuffled for the search.
+The benchmark travels to the documents in blocks of a checked size, one at a time, so the search shuffles no text.
 
 Case and punctuation are ignored. An item with a null id or with fewer words than a shingle is no evidence and matches
 nothing; so does a null text. Repeated items count once. Every document row gives one output row, also with a null
@@ -16,17 +16,18 @@ id. No items leave all documents clean, and no documents give no rows.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.chunks import Columns, bounds_of, chunk_function, flattened, map_chunks, owners, ranges
 from starloom.llm.corpus import doc_id, read_table, whole_row, whole_text
 from starloom.llm.minhash import least_successes, min_hashes
 from starloom.llm.words import Words, bare, sorted_sets
+from starloom.operators.joins import hot_keys, salted_join
+from starloom.operators.tables import union_all
 from starloom.sources.scratch import materialize
 
 _LEAKS = "array<struct<item_id: long, containment: double>>"
@@ -151,19 +152,26 @@ def _item_blocks(benchmark: DataFrame, settings: Containment) -> Iterator[pa.Tab
     return (items.where(F.pmod(key, F.lit(n_blocks)) == block).toArrow() for block in range(n_blocks))
 
 
-def _with_leaks(rows: DataFrame, benchmark: DataFrame, settings: Containment) -> DataFrame:
-    """Add the ``leaks`` of each row's ``text``."""
+def _leaks_from(items: pa.Table, settings: Containment) -> Column:
+    index = _ItemIndex(items, settings)
 
-    def searched(found: DataFrame, items: pa.Table) -> DataFrame:
-        index = _ItemIndex(items, settings)
+    def search(texts: pa.Array) -> list:
+        return index.leaks(*_shingles(texts, settings.shingle_words)[:2])
 
-        def search(texts: pa.Array) -> list:
-            return index.leaks(*_shingles(texts, settings.shingle_words)[:2])
+    return chunk_function(search, _LEAKS)("text")
 
-        return found.withColumn("leaks", F.concat("leaks", chunk_function(search, _LEAKS)("text")))
 
-    clean = rows.withColumn("leaks", F.array().cast(_LEAKS))
-    return reduce(searched, _item_blocks(benchmark, settings), clean).withColumn("leaks", F.sort_array("leaks"))
+def _with_leaks(docs: DataFrame, carried: Column, benchmark: DataFrame, settings: Containment) -> DataFrame:
+    """One column of each document and its ``leaks``. Each block but the first takes a pass that stores its finds."""
+    rows = docs.select(carried, whole_text())
+    blocks, digest = _item_blocks(benchmark, settings), F.sha2("text", 256).alias("digest")
+    found = rows.select(rows.columns[0], digest, _leaks_from(next(blocks), settings).alias("leaks"))
+    passes = (rows.select(digest, F.explode(_leaks_from(block, settings)).alias("leak")) for block in blocks)
+    if finds := [materialize(leaks) for leaks in passes]:
+        further = union_all(finds).distinct().groupBy("digest").agg(F.collect_list("leak").alias("further"))
+        joined = salted_join(found, further, "digest", "left", hot=hot_keys(rows.select(digest), "digest"))
+        found = joined.withColumn("leaks", F.concat("leaks", F.coalesce("further", F.array())))
+    return found.select(rows.columns[0], F.sort_array("leaks").alias("leaks"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Containment = Containment()) -> DataFrame:
@@ -171,13 +179,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Containment = Co
 
     ``benchmark`` has a whole-number ``item_id`` and a ``text``.
     """
-    return _with_leaks(docs.select(doc_id(), whole_text()), benchmark, settings).drop("text")
+    return _with_leaks(docs, doc_id(), benchmark, settings)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Containment = Containment()) -> DataFrame:
     """The documents that hold no item, with all their columns."""
-    searched = _with_leaks(docs.select(whole_row(), whole_text()), benchmark, settings)
-    return searched.where("size(leaks) = 0").select("carried.*")
+    return _with_leaks(docs, whole_row(), benchmark, settings).where("size(leaks) = 0").select("carried.*")
 
 
 def contamination_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
