@@ -2,13 +2,13 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It takes
 few passes even on long chains. Each step is a minimum per node and a join, so the neighbours of a
-node are never gathered in one place.
+node are never gathered in one place, and the joins on the best connected nodes are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import balanced_join
+from starloom.operators.joins import HotKeys, balanced_join, hot_keys, salted_join
 from starloom.sources.scratch import materialize
 
 
@@ -16,15 +16,15 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", node)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point the greater neighbours of every node at its least one."""
-    reached = balanced_join(edges, _least_neighbours(edges, "low"), "low", "left")
+    reached = salted_join(edges, _least_neighbours(edges, "low"), "low", "left", hot=hubs)
     return reached.selectExpr("high", "coalesce(least, low) as low").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point every node, and its lesser neighbours, at its least one."""
-    reached = balanced_join(edges, _least_neighbours(edges, "high"), "high")
+    reached = salted_join(edges, _least_neighbours(edges, "high"), "high", hot=hubs)
     return reached.selectExpr("if(low = least, high, low) as high", "least as low").distinct()
 
 
@@ -42,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.toDF("a", "b").where("a != b")
     edges = materialize(pairs.selectExpr("greatest(a, b) as high", "least(a, b) as low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        hubs = hot_keys(edges.selectExpr("stack(2, high, low) as node"), "node")
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
     return edges.toDF("node", "component")
 
 

@@ -23,14 +23,18 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     contested = shapes.groupBy("block", "width").agg(F.expr("count(*) > 1 and min(inserted) = 0 as may_match"))
     shapes = balanced_join(shapes, contested.where("may_match"), ["block", "width"], "left_semi")
 
-    # Digests keep the shuffle linear in the length of the words.
-    rest = "concat(substring(word, 1, place - 1), substring(word, place + 1 - inserted))"
+    # Digests keep the shuffle linear in a word's length. What lies outside a stretch is hashed once for all its places.
+    outside = "concat(substring(word, 1, start - 1), substring(word, start + step - inserted))"
+    rest = "concat(outside, substring(stretch, 1, place - 1), substring(stretch, place + 1 - inserted))"
     patterns = (
         shapes.where("width > 0")
-        .selectExpr("*", "explode(sequence(1, width)) as place")
-        .selectExpr("block", "place", f"unhex(sha2({rest}, 256)) as rest", "node")
+        .withColumn("step", F.expr("64 + int(sqrt(width))"))
+        .selectExpr("*", "explode(sequence(1, width, step)) as start")
+        .selectExpr("*", "substring(word, start, step - inserted) as stretch", f"sha2({outside}, 256) as outside")
+        .selectExpr("*", "explode(sequence(1, least(step, width - start + 1))) as place")
+        .selectExpr("block", "width", "start + place as place", f"unhex(sha2({rest}, 256)) as rest", "node")
     )
-    pattern = ["block", "place", "rest"]
+    pattern = ["block", "width", "place", "rest"]
     shared = patterns.groupBy(*pattern).agg(F.min("node").alias("least"), F.count("*").alias("words"))
     return balanced_join(patterns, shared.where("words > 1"), pattern).select("node", "least")
 
