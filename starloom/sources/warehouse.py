@@ -113,7 +113,7 @@ class Snapshot:
         self.spark = warehouse.spark
         self.version: int = manifest["version"]
         self.notes: dict = manifest["notes"]
-        self._root = warehouse.root
+        self.root = warehouse.root
         self._tables: dict[str, dict] = manifest["tables"]
 
     def __contains__(self, table: str) -> bool:
@@ -149,11 +149,11 @@ class Snapshot:
 
     def _entry(self, table: str) -> dict:
         if table not in self:
-            raise LookupError(f"{self._root} has no table {table}")
+            raise LookupError(f"{self.root} has no table {table}")
         return self._tables[table]
 
     def _located(self, table: str, paths: Sequence[str]) -> list[str]:
-        return [f"{self._root}/{table}/{path}" for path in paths]
+        return [f"{self.root}/{table}/{path}" for path in paths]
 
     def _read(self, table: str, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         return self.spark.read.schema(schema or self.schema(table)).parquet(*self._located(table, paths))
@@ -197,7 +197,7 @@ class Draft(Snapshot):
             rows = rows.withColumn(_AGE, F.lit(len(entry["retired"])))
         paths = [folder := self._write(table, rows, entry["partition_by"])]
         if entry["partition_by"]:
-            paths = [f"{folder}/{part}" for part in self._files.names(f"{self._root}/{table}/{folder}/partition=*")]
+            paths = [f"{folder}/{part}" for part in self._files.names(f"{self.root}/{table}/{folder}/partition=*")]
         entry["paths"] += paths
         return self._read(table, paths)
 
@@ -242,7 +242,7 @@ class Draft(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         self._writes[table] += 1
-        parent = f"{self._root}/{table}"
+        parent = f"{self.root}/{table}"
         step = f"v{self.version}.{self._run_id or 'run'}.{self._writes[table]}"
         if self._run_id:
             for attempt in self._files.names(f"{parent}/{step}.*"):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.dates import day_of
 from starloom.operators.history import effective_changes
-from starloom.operators.joins import balanced_join
 from starloom.plans import model
 from starloom.plans.customer_history import load_unmoved_customers, merge_moves
 from starloom.plans.deliveries import read_order_lines
@@ -22,9 +21,10 @@ from starloom.sources.schemas import EXTRACTS
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 from starloom.streaming.journal import Merge, first_arrivals, follow
+from starloom.streaming.lookups import Lookup
 
 # One row per payment with all the keys that its order and account determine, joined once for all batches.
-KEYED_PAYMENTS = "stream_keyed_payments"
+KEYED_PAYMENTS = Lookup("stream_keyed_payments", "order_id")
 SEEN_ITEMS = "stream_seen_items"
 
 
@@ -78,8 +78,7 @@ def follow_customer_moves(
 
 def _fact_rows(snapshot: Snapshot, items: DataFrame) -> DataFrame:
     sold = sold_items(Sources.of(order_items=items, sellers=snapshot.read(model.DIM_SELLER.name)))
-    rows = balanced_join(with_item_keys(sold, snapshot), snapshot.read(KEYED_PAYMENTS), "order_id")
-    return rows.select(*FACT_ORDER.columns)
+    return KEYED_PAYMENTS.join(snapshot, with_item_keys(sold, snapshot)).select(*FACT_ORDER.columns)
 
 
 def _prepare_for_items(draft: Draft, sources: Sources) -> None:
@@ -87,7 +86,7 @@ def _prepare_for_items(draft: Draft, sources: Sources) -> None:
     load_dimensions(draft, FACT_ORDER.dimensions, all_candidates(sources))
     once = {table: sources[table].distinct() for table in ("shop_orders", "shop_customers", "order_payments")}
     payments = with_payment_keys(OrderSides.of(sources.replacing(**once)).payments, draft)
-    draft.replace(KEYED_PAYMENTS, payments.drop(*set(payments.columns).difference(FACT_ORDER.columns)))
+    KEYED_PAYMENTS.store(draft, payments.drop(*set(payments.columns).difference(FACT_ORDER.columns)))
     no_items = draft.spark.createDataFrame([], EXTRACTS["order_items"].schema)
     draft.create(FACT_ORDER.name, _fact_rows(draft, no_items).schema)
 
@@ -104,7 +103,7 @@ def follow_order_items(warehouse: Warehouse, sources: Sources, items: DataFrame,
     warehouse that no batch load has given one.
     """
     published = warehouse.snapshot()
-    if KEYED_PAYMENTS not in published:
+    if not KEYED_PAYMENTS.is_in(published):
         if FACT_ORDER.name in published:
             raise ValueError(f"{warehouse.root} already has an order fact from a batch load")
         with warehouse.change() as draft:

@@ -9,17 +9,18 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.dates import day_of
 from starloom.functions.money import cents
-from starloom.operators.joins import balanced_join, having_match
+from starloom.operators.joins import having_match
 from starloom.operators.ordering import with_rank
 from starloom.reports.sales import PURCHASED, delivered_orders, with_account
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, schema_of
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 from starloom.streaming.journal import first_arrivals, follow
+from starloom.streaming.lookups import Lookup
 
 CITY = ("customer_city", "customer_state")
 
-ORDER_CITIES = "stream_order_cities"
+ORDER_CITIES = Lookup("stream_order_cities", "order_id")
 SEEN_PAYMENTS = "stream_seen_payments"
 SEEN_ORDERS = "stream_seen_orders"
 
@@ -83,7 +84,7 @@ LEAD_STATUS = RunningTable(
 
 def _add_payments(draft: Draft, batch: DataFrame) -> None:
     # Beside each payment goes an entry without a position for its order, which is thus counted once too.
-    entries = balanced_join(batch, draft.read(ORDER_CITIES), "order_id").selectExpr(
+    entries = ORDER_CITIES.join(draft, batch).selectExpr(
         "order_id", "purchase_date", *CITY, "stack(2, payment_sequential, cents, null, 0L) as (position, cents)"
     )
     fresh = first_arrivals(draft, SEEN_PAYMENTS, entries, ["order_id", "position"], "purchase_date")
@@ -102,9 +103,10 @@ def follow_payments(warehouse: Warehouse, sources: Sources, payments: DataFrame,
 
     The orders and accounts in ``sources`` are complete beforehand.
     """
-    if ORDER_CITIES not in warehouse.snapshot():
+    if not ORDER_CITIES.is_in(warehouse.snapshot()):
         orders = with_account(delivered_orders(sources, "customer_id", PURCHASED), sources, *CITY)
-        warehouse.store(ORDER_CITIES, orders.select("order_id", day_of(PURCHASED).alias("purchase_date"), *CITY))
+        with warehouse.change() as draft:
+            ORDER_CITIES.store(draft, orders.select("order_id", day_of(PURCHASED).alias("purchase_date"), *CITY))
     CITY_TOTALS.declare(warehouse)
     amounts = payments.select("order_id", "payment_sequential", F.zeroifnull(cents("payment_value")).alias("cents"))
     follow(warehouse, "payments", amounts, _add_payments, every)

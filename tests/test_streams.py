@@ -11,9 +11,11 @@ import pytest
 
 from starloom.plans import plain_sql as load_sql
 from starloom.sources.files import Files
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming import plain_sql
 from starloom.streaming.inboxes import follow_inbox
 from starloom.streaming.journal import first_arrivals, follow, read_feed
+from starloom.streaming.lookups import Lookup
 from tests.comparing import assert_matches_sql, assert_same_rows, printed_plan, watching_writes
 from tests.made_up import csv_file, csv_record, write_csv_file
 
@@ -131,3 +133,13 @@ def test_a_batch_with_one_very_late_row_reads_only_its_own_days(spark, warehouse
     assert fresh.collect() == [(date(2018, 9, 26), 999)]
     opened = {Path(file).parent.name for file in plans[-1].inputFiles() if "/seen/" in file}
     assert opened == {"partition=201601", "partition=201809"} and "In(day, [" in printed_plan(plans[-1])
+
+
+def test_only_the_batch_is_shuffled_to_a_lookup_even_if_the_catalog_forgot_it(spread_spark, warehouse):
+    lookup = Lookup("squares", "id")
+    with Warehouse(spread_spark, warehouse.root).change() as draft:
+        lookup.store(draft, spread_spark.range(1000).selectExpr("id", "id * id as square"))
+    spread_spark.sql(f"drop table {draft.notes['squares']['table']}")
+    joined = lookup.join(draft, spread_spark.range(998, 1002))
+    assert printed_plan(joined).count("Exchange") == 1
+    assert_same_rows(joined.collect(), [(998, 998**2), (999, 999**2)])
