@@ -39,21 +39,36 @@ def test_groups_match_brute_force(spark, corpus_of, sample_texts):
     assert by_id(duplicate_report(spark, corpus_of(texts))) == brute_force(texts, 85)
 
 
-def test_a_large_ragged_family_is_searched_in_tiles_without_listing_pairs(spread_spark, monkeypatch):
+@pytest.fixture(scope="module")
+def ragged_family() -> list[str]:
+    """Copies of one text and copies of those, edited so that many lie on either side of the threshold."""
     draw, original = random.Random(1), prose(1, 150)
     family = [edited(original, seed, draw.choice([0, 1, 2, 3, 4, 5])) for seed in range(300)]
     texts = family + [edited(member, 1000 + seed, 2) for seed, member in enumerate(family[::3])]
-    draw.shuffle(texts)
+    return draw.sample(texts, len(texts))
+
+
+def test_a_large_ragged_family_matches_brute_force(spark, ragged_family):
+    groups = near_duplicate_groups(documents(spark, ragged_family), Likeness(block_words=30_000))
+    assert by_id(groups) == brute_force(ragged_family, 80)
+
+
+def test_a_bucket_that_its_pivot_does_not_settle_is_searched_to_the_end(spread_spark, ragged_family, monkeypatch):
     n_links, components = [], near_duplicates.connected_components
+    pivot = ragged_family.index(max(ragged_family, key=ragged_family.count))
+
+    def one_bucket(classes):
+        return classes.selectExpr("doc_id", "weight", "0L as bucket", f"{pivot}L as pivot").where("doc_id != pivot")
 
     def counting(links):
         n_links.append(links.count())
         return components(links)
 
+    monkeypatch.setattr(near_duplicates, "_bucket_members", one_bucket)
     monkeypatch.setattr(near_duplicates, "connected_components", counting)
-    groups = near_duplicate_groups(documents(spread_spark, texts), Likeness(block_words=30_000))
-    assert by_id(groups) == brute_force(texts, 80)
-    alike = sum(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(map(shingles, set(texts)), 2))
+    groups = near_duplicate_groups(documents(spread_spark, ragged_family), Likeness(block_words=30_000))
+    assert by_id(groups) == brute_force(ragged_family, 80)
+    alike = sum(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(map(shingles, set(ragged_family)), 2))
     assert all(n_links) and sum(n_links) < alike / 5
 
 
