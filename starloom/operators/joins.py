@@ -45,6 +45,12 @@ def balanced_join(
     return left.join(right, condition, how).drop(*renamed.values())
 
 
+def fit_a_broadcast(*tables: DataFrame) -> bool:
+    """Whether stored tables together are below Spark's broadcast limit. A join with them has no keys to salt."""
+    size = sum(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables)
+    return size <= tables[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _by_parts(shares: Iterable[tuple[int, float]]) -> HotKeys:
     """From how many tasks' fair shares each key holds. Its parts are smaller, since some fall to the same task."""
     hot = defaultdict(list)

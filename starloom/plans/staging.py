@@ -9,6 +9,7 @@ from starloom.operators.joins import (
     HotKeys,
     balanced_join,
     common_keys,
+    fit_a_broadcast,
     having_match,
     hot_keys,
     lacking_match,
@@ -43,16 +44,17 @@ class OrderSides(NamedTuple):
 
     @classmethod
     def of(cls, sources: Sources) -> "OrderSides":
-        items, payments, orders = (sources[table] for table in ("order_items", "order_payments", "shop_orders"))
+        orders, items, payments, accounts, sellers = (sources[table] for table in ORDER_TABLES)
+        few_payments = fit_a_broadcast(payments, orders, accounts)
         searches = [
-            lambda: multiplying_keys(items, payments, "order_id"),
-            lambda: hot_keys(items, "seller_id"),
-            lambda: hot_keys(orders, "customer_id"),
+            lambda: ({}, {}) if few_payments else multiplying_keys(items, payments, "order_id"),
+            lambda: {} if fit_a_broadcast(sellers) else hot_keys(items, "seller_id"),
+            lambda: {} if fit_a_broadcast(accounts) else hot_keys(orders, "customer_id"),
         ]
         (rich_in_items, rich_in_payments), hot_sellers, hot_accounts = in_parallel(items.sparkSession, searches)
-        orders = salted_join(orders, sources["shop_customers"], "customer_id", hot=hot_accounts)
+        orders = salted_join(orders, accounts, "customer_id", hot=hot_accounts)
         return cls(
-            salted_join(items, sources["sellers"], "seller_id", hot=hot_sellers),
+            salted_join(items, sellers, "seller_id", hot=hot_sellers),
             salted_join(payments, orders, "order_id", hot=rich_in_payments),
             rich_in_items,
             rich_in_payments,
