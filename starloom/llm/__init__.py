@@ -2,6 +2,7 @@
 
 They take documents as a DataFrame with a whole-number ``doc_id`` and a ``text``. Other columns may have any
 names: an operator that reports on documents ignores them, and one that returns documents hands them through.
+A text of any length is processed whole, so it must fit in one task's memory.
 """
 
 import sys

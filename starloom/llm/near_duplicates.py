@@ -10,7 +10,8 @@ what chains of links connect. No list of all pairs is ever made, however large a
 
 Letters A to Z are lower-cased, and words end at ASCII white space. A text with fewer words than a shingle is one
 shingle. A null or blank text, and a row with a null id, is linked with nothing. Every input row gives one output
-row; rows that share an id are one document. An empty table gives no rows.
+row, and repeated rows the same one. Different texts under one id pool their links. A similarity that equals the
+threshold is a link, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
