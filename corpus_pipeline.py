@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
-Each stage gets all that the one before it kept, and all but the last return the columns of the documents.
+Each stage gets all that the one before it kept, and all but the last return the columns of the documents, whatever
+their names. Texts of any length are handled whole, nulls in other columns pass through, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,36 @@ from starloom.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current policy rejects, null and blank ones among them."""
+    """Drop the documents that the current policy rejects, null and blank ones among them. Repeats share a verdict."""
     return keep_passing(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the least id, of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep one row, of the least id, of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    Of repeated rows one stays. Rows with a null id, and those with a null or blank text, belong to no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold at least half of an item of the folder's ``benchmark`` table.
+
+    Null and blank texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, but replace the credentials that may be live."""
+    """Keep every row, also null and repeated ones, but replace the credentials that may be live."""
     return redact_secrets(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into SentencePiece ids with merge dropout, and check that they decode to its text."""
+    """Turn each document into SentencePiece ids with merge dropout, and check that they decode to its text.
+
+    A null text gets null ids, an empty one none, and repeated rows the same.
+    """
     return encode(docs, default_codec())
 
 
