@@ -65,7 +65,7 @@ def test_offending_sentences_are_located_from_document_labels(spark):
 def test_held_out_accuracy(spark, large_dir, tmp_path, report, label, cutoff, least_recalls):
     labels = pq.read_table(f"{large_dir}/labels.parquet").to_pandas().set_index("doc_id")[label]
     held = np.array([zlib.crc32(str(number).encode()) % 3 == 1 for number in labels.index])
-    # The held-out labels are turned round, so a model that learnt from them would do worse.
+    # The held-out labels are inverted, so a model that learnt from them would do worse.
     misleading = pa.table({"doc_id": labels.index, label: np.where(held, 1 - labels, labels)})
     pq.write_table(misleading, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")

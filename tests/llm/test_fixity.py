@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from starloom.llm.fixity import MerkleTree, audit_replicas, suspect_extents
+from starloom.llm.fixity import MerkleTree, audit_archives, audit_replicas, suspect_extents
 from starloom.llm.warc import scan_warc, write_warc
 from tests.llm.made_up import prose
 
@@ -104,3 +104,11 @@ def test_an_empty_archive_lacks_everything(spark, archive, tmp_path):
     empty = MerkleTree.build(spark, str(tmp_path / "none"))
     findings = audit_replicas({"empty": empty, "original": archive.tree}).groupBy("replica", "finding").count()
     assert empty.root() is None and findings.collect() == [("empty", "missing", len(archive.index) + len(PLAIN))]
+
+
+def test_folders_are_audited_in_one_call(spark, tmp_path):
+    for name, records in {"whole": PLAIN, "short": PLAIN[:3]}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.warc").write_bytes(b"".join(records))
+    [finding] = audit_archives(spark, (str(tmp_path / "whole"), str(tmp_path / "short"))).collect()
+    assert (finding.replica, finding.record_id, finding.finding) == (str(tmp_path / "short"), "<3>", "missing")
