@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import balanced_join, having_match, lacking_match, match_counts
+from starloom.operators.joins import balanced_join, having_match, lacking_match, match_counts, salted_join
 from starloom.operators.tables import set_from, set_where, top_per_group, without_columns
 from starloom.sources.schemas import SchemaError
-from tests.comparing import assert_same_rows, executed_plan
+from tests.comparing import assert_same_rows, executed_plan, largest_task_share
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,24 @@ def test_a_hot_key_is_split_although_the_result_is_grouped_by_it(hot_rows):
     assert "skew=true" in executed_plan(having_match(hot_rows, hot_rows, "key").groupBy("key").agg(F.max("text")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spread_spark, how):
+    rows = spread_spark.range(900).selectExpr("case id % 3 when 0 then null when 1 then 2 else id end as key", "id")
+    others = spread_spark.range(600).selectExpr("nullif(id div 2, 0) as key", "id as other")
+    assert_same_rows(salted_join(rows, others, "key", how).collect(), rows.join(others, "key", how).collect())
+
+
+def test_salting_parts_even_exact_copies_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
+    rows = session.range(0, 30000, numPartitions=60).selectExpr("if(id % 3 = 0, 0, id) as key")
+    keys = session.range(30000).toDF("key")
+    assert largest_task_share(salted_join(rows, keys, "key")) < 1 / 8
+    assert largest_task_share(rows.join(keys, "key")) > 1 / 3
+
+
 def test_top_rows_are_cut_before_the_shuffle(hot_rows):
     assert "2, Partial" in executed_plan(top_per_group(hot_rows, ["key"], ["text"], 2))
 
