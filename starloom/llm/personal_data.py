@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import let, total
-from starloom.llm.corpus import doc_id, read_table, whole_text
-from starloom.llm.spans import Detector, find_spans, span_summary
+from starloom.llm.corpus import doc_id, read_table, whole_row, whole_text
+from starloom.llm.spans import Detector, find_spans, span_summary, with_masks
 from starloom.operators.joins import hot_keys, salted_join
 from starloom.sources.scratch import materialize
 
@@ -78,6 +78,10 @@ class Bootstrap:
     decay: float = 0.9
     steps: int = 3
 
+    def __post_init__(self):
+        if self.steps < 1:
+            raise ValueError("The bootstrap needs at least one step.")
+
 
 class PersonalData(NamedTuple):
     """``doc_id`` and ``spans`` of the documents, and each trusted ``pattern`` with ``kind`` and ``confidence``."""
@@ -139,25 +143,20 @@ def _propagate(links: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple
     return known, trusted
 
 
-def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
-) -> PersonalData:
-    """Every document's spans by start, each with its ``kind`` and ``confidence``, and the patterns that were learnt.
-
-    ``seeds`` may add rows of ``kind`` and ``value``, also of new kinds such as staff numbers; rows with a null are
-    ignored. Spans found by format have the ``rank`` of their detector, and all others the next one.
-    """
-    if settings.steps < 1:
-        raise ValueError("The bootstrap needs at least one step.")
+def _with_candidates(docs: DataFrame, carried: Column) -> DataFrame:
+    """``carried``, the ``base`` spans that their format gives away, and the identifier-like ``tokens``."""
     text = F.col("text")
-    rows = materialize(
-        docs.select(doc_id(), whole_text()).select(
-            "doc_id",
-            F.monotonically_increasing_id().alias("row"),
-            find_spans(text, BASE_DETECTORS, lambda value, _before, _after: [_instance(value)]).alias("base"),
-            find_spans(text, [_IDENTIFIER], _in_context).alias("tokens"),
-        )
+    candidates = F.struct(
+        find_spans(text, BASE_DETECTORS, lambda value, _before, _after: [_instance(value)]).alias("base"),
+        find_spans(text, [_IDENTIFIER], _in_context).alias("tokens"),
     )
+    # As the output of a generator, the search is not repeated by a filter on its result.
+    return docs.select(carried, whole_text()).select("carried", F.inline_outer(F.array(candidates)))
+
+
+def _bootstrapped(scanned: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """``carried`` and ``spans`` of the scanned rows, and the trusted patterns."""
+    rows = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     tokens = rows.select("row", F.inline("tokens"))
     links = materialize(tokens.select("instance", F.explode("patterns").alias("pattern")).distinct())
     sure = rows.select(F.inline("base")).select("instance", "kind")
@@ -174,8 +173,33 @@ def find_personal_data(
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "confidence"))).alias("spans"))
     )
-    documents = rows.join(found, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
-    return PersonalData(documents, patterns)
+    return rows.join(found, "row", "left").select("carried", F.coalesce("spans", F.array()).alias("spans")), patterns
+
+
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> PersonalData:
+    """Every document's spans by start, each with its ``kind`` and ``confidence``, and the patterns that were learnt.
+
+    ``seeds`` may add rows of ``kind`` and ``value``, also of new kinds such as staff numbers; rows with a null are
+    ignored. Spans found by format have the ``rank`` of their detector, and all others the next one.
+    """
+    rows, patterns = _bootstrapped(_with_candidates(docs, F.struct(doc_id()).alias("carried")), seeds, settings)
+    return PersonalData(rows.select("carried.doc_id", "spans"), patterns)
+
+
+def redact_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """All documents with all their columns, and a tag such as ``[EMAIL]`` in place of each span that is found.
+
+    Overlapping spans share the first one's tag, and a null text stays null. ``docs`` is read twice, and only the
+    documents that hold a candidate are shuffled.
+    """
+    scanned, suspect = _with_candidates(docs, whole_row()), F.expr("size(base) + size(tokens) > 0")
+    suspects, _ = _bootstrapped(scanned.where(suspect), seeds, settings)
+    redacted = with_masks(suspects, F.col("spans"), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
+    return scanned.where(~suspect).select("carried.*").union(redacted)
 
 
 def personal_data_report(spark: SparkSession, corpus_dir: str) -> DataFrame:

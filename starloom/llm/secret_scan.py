@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import doc_id, read_table, whole_row, whole_text
-from starloom.llm.spans import Detector, count_where, find_spans, masked, span_summary, with_text
+from starloom.llm.spans import Detector, count_where, find_spans, span_summary, with_masks
 from starloom.operators.joins import salted_join
 from starloom.sources.scratch import materialize
 
@@ -131,7 +131,7 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), tag: str
     scanned = _with_candidates(docs, whole_row(), ownership)
     suspects = _judged(scanned.where("size(candidates) > 0"), ownership)
     risky = F.filter("findings", lambda finding: finding["verdict"].isin(*_MAY_BE_LIVE))
-    redacted = with_text(suspects, masked(F.col("carried.text"), risky, lambda _: F.lit(tag)))
+    redacted = with_masks(suspects, risky, lambda _: F.lit(tag))
     return scanned.where("size(candidates) = 0").select("carried.*").union(redacted)
 
 

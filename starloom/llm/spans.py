@@ -69,7 +69,7 @@ def find_spans(text: Column, detectors: Sequence[Detector], describe: Describe)
     return F.sort_array(F.concat(*(_detected(text, each, rank, describe) for rank, each in enumerate(detectors))))
 
 
-def masked(text: Column, spans: Column, tag: Callable[[Column], Column]) -> Column:
+def _masked(text: Column, spans: Column, tag: Callable[[Column], Column]) -> Column:
     """The text with a tag in place of each span. Spans come by start; overlapping ones share the first one's tag."""
 
     def rewritten(ordered: Column, reach: Column) -> Column:
@@ -83,15 +83,20 @@ def masked(text: Column, spans: Column, tag: Callable[[Column], Column]) -> Colu
         replacements = F.flatten(F.transform(ordered, edits))
         return F.array_join(F.zip_with(F.split(text, ""), replacements, lambda old, new: F.coalesce(new, old)), "")
 
-    def if_any(ordered: Column) -> Column:
+    def with_reach(ordered: Column) -> Column:
         reach = running(F.transform(ordered, lambda span: span["end"]), F.greatest)
-        return F.when(F.size(ordered) > 0, let(reach, lambda bound: rewritten(ordered, bound))).otherwise(text)
+        return let(reach, lambda bound: rewritten(ordered, bound))
 
-    return let(spans, if_any)
+    return let(spans, with_reach)
 
 
-def with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """The columns in the struct ``carried`` with another text, and with its length if they include ``n_chars``."""
+def with_masks(rows: DataFrame, spans: Column, tag: Callable[[Column], Column]) -> DataFrame:
+    """The columns in the struct ``carried`` with the spans of its text masked, and ``n_chars``, if any, to match.
+
+    Spans are places in the text with its invalid UTF-8 replaced, so a text that has any is repaired first.
+    """
+    original = F.col("carried.text")
+    text = F.when(F.size(spans) > 0, _masked(F.make_valid_utf8(original), spans, tag)).otherwise(original)
     fields = rows.schema["carried"].dataType
     edited = F.col("carried").withField("text", F.col("text"))
     if "n_chars" in fields.names:

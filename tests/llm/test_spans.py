@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from starloom.llm.personal_data import Bootstrap, find_personal_data, personal_data_report
+from starloom.llm.personal_data import Bootstrap, find_personal_data, personal_data_report, redact_personal_data
 from starloom.llm.secret_scan import Ownership, redact_secrets, scan_secrets, secret_report
 from tests.llm.made_up import ODD_TEXTS, by_id, documents
 
@@ -131,3 +131,24 @@ def test_seeds_may_bring_a_new_kind(spark):
     seeds = [("staff", f"emp-{n}00{n}") for n in range(1, 7)] + [(None, "EMP-9009"), ("staff", None)]
     result = find_personal_data(documents(spark, texts), spark.createDataFrame(seeds, "kind string, value string"))
     assert discovered(result, texts) == {("staff", f"EMP-{n}00{n}") for n in range(1, 8)}
+
+
+def test_personal_data_is_masked_by_kind_and_all_else_stays(spark):
+    masks = {f"Please call me on +1 555 010 {n:04d}.": "Please call me on [PHONE]." for n in range(9)}
+    masks["\U0001f600 call me on (555) 010-7777 today"] = "\U0001f600 call me on [PHONE] today"
+    masks["é a@b.org from 10.0.0.1\n" * 5000] = "é [EMAIL] from [IP]\n" * 5000
+    texts = [*ODD_TEXTS, "printed in 1990-01", *masks, *masks]
+    clashing = dict.fromkeys(("carried", "row", "base", "tokens", "spans"), 1)
+    docs = documents(spark, texts).selectExpr("*", "length(text) as n_chars", *(f"1 as {name}" for name in clashing))
+    assert by_id(redact_personal_data(docs)) == [
+        {"doc_id": number, "text": text, "n_chars": None if text is None else len(text), **clashing}
+        for number, text in enumerate(masks.get(text, text) for text in texts)
+    ]
+    assert redact_personal_data(docs.limit(0)).collect() == []
+
+
+def test_masks_stay_in_place_behind_invalid_bytes(spark):
+    # Deliberately corrupted: an encoded surrogate and a character that is cut short.
+    corrupted = b"\xed\xa0\x80 \xf0\x9f token=" + key(1).encode() + b" end"
+    docs = spark.sql(f"select 1L as doc_id, string(x'{corrupted.hex()}') as text, 'web' as source")
+    assert redact_secrets(docs).first().text.replace("\ufffd", "") == "  token=[SECRET] end"
