@@ -111,18 +111,44 @@ def _salted(rows: DataFrame, on: Keys, cut: HotKeys, repeated: HotKeys) -> DataF
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", *, hot: HotKeys | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """A ``balanced_join`` that cuts the left side's hot keys into parts, whatever the session's settings.
 
-    Only the right rows of those keys are repeated. The keys must have the same types on both sides. Unless
-    ``hot`` is given, the left keys are read beforehand to find them, so the left side should be a stored table.
+    Only the right rows of those keys are repeated. Unless ``hot`` is given, the left keys are read beforehand
+    to find them, so the left side should be a stored table.
     """
     hot = hot_keys(left, on) if hot is None else hot
     if not hot:
-        return balanced_join(left, right, on, how)
-    sides = _salted(left, on, hot, {}), _salted(right, on, {}, hot)
-    return balanced_join(*sides, [*_names(on), "_salt"], how).drop("_salt")
+        return balanced_join(left, right, on, how, nulls_match=nulls_match)
+    # Equal numbers of different types have different hashes.
+    typed_as_left = [f"try_cast({key} as {kind})" for key, kind in left.select(*_names(on)).dtypes]
+    sides = _salted(left, on, hot, {}), _salted(right, typed_as_left, {}, hot)
+    return balanced_join(*sides, [*_names(on), "_salt"], how, nulls_match=nulls_match).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join rows to a table of any size. Their hot keys are salted unless Spark will broadcast the table.
+
+    The keys are looked for in ``like``, if given: the stored table that ``rows`` come from. That spares a chain
+    of lookups from running its earlier joins again for each search.
+    """
+    hot = {} if fit_a_broadcast(table) else hot_keys(rows if like is None else like, on)
+    return salted_join(rows, table, on, how, hot=hot, nulls_match=nulls_match)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import mean_money
-from starloom.operators.joins import balanced_join, having_match, lacking_match
+from starloom.operators.joins import balanced_join, having_match, lacking_match, lookup_join
 from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.integrity import require_sound_keys
 from starloom.plans.model import FACT_CUM_ORDER, FACT_MARKETING, FACT_ORDER, Dimension
-from starloom.plans.staging import OrderSides, reaching_staging, sold_items, won_lead_rows
+from starloom.plans.staging import OrderSides, reaching_staging, sold_items, translated_products, won_lead_rows
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import ORDER_TIMES, PAYMENT
 from starloom.sources.scratch import materialize
@@ -23,20 +23,24 @@ SALE_PROOFS = "product_sale_proofs"
 WAITING_ROWS = "waiting_order_rows"
 
 
-def with_key(rows: DataFrame, snapshot: Snapshot, dimension: Dimension) -> DataFrame:
+def with_key(rows: DataFrame, snapshot: Snapshot, dimension: Dimension, like: DataFrame | None = None) -> DataFrame:
     """Add a dimension's surrogate key; a row with a null in the natural key drops out.
 
     Times are the exception. An order that is still on its way has null timestamps, and they match.
+    Hot members are looked for in ``like``, as in ``lookup_join``.
     """
     members = snapshot.read(dimension.name).select(dimension.key, *dimension.natural_key)
-    return balanced_join(rows, members, dimension.natural_key, nulls_match=dimension == model.DIM_TIME)
+    return lookup_join(rows, members, dimension.natural_key, like=like, nulls_match=dimension == model.DIM_TIME)
 
 
-def with_attributes(rows: DataFrame, snapshot: Snapshot, wanted: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+def with_attributes(
+    rows: DataFrame, snapshot: Snapshot, wanted: Mapping[Dimension, Sequence[str]], like: DataFrame | None = None
+) -> DataFrame:
     """Add attributes that are read from dimensions through the rows' keys; null for a null key."""
+    like = rows if like is None else like
     for dimension, attributes in wanted.items():
         members = snapshot.read(dimension.name).select(dimension.key, *attributes)
-        rows = balanced_join(rows, members, dimension.key, "left")
+        rows = lookup_join(rows, members, dimension.key, "left", like=like)
     return rows
 
 
@@ -48,14 +52,15 @@ def _current_products(snapshot: Snapshot) -> DataFrame:
 def with_item_keys(items: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Add the order fact's keys and measures that an item and its seller determine."""
     located = with_key(items, snapshot, model.DIM_SELLER_LOCATION)
-    return balanced_join(located, _current_products(snapshot), "product_id")
+    return lookup_join(located, _current_products(snapshot), "product_id", like=items)
 
 
 def with_payment_keys(payments: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Add the order fact's keys that a payment, its order and its account determine."""
+    keyed = payments
     for dimension in (model.DIM_TIME, model.DIM_CUSTOMER_LOCATION, model.DIM_PAYMENTS):
-        payments = with_key(payments, snapshot, dimension)
-    return payments
+        keyed = with_key(keyed, snapshot, dimension, like=payments)
+    return keyed
 
 
 def order_fact_rows(snapshot: Snapshot, sides: OrderSides) -> DataFrame:
@@ -66,14 +71,14 @@ def order_fact_rows(snapshot: Snapshot, sides: OrderSides) -> DataFrame:
 
 def waiting_rows(sides: OrderSides, products: DataFrame) -> DataFrame:
     """The staged rows that name a product, but none of ``products``."""
-    items = lacking_match(sides.items.where("product_id is not null"), products, "product_id", unique=True)
-    return sides._replace(items=items).paired()
+    named = sides.items.where("product_id is not null")
+    return sides._replace(items=lookup_join(named, products.select("product_id"), "product_id", "left_anti")).paired()
 
 
 def _sale_proofs(snapshot: Snapshot, fact_rows: DataFrame) -> DataFrame:
     key = model.DIM_PRODUCTS.key
     versions = fact_rows.where("order_id is not null").groupBy(key).agg(F.min(F.xxhash64("order_id")).alias("proof"))
-    products = with_attributes(versions, snapshot, {model.DIM_PRODUCTS: ["product_id"]})
+    products = versions.join(snapshot.read(model.DIM_PRODUCTS.name).select(key, "product_id"), key, "left")
     return products.groupBy("product_id").agg(F.min("proof").alias("proof"))
 
 
@@ -111,19 +116,24 @@ def upsert_order_fact(draft: Draft, rows: DataFrame, order_ids: DataFrame) -> Da
     return written
 
 
-def summary_fact_rows(snapshot: Snapshot, staged: Sources) -> DataFrame:
+def summary_fact_rows(snapshot: Snapshot, staged: Sources, items_like: DataFrame | None = None) -> DataFrame:
     """Per order and payment, the mean freight and price of the order's items with a staged product.
 
-    Every payment of an order meets the same items, so they are averaged once per order.
+    Every payment of an order meets the same items, so they are averaged once per order. Where the staged items
+    are not stored, ``items_like`` names the table in which to look for hot products.
     """
-    items = having_match(staged["order_items"], staged["products"], "product_id", unique=True)
+    products = staged["products"].select("product_id")
+    items = lookup_join(staged["order_items"], products, "product_id", "left_semi", like=items_like)
     means = items.groupBy("order_id").agg(
         mean_money("freight_value").alias("avg_freight_value"), mean_money("price").alias("avg_price")
     )
-    orders = with_key(staged.distinct("shop_orders", *ORDER_TIMES), snapshot, model.DIM_TIME).join(means, "order_id")
-    payments = with_key(staged.distinct("order_payments", *PAYMENT), snapshot, model.DIM_PAYMENTS)
-    rows = balanced_join(payments, orders, "order_id").withColumnRenamed("payment_value", "avg_payment_value")
-    return rows.select(*FACT_CUM_ORDER.columns)
+
+    def keyed(table: str, columns: Sequence[str], dimension: Dimension) -> DataFrame:
+        return with_key(staged.distinct(table, *columns), snapshot, dimension, like=staged[table])
+
+    orders = keyed("shop_orders", ORDER_TIMES, model.DIM_TIME).join(means, "order_id")
+    rows = balanced_join(keyed("order_payments", PAYMENT, model.DIM_PAYMENTS), orders, "order_id")
+    return rows.withColumnRenamed("payment_value", "avg_payment_value").select(*FACT_CUM_ORDER.columns)
 
 
 def marketing_fact_rows(snapshot: Snapshot, won_leads: DataFrame) -> DataFrame:
@@ -160,10 +170,12 @@ def fact_cum_order(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     sources = Sources.parquet(spark, source_dir)
     staged = reaching_staging(sources, shared=True)
     # The fact's own joins to the staged orders drop the items and payments of all others.
-    unfiltered = staged.replacing(order_items=sold_items(sources), order_payments=sources["order_payments"])
+    unfiltered = staged.replacing(
+        order_items=sold_items(sources), order_payments=sources["order_payments"], products=translated_products(sources)
+    )
     with Warehouse(spark, warehouse_dir).change() as draft:
         load_dimensions(draft, FACT_CUM_ORDER.dimensions, staged)
-        fact = draft.replace(FACT_CUM_ORDER.name, summary_fact_rows(draft, unfiltered))
+        fact = draft.replace(FACT_CUM_ORDER.name, summary_fact_rows(draft, unfiltered, sources["order_items"]))
         require_sound_keys(draft, FACT_CUM_ORDER.dimensions, {FACT_CUM_ORDER: fact})
     described_by = {model.DIM_PAYMENTS: ["payment_sequential"], model.DIM_TIME: ["order_purchase_timestamp"]}
     return with_attributes(fact, draft, described_by)

@@ -13,6 +13,7 @@ from starloom.operators.joins import (
     having_match,
     hot_keys,
     lacking_match,
+    lookup_join,
     many_to_many_join,
     multiplying_keys,
     salted_join,
@@ -77,9 +78,9 @@ class OrderSides(NamedTuple):
         on_items = dict.fromkeys(("order_items", "sellers"), self.items)
         return others.replacing(**dict.fromkeys(ORDER_TABLES, self.payments) | on_items)
 
-    def with_products(self, products: DataFrame) -> "OrderSides":
+    def with_products(self, products: DataFrame, items_like: DataFrame | None = None) -> "OrderSides":
         """Add the other columns of each item's product; an item without one drops out."""
-        return self._replace(items=balanced_join(self.items, products, "product_id"))
+        return self._replace(items=lookup_join(self.items, products, "product_id", like=items_like))
 
     def paired(self) -> DataFrame:
         """Every pair of an item and a payment of one order, with the columns of order staging first."""
@@ -90,7 +91,7 @@ class OrderSides(NamedTuple):
 
 def sold_items(sources: Sources) -> DataFrame:
     """Every item with its seller."""
-    return balanced_join(sources["order_items"], sources["sellers"], "seller_id")
+    return lookup_join(sources["order_items"], sources["sellers"], "seller_id")
 
 
 def order_rows(sources: Sources) -> DataFrame:
@@ -103,6 +104,12 @@ def product_rows(sources: Sources) -> DataFrame:
     return balanced_join(sources["products"], sources["category_translation"], "product_category_name")
 
 
+def translated_products(sources: Sources) -> DataFrame:
+    """The ids of ``product_rows``. Spark can tell the size of this semi join before it runs."""
+    products = having_match(sources["products"], sources["category_translation"], "product_category_name", unique=True)
+    return products.select("product_id")
+
+
 def lead_rows(sources: Sources) -> DataFrame:
     """The rows of ``mql_staging``: every lead with its closed deal, if any.
 
@@ -133,7 +140,7 @@ def reaching_staging(sources: Sources, *, shared: bool = False) -> Sources:
     """
 
     def offered_items() -> DataFrame:
-        return having_match(sources["order_items"], sources["sellers"], "seller_id", unique=True)
+        return lookup_join(sources["order_items"], sources["sellers"].select("seller_id"), "seller_id", "left_semi")
 
     def orders_with_account() -> DataFrame:
         return having_match(sources["shop_orders"], sources["shop_customers"], "customer_id")
@@ -205,7 +212,7 @@ def mql_staging(spark: SparkSession, source_dir: str, warehouse_dir: str | None
 def temp_order(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the staged order rows whose product is staged too, with that product's attributes."""
     sources = Sources.parquet(spark, source_dir)
-    rows = OrderSides.of(sources).with_products(product_rows(sources)).paired()
+    rows = OrderSides.of(sources).with_products(product_rows(sources), sources["order_items"]).paired()
     return Warehouse(spark, warehouse_dir).store("temp_order", rows)
 
 

@@ -53,7 +53,7 @@ def _payment_extract(payments: DataFrame, months: DataFrame) -> DataFrame:
 
 def _category_extract(snapshot: Snapshot, delivered: DataFrame, months: DataFrame) -> DataFrame:
     items = delivered.select("order_id", "order_item_id", model.DIM_PRODUCTS.key, "price", "freight_value").distinct()
-    items = with_attributes(items, snapshot, {model.DIM_PRODUCTS: ["product_category_name_english"]})
+    items = with_attributes(items, snapshot, {model.DIM_PRODUCTS: ["product_category_name_english"]}, like=delivered)
     return (
         balanced_join(items, months, "order_id")
         .groupBy("purchase_month", F.col("product_category_name_english").alias("category"))
@@ -90,7 +90,7 @@ def dashboard_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     delivered = snapshot.read(model.FACT_ORDER.name).where("order_status = 'delivered'")
     payments = delivered.select(*order, "payment_sequential", "payment_type", "payment_value").distinct()
     orders = payments.groupBy(*order).agg(total_cents("payment_value").alias("cents"))
-    orders = with_attributes(orders, snapshot, described_by)
+    orders = with_attributes(orders, snapshot, described_by, like=delivered)
     orders = materialize(orders.withColumn("purchase_month", month_of(PURCHASED)))
     months = orders.select("order_id", "purchase_month")
     return {

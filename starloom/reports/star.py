@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_cents
-from starloom.operators.joins import balanced_join, having_match
+from starloom.operators.joins import balanced_join, having_match, lookup_join
 from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.facts import with_key
-from starloom.plans.staging import product_rows
+from starloom.plans.staging import translated_products
 from starloom.reports.sales import DELIVERED
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import PAYMENT, SELLER_LOCATION
@@ -41,9 +41,10 @@ class OrderStar(NamedTuple):
         """
         with Warehouse(spark).change() as draft:
             load_dimensions(draft, [model.DIM_TIME, model.DIM_CUSTOMER_LOCATION, *extra], sources)
-        sellers = sources["sellers"].dropna(subset=[*SELLER_LOCATION])
-        items = having_match(sources["order_items"], sellers, "seller_id", unique=True)
-        items = having_match(items, product_rows(sources), "product_id", unique=True)
+        sellers = sources["sellers"].dropna(subset=[*SELLER_LOCATION]).select("seller_id")
+        offered = sources["order_items"].select("order_id", "product_id", "seller_id")
+        items = lookup_join(offered, sellers, "seller_id", "left_semi")
+        items = lookup_join(items, translated_products(sources), "product_id", "left_semi", like=offered)
         accounts = with_key(sources["shop_customers"], draft, model.DIM_CUSTOMER_LOCATION)
         orders = balanced_join(with_key(sources["shop_orders"], draft, model.DIM_TIME), accounts, "customer_id")
         payments = sources["order_payments"].dropna(subset=[*PAYMENT])

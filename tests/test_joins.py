@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import balanced_join, having_match, lacking_match, match_counts, salted_join
+from starloom.operators.joins import balanced_join, having_match, lacking_match, lookup_join, match_counts, salted_join
 from starloom.operators.tables import set_from, set_where, top_per_group, without_columns
 from starloom.sources.schemas import SchemaError
 from tests.comparing import assert_same_rows, executed_plan, largest_task_share
@@ -38,6 +38,25 @@ def test_salting_changes_no_result(spread_spark, how):
     assert_same_rows(salted_join(rows, others, "key", how).collect(), rows.join(others, "key", how).collect())
 
 
+@pytest.mark.parametrize(("left_type", "right_type"), [("int", "bigint"), ("bigint", "int"), ("double", "int")])
+def test_salting_loses_no_match_between_keys_of_different_types(spread_spark, left_type, right_type):
+    rows = spread_spark.range(900).selectExpr(f"{left_type}(if(id % 2 = 0, 7, id)) as key", "id")
+    others = spread_spark.range(900).selectExpr(f"{right_type}(id) as key")
+    assert salted_join(rows, others, "key").count() == 900
+
+
+def test_a_hot_key_with_a_null_part_matches_on_request(spread_spark):
+    rows = spread_spark.range(900).selectExpr("if(id % 2 = 0, null, id) as a", "if(id % 2 = 0, 1, id) as b", "id")
+    table = spread_spark.createDataFrame([(None, 1, "hot"), (1, None, "same hash")], "a long, b long, name string")
+    found = lookup_join(rows, table, ["a", "b"], nulls_match=True)
+    assert "_salt" in executed_plan(found) and dict(found.groupBy("name").count().collect()) == {"hot": 450}
+
+
+def test_a_lookup_in_a_small_table_reads_nothing_beforehand(spark):
+    rows, unreadable = spark.range(10).toDF("key"), spark.range(10).where("raise_error('read') is null").toDF("key")
+    assert lookup_join(rows, spark.range(5).toDF("key"), "key", like=unreadable).count() == 5
+
+
 def test_salting_parts_even_exact_copies_without_adaptive_execution(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -6,15 +6,28 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.plans import model
 from starloom.plans.build import warehouse_build
+from starloom.plans.facts import with_attributes, with_item_keys, with_key
 from starloom.plans.staging import ORDER_TABLES, order_rows
 from starloom.reports.revenue import monthly_revenue
 from starloom.reports.star import top_cities_by_revenue
 from starloom.sources.extracts import Sources
-from starloom.sources.schemas import EXTRACTS
+from starloom.sources.schemas import EXTRACTS, SELLER_LOCATION
+from starloom.sources.warehouse import Warehouse
 from tests.comparing import largest_task_share, printed_plan, watching_writes
 
 
+@pytest.fixture(scope="module")
+def plain_spark(spark):
+    """A session that neither broadcasts nor splits a skewed partition by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    return session
+
+
 def scanned_columns(plan: str) -> set[str]:
     return {re.sub(r"#\d+L?", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)}
 
@@ -55,16 +68,30 @@ def test_the_build_prepares_each_side_once_and_shuffles_no_paired_row(spread_spa
 
 
 @pytest.mark.parametrize(("hot_items", "hot_payments"), [(10_000, 1), (1, 10_000), (150, 100)])
-def test_an_order_with_a_third_of_the_staged_rows_is_split_without_adaptive_execution(spark, hot_items, hot_payments):
+def test_an_order_with_a_third_of_the_staged_rows_is_split_in_any_session(plain_spark, hot_items, hot_payments):
     def extract(table: str):
         hot = {"order_items": hot_items, "order_payments": hot_payments}.get(table, 1)
         values = {"order_id": f"if(id < {hot}, 0, id)", "order_item_id": "id", "seller_id": "id", "customer_id": "id"}
         values["payment_sequential"] = "id"
         columns = (F.expr(values.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in EXTRACTS[table].schema)
-        return session.range(30_000).select(*columns)
+        return plain_spark.range(30_000).select(*columns)
 
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "24")
     assert largest_task_share(order_rows(Sources.of(**{table: extract(table) for table in ORDER_TABLES}))) < 2 / 24
+
+
+def test_a_product_or_location_with_a_third_of_the_items_is_split_in_any_session(plain_spark):
+    locations, products, numbers = model.DIM_SELLER_LOCATION, model.DIM_PRODUCTS, plain_spark.range(30_000)
+
+    def named(value: str, *columns: str) -> list[str]:
+        return [f"{value} as {column}" for column in columns]
+
+    places = *named("id", locations.key), *named("string(id)", *SELLER_LOCATION)
+    versions = *named("id", products.key, *model.PRODUCT_FACT_MEASURES), *named("string(id)", "product_id")
+    with Warehouse(plain_spark).change() as draft:
+        draft.replace(locations.name, numbers.selectExpr(*places))
+        draft.replace(products.name, numbers.selectExpr(*versions, "'Y' as current_flag"))
+    items = numbers.selectExpr("id", *named("string(if(id % 3 = 0, 0, id))", "product_id", *SELLER_LOCATION))
+    keyed = with_item_keys(items, draft)
+    described = with_attributes(keyed.drop("product_id"), draft, {products: ["product_id"]})
+    for rows in (with_key(items, draft, locations), keyed, described):
+        assert rows.count() == 30_000 and largest_task_share(rows) < 2 / 24
