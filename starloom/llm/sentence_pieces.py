@@ -11,7 +11,9 @@ get the same ids. An empty table gives no rows.
 """
 
 import heapq
+from array import array
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,16 @@ _NONE = -1
 _LAST_RANK = np.iinfo(np.int32).max
 # Runs of up to so many characters share array operations, and longer ones get a heap. The result is the same.
 _SHORT_RUN = 48
+_LOW_64_BITS = (1 << 64) - 1
+
+
+def _draw(place: np.ndarray | int, piece: np.ndarray | int) -> np.ndarray | int:
+    """A 32-bit hash, which is the same for plain numbers and for arrays of unsigned 64-bit ones."""
+    mixed = (place * 0x9E3779B97F4A7C15 + piece) & _LOW_64_BITS
+    # The final steps of the SplitMix64 generator.
+    mixed = ((mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9) & _LOW_64_BITS
+    mixed = ((mixed ^ (mixed >> 27)) * 0x94D049BB133111EB) & _LOW_64_BITS
+    return mixed >> 32
 
 
 @dataclass(frozen=True)
@@ -44,11 +56,10 @@ class Dropout:
 
     def skips(self, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """Whether each merge is skipped. A place is the document's key plus the position where the two parts meet."""
-        mixed = places.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + pieces.astype(np.uint64)
-        # The final steps of the SplitMix64 generator.
-        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return (mixed >> np.uint64(32)) < np.uint64(self.rate * 2**32)
+        return _draw(places.view(np.uint64), pieces.astype(np.uint64)) < int(self.rate * 2**32)
+
+    def skips_one(self, place: int, piece: int) -> bool:
+        return _draw(place, piece) < int(self.rate * 2**32)
 
 
 class PieceCodec:
@@ -107,23 +118,38 @@ class PieceCodec:
             ranks[changed] = self._ranks[offers[changed]]
         return symbols.reshape(-1, width)[:, :-1]
 
-    def _merge_long(self, run: np.ndarray, places: np.ndarray, dropout: Dropout) -> list[int]:
-        """Work off the agenda of one run as a heap, from which outdated candidates drop when they come up."""
-        symbols = [*run.tolist(), self._foreign]
-        after, before, agenda = list(range(1, len(symbols) + 1)), list(range(-1, len(run))), []
+    @cached_property
+    def _merges_by_parts(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and piece of every merge as plain numbers, which are quicker to look up one at a time."""
+        lefts, rights = np.divmod(self._merges.to_numpy(), self._foreign + 1)
+        pieces = self._merged_ids[:-1]
+        return dict(zip(zip(lefts.tolist(), rights.tolist()), zip(self._ranks[pieces].tolist(), pieces.tolist())))
+
+    def _merge_long(self, run: np.ndarray, place: int, dropout: Dropout) -> array:
+        """Work off the agenda of one run as a heap, from which outdated candidates drop when they come up.
+
+        A candidate is one number, made of its rank and position, which keeps the heap of a long run small.
+        """
+        merges, width = self._merges_by_parts, len(run) + 1
+        symbols = array("i", [*run.tolist(), self._foreign])
+        after, before = array("i", range(1, width + 1)), array("i", range(-1, width - 1))
+        offers, agenda = [None] * width, []
 
         def offer(left: int, right: int) -> None:
-            if (pair := self._pair(symbols[left], symbols[right])) in self._merges:
-                piece = int(self._merged_ids[self._merges.get_loc(pair)])
-                heapq.heappush(agenda, (int(self._ranks[piece]), left, right, symbols[left], symbols[right], piece))
+            offers[left] = merge = merges.get((symbols[left], symbols[right]))
+            if merge:
+                heapq.heappush(agenda, merge[0] * width + left)
 
         for left in range(len(run) - 1):
             offer(left, left + 1)
         while agenda:
-            _, left, right, *parts, piece = heapq.heappop(agenda)
-            if parts != [symbols[left], symbols[right]] or dropout.skips(places[[right]], np.array([piece]))[0]:
+            rank, left = divmod(heapq.heappop(agenda), width)
+            if not offers[left] or offers[left][0] != rank:
+                continue
+            piece, right, offers[left] = offers[left][1], after[left], None
+            if dropout.skips_one(place + right, piece):
                 continue
-            symbols[left], symbols[right], after[left] = piece, _NONE, after[right]
+            symbols[left], symbols[right], offers[right], after[left] = piece, _NONE, None, after[right]
             before[after[left]] = left
             offer(before[left], left)
             offer(left, after[left])
@@ -138,7 +164,7 @@ class PieceCodec:
             symbols[cells] = self._merge_short(symbols[cells], places[cells[:, 0]], dropout)
         for start, length in zip(starts[lengths > _SHORT_RUN], lengths[lengths > _SHORT_RUN]):
             run = slice(start, start + length)
-            symbols[run] = self._merge_long(symbols[run], places[run], dropout)
+            symbols[run] = self._merge_long(symbols[run], int(places[start]), dropout)
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: Dropout) -> pa.ListArray:
         """The ids of texts, none of them null, each with a 64-bit key that chooses its skipped merges."""

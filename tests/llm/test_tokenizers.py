@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import WordPiece
 
+from starloom.llm import sentence_pieces
 from starloom.llm.corpus import tokenizer_file
 from starloom.llm.piece_model import DEFAULT_MODEL, PieceModel
 from starloom.llm.sentence_pieces import Dropout, PieceCodec, decode, encode
@@ -104,6 +105,22 @@ def test_dropout_matches_a_plain_agenda_over_the_whole_text(model, codec, rate):
     assert Dropout(rate).skips(np.arange(100_000), np.full(100_000, 7)).mean() == pytest.approx(rate, abs=0.005)
 
 
+@pytest.mark.parametrize("rate", [0, 0.3])
+def test_the_heap_and_the_arrays_give_the_same_ids_for_any_key(codec, monkeypatch, rate):
+    texts = [prose(1, 200), "".join(random.Random(1).choices("acgt", k=900)), *RUNS]
+    keys = np.resize([-(2**63), 2**63 - 20, -7], len(texts))
+    results = []
+    for longest_short_run in (1, 1000):
+        monkeypatch.setattr(sentence_pieces, "_SHORT_RUN", longest_short_run)
+        results.append(codec.encode(pa.array(texts), keys, Dropout(rate)).to_pylist())
+    assert results[0] == results[1]
+
+
+def test_a_very_long_word_gets_the_ids_of_sentencepiece(codec, library):
+    text = "".join(random.Random(1).choices("acgt", k=300_000))
+    assert codec.encode(pa.array([text]), np.array([0]), Dropout(rate=0)).to_pylist() == [library.encode(text)]
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(st.text() | st.text("▁ the\n"), min_size=1), st.floats(0, 1))
 def test_any_text_decodes_to_itself(codec, texts, rate):
