@@ -231,13 +231,17 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row of each group, with all its columns: that of the least id. Rows without an id all stay."""
+    """One row of each group, with all its columns: that of the least id. Rows without an id all stay.
+
+    Of rows that share that id, the one with the least text stays. If that ties too, the other columns decide, as
+    JSON, so every run keeps the same row.
+    """
     verdicts = near_duplicate_groups(docs, likeness).groupBy("doc_id").agg(F.expr("any(kept) as kept"), F.count("*"))
     surplus = materialize(verdicts.toDF("doc_id", "kept", "rows").where("not kept or rows > 1"))
     rows = docs.select(doc_id(), whole_row())
     kept, repeated = lacking_match(rows, surplus, "doc_id", unique=True), surplus.where("kept")
     if not repeated.isEmpty():
-        one_row = F.min_by("carried", F.coalesce("carried.text", F.lit("")))
+        one_row = F.min_by("carried", F.struct("carried.text", F.to_json("carried")))
         kept = kept.union(having_match(rows, repeated, "doc_id", unique=True).groupBy("doc_id").agg(one_row))
     return kept.select("carried.*")
 

@@ -79,6 +79,13 @@ def test_one_row_of_each_group_stays(spark):
     assert [tuple(row.values()) for row in by_id(kept)] == [rows[3], rows[1], rows[6], rows[5]]
 
 
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_the_row_that_stays_of_one_id_and_text_does_not_depend_on_their_order(spark, sources):
+    rows = [(1, prose(1, 30), {"source": source}) for source in sources]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tags map<string, string>").coalesce(1)
+    assert [row.tags for row in drop_near_duplicates(docs).collect()] == [{"source": "a"}]
+
+
 def test_min_hashes_agree_as_often_as_sets_overlap():
     values = np.random.default_rng(1).integers(2**64, size=(500, 100), dtype=np.uint64)
     first, second = (
