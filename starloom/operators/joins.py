@@ -5,6 +5,7 @@ shuffles both sides otherwise. If a key has only a few values, materialize the s
 its size found only at run time, the large side would by then be shuffled into that few partitions.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -99,6 +100,11 @@ def parts_of(on: Keys, hot: HotKeys) -> Column:
     return F.expr(f"case {' '.join(cases)} end")
 
 
+def _hashable(rows: DataFrame) -> list[str]:
+    """The columns that hold no map and no variant, neither of which Spark can hash."""
+    return [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b(?!:))", kind)]
+
+
 def _salted(rows: DataFrame, on: Keys, cut: HotKeys, repeated: HotKeys) -> DataFrame:
     """Add ``_salt``. A row of a ``cut`` key goes to one of its parts, and a row of a ``repeated`` key to all."""
     n_copies = F.coalesce(parts_of(on, repeated), F.lit(1)) if repeated else F.lit(1)
@@ -106,7 +112,7 @@ def _salted(rows: DataFrame, on: Keys, cut: HotKeys, repeated: HotKeys) -> DataF
     if not cut:
         return salted
     # The partition number parts exact copies too and, unlike a random number, is the same when a task runs again.
-    own_part = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts_of(on, cut))
+    own_part = F.pmod(F.hash(F.spark_partition_id(), *_hashable(rows)), parts_of(on, cut))
     return salted.withColumn("_salt", F.coalesce(own_part, "_salt"))
 
 

@@ -45,6 +45,13 @@ def test_salting_loses_no_match_between_keys_of_different_types(spread_spark, le
     assert salted_join(rows, others, "key").count() == 900
 
 
+@pytest.mark.parametrize("value", ["map('a', id)", "named_struct('tags', array(map('a', id)))", "parse_json('1')"])
+def test_rows_with_columns_that_cannot_be_hashed_are_salted_too(spread_spark, value):
+    rows = spread_spark.range(900).selectExpr("if(id % 2 = 0, 7, id) as key", "id", f"{value} as extra")
+    found = salted_join(rows, spread_spark.range(900).toDF("key"), "key")
+    assert "_salt" in executed_plan(found) and found.count() == 900
+
+
 def test_a_hot_key_with_a_null_part_matches_on_request(spread_spark):
     rows = spread_spark.range(900).selectExpr("if(id % 2 = 0, null, id) as a", "if(id % 2 = 0, 1, id) as b", "id")
     table = spread_spark.createDataFrame([(None, 1, "hot"), (1, None, "same hash")], "a long, b long, name string")
