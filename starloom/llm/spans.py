@@ -15,6 +15,8 @@ from starloom.llm.arrays import let, running
 # Further fields of a span, from its value and the texts between it and the matches before and after it.
 Describe = Callable[[Column, Column, Column], list[Column]]
 
+_BLOCK_CHARS = 256
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -69,23 +71,27 @@ def find_spans(text: Column, detectors: Sequence[Detector], describe: Describe)
     return F.sort_array(F.concat(*(_detected(text, each, rank, describe) for rank, each in enumerate(detectors))))
 
 
+def _stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """Part of a text that is cut into blocks. ``substring`` of the whole would count from its beginning each time."""
+    first, last = ((place / _BLOCK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.transform(F.sequence(first, last), lambda at: F.get(blocks, at)), "")
+    return F.substr(around, start % _BLOCK_CHARS + 1, end - start)
+
+
 def _masked(text: Column, spans: Column, tag: Callable[[Column], Column]) -> Column:
     """The text with a tag in place of each span. Spans come by start; overlapping ones share the first one's tag."""
 
-    def rewritten(ordered: Column, reach: Column) -> Column:
-        def edits(span: Column, at: Column) -> Column:
-            """What replaces each character from the end of the earlier spans to the end of this one; null keeps it."""
+    def rewritten(ordered: Column, reach: Column, blocks: Column) -> Column:
+        def up_to_its_end(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
-            kept = F.array_repeat(F.lit(None).cast("string"), span["start"] - done)
-            tagged = F.concat(kept, F.array(tag(span)), F.array_repeat(F.lit(""), span["end"] - span["start"] - 1))
-            return F.when(span["start"] >= done, tagged).otherwise(F.array_repeat(F.lit(""), span["end"] - done))
+            return F.when(span["start"] >= done, F.concat(_stretch(blocks, done, span["start"]), tag(span)))
 
-        replacements = F.flatten(F.transform(ordered, edits))
-        return F.array_join(F.zip_with(F.split(text, ""), replacements, lambda old, new: F.coalesce(new, old)), "")
+        return F.concat(F.array_join(F.transform(ordered, up_to_its_end), ""), F.substr(text, F.array_max(reach) + 1))
 
     def with_reach(ordered: Column) -> Column:
         reach = running(F.transform(ordered, lambda span: span["end"]), F.greatest)
-        return let(reach, lambda bound: rewritten(ordered, bound))
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+        return let(reach, lambda ends: let(blocks, lambda cut: rewritten(ordered, ends, cut)))
 
     return let(spans, with_reach)
 
