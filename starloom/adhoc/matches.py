@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.adhoc.summaries import due_by_order, paid_by_order
-from starloom.operators.joins import balanced_join, tagged_join
-from starloom.reports.sales import items_of, with_account, with_category
+from starloom.operators.joins import lookup_join, tagged_join
+from starloom.reports.sales import items_of, with_account, with_category, with_seller
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import CUSTOMER_LOCATION, SELLER_LOCATION
 
@@ -13,14 +13,15 @@ from starloom.sources.schemas import CUSTOMER_LOCATION, SELLER_LOCATION
 def items_with_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every item row with every row of its order; repeated rows multiply."""
     sources = Sources.parquet(spark, source_dir)
-    return balanced_join(sources["order_items"], sources["shop_orders"], "order_id")
+    return sources.join(sources["order_items"], sources["shop_orders"], "order_id", origin="order_items")
 
 
 def accounts_near_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts that share zip prefix, city and state with sellers, and with how many. Nulls never match."""
     sources = Sources.parquet(spark, source_dir)
     neighbours = sources["sellers"].groupBy(*SELLER_LOCATION).count().toDF(*CUSTOMER_LOCATION, "seller_count")
-    return balanced_join(sources.distinct("shop_customers", *CUSTOMER_LOCATION), neighbours, [*CUSTOMER_LOCATION])
+    accounts = sources.distinct("shop_customers", *CUSTOMER_LOCATION)
+    return lookup_join(accounts, neighbours, [*CUSTOMER_LOCATION], like=sources["shop_customers"])
 
 
 def leads_with_wins(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def described_items(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources.parquet(spark, source_dir)
     orders = with_account(sources.distinct("shop_orders", "customer_id", "order_status"), sources, "customer_state")
     items = items_of(orders, sources, "seller_id", "product_id", "price")
-    return with_category(balanced_join(items, sources["sellers"], "seller_id"), sources).select(
+    return with_category(with_seller(items, sources, "seller_state"), sources).select(
         "order_id", "order_item_id", "order_status", "seller_state", "customer_state", "category", "price"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of, elapsed_days
 from starloom.operators.joins import balanced_join
-from starloom.reports.sales import DELIVERED, PROMISED, PURCHASED, with_account
+from starloom.reports.sales import DELIVERED, PROMISED, PURCHASED, with_account, with_seller
 from starloom.sources.extracts import Sources
 from starloom.sources.scratch import materialize
 
@@ -43,9 +43,9 @@ def purchases(sources: Sources) -> DataFrame:
     orders = sources.distinct("shop_orders", "customer_id", PURCHASED, DELIVERED, PROMISED)
     orders = with_account(orders.where(f"{PURCHASED} is not null"), sources, "customer_state", how="left")
     items = sources.distinct("order_items", "seller_id", "freight_value")
-    items = balanced_join(items, sources["sellers"], "seller_id", "left")
+    items = with_seller(items, sources, "seller_state", how="left")
     contents = (
-        balanced_join(items, orders.select("order_id", "customer_state"), "order_id")
+        sources.join(items, orders.select("order_id", "customer_state"), "order_id", origin="order_items")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("items"),

@@ -42,13 +42,13 @@ def join_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     translation; and leads with deals. A step's matches are carried on as counts per key, not as rows.
     """
     sources = Sources.parquet(spark, source_dir)
-    items, customers = sources["order_items"], sources["shop_customers"]
+    items, customers = sources["order_items"].select("order_id", "seller_id"), sources["shop_customers"]
     orders = _counted(sources["shop_orders"], "order_id", "customer_id")
     with_account = _multiplied(orders, customers, "customer_id")
     steps = [
         (orders, items, "order_id"),
         (_multiplied(orders, items, "order_id"), customers, "customer_id"),
-        (balanced_join(items, with_account, "order_id"), sources["sellers"], "seller_id"),
+        (sources.join(items, with_account, "order_id", origin="order_items"), sources["sellers"], "seller_id"),
         (_multiplied(with_account, sold_items(sources), "order_id"), sources["order_payments"], "order_id"),
         (sources["products"], sources["category_translation"], "product_category_name"),
         (sources["marketing_leads"], sources["closed_deals"], "mql_id"),
@@ -70,13 +70,14 @@ def item_outcomes(sources: Sources) -> DataFrame:
     translations = sources["category_translation"].selectExpr("product_category_name", "true as translated")
     products = balanced_join(sources["products"], translations, "product_category_name", "left")
     products = products.selectExpr("product_id", "true as listed", "translated")
-    orders = balanced_join(sources.distinct("shop_orders", "customer_id"), customers.distinct(), "customer_id", "left")
+    orders = sources.distinct("shop_orders", "customer_id")
+    orders = sources.join(orders, customers.distinct(), "customer_id", "left", origin="shop_orders")
     orders = orders.join(payments, "order_id", "left")
 
     items = sources.distinct("order_items", "product_id", "seller_id", "price")
-    items = balanced_join(items, sellers, "seller_id", "left")
-    items = balanced_join(items, products, "product_id", "left")
-    items = balanced_join(items, orders.selectExpr("*", "true as ordered"), "order_id", "left")
+    items = sources.join(items, sellers, "seller_id", "left", origin="order_items")
+    items = sources.join(items, products, "product_id", "left", origin="order_items")
+    items = sources.join(items, orders.selectExpr("*", "true as ordered"), "order_id", "left", origin="order_items")
     outcome = """case
         when ordered is null then 'no_order'
         when customer_located is null then 'no_customer'

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of, elapsed_days, month_of
 from starloom.functions.money import total_cents, total_money
-from starloom.operators.joins import balanced_join
+from starloom.operators.joins import lookup_join
 from starloom.operators.profiling import row_counts
 from starloom.plans import model
 from starloom.plans.build import warehouse_build
@@ -43,9 +43,9 @@ def _order_extracts(orders: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _payment_extract(payments: DataFrame, months: DataFrame) -> DataFrame:
+def _payment_extract(payments: DataFrame, delivered: DataFrame, months: DataFrame) -> DataFrame:
     return (
-        balanced_join(payments, months, "order_id")
+        lookup_join(payments, months, "order_id", like=delivered)
         .groupBy("purchase_month", "payment_type")
         .agg(F.count("*").alias("payment_count"), total_money("payment_value").alias("revenue"))
     )
@@ -55,7 +55,7 @@ def _category_extract(snapshot: Snapshot, delivered: DataFrame, months: DataFram
     items = delivered.select("order_id", "order_item_id", model.DIM_PRODUCTS.key, "price", "freight_value").distinct()
     items = with_attributes(items, snapshot, {model.DIM_PRODUCTS: ["product_category_name_english"]}, like=delivered)
     return (
-        balanced_join(items, months, "order_id")
+        lookup_join(items, months, "order_id", like=delivered)
         .groupBy("purchase_month", F.col("product_category_name_english").alias("category"))
         .agg(
             F.count("*").alias("item_count"),
@@ -95,7 +95,7 @@ def dashboard_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     months = orders.select("order_id", "purchase_month")
     return {
         **_order_extracts(orders),
-        "dashboard_payments": _payment_extract(payments, months),
+        "dashboard_payments": _payment_extract(payments, delivered, months),
         "dashboard_categories": _category_extract(snapshot, delivered, months),
         "dashboard_leads": _lead_extract(snapshot),
     }

@@ -25,7 +25,8 @@ SKETCH_MERGERS = 256
 def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate distinct buyers by month and state; subtotals merge those sketches, not the orders."""
     sources = Sources.parquet(spark, source_dir)
-    orders = with_account(sources["shop_orders"], sources, "customer_unique_id", "customer_state")
+    orders = sources["shop_orders"].select("customer_id", PURCHASED)
+    orders = with_account(orders, sources, "customer_unique_id", "customer_state")
     # The sketch skips empty text, which is a buyer like any other, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_unique_id"), DISTINCT_SKETCH_BITS)
     group = ["purchase_month", "customer_state"]
@@ -48,7 +49,7 @@ def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources.parquet(spark, source_dir)
     fractions = [percentile / 100 for percentile in PERCENTILES]
     return (
-        with_category(sources["order_items"].where("price is not null"), sources, "left")
+        with_category(sources["order_items"].select("product_id", "price").where("price is not null"), sources, "left")
         .groupBy("category")
         .agg(
             F.count("*").alias("item_count"), F.percentile_approx("price", fractions, QUANTILE_ACCURACY).alias("prices")

@@ -63,9 +63,10 @@ def lead_origin_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     deals = sources["closed_deals"].dropna(subset=["seller_id", "won_date"])
     deals = balanced_join(deals, sources["marketing_leads"], "mql_id")
     first_wins = top_per_group(deals, ["seller_id"], ["won_date", "mql_id"]).select("seller_id", "won_date", "origin")
-    items = balanced_join(sources.distinct("order_items", "seller_id", "price"), first_wins, "seller_id")
+    items = sources.distinct("order_items", "seller_id", "price")
+    items = sources.join(items, first_wins, "seller_id", origin="order_items")
     return (
-        balanced_join(items, dated_orders(sources), "order_id")
+        sources.join(items, dated_orders(sources), "order_id", origin="order_items")
         .where(f"{PURCHASED} >= won_date")
         .groupBy("origin", calendar_months("won_date", PURCHASED).alias("months_since_win"))
         .agg(

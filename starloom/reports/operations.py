@@ -15,6 +15,7 @@ from starloom.reports.sales import (
     delivered_orders,
     items_of,
     with_account,
+    with_seller,
 )
 from starloom.sources.extracts import Sources
 from starloom.sources.scratch import checkpoint
@@ -59,7 +60,8 @@ def delivery_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources.parquet(spark, source_dir)
     route = ["seller_state", "customer_state"]
     orders = dated_orders(sources, "customer_id", DELIVERED, PROMISED).where(f"{DELIVERED} is not null")
-    origins = balanced_join(sources["order_items"], sources["sellers"], "seller_id").select("order_id", "seller_state")
+    items = sources["order_items"].select("order_id", "seller_id")
+    origins = with_seller(items, sources, "seller_state").drop("seller_id")
     durations = (
         balanced_join(origins.distinct(), with_account(orders, sources, "customer_state"), "order_id")
         .groupBy(*route, elapsed_seconds(PURCHASED, DELIVERED).alias("seconds"))

@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from starloom.functions.money import total_cents, total_money
 from starloom.operators.cooccurrence import frequent_links
 from starloom.operators.graph import with_component
-from starloom.operators.joins import balanced_join
+from starloom.operators.joins import balanced_join, lookup_join
 from starloom.operators.tables import top_per_group
-from starloom.reports.sales import PURCHASED, dated_orders, delivered_orders, items_of, with_category
+from starloom.reports.sales import (
+    PURCHASED,
+    dated_orders,
+    delivered_orders,
+    items_of,
+    product_categories,
+    with_category,
+)
 from starloom.sources.extracts import Sources
 from starloom.sources.scratch import materialize
 
@@ -19,7 +26,7 @@ def category_sales_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame
     items = with_category(sources.distinct("order_items", "product_id", "price", "freight_value"), sources, "left")
     quarter = [F.year(PURCHASED).alias("purchase_year"), F.quarter(PURCHASED).alias("purchase_quarter")]
     sales = (
-        balanced_join(items, dated_orders(sources), "order_id")
+        sources.join(items, dated_orders(sources), "order_id", origin="order_items")
         .groupBy(*quarter, "category")
         .agg(
             F.count("*").alias("item_count"),
@@ -49,7 +56,8 @@ def top_products_per_category(spark: SparkSession, source_dir: str, count: int =
         .agg(F.count("*").alias("item_count"), total_cents("price").alias("cents"))
     )
     best_first = [F.desc("cents"), "product_id"]
-    best = top_per_group(with_category(sales, sources), ["category"], best_first, count, "sales_rank")
+    sales = balanced_join(sales, product_categories(sources), "product_id")
+    best = top_per_group(sales, ["category"], best_first, count, "sales_rank")
     return best.selectExpr("category", "sales_rank", "product_id", "item_count", "cents / 100 as item_revenue")
 
 
@@ -61,7 +69,7 @@ def category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = Sources.parquet(spark, source_dir)
     baskets = (
-        with_category(sources["order_items"], sources)
+        with_category(sources["order_items"].select("order_id", "product_id"), sources)
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_set("category")).alias("basket"))
         .groupBy("basket")
@@ -94,9 +102,10 @@ def product_bundle_groups(spark: SparkSession, source_dir: str, min_orders: int
     """Group the products that are bought together in ``min_orders`` orders, directly or through others."""
     items = Sources.parquet(spark, source_dir)["order_items"].where("product_id is not null")
     links = frequent_links(items.select("order_id", "product_id"), min_orders)
-    products = with_component(items.select("product_id").distinct(), "product_id", links.spanning, "group_id")
-    sizes = materialize(products.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    products = products.join(links.degrees.withColumnRenamed("item", "product_id"), "product_id", "left")
-    return balanced_join(products, sizes, "group_id").selectExpr(
+    sold = items.select("product_id").distinct()
+    grouped = materialize(with_component(sold, "product_id", links.spanning, "group_id"))
+    sizes = materialize(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    products = grouped.join(links.degrees.withColumnRenamed("item", "product_id"), "product_id", "left")
+    return lookup_join(products, sizes, "group_id", like=grouped).selectExpr(
         "product_id", "coalesce(link_count, 0) as link_count", "group_id", "group_size"
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_of
 from starloom.functions.money import total_cents
 from starloom.operators.history import latest_changes
-from starloom.operators.joins import balanced_join
 from starloom.operators.tables import set_from
 from starloom.reports.sales import PURCHASED, dated_orders, delivered_orders, with_account, with_order_cents
 from starloom.sources.extracts import Sources
@@ -67,7 +66,7 @@ def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources.parquet(spark, source_dir)
     payments = sources.distinct("order_payments", "payment_type", "payment_installments", "payment_value")
     types = (
-        balanced_join(payments, dated_orders(sources), "order_id")
+        sources.join(payments, dated_orders(sources), "order_id", origin="order_payments")
         .groupBy(month_of(PURCHASED).alias("purchase_month"), "payment_type")
         .agg(
             F.count("*").alias("payment_count"),

@@ -1,13 +1,13 @@
 """What the reports mean by a delivered order, its value, its items and its buyer.
 
-Copies of a row count once here, and payments are summed per order before they meet anything else.
+Copies of a row count once here, and payments are summed per order before they meet anything else. An account,
+order, product or seller with a large share of all rows is spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_cents
-from starloom.operators.joins import balanced_join
 from starloom.plans.staging import product_rows
 from starloom.sources.extracts import Sources
 
@@ -35,7 +35,7 @@ def with_order_cents(orders: DataFrame, sources: Sources) -> DataFrame:
 
 def with_account(orders: DataFrame, sources: Sources, *columns: str, how: str = "inner") -> DataFrame:
     """Add columns of each order's account."""
-    return balanced_join(orders, sources.distinct("shop_customers", *columns), "customer_id", how)
+    return sources.join(orders, sources.distinct("shop_customers", *columns), "customer_id", how, origin="shop_orders")
 
 
 def with_buyer(orders: DataFrame, sources: Sources) -> DataFrame:
@@ -43,12 +43,21 @@ def with_buyer(orders: DataFrame, sources: Sources) -> DataFrame:
     return with_account(orders, sources, "customer_unique_id").where("customer_unique_id is not null")
 
 
+def with_seller(items: DataFrame, sources: Sources, *columns: str, how: str = "inner") -> DataFrame:
+    """Add columns of each item's seller."""
+    return sources.join(items, sources.distinct("sellers", *columns), "seller_id", how, origin="order_items")
+
+
+def product_categories(sources: Sources) -> DataFrame:
+    """``product_id`` and ``category`` of the products whose category has an English name."""
+    return product_rows(sources).selectExpr("product_id", "product_category_name_english as category")
+
+
 def with_category(items: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
     """Add ``category``, the English category name of each item's product."""
-    categories = product_rows(sources).selectExpr("product_id", "product_category_name_english as category")
-    return balanced_join(items, categories, "product_id", how)
+    return sources.join(items, product_categories(sources), "product_id", how, origin="order_items")
 
 
 def items_of(orders: DataFrame, sources: Sources, *columns: str) -> DataFrame:
     """The distinct items of the orders, with ``columns`` of their own and all columns of the order."""
-    return balanced_join(sources.distinct("order_items", *columns), orders, "order_id")
+    return sources.join(sources.distinct("order_items", *columns), orders, "order_id", origin="order_items")

@@ -48,7 +48,8 @@ class OrderStar(NamedTuple):
         accounts = with_key(sources["shop_customers"], draft, model.DIM_CUSTOMER_LOCATION)
         orders = balanced_join(with_key(sources["shop_orders"], draft, model.DIM_TIME), accounts, "customer_id")
         payments = sources["order_payments"].dropna(subset=[*PAYMENT])
-        return cls(balanced_join(payments, having_match(orders, items, "order_id"), "order_id"), draft)
+        sold = having_match(orders, items, "order_id")
+        return cls(sources.join(payments, sold, "order_id", origin="order_payments"), draft)
 
     def delivered_payments(self, dimension: model.Dimension, grain: Grain) -> DataFrame:
         """Per member of a dimension: its delivered ``orders``, their ``payments`` and the ``cents`` paid.

@@ -6,11 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.joins import HotKeys, fit_a_broadcast, hot_keys, salted_join
 from starloom.session import in_parallel
 from starloom.sources.csv_files import read_csv
 from starloom.sources.schemas import BASE_TABLES, INPUTS, conform
 from starloom.sources.scratch import materialize
 
+# The extract whose rows each id names.
+_OWNERS = {"order_id": "shop_orders", "customer_id": "shop_customers", "seller_id": "sellers", "product_id": "products"}
+
 
 def read_as_delivered(spark: SparkSession, folder: str, tables: tuple[str, ...] = BASE_TABLES) -> dict[str, DataFrame]:
     """Parquet extracts with the columns and types that their files really have."""
@@ -24,6 +28,7 @@ class Sources:
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._hot: dict[tuple[str, str], HotKeys] = {}
         self._locks = {table: threading.Lock() for table in INPUTS}
 
     @classmethod
@@ -65,3 +70,13 @@ class Sources:
         extract = INPUTS[table]
         rows = self[table].select(*dict.fromkeys((*extract.key, *columns)))
         return rows.distinct() if extract.repeats else rows
+
+    def join(self, rows: DataFrame, others: DataFrame, key: str, how: str = "inner", *, origin: str) -> DataFrame:
+        """Join rows made from the extract ``origin`` to ``others``, made from the extract that ``key`` points to.
+
+        Once the latter outgrows a broadcast, the hot ids are salted. They are looked for once, and in the stored
+        extract, so the steps that made ``rows`` do not run twice.
+        """
+        if (origin, key) not in self._hot:
+            self._hot[origin, key] = {} if fit_a_broadcast(self[_OWNERS[key]]) else hot_keys(self[origin], key)
+        return salted_join(rows, others, key, how, hot=self._hot[origin, key])

@@ -11,6 +11,7 @@ from starloom.plans.build import warehouse_build
 from starloom.plans.facts import with_attributes, with_item_keys, with_key
 from starloom.plans.staging import ORDER_TABLES, order_rows
 from starloom.reports.revenue import monthly_revenue
+from starloom.reports.sales import items_of, with_account, with_category, with_seller
 from starloom.reports.star import top_cities_by_revenue
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import EXTRACTS, SELLER_LOCATION
@@ -79,6 +80,22 @@ def test_an_order_with_a_third_of_the_staged_rows_is_split_in_any_session(plain_
     assert largest_task_share(order_rows(Sources.of(**{table: extract(table) for table in ORDER_TABLES}))) < 2 / 24
 
 
+def test_the_reports_split_an_order_account_product_or_seller_with_a_third_of_the_rows(plain_spark):
+    def extract(table: str, *hot: str):
+        values = dict.fromkeys(hot, "if(id % 3 = 0, 0, id)")
+        columns = (F.expr(values.get(name, "id")).cast("string").alias(name) for name in EXTRACTS[table].schema.names)
+        return plain_spark.range(30_000).select(*columns)
+
+    sources = Sources.of(**{table: extract(table) for table in EXTRACTS}).replacing(
+        order_items=extract("order_items", "order_id", "product_id", "seller_id"),
+        shop_orders=extract("shop_orders", "customer_id"),
+    )
+    orders, items = sources["shop_orders"], sources["order_items"]
+    for join, rows in [(items_of, orders), (with_account, orders), (with_category, items), (with_seller, items)]:
+        joined = join(rows, sources)
+        assert joined.count() == 30_000 and largest_task_share(joined) < 2 / 24
+
+
 def test_a_product_or_location_with_a_third_of_the_items_is_split_in_any_session(plain_spark):
     locations, products, numbers = model.DIM_SELLER_LOCATION, model.DIM_PRODUCTS, plain_spark.range(30_000)
 

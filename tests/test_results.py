@@ -4,13 +4,16 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.adhoc import plain_sql as adhoc
 from starloom.cli import jobs
+from starloom.operators import joins
 from starloom.plans import plain_sql as loads
 from starloom.plans.model import DIMENSIONS
 from starloom.quality import plain_sql as quality
 from starloom.reports import plain_sql as reports
+from starloom.sources import extracts
 from tests.comparing import assert_matches_sql, printed_plan, watching_writes
 
 JOBS = jobs()
@@ -75,6 +78,11 @@ SQL |= {
 }
 
 SESSIONS = {"small_dir": "spark", "awkward_dir": "spread_spark", "empty_dir": "spark"}
+SALTED_JOBS = (
+    *("category_sales_by_quarter", "top_products_per_category", "category_affinity", "payment_mix", "revenue_rollup"),
+    *("seller_scorecard", "delivery_by_route", "lead_origin_revenue", "customer_cohorts", "customer_order_value"),
+    *("join_indicator", "staging_loss_audit", "items_with_orders", "accounts_near_sellers", "described_items"),
+)
 SURROGATES = {dimension.name: dimension.key for dimension in DIMENSIONS if dimension.has_surrogate}
 
 
@@ -106,3 +114,14 @@ def comparisons(request) -> Iterator[dict[str, Future]]:
 @pytest.mark.parametrize("job", SQL)
 def test_job_matches_its_sql(comparisons, job):
     comparisons[job].result()
+
+
+def test_jobs_give_the_same_rows_with_half_of_all_keys_salted(spread_spark, awkward_dir, monkeypatch):
+    def every_other_key(rows, on) -> joins.HotKeys:
+        keys = rows.select(F.xxhash64(*([on] if isinstance(on, str) else on))).distinct().collect()
+        return {3: sorted(key for (key,) in keys)[::2]}
+
+    for module in (extracts, joins):
+        monkeypatch.setattr(module, "hot_keys", every_other_key)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda job: compare(job, spread_spark, awkward_dir), SALTED_JOBS))
