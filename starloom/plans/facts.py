@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import mean_money
-from starloom.operators.joins import balanced_join, having_match, lacking_match, lookup_join
+from starloom.operators.joins import having_match, lacking_match, lookup_join
 from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.integrity import require_sound_keys
@@ -132,7 +132,8 @@ def summary_fact_rows(snapshot: Snapshot, staged: Sources, items_like: DataFrame
         return with_key(staged.distinct(table, *columns), snapshot, dimension, like=staged[table])
 
     orders = keyed("shop_orders", ORDER_TIMES, model.DIM_TIME).join(means, "order_id")
-    rows = balanced_join(keyed("order_payments", PAYMENT, model.DIM_PAYMENTS), orders, "order_id")
+    payments = keyed("order_payments", PAYMENT, model.DIM_PAYMENTS)
+    rows = staged.join(payments, orders, "order_id", origin="order_payments")
     return rows.withColumnRenamed("payment_value", "avg_payment_value").select(*FACT_CUM_ORDER.columns)
 
 

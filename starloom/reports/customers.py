@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_months, day_of, month_of
-from starloom.operators.joins import balanced_join
+from starloom.operators.joins import lookup_join
 from starloom.operators.ordering import value_positions
 from starloom.reports.sales import PURCHASED, dated_orders, with_buyer, with_order_cents
 from starloom.session import in_parallel
@@ -62,6 +62,8 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
         return materialize(positions.where(f"score = '{score}'").selectExpr("value", level))
 
     scales = in_parallel(spark, [partial(scale_of, score) for score in SCORED_MEASURES])
+    scored = buyers
     for measure, scale in zip(SCORED_MEASURES.values(), scales):
-        buyers = balanced_join(buyers.selectExpr("*", f"bigint({measure}) as value"), scale, "value").drop("value")
-    return buyers
+        value = f"bigint({measure}) as value"
+        scored = lookup_join(scored.selectExpr("*", value), scale, "value", like=buyers.selectExpr(value)).drop("value")
+    return scored

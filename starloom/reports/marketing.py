@@ -15,7 +15,8 @@ def lead_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow leads from first contact to a won deal and a selling seller, by origin and month."""
     sources = Sources.parquet(spark, source_dir)
     selling = sources["order_items"].select("seller_id").distinct().withColumn("selling", F.lit(True))
-    deals = balanced_join(sources.distinct("closed_deals", "seller_id", "won_date"), selling, "seller_id", "left")
+    deals = sources.distinct("closed_deals", "seller_id", "won_date")
+    deals = sources.join(deals, selling, "seller_id", "left", origin="closed_deals")
     return (
         sources["marketing_leads"]
         .join(deals.withColumn("won", F.lit(True)), "mql_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_cents
-from starloom.operators.joins import balanced_join, having_match, lookup_join
+from starloom.operators.joins import having_match, lookup_join
 from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.facts import with_key
@@ -46,7 +46,8 @@ class OrderStar(NamedTuple):
         items = lookup_join(offered, sellers, "seller_id", "left_semi")
         items = lookup_join(items, translated_products(sources), "product_id", "left_semi", like=offered)
         accounts = with_key(sources["shop_customers"], draft, model.DIM_CUSTOMER_LOCATION)
-        orders = balanced_join(with_key(sources["shop_orders"], draft, model.DIM_TIME), accounts, "customer_id")
+        timed = with_key(sources["shop_orders"], draft, model.DIM_TIME)
+        orders = sources.join(timed, accounts, "customer_id", origin="shop_orders")
         payments = sources["order_payments"].dropna(subset=[*PAYMENT])
         sold = having_match(orders, items, "order_id")
         return cls(sources.join(payments, sold, "order_id", origin="order_payments"), draft)

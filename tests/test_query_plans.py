@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from starloom.plans import model
 from starloom.plans.build import warehouse_build
-from starloom.plans.facts import with_attributes, with_item_keys, with_key
+from starloom.plans.facts import fact_cum_order, with_attributes, with_item_keys, with_key
 from starloom.plans.staging import ORDER_TABLES, order_rows
+from starloom.reports.customers import customer_rfm
+from starloom.reports.marketing import lead_funnel
 from starloom.reports.revenue import monthly_revenue
 from starloom.reports.sales import items_of, with_account, with_category, with_seller
 from starloom.reports.star import top_cities_by_revenue
@@ -17,6 +19,7 @@ from starloom.sources.extracts import Sources
 from starloom.sources.schemas import EXTRACTS, SELLER_LOCATION
 from starloom.sources.warehouse import Warehouse
 from tests.comparing import largest_task_share, printed_plan, watching_writes
+from tests.made_up import MARKETPLACE, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +115,27 @@ def test_a_product_or_location_with_a_third_of_the_items_is_split_in_any_session
     described = with_attributes(keyed.drop("product_id"), draft, {products: ["product_id"]})
     for rows in (with_key(items, draft, locations), keyed, described):
         assert rows.count() == 30_000 and largest_task_share(rows) < 2 / 24
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (top_cities_by_revenue, "customer_id"),
+        (fact_cum_order, "order_id"),
+        (lead_funnel, "seller_id"),
+        (customer_rfm, "value"),
+    ],
+)
+def test_a_job_salts_the_key_that_a_third_of_its_rows_share(plain_spark, tmp_path, job, key):
+    ids = {str(number): str(number if number % 3 else 0) for number in range(600)}
+    skewed = {
+        "shop_customers": [{"customer_id": own, "customer_unique_id": own} for own in ids],
+        "shop_orders": [{"order_id": own, "customer_id": ids[own], "order_status": "delivered"} for own in ids],
+        "order_items": [{"order_id": own, "product_id": "lamp"} for own in ids],
+        "order_payments": [{"order_id": ids[own], "payment_sequential": int(own)} for own in ids],
+        "closed_deals": [{"mql_id": own, "seller_id": ids[own]} for own in ids],
+    }
+    plans = []
+    with watching_writes(lambda rows, _: plans.append(printed_plan(rows))):
+        plans.append(printed_plan(job(plain_spark, write_extracts(tmp_path, **MARKETPLACE | skewed))))
+    assert any(re.search(rf"Join \[{key}#\d+L?, _salt#", plan) for plan in plans)

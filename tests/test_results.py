@@ -82,6 +82,7 @@ SALTED_JOBS = (
     *("category_sales_by_quarter", "top_products_per_category", "category_affinity", "payment_mix", "revenue_rollup"),
     *("seller_scorecard", "delivery_by_route", "lead_origin_revenue", "customer_cohorts", "customer_order_value"),
     *("join_indicator", "staging_loss_audit", "items_with_orders", "accounts_near_sellers", "described_items"),
+    *("customer_rfm", "lead_funnel", "fact_cum_order"),
 )
 SURROGATES = {dimension.name: dimension.key for dimension in DIMENSIONS if dimension.has_surrogate}
 
