@@ -22,8 +22,9 @@ _BLOCK_CHARS = 256
 class Detector:
     """A Java pattern that matches no empty text, and a test for the values that it finds.
 
-    The value is the pattern's ``group``, which must end the match. ``hint`` is a cheaper pattern that occurs in
-    every text with an accepted value, and spares the other texts the search.
+    The value is the pattern's ``group``, which must end the match. A span covers the value or, with ``whole_match``,
+    all of the match. ``hint`` is a cheaper pattern that occurs in every text with an accepted value, and spares the
+    other texts the search.
     """
 
     kind: str
@@ -31,16 +32,17 @@ class Detector:
     accepts: Callable[[Column], Column] | None = None
     group: int = 0
     hint: str | None = None
+    whole_match: bool = False
 
 
 def _detected(text: Column, detector: Detector, rank: int, describe: Describe) -> Column:
     def extract(group: int) -> Column:
         return F.regexp_extract_all(text, F.lit(detector.pattern), group)
 
-    def spans(values: Column, gaps: Column, ends: Column) -> Column:
+    def spans(matches: Column, values: Column, gaps: Column, ends: Column) -> Column:
         def span(value: Column, at: Column) -> Column:
             fields = F.struct(
-                (ends[at] - F.length(value)).alias("start"),
+                (ends[at] - F.length(matches[at] if detector.whole_match else value)).alias("start"),
                 F.lit(rank).alias("rank"),
                 ends[at].alias("end"),
                 F.lit(detector.kind).alias("kind"),
@@ -54,7 +56,7 @@ def _detected(text: Column, detector: Detector, rank: int, describe: Describe) -
         # No function gives the places of all matches, but they follow from the lengths of matches and gaps.
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
         values = extract(detector.group) if detector.group else matches
-        return let(running(steps, operator.add), lambda ends: spans(values, gaps, ends))
+        return let(running(steps, operator.add), lambda ends: spans(matches, values, gaps, ends))
 
     def if_any(matches: Column) -> Column:
         return F.when(F.size(matches) > 0, let(F.split(text, detector.pattern), lambda gaps: located(matches, gaps)))

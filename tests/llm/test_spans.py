@@ -55,7 +55,7 @@ def test_base_spans_match_brute_force(spark, corpus_of, sample_texts, report, ki
     found = by_id(report(spark, corpus_of(texts)))
     for row, text in zip(found, texts, strict=True):
         spans = sorted(
-            (match.start(group), rank, match.end(group), kind)
+            (match.start(), rank, match.end(), kind)
             for rank, (kind, (pattern, group, accepts)) in enumerate(kinds.items())
             for match in re.finditer(pattern, text or "")
             if accepts(match[group])
@@ -72,7 +72,16 @@ def test_long_runs_overflow_no_stack_and_take_no_quadratic_time(spark, corpus_of
     folder = corpus_of(["a" * size + " @", "1 " * size, "1" * size + ".1", "a@b" + ".c" * size, "token=" + "f0" * size])
     personal, secrets = by_id(personal_data_report(spark, folder)), by_id(secret_report(spark, folder))
     assert [row["spans"] for row in personal] == ["", "", "", f"email:0:{3 + 2 * size}", ""]
-    assert secrets[-1]["spans"] == f"assign:6:{6 + 2 * size},hex:6:{6 + 2 * size}"
+    assert secrets[-1]["spans"] == f"assign:0:{6 + 2 * size},hex:6:{6 + 2 * size}"
+
+
+def test_an_assignment_is_reported_with_its_name_and_masked_without_it(spark, corpus_of):
+    folder = corpus_of(['\U0001f600 {"API_KEY" : "k3Yv4lu3"} token=short'])
+    [row] = by_id(secret_report(spark, folder))
+    assert (row["n_assign"], row["spans"]) == (1, "assign:4:24")
+    assert row["base_sha256"] == hashlib.sha256(b"assign:4:24").hexdigest()
+    masked = redact_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
+    assert masked.first().text == '\U0001f600 {"API_KEY" : "[SECRET]"} token=short'
 
 
 @pytest.fixture(scope="module")
