@@ -1,6 +1,6 @@
 """Joins that spread a hot key over many tasks, by salting it or by letting adaptive execution split it.
 
-No join here forces a broadcast. Spark broadcasts a side that it finds below its size limit, and
+No join here forces a table's broadcast. Spark broadcasts a side that it finds below its size limit, and
 shuffles both sides otherwise. If a key has only a few values, materialize the small side first: were
 its size found only at run time, the large side would by then be shuffled into that few partitions.
 """
@@ -19,6 +19,8 @@ Keys = str | Sequence[str]
 HotKeys = dict[int, list[int]]
 
 _SAMPLED_PER_PARTITION = 100
+# A million words of 64 bits: ten million keys let one in seven other rows pass.
+_SIEVE_BITS = 26
 
 
 def _names(keys: Keys) -> list[str]:
@@ -184,6 +186,24 @@ def lacking_match(
     return balanced_join(rows, _key_rows(others, on, unique), on, "left_anti", nulls_match=nulls_match)
 
 
+def _sieved(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+    """Add ``_likely``: whether some key of ``others`` has the same short hash as the row's."""
+    keys = ", ".join(f"try_cast({key} as {kind})" for key, kind in rows.select(*_names(on)).dtypes)
+    place = f"pmod(xxhash64({keys}), {1 << _SIEVE_BITS})"
+    word, bit = F.expr(f"{place} div 64"), f"shiftleft(1L, int({place} % 64))"
+    words = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) as _bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return marked.withColumn("_likely", F.expr(f"(coalesce(_bits, 0) & {bit}) != 0")).drop("_word", "_bits")
+
+
+def likely_matches(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+    """All rows whose key occurs in ``others``, nulls being equal, and some more. ``rows`` is not shuffled.
+
+    It thins a large table out before an exact join. Only a bitmap of bounded size is broadcast.
+    """
+    return _sieved(rows, others, on).where("_likely").drop("_likely")
+
+
 def common_keys(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
     """The distinct values of ``key`` that both tables hold, from a single pre-aggregated shuffle."""
     sides = first.selectExpr(key, "1 as side").union(second.selectExpr(key, "2"))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.files import Files
 
+# Ids fill most of a table. Spark's default codec only finds repeats, and so leaves random text at its full size.
+COMPRESSION = "zstd"
+
 _roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _roots_lock = threading.Lock()
 
@@ -38,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as Parquet: readers prune its columns, and joins see its true size."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

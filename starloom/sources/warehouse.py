@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-from starloom.operators.joins import having_match
+from starloom.operators.joins import fit_a_broadcast, having_match, likely_matches
 from starloom.sources.files import Files
 from starloom.sources.schemas import SchemaError
-from starloom.sources.scratch import scratch_path
+from starloom.sources.scratch import COMPRESSION, scratch_path
 
 # The field metadata from which Spark's readers fill a column that a file does not have.
 _DEFAULT = "EXISTS_DEFAULT"
@@ -133,13 +133,23 @@ class Snapshot:
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         """A table's rows, or only those of some of its partitions, whose files alone are then listed."""
-        paths, retired = self._entry(table)["paths"], self._entry(table)["retired"]
+        paths = self._entry(table)["paths"]
         if partitions is not None:
             paths = [path for path in paths if int(path.rpartition("=")[2]) in partitions]
-        if not retired:
-            return self._read(table, paths)
-        schema = self.schema(table).add(_AGE, IntegerType())
+        return self._live_rows(table, paths)
+
+    def _matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``, nulls being equal. Hardly any others are shuffled."""
+        rows = self._live_rows(table, self._entry(table)["paths"], None if fit_a_broadcast(keys) else keys)
+        return having_match(rows, keys, keys.columns, nulls_match=True)
+
+    def _live_rows(self, table: str, paths: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows that no upsert has retired; with ``wanted`` keys, only their ``likely_matches``."""
+        retired = self._entry(table)["retired"]
+        schema = self.schema(table).add(_AGE, IntegerType()) if retired else self.schema(table)
         rows = self._read(table, paths, schema)
+        if wanted is not None:
+            rows = likely_matches(rows, wanted, wanted.columns)
         for key in sorted(set(map(tuple, retired.values()))):
             folders = [folder for folder, columns in retired.items() if tuple(columns) == key]
             keys = self._read(table, folders, StructType([schema[column] for column in (*key, _AGE)]))
@@ -203,9 +213,9 @@ class Draft(Snapshot):
 
     def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None) -> DataFrame:
         """Pass the stored rows, or those that match a row of ``keys``, through ``change``; return what was written."""
-        stored = self.read(table)
         if keys is not None:
-            return self.upsert(table, change(having_match(stored, keys, keys.columns, nulls_match=True)), keys)
+            return self.upsert(table, change(self._matching(table, keys)), keys)
+        stored = self.read(table)
         self._entry(table).update(paths=[], retired={})
         return self.append(table, change(stored))
 
@@ -252,5 +262,6 @@ class Draft(Snapshot):
         if partition_by:
             rows = rows.withColumn("partition", F.expr(partition_by)).hint("rebalance", "partition")
             rows = rows.sortWithinPartitions("partition", rows.columns[0])
-        rows.write.parquet(f"{parent}/{folder}", partitionBy="partition" if partition_by else None)
+        partitioning = "partition" if partition_by else None
+        rows.write.parquet(f"{parent}/{folder}", partitionBy=partitioning, compression=COMPRESSION)
         return folder
