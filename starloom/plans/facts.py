@@ -55,11 +55,14 @@ def with_item_keys(items: DataFrame, snapshot: Snapshot) -> DataFrame:
     return lookup_join(located, _current_products(snapshot), "product_id", like=items)
 
 
-def with_payment_keys(payments: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Add the order fact's keys that a payment, its order and its account determine."""
+def with_payment_keys(payments: DataFrame, snapshot: Snapshot, like: Sources | None = None) -> DataFrame:
+    """Add the order fact's keys that a payment, its order and its account determine.
+
+    Where the payments are not stored, ``like`` names the extracts in which to look for hot members.
+    """
     keyed = payments
     for dimension in (model.DIM_TIME, model.DIM_CUSTOMER_LOCATION, model.DIM_PAYMENTS):
-        keyed = with_key(keyed, snapshot, dimension, like=payments)
+        keyed = with_key(keyed, snapshot, dimension, like=payments if like is None else like[dimension.source])
     return keyed
 
 

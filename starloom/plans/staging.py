@@ -44,7 +44,8 @@ class OrderSides(NamedTuple):
     rich_in_payments: HotKeys
 
     @classmethod
-    def of(cls, sources: Sources) -> "OrderSides":
+    def of(cls, sources: Sources, *, without_copies: bool = False) -> "OrderSides":
+        """Both sides of the extracts. ``without_copies`` counts a repeated row once."""
         orders, items, payments, accounts, sellers = (sources[table] for table in ORDER_TABLES)
         few_payments = fit_a_broadcast(payments, orders, accounts)
         searches = [
@@ -53,6 +54,8 @@ class OrderSides(NamedTuple):
             lambda: {} if fit_a_broadcast(accounts) else hot_keys(orders, "customer_id"),
         ]
         (rich_in_items, rich_in_payments), hot_sellers, hot_accounts = in_parallel(items.sparkSession, searches)
+        if without_copies:
+            orders, items, payments, accounts = (rows.distinct() for rows in (orders, items, payments, accounts))
         orders = salted_join(orders, accounts, "customer_id", hot=hot_accounts)
         return cls(
             salted_join(items, sellers, "seller_id", hot=hot_sellers),

@@ -11,11 +11,12 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.joins import lacking_match
+from starloom.operators.joins import lookup_join
 from starloom.sources.schemas import EXTRACTS
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import COMPRESSION
 from starloom.sources.warehouse import Draft, Warehouse
 
 Merge = Callable[[Draft, DataFrame], object]
@@ -66,6 +67,7 @@ def follow(warehouse: Warehouse, name: str, stream: DataFrame, merge: Merge, eve
     """
     home = f"{warehouse.root}/_streams/{name}"
     writer = stream.writeStream.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    writer = writer.option("compression", COMPRESSION)
     query = writer.start(f"{home}/journal", format="parquet", checkpointLocation=f"{home}/checkpoint")
     try:
         ended, merged_through = False, None
@@ -86,11 +88,15 @@ def first_arrivals(draft: Draft, table: str, batch: DataFrame, key: Sequence[str
     Copies agree in the date column ``day``. The table is partitioned by month and sorted by day, so a batch opens only
     the files of its own months and reads only its own days from them, however late a row is.
     """
-    batch = materialize(batch.select(day, *batch.drop(day).columns).distinct())
+    batch = batch.select(day, *batch.drop(day).columns)
     month_number = f"coalesce(100 * year({day}) + month({day}), 0)"
     if table not in draft:
         draft.create(table, batch.schema, partition_by=month_number)
     months = dict(batch.selectExpr(f"string({day})", month_number).distinct().collect())
     own_days = ", ".join(f"date'{known}'" for known in months if known) or "null"
     seen = draft.read(table, set(months.values())).where(f"{day} is null or {day} in ({own_days})")
-    return draft.append(table, lacking_match(batch, seen, key, nulls_match=True, unique=True))
+    # Inside a struct nulls are equal, and the join's shuffle then also serves to drop the batch's own copies.
+    whole_key = F.struct(*key).alias("_key")
+    unseen = lookup_join(batch.select("*", whole_key).drop(*key), seen.select(whole_key), "_key", "left_anti")
+    columns = [F.col("_key")[column].alias(column) if column in key else column for column in batch.columns]
+    return draft.append(table, unseen.distinct().select(*columns))

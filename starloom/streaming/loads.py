@@ -84,8 +84,7 @@ def _fact_rows(snapshot: Snapshot, items: DataFrame) -> DataFrame:
 def _prepare_for_items(draft: Draft, sources: Sources) -> None:
     """Load every dimension member that an item might come to need, and declare the empty fact."""
     load_dimensions(draft, FACT_ORDER.dimensions, all_candidates(sources))
-    once = {table: sources[table].distinct() for table in ("shop_orders", "shop_customers", "order_payments")}
-    payments = with_payment_keys(OrderSides.of(sources.replacing(**once)).payments, draft)
+    payments = with_payment_keys(OrderSides.of(sources, without_copies=True).payments, draft, like=sources)
     KEYED_PAYMENTS.store(draft, payments.drop(*set(payments.columns).difference(FACT_ORDER.columns)))
     no_items = draft.spark.createDataFrame([], EXTRACTS["order_items"].schema)
     draft.create(FACT_ORDER.name, _fact_rows(draft, no_items).schema)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starloom.session import shuffle_partitions
+from starloom.sources.scratch import COMPRESSION
 from starloom.sources.warehouse import Draft, Snapshot
 
 
@@ -25,7 +26,7 @@ class Lookup:
     def store(self, draft: Draft, rows: DataFrame) -> None:
         table, buckets = f"{self.name}_{uuid.uuid4().hex[:12]}", shuffle_partitions(draft.spark)
         writer = rows.repartition(buckets, self.key).write.bucketBy(buckets, self.key).sortBy(self.key)
-        writer.saveAsTable(table, "parquet", path=_folder(draft, table))
+        writer.saveAsTable(table, "parquet", path=_folder(draft, table), compression=COMPRESSION)
         draft.notes[self.name] = {"table": table, "columns": rows.schema.toNullable().toDDL(), "buckets": buckets}
 
     def join(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:

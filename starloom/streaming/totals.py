@@ -14,6 +14,7 @@ from starloom.operators.ordering import with_rank
 from starloom.reports.sales import PURCHASED, delivered_orders, with_account
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, schema_of
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 from starloom.streaming.journal import first_arrivals, follow
 from starloom.streaming.lookups import Lookup
@@ -87,7 +88,7 @@ def _add_payments(draft: Draft, batch: DataFrame) -> None:
     entries = ORDER_CITIES.join(draft, batch).selectExpr(
         "order_id", "purchase_date", *CITY, "stack(2, payment_sequential, cents, null, 0L) as (position, cents)"
     )
-    fresh = first_arrivals(draft, SEEN_PAYMENTS, entries, ["order_id", "position"], "purchase_date")
+    fresh = first_arrivals(draft, SEEN_PAYMENTS, materialize(entries), ["order_id", "position"], "purchase_date")
     counts = ["bigint(position is not null) as payment_count", "bigint(position is null) as order_count"]
     CITY_TOTALS.merge(draft, fresh.selectExpr(*CITY, *counts, "cents"))
 

@@ -6,8 +6,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.joins import likely_matches
+from starloom.sources.extracts import Sources
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows, shuffled_bytes
+from starloom.streaming.journal import first_arrivals, read_feed
+from starloom.streaming.loads import follow_order_items
+from tests.comparing import assert_same_rows, printed_plan, shuffled_bytes
+from tests.made_up import MARKETPLACE, write_extracts
 
 
 def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
@@ -46,3 +51,24 @@ def test_a_crowded_bitmap_loses_no_match(spread_spark, monkeypatch):
 def test_stored_ids_take_less_room_than_their_text(spark, warehouse):
     warehouse.store("wide", wide_rows(spark))
     assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 0.7 * 5000 * 256
+
+
+def test_one_shuffle_drops_a_batch_s_own_copies_and_those_of_earlier_rows(spread_spark):
+    rows = wide_rows(spread_spark).selectExpr("*", "date'2017-01-01' as day")
+    batch = materialize(rows.union(rows.where("id between 5 and 20")))
+    with Warehouse(spread_spark).change() as draft:
+        first_arrivals(draft, "seen", rows.where("id < 10 or id is null"), ["id"], "day")
+        moved = shuffled_by(spread_spark, lambda: first_arrivals(draft, "seen", batch, ["id"], "day"))
+    assert moved < 1.5 * shuffled_for(rows.repartition("id"))
+    assert_same_rows(draft.read("seen").select(*rows.columns).collect(), rows.collect())
+
+
+def test_the_item_stream_looks_for_hot_payment_keys_in_the_extracts_alone(spread_spark, tmp_path, monkeypatch):
+    searched = []
+    monkeypatch.setattr("starloom.operators.joins.hot_keys", lambda rows, _: searched.append(rows) or {})
+    sources = Sources.parquet(spread_spark, write_extracts(tmp_path, **MARKETPLACE))
+    (tmp_path / "inbox").mkdir()
+    items = read_feed(spread_spark, "order_items", str(tmp_path / "inbox"))
+    follow_order_items(Warehouse(spread_spark), sources, items)
+    plans = [printed_plan(rows) for rows in searched if "payment_type" in rows.columns]
+    assert plans and not any("Join" in plan for plan in plans)
