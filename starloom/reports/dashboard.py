@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of, elapsed_days, month_of
 from starloom.functions.money import total_cents, total_money
-from starloom.operators.joins import lookup_join
 from starloom.operators.profiling import row_counts
 from starloom.plans import model
 from starloom.plans.build import warehouse_build
@@ -22,6 +21,7 @@ from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Snapshot, Warehouse
 
 _PLACE = ("customer_state", "customer_city")
+_PAYMENT = ("payment_sequential", "payment_type", "payment_value")
 
 
 def _order_extracts(orders: DataFrame) -> dict[str, DataFrame]:
@@ -43,19 +43,25 @@ def _order_extracts(orders: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _payment_extract(payments: DataFrame, delivered: DataFrame, months: DataFrame) -> DataFrame:
+def _once_per_order(snapshot: Snapshot, delivered: DataFrame, *columns: str) -> DataFrame:
+    """Each order's distinct ``columns`` with its ``purchase_month``, looked up without the long order id."""
+    rows = delivered.select("order_id", model.DIM_TIME.key, *columns).distinct().drop("order_id")
+    dated = with_attributes(rows, snapshot, {model.DIM_TIME: [PURCHASED]}, like=delivered)
+    return dated.select(month_of(PURCHASED).alias("purchase_month"), *columns)
+
+
+def _payment_extract(snapshot: Snapshot, delivered: DataFrame) -> DataFrame:
     return (
-        lookup_join(payments, months, "order_id", like=delivered)
+        _once_per_order(snapshot, delivered, *_PAYMENT)
         .groupBy("purchase_month", "payment_type")
         .agg(F.count("*").alias("payment_count"), total_money("payment_value").alias("revenue"))
     )
 
 
-def _category_extract(snapshot: Snapshot, delivered: DataFrame, months: DataFrame) -> DataFrame:
-    items = delivered.select("order_id", "order_item_id", model.DIM_PRODUCTS.key, "price", "freight_value").distinct()
-    items = with_attributes(items, snapshot, {model.DIM_PRODUCTS: ["product_category_name_english"]}, like=delivered)
+def _category_extract(snapshot: Snapshot, delivered: DataFrame) -> DataFrame:
+    items = _once_per_order(snapshot, delivered, "order_item_id", model.DIM_PRODUCTS.key, "price", "freight_value")
     return (
-        lookup_join(items, months, "order_id", like=delivered)
+        with_attributes(items, snapshot, {model.DIM_PRODUCTS: ["product_category_name_english"]}, like=delivered)
         .groupBy("purchase_month", F.col("product_category_name_english").alias("category"))
         .agg(
             F.count("*").alias("item_count"),
@@ -88,15 +94,14 @@ def dashboard_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     }
     order = ["order_id", *(dimension.key for dimension in described_by)]
     delivered = snapshot.read(model.FACT_ORDER.name).where("order_status = 'delivered'")
-    payments = delivered.select(*order, "payment_sequential", "payment_type", "payment_value").distinct()
+    payments = delivered.select(*order, *_PAYMENT).distinct()
     orders = payments.groupBy(*order).agg(total_cents("payment_value").alias("cents"))
     orders = with_attributes(orders, snapshot, described_by, like=delivered)
     orders = materialize(orders.withColumn("purchase_month", month_of(PURCHASED)))
-    months = orders.select("order_id", "purchase_month")
     return {
         **_order_extracts(orders),
-        "dashboard_payments": _payment_extract(payments, delivered, months),
-        "dashboard_categories": _category_extract(snapshot, delivered, months),
+        "dashboard_payments": _payment_extract(snapshot, delivered),
+        "dashboard_categories": _category_extract(snapshot, delivered),
         "dashboard_leads": _lead_extract(snapshot),
     }
 

@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.joins import likely_matches
+from starloom.plans.build import warehouse_build
+from starloom.reports.dashboard import dashboard_tables
 from starloom.sources.extracts import Sources
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
@@ -72,3 +74,11 @@ def test_the_item_stream_looks_for_hot_payment_keys_in_the_extracts_alone(spread
     follow_order_items(Warehouse(spread_spark), sources, items)
     plans = [printed_plan(rows) for rows in searched if "payment_type" in rows.columns]
     assert plans and not any("Join" in plan for plan in plans)
+
+
+def test_the_dashboard_dates_items_and_payments_without_a_join_by_order(spark, spread_spark, warehouse, tmp_path):
+    warehouse_build(spark, write_extracts(tmp_path, **MARKETPLACE), warehouse.root)
+    tables = dashboard_tables(Warehouse(spread_spark, warehouse.root).snapshot())
+    for name in ("dashboard_payments", "dashboard_categories"):
+        plan = printed_plan(tables[name])
+        assert "Join [time_id" in plan and "Join [order_id" not in plan
