@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import allow_skew_splitting, shuffle_partitions
+from starloom.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 # The hashes of hot key values, by the number of parts that each is cut into.
@@ -191,7 +192,7 @@ def _sieved(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     keys = ", ".join(f"try_cast({key} as {kind})" for key, kind in rows.select(*_names(on)).dtypes)
     place = f"pmod(xxhash64({keys}), {1 << _SIEVE_BITS})"
     word, bit = F.expr(f"{place} div 64"), f"shiftleft(1L, int({place} % 64))"
-    words = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) as _bits"))
+    words = materialize(others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) as _bits")))
     marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     return marked.withColumn("_likely", F.expr(f"(coalesce(_bits, 0) & {bit}) != 0")).drop("_word", "_bits")
 
@@ -199,7 +200,7 @@ def _sieved(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
 def likely_matches(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """All rows whose key occurs in ``others``, nulls being equal, and some more. ``rows`` is not shuffled.
 
-    It thins a large table out before an exact join. Only a bitmap of bounded size is broadcast.
+    It thins a large table out before an exact join. Only a bitmap of bounded size, made once, is broadcast.
     """
     return _sieved(rows, others, on).where("_likely").drop("_likely")
 

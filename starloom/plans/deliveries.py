@@ -13,7 +13,7 @@ from starloom.plans import facts, model
 from starloom.plans.dimensions import keys_given, load_dimensions, new_members
 from starloom.plans.integrity import require_sound_keys
 from starloom.plans.model import FACT_ORDER, Dimension
-from starloom.plans.staging import OrderSides, reaching_staging
+from starloom.plans.staging import OrderSides, narrowed_to, reaching_staging
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import INT
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
@@ -74,7 +74,7 @@ def warehouse_incremental_load(
     for number, period in enumerate(periods, 1):
         with warehouse.change() as draft:
             orders = sources["shop_orders"].where(purchased_in(period))
-            load_delivery(draft, sources.replacing(shop_orders=orders), number)
+            load_delivery(draft, narrowed_to(sources, orders), number)
     return read_order_lines(warehouse.snapshot(), "last_delivery")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import balanced_join, having_match, lacking_match
 from starloom.operators.tables import union_all
-from starloom.plans.staging import OrderSides
+from starloom.plans.staging import OrderSides, narrowed_to
 from starloom.sources.csv_records import file_verdicts, typed_records
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import CUSTOMER, ITEM, ORDER, ORDER_STAGING, PAYMENT, SELLER_LOCATION
@@ -46,7 +46,7 @@ def order_changes(sources: Sources, records: DataFrame) -> DataFrame:
     """
     delivered = materialize(with_last_file(records).where("file_name = last_file"))
     resent = having_match(sources["shop_orders"], delivered, "order_id")
-    stored = OrderSides.staged(sources.replacing(shop_orders=materialize(resent)))
+    stored = OrderSides.staged(narrowed_to(sources, materialize(resent)))
     return union_all(
         [
             _differences("order", "null", [*ORDER, *CUSTOMER], stored.payments, delivered),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.joins import likely_matches
 from starloom.plans.build import warehouse_build
+from starloom.plans.staging import ORDER_TABLES, narrowed_to
 from starloom.reports.dashboard import dashboard_tables
 from starloom.sources.extracts import Sources
 from starloom.sources.scratch import materialize
@@ -82,3 +83,11 @@ def test_the_dashboard_dates_items_and_payments_without_a_join_by_order(spark, s
     for name in ("dashboard_payments", "dashboard_categories"):
         plan = printed_plan(tables[name])
         assert "Join [time_id" in plan and "Join [order_id" not in plan
+
+
+def test_a_delivery_leaves_out_the_rows_of_other_orders_without_a_shuffle(spread_spark):
+    rows = spread_spark.range(500).selectExpr("string(id) as order_id", "string(-id) as customer_id")
+    delivery = narrowed_to(Sources.of(**dict.fromkeys(ORDER_TABLES, rows)), rows.where("order_id = '3'"))
+    for table in ("order_items", "order_payments", "shop_customers"):
+        assert [row.order_id for row in delivery[table].collect()] == ["3"]
+        assert shuffled_for(delivery[table]) == 0
