@@ -205,10 +205,19 @@ def likely_matches(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return _sieved(rows, others, on).where("_likely").drop("_likely")
 
 
+def _all_keys(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
+    sides = first.selectExpr(key, "1 as side").union(second.selectExpr(key, "2"))
+    return sides.groupBy(key).agg(F.expr("min(side) < max(side) as in_both"))
+
+
 def common_keys(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
     """The distinct values of ``key`` that both tables hold, from a single pre-aggregated shuffle."""
-    sides = first.selectExpr(key, "1 as side").union(second.selectExpr(key, "2"))
-    return sides.groupBy(key).agg(F.expr("min(side) < max(side) as in_both")).where("in_both").select(key)
+    return _all_keys(first, second, key).where("in_both").select(key)
+
+
+def lone_keys(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` that only one of the tables holds."""
+    return _all_keys(first, second, key).where("not in_both").select(key)
 
 
 def tagged_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "full") -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import mean_money
-from starloom.operators.joins import having_match, lacking_match, lookup_join
+from starloom.operators.joins import (
+    fit_a_broadcast,
+    having_match,
+    lacking_match,
+    likely_matches,
+    lone_keys,
+    lookup_join,
+)
 from starloom.plans import model
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.integrity import require_sound_keys
@@ -73,9 +80,12 @@ def order_fact_rows(snapshot: Snapshot, sides: OrderSides) -> DataFrame:
 
 
 def waiting_rows(sides: OrderSides, products: DataFrame) -> DataFrame:
-    """The staged rows that name a product, but none of ``products``."""
-    named = sides.items.where("product_id is not null")
-    return sides._replace(items=lookup_join(named, products.select("product_id"), "product_id", "left_anti")).paired()
+    """The staged rows that name a product, but none of ``products``. Hardly any other rows are shuffled."""
+    named, known = sides.items.where("product_id is not null"), products.select("product_id")
+    if not fit_a_broadcast(known):
+        named = likely_matches(named, lone_keys(named, known, "product_id"), "product_id")
+    waiting = materialize(lookup_join(named, known, "product_id", "left_anti"))
+    return sides._replace(items=waiting, payments=likely_matches(sides.payments, waiting, "order_id")).paired()
 
 
 def _sale_proofs(snapshot: Snapshot, fact_rows: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.joins import likely_matches
 from starloom.plans.build import warehouse_build
-from starloom.plans.staging import ORDER_TABLES, narrowed_to
+from starloom.plans.facts import waiting_rows
+from starloom.plans.staging import ORDER_TABLES, OrderSides, narrowed_to
 from starloom.reports.dashboard import dashboard_tables
 from starloom.sources.extracts import Sources
 from starloom.sources.scratch import materialize
@@ -91,3 +92,13 @@ def test_a_delivery_leaves_out_the_rows_of_other_orders_without_a_shuffle(spread
     for table in ("order_items", "order_payments", "shop_customers"):
         assert [row.order_id for row in delivery[table].collect()] == ["3"]
         assert shuffled_for(delivery[table]) == 0
+
+
+def test_finding_the_rows_that_wait_for_a_product_shuffles_neither_side(spread_spark):
+    rows = wide_rows(spread_spark)
+    items = rows.selectExpr("id as order_id", "if(id < 3, -id, id % 10) as product_id", "text as seller_city")
+    payments = rows.selectExpr("id as order_id", "text as customer_city")
+    sides, products, found = OrderSides(items, payments, {}, {}), spread_spark.range(20).toDF("product_id"), []
+    moved = shuffled_by(spread_spark, lambda: found.extend(waiting_rows(sides, products).collect()))
+    assert sorted((row.order_id, row.product_id) for row in found) == [(1, -1), (2, -2)]
+    assert moved < shuffled_for(rows.repartition("id")) / 10
