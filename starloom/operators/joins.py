@@ -205,6 +205,15 @@ def likely_matches(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return _sieved(rows, others, on).where("_likely").drop("_likely")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """A stored table less the rows of some stored ``keys``, for many readers. Hardly any others are shuffled."""
+    if fit_a_broadcast(keys):
+        return lacking_match(rows, keys, key, unique=True)
+    marked = _sieved(rows, keys, key)
+    spared = salted_join(marked.where("_likely"), keys, key, "left_anti")
+    return materialize(marked.where("not _likely").union(spared).drop("_likely"))
+
+
 def _all_keys(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
     sides = first.selectExpr(key, "1 as side").union(second.selectExpr(key, "2"))
     return sides.groupBy(key).agg(F.expr("min(side) < max(side) as in_both"))

@@ -43,12 +43,17 @@ def with_key(rows: DataFrame, snapshot: Snapshot, dimension: Dimension, like: Da
 def with_attributes(
     rows: DataFrame, snapshot: Snapshot, wanted: Mapping[Dimension, Sequence[str]], like: DataFrame | None = None
 ) -> DataFrame:
-    """Add attributes that are read from dimensions through the rows' keys; null for a null key."""
+    """Add attributes that are read from dimensions through the rows' keys; null for a null key.
+
+    Lookups that shuffle come first, while the rows are narrow. Among them an order's time leads, since the rows of
+    one order compress well as long as they stay together.
+    """
     like = rows if like is None else like
-    for dimension, attributes in wanted.items():
-        members = snapshot.read(dimension.name).select(dimension.key, *attributes)
-        rows = lookup_join(rows, members, dimension.key, "left", like=like)
-    return rows
+    columns = [*rows.columns, *(attribute for attributes in wanted.values() for attribute in attributes)]
+    members = {each: snapshot.read(each.name).select(each.key, *attributes) for each, attributes in wanted.items()}
+    for dimension in sorted(wanted, key=lambda each: (fit_a_broadcast(members[each]), model.DIMENSIONS.index(each))):
+        rows = lookup_join(rows, members[dimension], dimension.key, "left", like=like)
+    return rows.select(*columns)
 
 
 def _current_products(snapshot: Snapshot) -> DataFrame:

@@ -1,5 +1,6 @@
 """The three staging tables and the two intermediates that are joined from the extracts."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from starloom.operators.joins import (
     hot_keys,
     lacking_match,
     likely_matches,
+    lone_keys,
     lookup_join,
     many_to_many_join,
     multiplying_keys,
     salted_join,
+    without_keys,
 )
 from starloom.operators.tables import without_columns
 from starloom.session import in_parallel
@@ -69,13 +72,11 @@ class OrderSides(NamedTuple):
     def staged(cls, sources: Sources) -> "OrderSides":
         """Only the rows that have a partner on the other side, computed once for all their readers."""
         sides = cls.of(sources)
-
-        def partnered(rows: DataFrame, others: DataFrame, hot: HotKeys) -> DataFrame:
-            order_ids = others.select("order_id").distinct()
-            return materialize(salted_join(rows, order_ids, "order_id", "left_semi", hot=hot))
-
-        payments = partnered(sides.payments, sides.items, sides.rich_in_payments)
-        return sides._replace(items=partnered(sides.items, payments, sides.rich_in_items), payments=payments)
+        spark, named = sides.items.sparkSession, sides.items.where("order_id is not null")
+        stored = in_parallel(spark, [partial(materialize, side) for side in (named, sides.payments)])
+        lone = materialize(lone_keys(*stored, "order_id"))
+        items, payments = in_parallel(spark, [partial(without_keys, side, lone, "order_id") for side in stored])
+        return sides._replace(items=items, payments=payments)
 
     def as_extracts(self, others: Sources) -> Sources:
         """``others`` with each order extract replaced by the side that holds its columns."""

@@ -102,3 +102,20 @@ def test_finding_the_rows_that_wait_for_a_product_shuffles_neither_side(spread_s
     moved = shuffled_by(spread_spark, lambda: found.extend(waiting_rows(sides, products).collect()))
     assert sorted((row.order_id, row.product_id) for row in found) == [(1, -1), (2, -2)]
     assert moved < shuffled_for(rows.repartition("id")) / 10
+
+
+def test_dropping_unpaid_items_does_not_shuffle_all_items_again(spread_spark):
+    ids = spread_spark.range(5000).selectExpr("id as order_id", "id as customer_id", "id as seller_id")
+    items = wide_rows(spread_spark).selectExpr("id as order_id", "coalesce(id, 0) as seller_id", "text as product_id")
+    sources = Sources.of(
+        shop_orders=ids.drop("seller_id"),
+        order_items=items,
+        order_payments=ids.select("order_id").where("order_id != 7"),
+        shop_customers=ids.select("customer_id"),
+        sellers=ids.select("seller_id"),
+    )
+    sides = []
+    moved = shuffled_by(spread_spark, lambda: sides.extend(OrderSides.staged(sources)[:2]))
+    assert moved < 1.7 * shuffled_for(items.repartition("seller_id"))
+    for side in sides:
+        assert_same_rows(side.select("order_id").collect(), [(number,) for number in range(1, 5000) if number != 7])
