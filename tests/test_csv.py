@@ -67,6 +67,19 @@ def test_files_from_other_systems_are_read_unchanged(tmp_path, read):
     assert_same_rows(rows.collect(), [(1, "a\r\nb"), (2, '5" disk'), (3, tall), (4, "c")])
 
 
+@pytest.mark.parametrize("inner", ["no record", "like,a record"])
+def test_lines_that_look_like_a_record_or_a_header_keep_their_meaning(tmp_path, read, inner):
+    (tmp_path / "rows.csv").write_text(f'zip,city\n1,"a\n{inner}\nb"\nlike,a record\nzip,city\n,\n')
+    rows = read(tmp_path / "rows.csv", schema_of(zip=TEXT, city=TEXT))
+    assert_same_rows(rows.collect(), [("1", f"a\n{inner}\nb"), ("like", "a record"), ("zip", "city"), (None, None)])
+
+
+def test_a_file_that_starts_with_a_record_fails_the_read(tmp_path, read):
+    (tmp_path / "rows.csv").write_text("1,a\n2,b")
+    with pytest.raises(Exception, match="Wrong header in rows.csv"):
+        read(tmp_path / "rows.csv", schema_of(n=INT, city=TEXT)).count()
+
+
 @pytest.mark.parametrize("text", ["city,n\n1,2", "n,city\n1.5,a", "n,city\n1,a,b", "n,city\n1", 'n,city\n1,"a\n'])
 def test_a_wrong_header_or_a_bad_record_fails_the_read(tmp_path, read, text):
     (tmp_path / "rows.csv").write_text(text)

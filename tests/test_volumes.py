@@ -10,12 +10,13 @@ from starloom.plans.build import warehouse_build
 from starloom.plans.facts import waiting_rows
 from starloom.plans.staging import ORDER_TABLES, OrderSides, narrowed_to
 from starloom.reports.dashboard import dashboard_tables
+from starloom.sources.csv_files import read_csv, write_csv
 from starloom.sources.extracts import Sources
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.journal import first_arrivals, read_feed
 from starloom.streaming.loads import follow_order_items
-from tests.comparing import assert_same_rows, printed_plan, shuffled_bytes
+from tests.comparing import assert_same_rows, printed_plan, shuffled_bytes, watching_writes
 from tests.made_up import MARKETPLACE, write_extracts
 
 
@@ -119,3 +120,13 @@ def test_dropping_unpaid_items_does_not_shuffle_all_items_again(spread_spark):
     assert moved < 1.7 * shuffled_for(items.repartition("seller_id"))
     for side in sides:
         assert_same_rows(side.select("order_id").collect(), [(number,) for number in range(1, 5000) if number != 7])
+
+
+def test_a_line_break_in_one_field_does_not_copy_or_shuffle_the_whole_file(spark, tmp_path):
+    rows, stored, found = wide_rows(spark).union(spark.sql(r"select -1, 'two\nlines'")), [], []
+    write_csv(rows.coalesce(1), folder := str(tmp_path / "rows"))
+    with watching_writes(lambda _, path: stored.append(Path(path))):
+        moved = shuffled_by(spark, lambda: found.extend(read_csv(spark, folder, rows.schema).collect()))
+    moved += sum(file.stat().st_size for path in stored for file in path.glob("*.parquet"))
+    assert moved < shuffled_for(rows.repartition("id")) / 10
+    assert_same_rows(found, rows.collect())
