@@ -161,9 +161,12 @@ def lookup_join(
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
-    """An inner ``salted_join`` in which either side may hold the hot keys, as ``multiplying_keys`` finds them."""
+    """An inner ``salted_join`` in which either side may hold the hot keys, as ``multiplying_keys`` finds them.
+
+    Without any there is nothing to split, so a side that was just joined by the key is not shuffled again.
+    """
     if not (hot_left or hot_right):
-        return balanced_join(left, right, key)
+        return left.join(right, key).select(*left.columns, *right.drop(key).columns)
     sides = _salted(left, key, hot_left, hot_right), _salted(right, key, hot_right, hot_left)
     return balanced_join(*sides, [key, "_salt"]).drop("_salt")
 
