@@ -6,10 +6,11 @@ its size found only at run time, the large side would by then be shuffled into t
 """
 
 import re
+import threading
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.session import allow_skew_splitting, shuffle_partitions
@@ -63,24 +64,55 @@ def _by_parts(shares: Iterable[tuple[int, float]]) -> HotKeys:
     return dict(hot)
 
 
-def hot_keys(rows: DataFrame, on: Keys) -> HotKeys:
+def _sampled(rows: DataFrame, row_count: int) -> DataFrame:
+    wanted = _SAMPLED_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.sample(wanted / max(wanted, row_count), seed=0)
+
+
+def hot_keys(rows: DataFrame, on: Keys, row_count: int | None = None) -> HotKeys:
     """The key values that would fill more than one shuffle partition, of which there are fewer than partitions.
 
     They are estimated from a sample of the key columns. A wrong guess costs time and changes no result.
+    The rows are counted first, unless their ``row_count`` is given.
     """
-    wanted = _SAMPLED_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*_names(on)).alias("key")).sample(wanted / max(wanted, rows.count()), seed=0)
+    sample = _sampled(rows.select(F.xxhash64(*_names(on)).alias("key")), row_count or rows.count())
     frequent = sample.groupBy("key").count().where(f"count > {_SAMPLED_PER_PARTITION}")
     return _by_parts((key, count / _SAMPLED_PER_PARTITION) for key, count in frequent.collect())
 
 
-def multiplying_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
+class KeySample:
+    """One sample of a stored table for all the joins on its ``keys``, drawn when the first of them needs it."""
+
+    def __init__(self, rows: DataFrame, keys: Iterable[Keys]):
+        self._rows = rows
+        self._keys = [_names(on) for on in keys]
+        self._frequent: list[Row] | None = None
+        self._lock = threading.Lock()
+
+    def hot_keys(self, on: Keys) -> HotKeys:
+        """The table's ``hot_keys`` for one of the keys."""
+        with self._lock:
+            if self._frequent is None:
+                hashes = F.posexplode(F.array(*(F.xxhash64(*names) for names in self._keys))).alias("place", "key")
+                counts = _sampled(self._rows, self._rows.count()).select(hashes).groupBy("place", "key").count()
+                self._frequent = counts.where(f"count > {_SAMPLED_PER_PARTITION}").collect()
+        wanted = self._keys.index(_names(on))
+        return _by_parts((key, n / _SAMPLED_PER_PARTITION) for place, key, n in self._frequent if place == wanted)
+
+
+# Where a lookup looks for its hot keys.
+Like = DataFrame | KeySample
+
+
+def multiplying_keys(
+    left: DataFrame, right: DataFrame, key: str, left_count: int | None = None
+) -> tuple[HotKeys, HotKeys]:
     """Like ``hot_keys``, by the rows that a many-to-many join puts out, however few go into it.
 
     Each key is listed for the side on which it has more rows: first the left side's, then the right side's.
     """
     partitions = shuffle_partitions(left.sparkSession)
-    fair_share = max(left.count() // partitions, _SAMPLED_PER_PARTITION)
+    fair_share = max((left_count or left.count()) // partitions, _SAMPLED_PER_PARTITION)
     sides = left.selectExpr(f"xxhash64({key}) as key", "1 as side").union(right.selectExpr(f"xxhash64({key})", "2"))
     heaviest = (
         sides.groupBy("key")
@@ -148,15 +180,20 @@ def lookup_join(
     on: Keys,
     how: str = "inner",
     *,
-    like: DataFrame | None = None,
+    like: Like | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join rows to a table of any size. Their hot keys are salted unless Spark will broadcast the table.
 
     The keys are looked for in ``like``, if given: the stored table that ``rows`` come from. That spares a chain
-    of lookups from running its earlier joins again for each search.
+    of lookups from running its earlier joins again for each search. With a ``KeySample`` they share one search.
     """
-    hot = {} if fit_a_broadcast(table) else hot_keys(rows if like is None else like, on)
+    if fit_a_broadcast(table):
+        hot = {}
+    elif isinstance(like, KeySample):
+        hot = like.hot_keys(on)
+    else:
+        hot = hot_keys(rows if like is None else like, on)
     return salted_join(rows, table, on, how, hot=hot, nulls_match=nulls_match)
 
 

@@ -13,6 +13,14 @@ from starloom.sources.extracts import Sources
 from starloom.sources.warehouse import Draft, Warehouse
 
 
+def _load_all_dimensions(draft: Draft, staged: Sources, load_date: date) -> None:
+    """Locations are taken from the sellers and accounts just stored, where each stands once and not once per sale."""
+    owners = {model.DIM_SELLER_LOCATION: model.DIM_SELLER, model.DIM_CUSTOMER_LOCATION: model.DIM_CUSTOMER}
+    load_dimensions(draft, [each for each in model.DIMENSIONS if each not in owners], staged, load_date)
+    located = Sources.of(**{owner.source: draft.read(owner.name) for owner in owners.values()})
+    load_dimensions(draft, list(owners), located, load_date)
+
+
 def build(draft: Draft, sources: Sources, load_date: date = model.FIRST_LOAD_DATE) -> DataFrame:
     """Make the star schema of ``sources`` the whole content of ``draft``, and return its summary."""
     for table in draft:
@@ -27,15 +35,18 @@ def build(draft: Draft, sources: Sources, load_date: date = model.FIRST_LOAD_DAT
     sides, products, *_ = in_parallel(draft.spark, stage)
     stored = staging.stored_staging(draft)
     staged = sides.as_extracts(stored)
+    item_keys, payment_keys = facts.key_samples(sides)
     conform = [
         lambda: draft.replace("order_staging", sides.paired()),
-        lambda: draft.replace("temp_order", sides.with_products(products).paired()),
-        lambda: draft.replace(facts.WAITING_ROWS, facts.waiting_rows(sides, products)),
-        lambda: load_dimensions(draft, model.DIMENSIONS, staged, load_date),
+        lambda: draft.replace("temp_order", sides.with_products(products, item_keys).paired()),
+        lambda: draft.replace(facts.WAITING_ROWS, facts.waiting_rows(sides, products, item_keys)),
+        lambda: _load_all_dimensions(draft, staged, load_date),
     ]
     load_facts = [
-        lambda: facts.store_order_fact(draft, facts.order_fact_rows(draft, sides)),
-        lambda: draft.replace(model.FACT_CUM_ORDER.name, facts.summary_fact_rows(draft, staged)),
+        lambda: facts.store_order_fact(draft, facts.order_fact_rows(draft, sides, item_keys, payment_keys)),
+        lambda: draft.replace(
+            model.FACT_CUM_ORDER.name, facts.summary_fact_rows(draft, staged, item_keys, payment_keys)
+        ),
         lambda: store_marketing_fact(draft),
         lambda: draft.replace("null_staging_ids", integrity.null_staging_ids(draft)),
         lambda: integrity.require_full_dimensions(draft.replace("size_checks", integrity.size_checks(draft, stored))),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import mean_money
 from starloom.operators.joins import (
+    KeySample,
+    Like,
     fit_a_broadcast,
     having_match,
     lacking_match,
@@ -29,8 +31,19 @@ SALE_PROOFS = "product_sale_proofs"
 # The staged rows whose product has no version yet. They enter the facts when it gets its first.
 WAITING_ROWS = "waiting_order_rows"
 
+_ITEM_LOOKUPS = (model.DIM_SELLER_LOCATION, model.DIM_PRODUCTS)
+_PAYMENT_LOOKUPS = (model.DIM_TIME, model.DIM_CUSTOMER_LOCATION, model.DIM_PAYMENTS)
 
-def with_key(rows: DataFrame, snapshot: Snapshot, dimension: Dimension, like: DataFrame | None = None) -> DataFrame:
+
+def key_samples(sides: OrderSides) -> tuple[KeySample, KeySample]:
+    """One sample of the staged items and one of the staged payments, for all the lookups of a load."""
+    return (
+        KeySample(sides.items, [dimension.natural_key for dimension in _ITEM_LOOKUPS]),
+        KeySample(sides.payments, [dimension.natural_key for dimension in _PAYMENT_LOOKUPS]),
+    )
+
+
+def with_key(rows: DataFrame, snapshot: Snapshot, dimension: Dimension, like: Like | None = None) -> DataFrame:
     """Add a dimension's surrogate key; a row with a null in the natural key drops out.
 
     Times are the exception. An order that is still on its way has null timestamps, and they match.
@@ -61,35 +74,38 @@ def _current_products(snapshot: Snapshot) -> DataFrame:
     return current.select("product_id", model.DIM_PRODUCTS.key, *model.PRODUCT_FACT_MEASURES)
 
 
-def with_item_keys(items: DataFrame, snapshot: Snapshot) -> DataFrame:
+def with_item_keys(items: DataFrame, snapshot: Snapshot, like: Like | None = None) -> DataFrame:
     """Add the order fact's keys and measures that an item and its seller determine."""
-    located = with_key(items, snapshot, model.DIM_SELLER_LOCATION)
-    return lookup_join(located, _current_products(snapshot), "product_id", like=items)
+    located = with_key(items, snapshot, model.DIM_SELLER_LOCATION, like)
+    return lookup_join(located, _current_products(snapshot), "product_id", like=items if like is None else like)
 
 
-def with_payment_keys(payments: DataFrame, snapshot: Snapshot, like: Sources | None = None) -> DataFrame:
+def with_payment_keys(payments: DataFrame, snapshot: Snapshot, like: Sources | Like | None = None) -> DataFrame:
     """Add the order fact's keys that a payment, its order and its account determine.
 
     Where the payments are not stored, ``like`` names the extracts in which to look for hot members.
     """
-    keyed = payments
-    for dimension in (model.DIM_TIME, model.DIM_CUSTOMER_LOCATION, model.DIM_PAYMENTS):
-        keyed = with_key(keyed, snapshot, dimension, like=payments if like is None else like[dimension.source])
+    keyed, like = payments, payments if like is None else like
+    for dimension in _PAYMENT_LOOKUPS:
+        keyed = with_key(keyed, snapshot, dimension, like[dimension.source] if isinstance(like, Sources) else like)
     return keyed
 
 
-def order_fact_rows(snapshot: Snapshot, sides: OrderSides) -> DataFrame:
+def order_fact_rows(
+    snapshot: Snapshot, sides: OrderSides, items_like: Like | None = None, payments_like: Like | None = None
+) -> DataFrame:
     """The order fact's rows for sold items. Keys are looked up before items and payments multiply."""
-    items, payments = with_item_keys(sides.items, snapshot), with_payment_keys(sides.payments, snapshot)
+    items = with_item_keys(sides.items, snapshot, items_like)
+    payments = with_payment_keys(sides.payments, snapshot, payments_like)
     return sides._replace(items=items, payments=payments).paired().select(*FACT_ORDER.columns)
 
 
-def waiting_rows(sides: OrderSides, products: DataFrame) -> DataFrame:
+def waiting_rows(sides: OrderSides, products: DataFrame, items_like: Like | None = None) -> DataFrame:
     """The staged rows that name a product, but none of ``products``. Hardly any other rows are shuffled."""
     named, known = sides.items.where("product_id is not null"), products.select("product_id")
     if not fit_a_broadcast(known):
         named = likely_matches(named, lone_keys(named, known, "product_id"), "product_id")
-    waiting = materialize(lookup_join(named, known, "product_id", "left_anti"))
+    waiting = materialize(lookup_join(named, known, "product_id", "left_anti", like=items_like))
     return sides._replace(items=waiting, payments=likely_matches(sides.payments, waiting, "order_id")).paired()
 
 
@@ -134,11 +150,14 @@ def upsert_order_fact(draft: Draft, rows: DataFrame, order_ids: DataFrame) -> Da
     return written
 
 
-def summary_fact_rows(snapshot: Snapshot, staged: Sources, items_like: DataFrame | None = None) -> DataFrame:
+def summary_fact_rows(
+    snapshot: Snapshot, staged: Sources, items_like: Like | None = None, payments_like: Like | None = None
+) -> DataFrame:
     """Per order and payment, the mean freight and price of the order's items with a staged product.
 
     Every payment of an order meets the same items, so they are averaged once per order. Where the staged items
-    are not stored, ``items_like`` names the table in which to look for hot products.
+    are not stored, ``items_like`` names the table in which to look for hot products. ``payments_like`` does the
+    same for hot times and payments.
     """
     products = staged["products"].select("product_id")
     items = lookup_join(staged["order_items"], products, "product_id", "left_semi", like=items_like)
@@ -147,7 +166,8 @@ def summary_fact_rows(snapshot: Snapshot, staged: Sources, items_like: DataFrame
     )
 
     def keyed(table: str, columns: Sequence[str], dimension: Dimension) -> DataFrame:
-        return with_key(staged.distinct(table, *columns), snapshot, dimension, like=staged[table])
+        like = staged[table] if payments_like is None else payments_like
+        return with_key(staged.distinct(table, *columns), snapshot, dimension, like)
 
     orders = keyed("shop_orders", ORDER_TIMES, model.DIM_TIME).join(means, "order_id")
     payments = keyed("order_payments", PAYMENT, model.DIM_PAYMENTS)

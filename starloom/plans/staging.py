@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.dates import END_OF_TIME
 from starloom.operators.joins import (
     HotKeys,
+    Like,
     balanced_join,
     common_keys,
     fit_a_broadcast,
@@ -51,10 +52,11 @@ class OrderSides(NamedTuple):
     def of(cls, sources: Sources, *, without_copies: bool = False) -> "OrderSides":
         """Both sides of the extracts. ``without_copies`` counts a repeated row once."""
         orders, items, payments, accounts, sellers = (sources[table] for table in ORDER_TABLES)
-        few_payments = fit_a_broadcast(payments, orders, accounts)
+        few_payments, few_sellers = fit_a_broadcast(payments, orders, accounts), fit_a_broadcast(sellers)
+        n_items = None if few_payments and few_sellers else items.count()
         searches = [
-            lambda: ({}, {}) if few_payments else multiplying_keys(items, payments, "order_id"),
-            lambda: {} if fit_a_broadcast(sellers) else hot_keys(items, "seller_id"),
+            lambda: ({}, {}) if few_payments else multiplying_keys(items, payments, "order_id", n_items),
+            lambda: {} if few_sellers else hot_keys(items, "seller_id", n_items),
             lambda: {} if fit_a_broadcast(accounts) else hot_keys(orders, "customer_id"),
         ]
         (rich_in_items, rich_in_payments), hot_sellers, hot_accounts = in_parallel(items.sparkSession, searches)
@@ -83,7 +85,7 @@ class OrderSides(NamedTuple):
         on_items = dict.fromkeys(("order_items", "sellers"), self.items)
         return others.replacing(**dict.fromkeys(ORDER_TABLES, self.payments) | on_items)
 
-    def with_products(self, products: DataFrame, items_like: DataFrame | None = None) -> "OrderSides":
+    def with_products(self, products: DataFrame, items_like: Like | None = None) -> "OrderSides":
         """Add the other columns of each item's product; an item without one drops out."""
         return self._replace(items=lookup_join(self.items, products, "product_id", like=items_like))
 

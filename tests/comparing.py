@@ -1,6 +1,7 @@
 """Comparing a Spark result with DuckDB's answer to plain SQL over the same extracts."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -92,3 +93,18 @@ def shuffled_bytes(spark: SparkSession) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the stages of ``work`` read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
