Read a CSV export back without repeating work

Symptom: csv_export read 18.6 million rows to write 1.4 million records and load them back.
Evidence: the reader scanned its index of all lines six times (8.6 million rows) for the sake of the few headers and quoted lines, and its last pass cast each plain field twice.
Fix: work each thing out once: header, quote and count questions are answered by the per-split summary, the remaining lines are set aside where they are the minority, and one cast serves both a field's test and its value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2686 -> 1271 s, shuffle 3.62 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.05 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 13235 -> 4872 s, shuffle 21.72 -> 21.72 GB, spill 0.00 -> 0.00 GB, read 72.58 -> 72.17 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 2479 -> 1341 s, shuffle 3.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 12.02 -> 11.95 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -89,12 +89,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     unless a quoted field holds a line that looks like such a record: then all are.
     """
     lines = read_lines(spark, path).selectExpr("*", f"explode(array(split({LINE_TEXT}, ','))) as fields")
-    text = "nullif(fields[{}], '')"
     unlike_header = F.lower(F.col("fields")[0]) != schema.names[0].lower()
     shaped = ~F.col("value").contains('"') & (F.size("fields") == len(schema))
-    plain = F.when(shaped, unlike_header & _fitting(schema, text)).otherwise(False)
-    # Filters cannot move below a generator, so no field is read before the width has been tested.
-    lines = lines.select("*", F.explode(F.array(plain)).alias("plain"))
+    values = {f"_{at}": F.expr(typed(f"nullif(fields[{at}], '')", field.dataType)) for at, field in enumerate(schema)}
+    lines = lines.withColumn("fields", F.when(shaped & unlike_header, F.col("fields"))).withColumns(values)
+    fitting = " and ".join(f"({value} is not null or fields[{at}] = '')" for at, value in enumerate(values))
+    # Filters cannot move below a generator, so a field is typed once, for its test and for the result.
+    lines = lines.selectExpr("*", f"explode(array(fields is not null and {fitting})) as plain")
     if (others := other_records(lines, F.col("plain"))) is None:
         return _checked_rows(read_records(spark, path), schema)
-    return _typed_rows(lines.where("plain"), schema, text).union(_checked_rows(others, schema))
+    return lines.where("plain").select(*values).toDF(*schema.names).union(_checked_rows(others, schema))

@@ -33,14 +33,20 @@ def read_lines(spark: SparkSession, paths: str | list[str], names: str = "*") ->
     )
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """``file_name``, ``line`` (from 1), ``value``, and whether the line ``opens`` a field that it does not close."""
+def _numbered_lines(lines: DataFrame, *figures: Column) -> tuple[DataFrame, DataFrame]:
+    """``file_name``, ``line`` (from 1), ``value``, and whether the line ``opens`` a field that it does not close.
+
+    With them comes a stored row per split: its number of ``lines``, the ``shift`` from place to line, and ``figures``.
+    """
     opens = F.col("value").contains('"') & F.col("value").rlike(_ENDS_OPEN)
     lines = materialize(lines.select("file_name", "split", "place", "value", opens.alias("opens")))
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    splits = lines.groupBy("file_name", "split").agg(
+        F.count("*").alias("lines"), F.max("place").alias("last_place"), *figures
+    )
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = materialize(splits.select("file_name", "split", (last_line - F.col("last_place")).alias("shift")))
-    return lines.join(shifts, ["file_name", "split"]).selectExpr("file_name", "place + shift as line", "value", "opens")
+    splits = materialize(splits.withColumn("shift", last_line - F.col("last_place")).drop("last_place"))
+    shifted = lines.join(splits, ["file_name", "split"])
+    return shifted.selectExpr("file_name", "place + shift as line", "value", "opens"), splits
 
 
 def _through_files(rows: DataFrame, place: str = "line", **analytics: Analytic) -> DataFrame:
@@ -94,7 +100,7 @@ def read_records(spark: SparkSession, paths: str | list[str], names: str = "*")
 
     The paths are files or folders. Only files whose names match the glob ``names`` are read, and those must differ.
     """
-    lines = _numbered_lines(read_lines(spark, paths, names))
+    lines, _ = _numbered_lines(read_lines(spark, paths, names))
     return _as_records(lines if lines.where("opens").isEmpty() else _joined_lines(lines, _broken_fields(lines)))
 
 
@@ -103,13 +109,24 @@ def other_records(lines: DataFrame, taken: Column) -> DataFrame | None:
 
     Their text is neither stored nor shuffled. None if one of them proves to be a header or part of a quoted field.
     """
-    numbered = _numbered_lines(lines.withColumn("value", F.when(~taken, F.col("value"))))
-    if not numbered.where("line = 1 and value is null").isEmpty():
+    numbered, splits = _numbered_lines(
+        lines.withColumn("value", F.when(~taken, F.col("value"))),
+        F.expr("min(if(value is null, place, null)) as first_taken"),
+        F.expr("any(opens) as any_opens"),
+        F.expr("count(value) as others"),
+    )
+    header_taken, any_opens, n_others, n_lines = splits.selectExpr(
+        "any(first_taken + shift = 1)", "any(any_opens)", "sum(others)", "sum(lines)"
+    ).first()
+    if header_taken:
         return None
     rest = numbered.where("value is not null")
-    if rest.where("opens").isEmpty():
+    if not any_opens:
         return _as_records(rest)
+    # Three scans follow. A copy spares them the taken lines, which pays only where those are the majority.
+    if n_others < n_lines / 2:
+        rest = materialize(rest)
     fields = _broken_fields(rest)
     records = _joined_lines(rest, fields)
     (breaks,) = fields.selectExpr("coalesce(sum(last_line - line), 0)").first()
-    return _as_records(records) if rest.count() - records.count() == breaks else None
+    return _as_records(records) if n_others - records.count() == breaks else None

@@ -9,10 +9,12 @@ from starloom.operators import joins
 from starloom.plans import integrity, model
 from starloom.plans.build import warehouse_build
 from starloom.plans.staging import ORDER_TABLES, OrderSides, stored_staging
+from starloom.sources.csv_files import read_csv
 from starloom.sources.extracts import Sources
+from starloom.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Snapshot, Warehouse
-from tests.comparing import assert_same_rows, largest_task_share, rows_read_by
+from tests.comparing import assert_same_rows, largest_task_share, printed_plan, rows_read_by
 from tests.made_up import MARKETPLACE, write_extracts
 
 
@@ -86,3 +88,25 @@ def test_staged_keys_count_once_per_column_and_null_is_none(spread_spark, built)
     checks = integrity.size_checks(built, stored_staging(built).replacing(**orders))
     expected = dict(checks.select("table_name", "expected").collect())
     assert [expected[table] for table in ("dim_order", "dim_customer", "dim_seller")] == [1, 3, 0]
+
+
+def test_a_line_break_in_one_field_does_not_rescan_the_plain_lines(spread_spark, tmp_path):
+    (file := tmp_path / "rows.csv").write_text("n,city\n" + "1,north\n" * 5000 + '2,"two\nlines"\n,\n\n3,""\n')
+    schema, found = schema_of(n=INT, city=TEXT), []
+    read = rows_read_by(spread_spark, lambda: found.extend(read_csv(spread_spark, str(file), schema).collect()))
+    assert_same_rows(found, [(1, "north")] * 5000 + [(2, "two\nlines"), (None, None), (3, "")])
+    assert read < 4.1 * 5000
+
+
+def test_a_plain_field_is_typed_once(spark, tmp_path):
+    (file := tmp_path / "rows.csv").write_text("price,city\n1.5,north\n")
+    rows = read_csv(spark, str(file), schema_of(price=DOUBLE, city=TEXT))
+    assert printed_plan(rows).partition("FileScan text")[0].count("try_cast(") == 1
+    assert rows.collect() == [(1.5, "north")]
+
+
+def test_a_bad_record_in_a_later_split_is_reported_by_its_number(spread_spark, tmp_path):
+    # The damaged last record is made up for the test.
+    (file := tmp_path / "rows.csv").write_text('n,city\n2,"two\nlines"\n' + "1,north\n" * 5000 + "one,north\n")
+    with pytest.raises(Exception, match="Bad record 5003 in rows.csv"):
+        read_csv(spread_spark, str(file), schema_of(n=INT, city=TEXT)).count()
