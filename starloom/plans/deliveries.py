@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of
-from starloom.operators.joins import having_match
+from starloom.operators.joins import KeySample, having_match
 from starloom.operators.ordering import number_in_order
 from starloom.plans import facts, model
 from starloom.plans.dimensions import keys_given, load_dimensions, new_members
@@ -16,6 +16,7 @@ from starloom.plans.model import FACT_ORDER, Dimension
 from starloom.plans.staging import OrderSides, narrowed_to, reaching_staging
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import INT
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Snapshot, Warehouse
 
 # From a first purchase day up to but not including a last; None leaves that end open.
@@ -39,8 +40,11 @@ def load_delivery(draft: Draft, delivery: Sources, number: int, load_date: date
     Dimensions never lose a member, so only the fact rows written now need their keys checked.
     """
     sides = OrderSides.staged(delivery)
-    load_dimensions(draft, FACT_ORDER.dimensions, sides.as_extracts(reaching_staging(delivery)), load_date)
-    rows = facts.order_fact_rows(draft, sides).withColumn("last_delivery", F.lit(number))
+    staged = sides.as_extracts(reaching_staging(delivery))
+    # Each seller once, so that its dimension, its retired keys and the locations need not all read the items.
+    sellers = materialize(staged["sellers"].select(*model.DIM_SELLER.attributes).distinct())
+    load_dimensions(draft, FACT_ORDER.dimensions, staged.replacing(sellers=sellers), load_date)
+    rows = facts.order_fact_rows(draft, sides, *facts.key_samples(sides)).withColumn("last_delivery", F.lit(number))
     if FACT_ORDER.name in draft and "last_delivery" not in draft.schema(FACT_ORDER.name).names:
         draft.add_column(FACT_ORDER.name, "last_delivery", INT, "NULL")
     written = facts.upsert_order_fact(draft, rows, delivery["shop_orders"].select("order_id"))
@@ -55,8 +59,9 @@ def read_order_lines(snapshot: Snapshot, *columns: str) -> DataFrame:
         model.DIM_PRODUCTS: ["product_id"],
     }
     line = ["order_id", "order_item_id", "payment_sequential", "customer_id", "seller_id", "price", *columns]
-    rows = snapshot.read(FACT_ORDER.name).select(*line, *(dimension.key for dimension in described_by))
-    return facts.with_attributes(rows, snapshot, described_by)
+    keys = [dimension.key for dimension in described_by]
+    rows = snapshot.read(FACT_ORDER.name).select(*line, *keys)
+    return facts.with_attributes(rows, snapshot, described_by, like=KeySample(rows, keys))
 
 
 def append_in_key_order(draft: Draft, dimension: Dimension, rows: DataFrame, load_no: int) -> None:

@@ -54,7 +54,7 @@ def with_key(rows: DataFrame, snapshot: Snapshot, dimension: Dimension, like: Li
 
 
 def with_attributes(
-    rows: DataFrame, snapshot: Snapshot, wanted: Mapping[Dimension, Sequence[str]], like: DataFrame | None = None
+    rows: DataFrame, snapshot: Snapshot, wanted: Mapping[Dimension, Sequence[str]], like: Like | None = None
 ) -> DataFrame:
     """Add attributes that are read from dimensions through the rows' keys; null for a null key.
 

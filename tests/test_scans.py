@@ -6,15 +6,16 @@ from unittest.mock import patch
 import pytest
 
 from starloom.operators import joins
-from starloom.plans import integrity, model
+from starloom.plans import integrity, model, plain_sql
 from starloom.plans.build import warehouse_build
+from starloom.plans.deliveries import warehouse_incremental_load
 from starloom.plans.staging import ORDER_TABLES, OrderSides, stored_staging
 from starloom.sources.csv_files import read_csv
 from starloom.sources.extracts import Sources
 from starloom.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Snapshot, Warehouse
-from tests.comparing import assert_same_rows, largest_task_share, printed_plan, rows_read_by
+from tests.comparing import assert_matches_sql, assert_same_rows, largest_task_share, printed_plan, rows_read_by
 from tests.made_up import MARKETPLACE, write_extracts
 
 
@@ -46,6 +47,19 @@ def test_the_lookups_of_a_build_share_their_samples(build_run):
     assert build_run[1] == {"order_id", model.DIM_DEALS.natural_key}
 
 
+def test_deliveries_share_their_samples_and_keep_null_and_repeated_rows(spread_spark, awkward_dir):
+    warehouse, loaded = Warehouse(spread_spark), []
+
+    def load() -> None:
+        loaded.append(warehouse_incremental_load(spread_spark, awkward_dir, warehouse.root))
+
+    assert keys_sampled_alone(load) == {"order_id"}
+    columns = ["order_id", "seller_id", "order_purchase_timestamp", "payment_value", "product_id"]
+    sold = loaded[0].where("order_id is not null").select(*columns)
+    assert_matches_sql(sold, f"select {', '.join(columns)} from ({plain_sql.SOLD_ROWS})", awkward_dir)
+    assert_matches_sql(warehouse.read(model.DIM_SELLER.name), plain_sql.SELLER_MEMBERS, awkward_dir)
+
+
 def test_one_sample_finds_the_hot_keys_of_several_lookups(spread_spark):
     columns = ["if(id % 2 = 0, 0, id) as half", "if(id % 3 = 0, null, string(id)) as third", "id"]
     rows, keys = materialize(spread_spark.range(6000).selectExpr(*columns)), ["half", "third", ("half", "id")]
